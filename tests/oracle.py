@@ -1,0 +1,82 @@
+"""Helpers to compare a Spark result with reference SQL run by DuckDB."""
+
+from __future__ import annotations
+
+import math
+import os
+
+import duckdb
+import pandas as pd
+
+TABLES = ("patients", "appointments", "treatments", "dim_patient", "dim_doctor",
+          "dim_appointment", "fact_treatment", "etl_audit_log")
+
+
+def data_dir(scale: str) -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
+def duckdb_for(folder: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for name in TABLES:
+        path = os.path.join(folder, f"{name}.parquet")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
+
+def _norm(v):
+    if v is None:
+        return None
+    if isinstance(v, float):
+        if math.isnan(v):
+            return None
+        return round(v, 6)
+    if hasattr(v, "is_nan"):  # Decimal
+        return round(float(v), 6)
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    if hasattr(v, "tolist"):
+        return tuple(_norm(x) for x in v.tolist())
+    if isinstance(v, pd.Timestamp):
+        return v.to_pydatetime().replace(tzinfo=None)
+    if hasattr(v, "isoformat") and not isinstance(v, str):
+        return v.isoformat()
+    return v
+
+
+def _rows(records):
+    out = []
+    for r in records:
+        out.append(tuple(_norm(x) for x in r))
+    return out
+
+
+def _key(row):
+    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
+
+
+def spark_rows(df):
+    return _rows([tuple(r) for r in df.collect()])
+
+
+def sql_rows(con, sql):
+    return _rows(con.execute(sql).fetchall())
+
+
+def assert_same_rows(actual, expected, ordered=False):
+    a = [tuple(_iso(x) for x in r) for r in actual]
+    e = [tuple(_iso(x) for x in r) for r in expected]
+    if not ordered:
+        a = sorted(a, key=_key)
+        e = sorted(e, key=_key)
+    assert len(a) == len(e), f"row count {len(a)} != {len(e)}"
+    for i, (x, y) in enumerate(zip(a, e)):
+        assert x == y, f"row {i}: {x} != {y}"
+
+
+def _iso(x):
+    if hasattr(x, "isoformat") and not isinstance(x, str):
+        return x.isoformat()
+    return x
