@@ -177,6 +177,8 @@ def ratio_rounded(numerator: Column | str, denominator: Column | str, digits: in
     scale = 10 ** digits
     num = _col(numerator).cast("decimal(38,0)")
     den = _col(denominator).cast("decimal(38,0)")
-    units = (F.abs(num) * F.lit(2 * scale) + den) / (den * F.lit(2))
-    rounded = F.floor(units) * F.signum(num)
-    return F.when(den != 0, rounded.cast("double") / F.lit(float(scale)))
+    # floor(a / b) for positive integers as (a - a mod b) / b, an exact quotient.
+    a = F.abs(num) * F.lit(2 * scale) + den
+    b = den * F.lit(2)
+    units = ((a - F.pmod(a, b)) / b).cast("decimal(38,0)") * F.signum(num).cast("decimal(1,0)")
+    return F.when(den != 0, units.cast("double") / F.lit(float(scale)))

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from caremart.plans import analytics, audits
 from caremart.plans import parse as parse_plan
 from caremart.plans import transform as transform_plan
 from caremart.sources.tables import read_raw, read_table
@@ -85,3 +86,108 @@ def patient_ages(spark: SparkSession, data_dir: str) -> DataFrame:
 def cost_per_patient_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spend per named patient straight from the dirty deliveries."""
     return transform_plan.cost_per_patient_from_raw(_clean(spark, data_dir))
+
+
+# Analytics over the stored star schema.
+
+def _stored(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    return [read_table(spark, data_dir, n) for n in names]
+
+
+def treatments_in_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored treatments of the default month range."""
+    return analytics.treatments_in_months(read_table(spark, data_dir, "fact_treatment"))
+
+
+def common_treatments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.common_treatments(read_table(spark, data_dir, "fact_treatment"))
+
+
+def avg_visits_per_patient(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.avg_visits_per_patient(read_table(spark, data_dir, "dim_appointment"))
+
+
+def monthly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.monthly_trends(read_table(spark, data_dir, "dim_appointment"))
+
+
+def total_cost_per_patient(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.total_cost_per_patient(
+        *_stored(spark, data_dir, "dim_patient", "dim_appointment", "fact_treatment"))
+
+
+def avg_duration_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.avg_duration_by_type(read_table(spark, data_dir, "fact_treatment"))
+
+
+def overlapping_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.overlapping_pairs(read_table(spark, data_dir, "dim_appointment"))
+
+
+def frequent_patients(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.frequent_patients(*_stored(spark, data_dir, "dim_patient", "dim_appointment"))
+
+
+def treatments_per_doctor(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.treatments_per_doctor(*_stored(spark, data_dir, "dim_appointment", "fact_treatment"))
+
+
+def top_percent_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.top_percent_cost(read_table(spark, data_dir, "fact_treatment"))
+
+
+def cohort_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.cohort_analysis(*_stored(spark, data_dir, "dim_appointment", "fact_treatment"))
+
+
+# Warehouse audits.
+
+def audit_orphan_treatments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.audit_orphan_treatments(*_stored(spark, data_dir, "fact_treatment", "dim_appointment"))
+
+
+def audit_orphan_appointments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.audit_orphan_appointments(*_stored(spark, data_dir, "dim_appointment", "dim_patient"))
+
+
+def audit_orphan_doctors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.audit_orphan_doctors(*_stored(spark, data_dir, "dim_appointment", "dim_doctor"))
+
+
+def audit_duplicate_appointments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.audit_duplicate_appointments(read_table(spark, data_dir, "dim_appointment"))
+
+
+def audit_duplicate_treatments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.audit_duplicate_treatments(read_table(spark, data_dir, "fact_treatment"))
+
+
+def audit_duplicate_patients(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.audit_duplicate_patients(read_table(spark, data_dir, "dim_patient"))
+
+
+def audit_negative_visit_duration(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.audit_negative_visit_duration(read_table(spark, data_dir, "dim_appointment"))
+
+
+def audit_negative_treatment_duration(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.audit_negative_treatment_duration(read_table(spark, data_dir, "fact_treatment"))
+
+
+def audit_negative_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.audit_negative_cost(read_table(spark, data_dir, "fact_treatment"))
+
+
+def audit_row_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.audit_row_reconciliation(
+        spark, *_stored(spark, data_dir, "dim_patient", "dim_appointment", "fact_treatment", "etl_audit_log"))
+
+
+def audit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.audit_summary(
+        *_stored(spark, data_dir, "dim_patient", "dim_doctor", "dim_appointment", "fact_treatment"))
+
+
+def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.constraint_violations(
+        *_stored(spark, data_dir, "dim_patient", "dim_doctor", "dim_appointment", "fact_treatment"))
