@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from caremart.plans import analytics, audits
 from caremart.plans import parse as parse_plan
 from caremart.plans import transform as transform_plan
-from caremart.sources.tables import read_raw, read_table
+from caremart.plans import validation
+from caremart.sources.tables import read_raw, read_raw_as_stored, read_table
 
 
 def _clean(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -191,3 +192,52 @@ def audit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.constraint_violations(
         *_stored(spark, data_dir, "dim_patient", "dim_doctor", "dim_appointment", "fact_treatment"))
+
+
+# Validation of the raw deliveries and comparison with the cleaned tables.
+
+def _raw_as_stored(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return {n: read_raw_as_stored(spark, data_dir, n) for n in validation.TABLE_ORDER}
+
+
+def source_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows in per raw table, read with the declared schemas."""
+    return validation.source_row_counts(read_raw(spark, data_dir))
+
+
+def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return validation.null_counts(_raw_as_stored(spark, data_dir))
+
+
+def duplicate_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return validation.duplicate_key_counts(_raw_as_stored(spark, data_dir))
+
+
+def orphan_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return validation.orphan_key_counts(_raw_as_stored(spark, data_dir))
+
+
+def invalid_literal_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return validation.invalid_literal_counts(_raw_as_stored(spark, data_dir))
+
+
+def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return validation.schema_drift(_raw_as_stored(spark, data_dir))
+
+
+def validate_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    return validation.validate_sources(_raw_as_stored(spark, data_dir))
+
+
+def invalid_record_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return validation.invalid_record_metrics(validation.validate_sources(_raw_as_stored(spark, data_dir)))
+
+
+def compare_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = read_raw(spark, data_dir)
+    return validation.compare_row_counts(raw, transform_plan.transform_all(raw))
+
+
+def compare_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = read_raw(spark, data_dir)
+    return validation.compare_null_counts(raw, transform_plan.transform_all(raw))
