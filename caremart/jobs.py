@@ -8,12 +8,14 @@ session's shared checkpoint folder and never touch the input folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from caremart.plans import analytics, audits
+from caremart.plans import analytics, audits, etl, warehouse
 from caremart.plans import parse as parse_plan
 from caremart.plans import transform as transform_plan
 from caremart.plans import validation
-from caremart.sources.tables import read_raw, read_raw_as_stored, read_table
+from caremart.session import scratch_dir
+from caremart.sources.tables import WAREHOUSE_SCHEMAS, read_raw, read_raw_as_stored, read_table
 
 
 def _clean(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -241,3 +243,114 @@ def compare_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = read_raw(spark, data_dir)
     return validation.compare_null_counts(raw, transform_plan.transform_all(raw))
+
+
+# Loads into a warehouse. Each job copies the stored tables of ``data_dir``
+# into a fresh warehouse folder under the checkpoint folder, then loads it.
+
+def _warehouse(spark: SparkSession, data_dir: str, names=None) -> warehouse.Warehouse:
+    wh = warehouse.Warehouse(spark, scratch_dir(spark, "warehouse"))
+    wh.seed_from(data_dir, names or tuple(WAREHOUSE_SCHEMAS))
+    return wh
+
+
+def _clock():
+    times = iter([warehouse.DEFAULT_RUN_FINISHED, warehouse.DEFAULT_LOGGED_AT])
+    return lambda: next(times)
+
+
+def load_dim_patient(spark: SparkSession, data_dir: str) -> DataFrame:
+    """dim_patient after upserting the cleaned patients."""
+    wh = _warehouse(spark, data_dir, ["dim_patient"])
+    warehouse.load_dim_patient(wh, _clean(spark, data_dir)["patients"], warehouse.DEFAULT_RUN_CLOCK)
+    return wh.read("dim_patient")
+
+
+def load_dim_doctor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """dim_doctor after adding the doctors of the cleaned appointments."""
+    wh = _warehouse(spark, data_dir, ["dim_doctor"])
+    warehouse.load_dim_doctor(wh, _clean(spark, data_dir)["appointments"], warehouse.DEFAULT_RUN_CLOCK)
+    return wh.read("dim_doctor")
+
+
+def load_dim_appointment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """dim_appointment after upserting the cleaned appointments."""
+    wh = _warehouse(spark, data_dir, ["dim_patient", "dim_doctor", "dim_appointment"])
+    warehouse.load_dim_appointment(wh, _clean(spark, data_dir)["appointments"],
+                                   warehouse.DEFAULT_RUN_CLOCK, check_references=False)
+    return wh.read("dim_appointment")
+
+
+def load_fact_treatment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """fact_treatment after upserting the cleaned treatments into their months."""
+    wh = _warehouse(spark, data_dir, ["dim_appointment", "fact_treatment"])
+    clean = _clean(spark, data_dir)
+    warehouse.load_fact_treatment(wh, clean["treatments"], clean["appointments"],
+                                  warehouse.DEFAULT_RUN_CLOCK, check_references=False)
+    return wh.read("fact_treatment")
+
+
+def load_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows submitted per table by one load of the cleaned delivery."""
+    wh = _warehouse(spark, data_dir)
+    clean = etl.materialize(spark, _clean(spark, data_dir))
+    return warehouse.load_star_schema(wh, clean, warehouse.DEFAULT_RUN_CLOCK)
+
+
+def post_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nine audits on the warehouse after one load."""
+    return etl.post_load_audit(spark, data_dir, _warehouse(spark, data_dir), warehouse.DEFAULT_RUN_CLOCK)
+
+
+def append_audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seven audit rows one run appends to etl_audit_log."""
+    wh = _warehouse(spark, data_dir, ["etl_audit_log"])
+    raw = read_raw(spark, data_dir)
+    clean = etl.materialize(spark, transform_plan.transform_all(raw))
+    metrics = etl.run_metrics(raw, clean)
+    invalid = validation.invalid_record_metrics(validation.validate_sources(raw))
+    rows = warehouse.audit_rows(metrics, invalid, wh.read("etl_audit_log"), warehouse.DEFAULT_RUN_CLOCK,
+                                warehouse.DEFAULT_RUN_FINISHED, warehouse.DEFAULT_LOGGED_AT)
+    return warehouse.append_audit_log(wh, rows)
+
+
+def run_clinic_etl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run metrics of one whole batch run into a copy of the stored warehouse."""
+    wh = _warehouse(spark, data_dir)
+    return etl.run_clinic_etl(spark, data_dir, wh, scratch_dir(spark, "run"), warehouse.DEFAULT_RUN_CLOCK,
+                              _clock())
+
+
+def resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts after a run stopped after dim_doctor and was run again."""
+    wh = _warehouse(spark, data_dir)
+    times = iter([warehouse.DEFAULT_RUN_FINISHED, warehouse.DEFAULT_LOGGED_AT] * 2)
+    return etl.resume_after_stop(spark, data_dir, wh, scratch_dir(spark, "run"), warehouse.DEFAULT_RUN_CLOCK,
+                                 "dim_doctor", lambda: next(times))
+
+
+def export_processed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows written per cleaned table to headered CSV folders."""
+    clean = etl.materialize(spark, _clean(spark, data_dir))
+    return etl.export_processed(spark, clean, scratch_dir(spark, "processed"))
+
+
+def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivery's quality report, written under a reports folder and returned."""
+    report = validation.quality_report(_raw_as_stored(spark, data_dir))
+    path = f"{scratch_dir(spark, 'reports')}/quality_report"
+    report.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def reset_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reset a copy of the stored warehouse; (table_name, column_count, row_count) after."""
+    wh = _warehouse(spark, data_dir)
+    wh.reset()
+    out = None
+    for name in WAREHOUSE_SCHEMAS:
+        df = wh.read(name)
+        part = df.agg(F.lit(name).alias("table_name"), F.lit(len(df.columns)).alias("column_count"),
+                      F.count(F.lit(1)).cast("bigint").alias("row_count"))
+        out = part if out is None else out.unionByName(part)
+    return out

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caremart.functions.scalar import month_label, patient_age, to_money
+from caremart.functions.scalar import month_label, patient_age, to_decimal
 from caremart.operators.cleaning import dedup_keep_first, drop_orphans, drop_required_nulls
 from caremart.operators.metrics import add_zscore, describe_values, flag_overlaps_previous
 from caremart.plans.parse import (
@@ -124,7 +124,7 @@ def cost_per_patient_from_raw(clean: dict[str, DataFrame]) -> DataFrame:
     """
     per_visit = (clean["treatments"]
                  .groupBy("appointment_id")
-                 .agg(F.sum(to_money("cost")).alias("_sum"), F.count(F.lit(1)).alias("_n")))
+                 .agg(F.sum(to_decimal("cost")).alias("_sum"), F.count(F.lit(1)).alias("_n")))
     per_patient = (clean["appointments"].select("appointment_id", "patient_id")
                    .join(per_visit, "appointment_id")
                    .groupBy("patient_id")
