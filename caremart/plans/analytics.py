@@ -197,7 +197,7 @@ SELECT p.patient_id, p.patient_name, count(a.appointment_id) AS visit_count
 FROM dim_patient p JOIN dim_appointment a ON a.patient_id = p.patient_id
 GROUP BY p.patient_id, p.patient_name
 HAVING count(a.appointment_id) > 5
-ORDER BY visit_count DESC, p.patient_id
+ORDER BY visit_count DESC, p.patient_id, p.patient_name NULLS FIRST
 """
 
 TREATMENTS_PER_DOCTOR_SQL = """
