@@ -354,3 +354,9 @@ def reset_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
                       F.count(F.lit(1)).cast("bigint").alias("row_count"))
         out = part if out is None else out.unionByName(part)
     return out
+
+
+def incremental_delivery_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows upserted per delivery and table when loading deliveries one at a time."""
+    wh = _warehouse(spark, data_dir)
+    return etl.incremental_delivery_load(spark, read_raw(spark, data_dir), wh, warehouse.DEFAULT_RUN_CLOCK)

@@ -65,7 +65,7 @@ def previous_in_sequence(df: DataFrame, group_cols: Sequence[str], order_cols: S
     return out.drop("_bucket", "_pos", "_lag", "_prev_last")
 
 
-def flag_overlaps_previous(df: DataFrame, group_col: str, start_col: str, end_col: str,
+def flag_overlaps_previous(df: DataFrame, group_col: str | Sequence[str], start_col: str, end_col: str,
                            tiebreak_col: str, out_col: str = "overlaps_previous") -> DataFrame:
     """Flag rows that start strictly before the previous row of their group ends.
 
@@ -73,11 +73,14 @@ def flag_overlaps_previous(df: DataFrame, group_col: str, start_col: str, end_co
     without a comparable neighbour and rows with a null group are false, and
     touching intervals do not overlap.
     """
+    groups = [group_col] if isinstance(group_col, str) else list(group_col)
     day = F.to_date(F.col(start_col))
-    with_prev = previous_in_sequence(df, [group_col], [start_col, tiebreak_col], day,
-                                     end_col, "_prev_end")
+    with_prev = previous_in_sequence(df, groups, [start_col, tiebreak_col], day, end_col, "_prev_end")
     flag = F.coalesce(F.col(start_col) < F.col("_prev_end"), F.lit(False))
-    flag = F.when(F.col(group_col).isNotNull(), flag).otherwise(F.lit(False))
+    has_group = F.lit(True)
+    for g in groups:
+        has_group = has_group & F.col(g).isNotNull()
+    flag = F.when(has_group, flag).otherwise(F.lit(False))
     return with_prev.withColumn(out_col, flag).drop("_prev_end")
 
 

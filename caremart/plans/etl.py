@@ -126,3 +126,115 @@ SELECT 'patients' AS table_name, count(*) AS rows_written FROM ({TRANSFORM_PATIE
 UNION ALL SELECT 'appointments', count(*) FROM ({TRANSFORM_APPOINTMENTS_SQL})
 UNION ALL SELECT 'treatments', count(*) FROM ({TRANSFORM_TREATMENTS_SQL})
 """
+
+
+def _latest_per_key(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Per key, the row of the latest delivery (largest batch_no)."""
+    others = [c for c in rows.columns if c not in keys]
+    return (rows.groupBy(*keys).agg(F.max_by(F.struct(*others), "batch_no").alias("_r"))
+            .select(*keys, *[F.col(f"_r.{c}").alias(c) for c in others]))
+
+
+def _stored_from(stored: DataFrame, survivors: DataFrame, key: str) -> DataFrame:
+    """Per key, the first delivery after which it is stored: 0 if already stored."""
+    return (stored.select(key, F.lit(0).alias("_from"))
+            .unionByName(survivors.select(key, F.col("batch_no").alias("_from")))
+            .groupBy(key).agg(F.min("_from").alias("_from")))
+
+
+def incremental_delivery_load(spark: SparkSession, raw: dict[str, DataFrame], warehouse: Warehouse,
+                              run_clock: dt.datetime) -> DataFrame:
+    """Load the deliveries one batch_no after another, as one set-based job.
+
+    Each delivery is cleaned on its own: first row per key within it,
+    required values, overlap flags per doctor and z-scores within it. Its
+    orphan checks run against what is stored by then: an appointment of
+    delivery b needs a patient stored before the run or surviving in a
+    delivery up to b; a treatment likewise needs its appointment. A
+    treatment's month comes from its visit as stored by then. The stored
+    tables end as after loading the deliveries in order (latest delivery
+    wins per key; keys new to the warehouse get ``run_clock``), but each
+    table is merged and published once, with no loop over deliveries.
+    Returns (batch_no, table_name, rows_upserted).
+    """
+    from caremart.operators.cleaning import dedup_keep_first, drop_required_nulls
+    from caremart.operators.metrics import add_zscore, flag_overlaps_previous
+    from caremart.plans import parse, warehouse as wh_plan
+    from caremart.plans.transform import APPOINTMENT_REQUIRED, PATIENT_REQUIRED, TREATMENT_REQUIRED
+
+    stored = {name: warehouse.read(name) for name in wh_plan.LOAD_ORDER}
+
+    patients = drop_required_nulls(
+        dedup_keep_first(parse.parse_raw_patients(raw["patients"]), ["patient_id", "batch_no"]),
+        PATIENT_REQUIRED).select("batch_no", "patient_id", "patient_name", "dob", "gender")
+    patients = patients.checkpoint(eager=True)
+    patient_from = _stored_from(stored["dim_patient"], patients, "patient_id")
+
+    visits = drop_required_nulls(
+        dedup_keep_first(parse.parse_raw_appointments(raw["appointments"]), ["appointment_id", "batch_no"]),
+        APPOINTMENT_REQUIRED)
+    visits = (visits.join(patient_from, "patient_id")
+              .filter(F.col("_from") <= F.col("batch_no")).drop("_from"))
+    visits = flag_overlaps_previous(visits, ["doctor_id", "batch_no"], "start_time", "end_time", "src_order")
+    visits = visits.select("batch_no", "appointment_id", "patient_id", "doctor_id", "start_time", "end_time",
+                           "duration_minutes", "overlaps_previous").checkpoint(eager=True)
+    visit_from = _stored_from(stored["dim_appointment"], visits, "appointment_id")
+
+    treats = drop_required_nulls(
+        dedup_keep_first(parse.parse_raw_treatments(raw["treatments"]), ["treatment_id", "batch_no"]),
+        TREATMENT_REQUIRED)
+    treats = (treats.join(visit_from, "appointment_id")
+              .filter(F.col("_from") <= F.col("batch_no")).drop("_from"))
+    stats = treats.groupBy("batch_no").agg(F.avg("cost").alias("_mean"), F.stddev_pop("cost").alias("_sd"))
+    sd_usable = F.col("_sd").isNotNull() & (F.col("_sd") != 0)
+    treats = (treats.join(stats, "batch_no")
+              .withColumn("cost_zscore", F.when(sd_usable, (F.col("cost") - F.col("_mean")) / F.col("_sd"))
+                          .otherwise(F.lit(0.0)))
+              .withColumn("is_cost_outlier", F.abs("cost_zscore") > F.lit(3.0))
+              .drop("_mean", "_sd", "src_order"))
+    # The visit as stored when delivery b loads: its latest version up to b, else the stored row.
+    pairs = treats.select("appointment_id", F.col("batch_no").alias("_b")).distinct()
+    versions = (visits.select("appointment_id", "batch_no", "start_time")
+                .unionByName(stored["dim_appointment"].groupBy("appointment_id")
+                             .agg(F.min("start_time").alias("start_time"))
+                             .withColumn("batch_no", F.lit(0))))
+    as_of = (pairs.join(versions, "appointment_id").filter(F.col("batch_no") <= F.col("_b"))
+             .groupBy("appointment_id", "_b").agg(F.max_by("start_time", "batch_no").alias("_start")))
+    treats = (treats.join(as_of.withColumnRenamed("_b", "batch_no"), ["appointment_id", "batch_no"])
+              .select("batch_no", "treatment_id", "appointment_id", "treatment_type",
+                      F.col("duration_minutes").cast("decimal(10,2)").alias("duration_minutes"),
+                      F.col("cost").cast("decimal(12,2)").alias("cost"), "is_cost_outlier",
+                      F.col("cost_zscore").cast("decimal(10,4)").alias("cost_zscore"),
+                      F.trunc("_start", "MM").alias("treatment_month"))
+              .checkpoint(eager=True))
+
+    doctors = visits.select("batch_no", "doctor_id").distinct()
+    counts = (patients.groupBy("batch_no").agg(F.count(F.lit(1)).alias("n")).withColumn("t", F.lit("dim_patient"))
+              .unionByName(doctors.groupBy("batch_no").agg(F.count(F.lit(1)).alias("n"))
+                           .withColumn("t", F.lit("dim_doctor")))
+              .unionByName(visits.groupBy("batch_no").agg(F.count(F.lit(1)).alias("n"))
+                           .withColumn("t", F.lit("dim_appointment")))
+              .unionByName(treats.groupBy("batch_no").agg(F.count(F.lit(1)).alias("n"))
+                           .withColumn("t", F.lit("fact_treatment")))
+              .select(F.col("batch_no").cast("int"), F.col("t").alias("table_name"),
+                      F.col("n").cast("bigint").alias("rows_upserted"))
+              .checkpoint(eager=True))
+
+    new_patients = _latest_per_key(patients, ["patient_id"]).drop("batch_no")
+    wh_plan.check_rows(new_patients, "dim_patient")
+    warehouse.publish("dim_patient", wh_plan.merge_dim_patient(stored["dim_patient"], new_patients, run_clock))
+    new_doctors = doctors.select("doctor_id").distinct()
+    warehouse.publish("dim_doctor", wh_plan.merge_dim_doctor(stored["dim_doctor"], new_doctors, run_clock))
+    new_visits = _latest_per_key(visits.withColumn("duration_minutes", F.col("duration_minutes")
+                                                   .cast("decimal(10,2)")), ["appointment_id"]).drop("batch_no")
+    wh_plan.check_rows(new_visits, "dim_appointment",
+                       {"dim_patient": warehouse.read("dim_patient"), "dim_doctor": warehouse.read("dim_doctor")})
+    warehouse.publish("dim_appointment",
+                      wh_plan.merge_dim_appointment(stored["dim_appointment"], new_visits, run_clock))
+    new_treats = _latest_per_key(treats, ["treatment_id", "treatment_month"]).drop("batch_no")
+    wh_plan.check_rows(new_treats, "fact_treatment", {"dim_appointment": warehouse.read("dim_appointment")})
+    months = [r[0] for r in new_treats.select("treatment_month").distinct().collect()]
+    touched = stored["fact_treatment"].filter(F.col("treatment_month").isin(months))
+    warehouse.publish("fact_treatment", wh_plan.merge_fact_treatment(touched, new_treats, run_clock),
+                      dynamic_partitions=True)
+    return counts
