@@ -143,6 +143,14 @@ def cohort_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.cohort_analysis(*_stored(spark, data_dir, "dim_appointment", "fact_treatment"))
 
 
+def doctor_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.doctor_daily_load(read_table(spark, data_dir, "dim_appointment"))
+
+
+def stored_overlap_flag_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.stored_overlap_flag_check(read_table(spark, data_dir, "dim_appointment"))
+
+
 # Warehouse audits.
 
 def audit_orphan_treatments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caremart.functions.scalar import month_start, ratio_rounded
-from caremart.operators.metrics import overlapping_interval_pairs, top_fraction_by_rank
+from caremart.operators.metrics import (
+    flag_overlaps_previous, overlapping_interval_pairs, top_fraction_by_rank,
+)
 
 DEFAULT_VISIT_THRESHOLD = 5
 DEFAULT_TOP_FRACTION = 0.01
@@ -143,6 +145,39 @@ def cohort_analysis(appointments: DataFrame, fact: DataFrame) -> DataFrame:
             .orderBy("cohort_month"))
 
 
+def doctor_daily_load(appointments: DataFrame) -> DataFrame:
+    """Per doctor and day of start: stored visits, booked minutes, visits flagged as overlapping.
+
+    Booked minutes sum the non-null stored durations (negative ones included,
+    as stored); rows without a start time are left out.
+    """
+    return (appointments.filter(F.col("start_time").isNotNull())
+            .groupBy("doctor_id", F.to_date("start_time").alias("visit_date"))
+            .agg(F.count(F.lit(1)).alias("visit_count"),
+                 F.sum("duration_minutes").cast("decimal(20,2)").alias("booked_minutes"),
+                 F.count_if(F.col("overlaps_previous")).alias("overlapping_visits"))
+            .orderBy("doctor_id", "visit_date"))
+
+
+def stored_overlap_flag_check(appointments: DataFrame) -> DataFrame:
+    """Stored overlap flags against a recomputation from the stored times.
+
+    Per doctor, visits are ordered by start time, then appointment id; a
+    visit overlaps when it starts before the previous visit ends. Rows without
+    a start or end are not compared. One row: rows compared, rows flagged as
+    stored, rows flagged by recomputation, and rows where the two disagree.
+    """
+    timed = appointments.filter(F.col("start_time").isNotNull() & F.col("end_time").isNotNull())
+    redone = flag_overlaps_previous(timed, "doctor_id", "start_time", "end_time", "appointment_id",
+                                    "_recomputed")
+    stored = F.coalesce(F.col("overlaps_previous"), F.lit(False))
+    return redone.agg(
+        F.count(F.lit(1)).alias("rows_compared"),
+        F.count_if(stored).alias("stored_flagged"),
+        F.count_if(F.col("_recomputed")).alias("recomputed_flagged"),
+        F.count_if(stored != F.col("_recomputed")).alias("mismatched"))
+
+
 # Reference SQL (DuckDB) over the stored tables.
 TREATMENTS_IN_MONTHS_SQL = """
 SELECT * FROM fact_treatment
@@ -228,3 +263,22 @@ SELECT CAST(date_trunc('month', first_start) AS TIMESTAMP) AS cohort_month,
 FROM firsts LEFT JOIN treated t USING (patient_id)
 GROUP BY 1 ORDER BY 1
 """
+
+DOCTOR_DAILY_LOAD_SQL = """
+SELECT doctor_id, CAST(start_time AS DATE) AS visit_date, count(*) AS visit_count,
+  CAST(sum(duration_minutes) AS DECIMAL(20,2)) AS booked_minutes,
+  count(*) FILTER (WHERE overlaps_previous) AS overlapping_visits
+FROM dim_appointment WHERE start_time IS NOT NULL
+GROUP BY 1, 2 ORDER BY 1, 2
+"""
+
+STORED_OVERLAP_FLAG_CHECK_SQL = """
+SELECT count(*) AS rows_compared,
+  count(*) FILTER (WHERE coalesce(overlaps_previous, false)) AS stored_flagged,
+  count(*) FILTER (WHERE recomputed) AS recomputed_flagged,
+  count(*) FILTER (WHERE coalesce(overlaps_previous, false) <> recomputed) AS mismatched
+FROM (SELECT overlaps_previous,
+        coalesce(start_time < lag(end_time) OVER (PARTITION BY doctor_id ORDER BY start_time, appointment_id),
+                 false) AS recomputed
+      FROM dim_appointment WHERE start_time IS NOT NULL AND end_time IS NOT NULL)
+"""

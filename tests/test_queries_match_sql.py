@@ -31,6 +31,8 @@ QUERIES = {
     "treatments_per_doctor": analytics.TREATMENTS_PER_DOCTOR_SQL,
     "top_percent_cost": analytics.TOP_PERCENT_COST_SQL,
     "cohort_analysis": analytics.COHORT_ANALYSIS_SQL,
+    "doctor_daily_load": analytics.DOCTOR_DAILY_LOAD_SQL,
+    "stored_overlap_flag_check": analytics.STORED_OVERLAP_FLAG_CHECK_SQL,
     "audit_orphan_treatments": audits.AUDIT_ORPHAN_TREATMENTS_SQL,
     "audit_orphan_appointments": audits.AUDIT_ORPHAN_APPOINTMENTS_SQL,
     "audit_orphan_doctors": audits.AUDIT_ORPHAN_DOCTORS_SQL,
