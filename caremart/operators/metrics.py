@@ -121,45 +121,63 @@ def overlapping_interval_pairs(df: DataFrame, group_col: str, id_col: str, start
         F.col("a2.s").alias("start_2"), F.col("a2.e").alias("end_2"))
 
 
-def kth_largest(df: DataFrame, value_col: str, k: int, accuracy: int = 100_000):
-    """The k-th largest non-null value (1-based), found without a global sort.
-
-    An approximate quantile sketch narrows the search to a band of values;
-    exact counts confirm that the k-th largest lies in it, and only the
-    band's distinct values with their counts (a bounded set) are brought
-    back to walk down to the exact cutoff. If the band misses, it widens
-    to the full range, so the answer is always exact.
+def kth_smallest(values: DataFrame, ranks: Sequence[int], n: int, accuracy: int = 10_000,
+                 max_band: int = 200_000) -> dict[int, object]:
+    """Exact values at the given ascending ranks (1-based) of the non-null column ``v``.
+
+    No global sort and no single task holding the whole column: while the
+    candidate band holds more than ``max_band`` rows, a quantile sketch of
+    the band proposes a narrower band around the wanted ranks and exact
+    counts confirm it still holds them (widening if not). Once the band is
+    small, its distinct values with their counts (at most ``max_band``
+    rows) are brought back and walked to the exact ranks.
     """
-    values = df.select(F.col(value_col).alias("v")).filter(F.col("v").isNotNull())
-    stats = values.agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"),
-                       F.max("v").alias("hi")).first()
-    n = stats["n"]
-    if n == 0 or k < 1 or k > n:
-        return None
-    # The k-th largest sits at ascending quantile (n - k) / (n - 1).
-    q = (n - k) / max(n - 1, 1)
-    lo, hi = stats["lo"], stats["hi"]
-    for slack in (3.0 / accuracy, 30.0 / accuracy, 300.0 / accuracy):
-        slack += 1.0 / n
-        qs = [max(0.0, q - slack), min(1.0, q + slack)]
-        band = values.agg(F.percentile_approx("v", qs, accuracy).alias("b")).first()["b"]
-        counts = values.agg(
-            F.count_if(F.col("v") > F.lit(band[1])).alias("above"),
-            F.count_if((F.col("v") >= F.lit(band[0])) & (F.col("v") <= F.lit(band[1]))).alias("inside"),
-        ).first()
-        if counts["above"] < k <= counts["above"] + counts["inside"]:
-            lo, hi, above = band[0], band[1], counts["above"]
+    ranks = sorted(set(ranks))
+    lo = hi = None
+    below, inside = 0, n
+
+    def band_of(lo_v, hi_v):
+        cond = F.lit(True)
+        if lo_v is not None:
+            cond = cond & (F.col("v") >= F.lit(lo_v))
+        if hi_v is not None:
+            cond = cond & (F.col("v") <= F.lit(hi_v))
+        return values.filter(cond)
+
+    while inside > max_band:
+        band = band_of(lo, hi)
+        first, last = (ranks[0] - below) / inside, (ranks[-1] - below) / inside
+        found = False
+        for slack in (2.0 / accuracy, 20.0 / accuracy, 200.0 / accuracy):
+            qs = [max(0.0, first - slack), min(1.0, last + slack)]
+            new_lo, new_hi = band.agg(F.percentile_approx("v", qs, accuracy).alias("q")).first()["q"]
+            counts = band.agg(F.count_if(F.col("v") < F.lit(new_lo)).alias("below"),
+                              F.count_if((F.col("v") >= F.lit(new_lo)) & (F.col("v") <= F.lit(new_hi)))
+                              .alias("inside")).first()
+            if below + counts["below"] < ranks[0] and ranks[-1] <= below + counts["below"] + counts["inside"]:
+                found = True
+                break
+        if not found or counts["inside"] >= inside:
             break
-    else:
-        above = 0
-    histogram = (values.filter((F.col("v") >= F.lit(lo)) & (F.col("v") <= F.lit(hi)))
-                       .groupBy("v").count().orderBy(F.desc("v")).collect())
-    seen = above
+        lo, hi, below, inside = new_lo, new_hi, below + counts["below"], counts["inside"]
+    histogram = band_of(lo, hi).groupBy("v").count().orderBy("v").collect()
+    out, seen, wanted = {}, below, list(ranks)
     for row in histogram:
         seen += row["count"]
-        if seen >= k:
-            return row["v"]
-    return None
+        while wanted and wanted[0] <= seen:
+            out[wanted.pop(0)] = row["v"]
+        if not wanted:
+            break
+    return out
+
+
+def kth_largest(df: DataFrame, value_col: str, k: int, accuracy: int = 10_000, max_band: int = 200_000):
+    """The k-th largest non-null value of ``value_col`` (1-based), exactly."""
+    values = df.select(F.col(value_col).alias("v")).filter(F.col("v").isNotNull())
+    n = values.count()
+    if n == 0 or k < 1 or k > n:
+        return None
+    return kth_smallest(values, [n - k + 1], n, accuracy, max_band)[n - k + 1]
 
 
 def top_fraction_by_rank(df: DataFrame, value_col: str, fraction: float) -> DataFrame:
@@ -170,26 +188,41 @@ def top_fraction_by_rank(df: DataFrame, value_col: str, fraction: float) -> Data
     exactly the rows at or above the k-th largest value with
     k = floor(fraction * (n - 1)) + 1, so ties at the cutoff are kept.
     """
-    n = df.filter(F.col(value_col).isNotNull()).count()
-    if n == 0:
-        return df.filter(F.lit(False))
+    values = df.select(F.col(value_col).alias("v")).filter(F.col("v").isNotNull())
+    n = values.count()
     k = math.floor(Fraction(repr(fraction)) * (n - 1)) + 1 if fraction >= 0 else 0
-    if k < 1:
+    if n == 0 or k < 1:
         return df.filter(F.lit(False))
-    cutoff = kth_largest(df, value_col, min(k, n))
+    k = min(k, n)
+    cutoff = kth_smallest(values, [n - k + 1], n)[n - k + 1]
     return df.filter(F.col(value_col) >= F.lit(cutoff))
 
 
-def describe_values(df: DataFrame, metric: str, value_col: str, exact_median: bool = True) -> DataFrame:
+def median_exact(df: DataFrame, value_col: str, max_band: int = 200_000):
+    """The exact median of the non-null values (mean of the two middle ones for an even count)."""
+    values = df.select(F.col(value_col).cast("double").alias("v")).filter(F.col("v").isNotNull())
+    n = values.count()
+    if n == 0:
+        return None
+    middle = [(n + 1) // 2, n // 2 + 1]
+    found = kth_smallest(values, middle, n, max_band=max_band)
+    return (found[middle[0]] + found[middle[1]]) / 2.0
+
+
+def describe_values(df: DataFrame, metric: str, value_col: str, exact_median: bool = True,
+                    max_band: int = 200_000) -> DataFrame:
     """One row: metric, mean, median, population stddev and non-null count.
 
     With no values the mean, median and stddev are null and the count 0.
-    ``exact_median=False`` uses a quantile sketch whose rank error is at most
-    1% of the count, for value columns with too many distinct values to
-    rank exactly.
+    The exact median comes from ``kth_smallest`` (bounded memory per task);
+    ``exact_median=False`` uses a quantile sketch whose rank error is at
+    most 0.1% of the count, in the same single aggregate pass.
     """
     v = F.col(value_col).cast("double")
-    median = F.median(v) if exact_median else F.percentile_approx(v, 0.5, 10_000).cast("double")
+    if exact_median:
+        median = F.lit(median_exact(df, value_col, max_band)).cast("double")
+    else:
+        median = F.percentile_approx(v, 0.5, 1_000).cast("double")
     return df.agg(
         F.lit(metric).alias("metric"),
         F.avg(v).alias("mean"),

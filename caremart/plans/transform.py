@@ -102,11 +102,21 @@ def monthly_visit_summary(clean_appointments: DataFrame) -> DataFrame:
 
 def summary_statistics(clean_appointments: DataFrame, clean_treatments: DataFrame,
                        exact_median: bool = True) -> DataFrame:
-    """Mean, median, population stddev and count of cost and both durations."""
-    return (describe_values(clean_treatments, "cost", "cost", exact_median)
-            .unionByName(describe_values(clean_treatments, "treatment_duration_minutes",
+    """Mean, median, population stddev and count of cost and both durations.
+
+    The exact median searches ranks in a few passes, so the value columns
+    are checkpointed once first instead of recomputing the cleaning for
+    each pass.
+    """
+    treatments = clean_treatments.select("cost", "duration_minutes")
+    appointments = clean_appointments.select("duration_minutes")
+    if exact_median:
+        treatments = treatments.checkpoint(eager=True)
+        appointments = appointments.checkpoint(eager=True)
+    return (describe_values(treatments, "cost", "cost", exact_median)
+            .unionByName(describe_values(treatments, "treatment_duration_minutes",
                                          "duration_minutes", exact_median))
-            .unionByName(describe_values(clean_appointments, "appointment_duration_minutes",
+            .unionByName(describe_values(appointments, "appointment_duration_minutes",
                                          "duration_minutes", exact_median)))
 
 
