@@ -232,8 +232,8 @@ def incremental_delivery_load(spark: SparkSession, raw: dict[str, DataFrame], wa
     warehouse.publish("dim_appointment",
                       wh_plan.merge_dim_appointment(stored["dim_appointment"], new_visits, run_clock))
     new_treats = _latest_per_key(treats, ["treatment_id", "treatment_month"]).drop("batch_no")
-    wh_plan.check_rows(new_treats, "fact_treatment", {"dim_appointment": warehouse.read("dim_appointment")})
-    months = [r[0] for r in new_treats.select("treatment_month").distinct().collect()]
+    months = wh_plan.check_rows(new_treats, "fact_treatment",
+                                {"dim_appointment": warehouse.read("dim_appointment")})["_months"]
     touched = stored["fact_treatment"].filter(F.col("treatment_month").isin(months))
     warehouse.publish("fact_treatment", wh_plan.merge_fact_treatment(touched, new_treats, run_clock),
                       dynamic_partitions=True)

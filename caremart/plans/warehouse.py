@@ -90,12 +90,17 @@ class Warehouse:
         rows.write.mode("append").parquet(self.path(name))
 
 
-def _check(violations: DataFrame, table: str) -> None:
-    """Raise ConstraintViolation when any rule of the one-row ``violations`` is broken."""
+def _check(violations: DataFrame, table: str) -> dict:
+    """Raise ConstraintViolation when a rule of the one-row ``violations`` is broken.
+
+    Columns starting with ``_`` are facts about the rows, not rules; they are
+    returned.
+    """
     row = violations.first().asDict()
-    broken = {k: v for k, v in row.items() if v}
+    broken = {k: v for k, v in row.items() if v and not k.startswith("_")}
     if broken:
         raise ConstraintViolation(f"{table}: {broken}")
+    return {k: v for k, v in row.items() if k.startswith("_")}
 
 
 def _key_rule(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -112,25 +117,29 @@ def _reference_rule(df: DataFrame, column: str, parent: DataFrame, parent_column
     return keys.join(parents, column, "left_anti").agg(F.count(F.lit(1)).alias(f"missing_{column}"))
 
 
-def check_rows(rows: DataFrame, table: str, parents: dict[str, DataFrame] | None = None) -> None:
+def check_rows(rows: DataFrame, table: str, parents: dict[str, DataFrame] | None = None) -> dict:
     """Check rows about to be written: key, not-null, reference and length rules.
 
-    References are checked only against the ``parents`` given.
+    References are checked only against the ``parents`` given. One job;
+    returns ``_rows`` (the row count) and, for the fact, ``_months`` (the
+    distinct months, a short list).
     """
     parents = parents or {}
+    rows_count = F.count(F.lit(1)).alias("_rows")
     if table == "dim_patient":
-        rules = rows.agg(F.count_if(F.char_length("patient_name") > 255).alias("long_patient_name"),
+        rules = rows.agg(rows_count, F.count_if(F.char_length("patient_name") > 255).alias("long_patient_name"),
                          F.count_if(F.char_length("gender") > 10).alias("long_gender"))
         keys = ["patient_id"]
     elif table == "dim_doctor":
-        rules = rows.agg(F.lit(0).alias("none"))
+        rules = rows.agg(rows_count, F.count_if(F.col("doctor_id").isNull()).alias("null_doctor_id"))
         keys = ["doctor_id"]
     elif table == "dim_appointment":
-        rules = rows.agg(F.count_if(F.col("patient_id").isNull()).alias("null_patient_id"),
+        rules = rows.agg(rows_count, F.count_if(F.col("patient_id").isNull()).alias("null_patient_id"),
                          F.count_if(F.col("doctor_id").isNull()).alias("null_doctor_id"))
         keys = ["appointment_id"]
     else:
-        rules = rows.agg(F.count_if(F.col("appointment_id").isNull()).alias("null_appointment_id"),
+        rules = rows.agg(rows_count, F.collect_set("treatment_month").alias("_months"),
+                         F.count_if(F.col("appointment_id").isNull()).alias("null_appointment_id"),
                          F.count_if(F.char_length("treatment_type") > 50).alias("long_treatment_type"))
         keys = ["treatment_id", "treatment_month"]
     checks = rules.crossJoin(_key_rule(rows, keys))
@@ -140,7 +149,7 @@ def check_rows(rows: DataFrame, table: str, parents: dict[str, DataFrame] | None
     if table == "fact_treatment" and parents:
         checks = checks.crossJoin(_reference_rule(rows, "appointment_id", parents["dim_appointment"],
                                                   "appointment_id"))
-    _check(checks, table)
+    return _check(checks, table)
 
 
 # Incoming rows of each table, in warehouse types, from the cleaned delivery.
@@ -199,15 +208,16 @@ def merge_fact_treatment(stored: DataFrame, incoming: DataFrame, run_clock: dt.d
 
 def load_dim_patient(wh: Warehouse, clean_patients: DataFrame, run_clock: dt.datetime) -> int:
     incoming = incoming_dim_patient(clean_patients)
-    check_rows(incoming, "dim_patient")
+    facts = check_rows(incoming, "dim_patient")
     wh.publish("dim_patient", merge_dim_patient(wh.read("dim_patient"), incoming, run_clock))
-    return incoming.count()
+    return facts["_rows"]
 
 
 def load_dim_doctor(wh: Warehouse, clean_appointments: DataFrame, run_clock: dt.datetime) -> int:
     incoming = incoming_dim_doctor(clean_appointments)
+    facts = check_rows(incoming, "dim_doctor")
     wh.publish("dim_doctor", merge_dim_doctor(wh.read("dim_doctor"), incoming, run_clock))
-    return incoming.count()
+    return facts["_rows"]
 
 
 def load_dim_appointment(wh: Warehouse, clean_appointments: DataFrame, run_clock: dt.datetime,
@@ -215,9 +225,9 @@ def load_dim_appointment(wh: Warehouse, clean_appointments: DataFrame, run_clock
     """Upsert appointments; with ``check_references`` their patients and doctors must be stored."""
     incoming = incoming_dim_appointment(clean_appointments)
     parents = {"dim_patient": wh.read("dim_patient"), "dim_doctor": wh.read("dim_doctor")}
-    check_rows(incoming, "dim_appointment", parents if check_references else None)
+    facts = check_rows(incoming, "dim_appointment", parents if check_references else None)
     wh.publish("dim_appointment", merge_dim_appointment(wh.read("dim_appointment"), incoming, run_clock))
-    return incoming.count()
+    return facts["_rows"]
 
 
 def load_fact_treatment(wh: Warehouse, clean_treatments: DataFrame, clean_appointments: DataFrame,
@@ -229,13 +239,13 @@ def load_fact_treatment(wh: Warehouse, clean_treatments: DataFrame, clean_appoin
     """
     incoming = incoming_fact_treatment(clean_treatments, clean_appointments)
     parents = {"dim_appointment": wh.read("dim_appointment")}
-    check_rows(incoming, "fact_treatment", parents if check_references else None)
-    months = [r[0] for r in incoming.select("treatment_month").distinct().collect()]
+    facts = check_rows(incoming, "fact_treatment", parents if check_references else None)
+    months = facts["_months"]
     if not months:
         return 0
     stored = wh.read("fact_treatment").filter(F.col("treatment_month").isin(months))
     wh.publish("fact_treatment", merge_fact_treatment(stored, incoming, run_clock), dynamic_partitions=True)
-    return incoming.count()
+    return facts["_rows"]
 
 
 def load_star_schema(wh: Warehouse, clean: dict[str, DataFrame], run_clock: dt.datetime,
