@@ -301,20 +301,21 @@ def load_fact_treatment(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows submitted per table by one load of the cleaned delivery."""
     wh = _warehouse(spark, data_dir)
-    clean = etl.materialize(spark, _clean(spark, data_dir))
+    clean = etl.clean_delivery(spark, read_raw(spark, data_dir), scratch_dir(spark, "clean"))
     return warehouse.load_star_schema(wh, clean, warehouse.DEFAULT_RUN_CLOCK)
 
 
 def post_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nine audits on the warehouse after one load."""
-    return etl.post_load_audit(spark, data_dir, _warehouse(spark, data_dir), warehouse.DEFAULT_RUN_CLOCK)
+    return etl.post_load_audit(spark, data_dir, _warehouse(spark, data_dir), scratch_dir(spark, "run"),
+                               warehouse.DEFAULT_RUN_CLOCK)
 
 
 def append_audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven audit rows one run appends to etl_audit_log."""
     wh = _warehouse(spark, data_dir, ["etl_audit_log"])
     raw = read_raw(spark, data_dir)
-    clean = etl.materialize(spark, transform_plan.transform_all(raw))
+    clean = etl.clean_delivery(spark, raw, scratch_dir(spark, "clean"))
     metrics = etl.run_metrics(raw, clean)
     invalid = validation.invalid_record_metrics(validation.validate_sources(raw))
     rows = warehouse.audit_rows(metrics, invalid, wh.read("etl_audit_log"), warehouse.DEFAULT_RUN_CLOCK,
@@ -339,7 +340,7 @@ def resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_processed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows written per cleaned table to headered CSV folders."""
-    clean = etl.materialize(spark, _clean(spark, data_dir))
+    clean = etl.clean_delivery(spark, read_raw(spark, data_dir), scratch_dir(spark, "clean"))
     return etl.export_processed(spark, clean, scratch_dir(spark, "processed"))
 
 

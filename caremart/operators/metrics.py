@@ -13,6 +13,7 @@ import math
 from collections.abc import Sequence
 from fractions import Fraction
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -188,24 +189,32 @@ def top_fraction_by_rank(df: DataFrame, value_col: str, fraction: float) -> Data
     exactly the rows at or above the k-th largest value with
     k = floor(fraction * (n - 1)) + 1, so ties at the cutoff are kept.
     """
-    values = df.select(F.col(value_col).alias("v")).filter(F.col("v").isNotNull())
-    n = values.count()
-    k = math.floor(Fraction(repr(fraction)) * (n - 1)) + 1 if fraction >= 0 else 0
-    if n == 0 or k < 1:
-        return df.filter(F.lit(False))
-    k = min(k, n)
-    cutoff = kth_smallest(values, [n - k + 1], n)[n - k + 1]
+    values = (df.select(F.col(value_col).alias("v")).filter(F.col("v").isNotNull())
+              .persist(StorageLevel.MEMORY_AND_DISK))
+    try:
+        n = values.count()
+        k = math.floor(Fraction(repr(fraction)) * (n - 1)) + 1 if fraction >= 0 else 0
+        if n == 0 or k < 1:
+            return df.filter(F.lit(False))
+        k = min(k, n)
+        cutoff = kth_smallest(values, [n - k + 1], n)[n - k + 1]
+    finally:
+        values.unpersist()
     return df.filter(F.col(value_col) >= F.lit(cutoff))
 
 
 def median_exact(df: DataFrame, value_col: str, max_band: int = 200_000):
     """The exact median of the non-null values (mean of the two middle ones for an even count)."""
-    values = df.select(F.col(value_col).cast("double").alias("v")).filter(F.col("v").isNotNull())
-    n = values.count()
-    if n == 0:
-        return None
-    middle = [(n + 1) // 2, n // 2 + 1]
-    found = kth_smallest(values, middle, n, max_band=max_band)
+    values = (df.select(F.col(value_col).cast("double").alias("v")).filter(F.col("v").isNotNull())
+              .persist(StorageLevel.MEMORY_AND_DISK))
+    try:
+        n = values.count()
+        if n == 0:
+            return None
+        middle = [(n + 1) // 2, n // 2 + 1]
+        found = kth_smallest(values, middle, n, max_band=max_band)
+    finally:
+        values.unpersist()
     return (found[middle[0]] + found[middle[1]]) / 2.0
 
 

@@ -15,20 +15,29 @@ from pyspark.sql import functions as F
 
 from caremart.plans import audits, validation
 from caremart.plans.transform import (
-    TRANSFORM_APPOINTMENTS_SQL, TRANSFORM_PATIENTS_SQL, TRANSFORM_TREATMENTS_SQL, transform_all,
+    TRANSFORM_APPOINTMENTS_SQL, TRANSFORM_PATIENTS_SQL, TRANSFORM_TREATMENTS_SQL, transform_appointments,
+    transform_patients, transform_treatments,
 )
 from caremart.plans.warehouse import (
     RUN_METRICS_SQL, LoadStopped, Warehouse, append_audit_log, audit_rows, load_star_schema,
 )
-from caremart.session import ensure_checkpoint_dir
+from caremart.session import stage
 from caremart.sources.csv import write_csv
 from caremart.sources.tables import read_raw
 
 
-def materialize(spark: SparkSession, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Checkpoint each table so later consumers read it instead of recomputing it."""
-    ensure_checkpoint_dir(spark)
-    return {name: df.checkpoint(eager=True) for name, df in tables.items()}
+def clean_delivery(spark: SparkSession, raw: dict[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """Clean a delivery and stage each cleaned table as Parquet under ``folder``.
+
+    Tables are staged parent first, so each child is cleaned against the
+    staged parent and nothing is computed twice; later consumers (export,
+    comparison, loads, metrics) read the staged files.
+    """
+    folder = folder.rstrip("/")
+    patients = stage(transform_patients(raw["patients"]), f"{folder}/patients")
+    appointments = stage(transform_appointments(raw["appointments"], patients), f"{folder}/appointments")
+    treatments = stage(transform_treatments(raw["treatments"], appointments), f"{folder}/treatments")
+    return {"patients": patients, "appointments": appointments, "treatments": treatments}
 
 
 def export_processed(spark: SparkSession, clean: dict[str, DataFrame], out_dir: str) -> DataFrame:
@@ -62,18 +71,17 @@ def run_clinic_etl(spark: SparkSession, data_dir: str, warehouse: Warehouse, run
     run_dir = run_dir.rstrip("/")
     raw = read_raw(spark, data_dir)
     findings = validation.validate_sources(raw)
-    report = validation.quality_report(raw, findings).checkpoint(eager=True)
-    report.write.mode("overwrite").parquet(f"{run_dir}/reports/quality_report")
+    report = stage(validation.quality_report(raw, findings), f"{run_dir}/reports/quality_report")
     findings = report.filter(F.col("check_name") != "row_count")
 
-    clean = materialize(spark, transform_all(raw))
+    clean = clean_delivery(spark, raw, f"{run_dir}/clean")
     export_processed(spark, clean, f"{run_dir}/processed")
     validation.compare_row_counts(raw, clean).write.mode("overwrite").parquet(
         f"{run_dir}/reports/compare_row_counts")
     validation.compare_null_counts(raw, clean).write.mode("overwrite").parquet(
         f"{run_dir}/reports/compare_null_counts")
 
-    metrics = run_metrics(raw, clean).checkpoint(eager=True)
+    metrics = stage(run_metrics(raw, clean), f"{run_dir}/reports/run_metrics")
     load_star_schema(warehouse, clean, started_at, stop_after=stop_after)
     finished_at = clock()
     rows = audit_rows(metrics, validation.invalid_record_metrics(findings), warehouse.read("etl_audit_log"),
@@ -109,10 +117,10 @@ def table_row_counts(warehouse: Warehouse, names=("dim_patient", "dim_doctor", "
     return out
 
 
-def post_load_audit(spark: SparkSession, data_dir: str, warehouse: Warehouse,
+def post_load_audit(spark: SparkSession, data_dir: str, warehouse: Warehouse, run_dir: str,
                     run_clock: dt.datetime) -> DataFrame:
     """Load the cleaned delivery, then audit the stored tables read back from disk."""
-    clean = materialize(spark, transform_all(read_raw(spark, data_dir)))
+    clean = clean_delivery(spark, read_raw(spark, data_dir), f"{run_dir.rstrip('/')}/clean")
     load_star_schema(warehouse, clean, run_clock)
     return audits.audit_summary(warehouse.read("dim_patient"), warehouse.read("dim_doctor"),
                                 warehouse.read("dim_appointment"), warehouse.read("fact_treatment"))
@@ -163,11 +171,12 @@ def incremental_delivery_load(spark: SparkSession, raw: dict[str, DataFrame], wa
     from caremart.plans.transform import APPOINTMENT_REQUIRED, PATIENT_REQUIRED, TREATMENT_REQUIRED
 
     stored = {name: warehouse.read(name) for name in wh_plan.LOAD_ORDER}
+    work = f"{warehouse.root}/_staging/deliveries-{run_clock:%Y%m%d%H%M%S}"
 
     patients = drop_required_nulls(
         dedup_keep_first(parse.parse_raw_patients(raw["patients"]), ["patient_id", "batch_no"]),
         PATIENT_REQUIRED).select("batch_no", "patient_id", "patient_name", "dob", "gender")
-    patients = patients.checkpoint(eager=True)
+    patients = stage(patients, f"{work}/patients")
     patient_from = _stored_from(stored["dim_patient"], patients, "patient_id")
 
     visits = drop_required_nulls(
@@ -177,7 +186,8 @@ def incremental_delivery_load(spark: SparkSession, raw: dict[str, DataFrame], wa
               .filter(F.col("_from") <= F.col("batch_no")).drop("_from"))
     visits = flag_overlaps_previous(visits, ["doctor_id", "batch_no"], "start_time", "end_time", "src_order")
     visits = visits.select("batch_no", "appointment_id", "patient_id", "doctor_id", "start_time", "end_time",
-                           "duration_minutes", "overlaps_previous").checkpoint(eager=True)
+                           "duration_minutes", "overlaps_previous")
+    visits = stage(visits, f"{work}/appointments")
     visit_from = _stored_from(stored["dim_appointment"], visits, "appointment_id")
 
     treats = drop_required_nulls(
@@ -205,8 +215,8 @@ def incremental_delivery_load(spark: SparkSession, raw: dict[str, DataFrame], wa
                       F.col("duration_minutes").cast("decimal(10,2)").alias("duration_minutes"),
                       F.col("cost").cast("decimal(12,2)").alias("cost"), "is_cost_outlier",
                       F.col("cost_zscore").cast("decimal(10,4)").alias("cost_zscore"),
-                      F.trunc("_start", "MM").alias("treatment_month"))
-              .checkpoint(eager=True))
+                      F.trunc("_start", "MM").alias("treatment_month")))
+    treats = stage(treats, f"{work}/treatments")
 
     doctors = visits.select("batch_no", "doctor_id").distinct()
     counts = (patients.groupBy("batch_no").agg(F.count(F.lit(1)).alias("n")).withColumn("t", F.lit("dim_patient"))
@@ -217,8 +227,8 @@ def incremental_delivery_load(spark: SparkSession, raw: dict[str, DataFrame], wa
               .unionByName(treats.groupBy("batch_no").agg(F.count(F.lit(1)).alias("n"))
                            .withColumn("t", F.lit("fact_treatment")))
               .select(F.col("batch_no").cast("int"), F.col("t").alias("table_name"),
-                      F.col("n").cast("bigint").alias("rows_upserted"))
-              .checkpoint(eager=True))
+                      F.col("n").cast("bigint").alias("rows_upserted")))
+    counts = stage(counts, f"{work}/counts")
 
     new_patients = _latest_per_key(patients, ["patient_id"]).drop("batch_no")
     wh_plan.check_rows(new_patients, "dim_patient")

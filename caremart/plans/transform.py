@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -105,19 +106,28 @@ def summary_statistics(clean_appointments: DataFrame, clean_treatments: DataFram
     """Mean, median, population stddev and count of cost and both durations.
 
     The exact median searches ranks in a few passes, so the value columns
-    are checkpointed once first instead of recomputing the cleaning for
-    each pass.
+    are persisted for the duration of the computation (a lost executor's
+    share is recomputed from lineage) and released afterwards; the three
+    result rows are returned as a small DataFrame.
     """
     treatments = clean_treatments.select("cost", "duration_minutes")
     appointments = clean_appointments.select("duration_minutes")
-    if exact_median:
-        treatments = treatments.checkpoint(eager=True)
-        appointments = appointments.checkpoint(eager=True)
-    return (describe_values(treatments, "cost", "cost", exact_median)
-            .unionByName(describe_values(treatments, "treatment_duration_minutes",
-                                         "duration_minutes", exact_median))
-            .unionByName(describe_values(appointments, "appointment_duration_minutes",
-                                         "duration_minutes", exact_median)))
+    if not exact_median:
+        return (describe_values(treatments, "cost", "cost", False)
+                .unionByName(describe_values(treatments, "treatment_duration_minutes", "duration_minutes", False))
+                .unionByName(describe_values(appointments, "appointment_duration_minutes", "duration_minutes",
+                                             False)))
+    treatments = treatments.persist(StorageLevel.MEMORY_AND_DISK)
+    appointments = appointments.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        parts = [describe_values(treatments, "cost", "cost"),
+                 describe_values(treatments, "treatment_duration_minutes", "duration_minutes"),
+                 describe_values(appointments, "appointment_duration_minutes", "duration_minutes")]
+        rows = [p.first() for p in parts]
+    finally:
+        treatments.unpersist()
+        appointments.unpersist()
+    return clean_treatments.sparkSession.createDataFrame(rows, parts[0].schema)
 
 
 def patient_ages(clean_patients: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:

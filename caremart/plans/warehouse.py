@@ -12,6 +12,7 @@ load is idempotent, so a stopped run is finished by running it again.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ from caremart.plans.transform import (
     TRANSFORM_APPOINTMENTS_SQL, TRANSFORM_PATIENTS_SQL, TRANSFORM_TREATMENTS_SQL,
 )
 from caremart.plans.validation import COUNTED_CHECKS, INVALID_RECORD_METRICS_SQL, SOURCE_ROW_COUNTS_SQL
-from caremart.session import ensure_checkpoint_dir
+from caremart.session import remove_staging, stage
 from caremart.sources.tables import WAREHOUSE_SCHEMAS, read_table
 
 DEFAULT_RUN_CLOCK = dt.datetime(2026, 7, 1, 3, 0, 0)
@@ -78,13 +79,19 @@ class Warehouse:
             self._writer(df, name).parquet(self.path(name))
 
     def publish(self, name: str, merged: DataFrame, dynamic_partitions: bool = False) -> None:
-        """Replace a table (or only the partitions present in ``merged``)."""
-        ensure_checkpoint_dir(self.spark)
-        staged = merged.checkpoint(eager=True)
+        """Replace a table (or only the partitions present in ``merged``).
+
+        ``merged`` usually reads the table it replaces, so it is first written
+        to a staging folder of this warehouse; the table is then overwritten
+        from the staged files and the staging folder removed.
+        """
+        staging = f"{self.root}/_staging/{name}-{uuid.uuid4().hex[:12]}"
+        staged = stage(merged, staging)
         writer = self._writer(staged, name)
         if dynamic_partitions:
             writer = writer.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path(name))
+        remove_staging(self.spark, staging)
 
     def append(self, name: str, rows: DataFrame) -> None:
         rows.write.mode("append").parquet(self.path(name))
@@ -294,8 +301,12 @@ def audit_rows(metrics: DataFrame, invalid: DataFrame, stored_log: DataFrame, st
 
 
 def append_audit_log(wh: Warehouse, rows: DataFrame) -> DataFrame:
-    """Append a run's audit rows to etl_audit_log; returns the appended rows."""
-    staged = rows.checkpoint(eager=True)
+    """Append a run's audit rows to etl_audit_log; returns the appended rows.
+
+    The rows read the stored log (for the next audit_id), so they are staged
+    before the append.
+    """
+    staged = stage(rows, f"{wh.root}/_staging/etl_audit_log-{uuid.uuid4().hex[:12]}")
     wh.append("etl_audit_log", staged)
     return staged
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that matter for every job in this package.
 DEFAULT_CONF = {
@@ -67,3 +67,22 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the shared checkpoint folder for one run."""
     root = ensure_checkpoint_dir(spark)
     return f"{root}/caremart-{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def stage(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` once as Parquet at ``path`` and return a DataFrame reading it.
+
+    Used to cut lineage (never read a table while overwriting it) and to let
+    several consumers share one computation. Unlike an eager checkpoint, the
+    plan is computed once, and the files are on the shared file system, so
+    losing an executor loses nothing.
+    """
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def remove_staging(spark: SparkSession, path: str) -> None:
+    """Delete a staging folder that this run created itself."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)

@@ -25,6 +25,7 @@ from caremart.plans.parse import (
     PARSE_RAW_APPOINTMENTS_SQL, PARSE_RAW_PATIENTS_SQL, parse_raw_appointments, parse_raw_patients,
 )
 from caremart.plans.transform import APPOINTMENT_REQUIRED, PATIENT_REQUIRED
+from caremart.session import remove_staging, stage
 from caremart.sources.tables import RAW_ID_COLUMNS, RAW_SCHEMAS
 
 APPOINTMENT_COLUMNS = ("appointment_id", "patient_id", "doctor_id", "start_time", "end_time",
@@ -82,8 +83,10 @@ def _upsert_stream(spark: SparkSession, landing_dir: str, state_dir: str, table:
         survivors = _delivery_survivors(parse(batch), key, required)
         survivors = survivors.select(*columns, "src_order")
         stored = _read_or_none(batch.sparkSession, table_path)
-        merged = latest_surviving(stored, survivors, key).checkpoint(eager=True)
+        staging = f"{state_dir}/staging/{batch_id}"
+        merged = stage(latest_surviving(stored, survivors, key), staging)
         merged.write.mode("overwrite").parquet(table_path)
+        remove_staging(batch.sparkSession, staging)
 
     _run(spark, landing_dir, table, f"{state_dir}/_checkpoint", apply)
     result = _read_or_none(spark, table_path)

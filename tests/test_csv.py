@@ -7,7 +7,7 @@ from tests.oracle import data_dir
 
 
 def test_export_reads_back_to_the_same_rows(spark, tmp_path):
-    clean = etl.materialize(spark, transform.transform_all(read_raw(spark, data_dir("odd"))))
+    clean = etl.clean_delivery(spark, read_raw(spark, data_dir("odd")), str(tmp_path / "clean"))
     counts = {r.table_name: r.rows_written for r in etl.export_processed(spark, clean, str(tmp_path)).collect()}
     for name, df in clean.items():
         back = read_csv(spark, str(tmp_path / name), df.schema)

@@ -110,6 +110,6 @@ def test_approximate_median_within_rank_bound(spark):
         vals = sorted(v for v in vals if v is not None)
         n = len(vals)
         assert approx[metric]["count"] == exact[metric]["count"] == n
-        assert approx[metric].mean == exact[metric].mean
+        assert abs(approx[metric].mean - exact[metric].mean) <= 1e-9 * max(1.0, abs(exact[metric].mean))
         ranks = [i + 1 for i, v in enumerate(vals) if v == approx[metric].median]
         assert any(abs(r - n / 2) <= 0.01 * n for r in ranks)

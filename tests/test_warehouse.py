@@ -55,7 +55,7 @@ def test_moved_visit_leaves_old_month_row(spark, wh):
 
 
 def _load(spark, wh, folder, stop_after=None):
-    clean = etl.materialize(spark, transform.transform_all(read_raw(spark, folder)))
+    clean = etl.clean_delivery(spark, read_raw(spark, folder), f"{wh.root}-clean")
     return warehouse.load_star_schema(wh, clean, T1, stop_after=stop_after)
 
 
@@ -78,7 +78,7 @@ def test_second_load_changes_nothing_and_untouched_months_are_not_rewritten(spar
     touched = {f"treatment_month={r[0]}" for r in wh.read("fact_treatment").filter(F.col("loaded_at") == T1)
                .select("treatment_month").distinct().collect()}
     incoming_months = {f"treatment_month={r[0]}" for r in warehouse.incoming_fact_treatment(
-        *[etl.materialize(spark, transform.transform_all(read_raw(spark, folder)))[k]
+        *[transform.transform_all(read_raw(spark, folder))[k]
           for k in ("treatments", "appointments")]).select("treatment_month").distinct().collect()}
     assert touched <= incoming_months
     untouched = [d for d in before_files if d not in incoming_months]
