@@ -203,12 +203,15 @@ def top_fraction_by_rank(df: DataFrame, value_col: str, fraction: float) -> Data
     return df.filter(F.col(value_col) >= F.lit(cutoff))
 
 
-def median_exact(df: DataFrame, value_col: str, max_band: int = 200_000):
-    """The exact median of the non-null values (mean of the two middle ones for an even count)."""
+def median_exact(df: DataFrame, value_col: str, max_band: int = 200_000, n: int | None = None):
+    """The exact median of the non-null values (mean of the two middle ones for an even count).
+
+    ``n``, the number of non-null values, saves a counting pass when known.
+    """
     values = (df.select(F.col(value_col).cast("double").alias("v")).filter(F.col("v").isNotNull())
               .persist(StorageLevel.MEMORY_AND_DISK))
     try:
-        n = values.count()
+        n = values.count() if n is None else n
         if n == 0:
             return None
         middle = [(n + 1) // 2, n // 2 + 1]
@@ -218,24 +221,26 @@ def median_exact(df: DataFrame, value_col: str, max_band: int = 200_000):
     return (found[middle[0]] + found[middle[1]]) / 2.0
 
 
+STATS_SCHEMA = "metric string, mean double, median double, stddev double, count bigint"
+
+
 def describe_values(df: DataFrame, metric: str, value_col: str, exact_median: bool = True,
                     max_band: int = 200_000) -> DataFrame:
     """One row: metric, mean, median, population stddev and non-null count.
 
     With no values the mean, median and stddev are null and the count 0.
-    The exact median comes from ``kth_smallest`` (bounded memory per task);
-    ``exact_median=False`` uses a quantile sketch whose rank error is at
-    most 0.1% of the count, in the same single aggregate pass.
+    The exact median comes from ``kth_smallest`` (bounded memory per task)
+    after one aggregate pass that also yields the count; the result is a
+    one-row DataFrame. ``exact_median=False`` uses a quantile sketch whose
+    rank error is at most 0.1% of the count, in the same single lazy pass.
     """
     v = F.col(value_col).cast("double")
-    if exact_median:
-        median = F.lit(median_exact(df, value_col, max_band)).cast("double")
-    else:
-        median = F.percentile_approx(v, 0.5, 1_000).cast("double")
-    return df.agg(
-        F.lit(metric).alias("metric"),
-        F.avg(v).alias("mean"),
-        median.alias("median"),
-        F.stddev_pop(v).alias("stddev"),
-        F.count(v).alias("count"),
-    )
+    stats = [F.lit(metric).alias("metric"), F.avg(v).alias("mean")]
+    tail = [F.stddev_pop(v).alias("stddev"), F.count(v).alias("count")]
+    if not exact_median:
+        return df.agg(*stats, F.percentile_approx(v, 0.5, 1_000).cast("double").alias("median"), *tail) \
+                 .select("metric", "mean", "median", "stddev", "count")
+    row = df.agg(*stats, *tail).first()
+    median = median_exact(df, value_col, max_band, n=row["count"])
+    return df.sparkSession.createDataFrame([(metric, row["mean"], median, row["stddev"], row["count"])],
+                                           STATS_SCHEMA)

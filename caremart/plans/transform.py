@@ -123,11 +123,10 @@ def summary_statistics(clean_appointments: DataFrame, clean_treatments: DataFram
         parts = [describe_values(treatments, "cost", "cost"),
                  describe_values(treatments, "treatment_duration_minutes", "duration_minutes"),
                  describe_values(appointments, "appointment_duration_minutes", "duration_minutes")]
-        rows = [p.first() for p in parts]
     finally:
         treatments.unpersist()
         appointments.unpersist()
-    return clean_treatments.sparkSession.createDataFrame(rows, parts[0].schema)
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
 def patient_ages(clean_patients: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
