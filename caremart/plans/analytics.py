@@ -178,7 +178,7 @@ def stored_overlap_flag_check(appointments: DataFrame) -> DataFrame:
         F.count_if(stored != F.col("_recomputed")).alias("mismatched"))
 
 
-# Reference SQL (DuckDB) over the stored tables.
+# The same results as SQL (DuckDB dialect), which the tests compare with the jobs, over the stored tables.
 TREATMENTS_IN_MONTHS_SQL = """
 SELECT * FROM fact_treatment
 WHERE treatment_month BETWEEN DATE '2025-01-01' AND DATE '2025-06-01'

@@ -176,7 +176,7 @@ def constraint_violations(patients: DataFrame, doctors: DataFrame, appointments:
     return out
 
 
-# Reference SQL (DuckDB) over the stored tables.
+# The same results as SQL (DuckDB dialect), which the tests compare with the jobs, over the stored tables.
 AUDIT_ORPHAN_TREATMENTS_SQL = """
 SELECT count(*) AS orphan_treatment_count FROM fact_treatment f
 WHERE NOT EXISTS (SELECT 1 FROM dim_appointment a WHERE a.appointment_id = f.appointment_id)

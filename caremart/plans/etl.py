@@ -1,8 +1,8 @@
 """The batch run: extract, validate, clean, export, compare, load and log.
 
 The cleaned tables feed the export, the comparison, the loads and the run
-metrics, so they are checkpointed once (into the shared checkpoint folder)
-instead of being recomputed by each consumer. Findings never stop a run.
+metrics, so they are staged once as Parquet in the run's folder instead of
+being recomputed by each consumer. Findings never stop a run.
 """
 
 from __future__ import annotations
@@ -126,7 +126,7 @@ def post_load_audit(spark: SparkSession, data_dir: str, warehouse: Warehouse, ru
                                 warehouse.read("dim_appointment"), warehouse.read("fact_treatment"))
 
 
-# Reference SQL (DuckDB) for the run's own results.
+# The same results as SQL (DuckDB dialect), which the tests compare with the jobs, for the run's own results.
 RUN_CLINIC_ETL_SQL = RUN_METRICS_SQL
 
 EXPORT_PROCESSED_SQL = f"""

@@ -48,7 +48,7 @@ def parse_raw_treatments(treatments: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the three typed views, over the raw tables.
+# The same results as SQL (DuckDB dialect), which the tests compare with the jobs, for the three typed views, over the raw tables.
 MISSING_TOKENS_SQL = ("('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'None', 'NaN', 'nan', "
                       "'-NaN', '-nan', '<NA>', '#NA', '#N/A')")
 

@@ -156,7 +156,7 @@ def cost_per_patient_from_raw(clean: dict[str, DataFrame]) -> DataFrame:
             .orderBy(F.desc_nulls_first("total_cost"), "patient_id"))
 
 
-# Reference SQL (DuckDB) for the cleaned tables and their summaries.
+# The same results as SQL (DuckDB dialect), which the tests compare with the jobs, for the cleaned tables and their summaries.
 TRANSFORM_PATIENTS_SQL = f"""
 SELECT patient_id, patient_name, dob, gender FROM (
   SELECT * FROM ({PARSE_RAW_PATIENTS_SQL})

@@ -237,7 +237,7 @@ def compare_null_counts(raw: dict[str, DataFrame], clean: dict[str, DataFrame])
             .filter((F.col("raw_nulls") > 0) | (F.col("processed_nulls") > 0)))
 
 
-# Reference SQL (DuckDB) over the raw tables, generated from the declared
+# The same results as SQL (DuckDB dialect), which the tests compare with the jobs, over the raw tables, generated from the declared
 # raw schemas and the check lists above.
 def _missing_sql(column: str, data_type: str) -> str:
     if data_type == "string":

@@ -2,8 +2,8 @@
 
 Layout: ``<root>/<table>/`` per table, the fact partitioned by
 ``treatment_month``. A load never overwrites a table while its plan still
-reads it: the merged result is checkpointed into the shared checkpoint
-folder first (cutting the lineage to the old files), then written over the
+reads it: the merged result is first written to a staging folder of the
+warehouse (cutting the lineage to the old files), then written over the
 table. The fact rewrites only the months that incoming rows touch
 (dynamic partition overwrite). Each table commits on its own, and every
 load is idempotent, so a stopped run is finished by running it again.
@@ -311,7 +311,7 @@ def append_audit_log(wh: Warehouse, rows: DataFrame) -> DataFrame:
     return staged
 
 
-# Reference SQL (DuckDB): the stored tables after one load of the cleaned
+# The same results as SQL (DuckDB dialect), which the tests compare with the jobs,: the stored tables after one load of the cleaned
 # delivery at the default run clock, over the stored and raw tables.
 _T = "TIMESTAMP '2026-07-01 03:00:00'"
 

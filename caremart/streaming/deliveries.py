@@ -195,7 +195,7 @@ def stream_validation_counts(spark: SparkSession, landing_dirs: dict[str, str],
     return out.orderBy("table_name", "batch_no")
 
 
-# Reference SQL (DuckDB) over the raw tables: the streams' final results.
+# The same results as SQL (DuckDB dialect), which the tests compare with the jobs, over the raw tables: the streams' final results.
 STREAM_APPOINTMENT_UPSERT_SQL = f"""
 WITH parsed AS ({PARSE_RAW_APPOINTMENTS_SQL}),
 survivors AS (

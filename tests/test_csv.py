@@ -3,7 +3,7 @@ import datetime as dt
 from caremart.plans import etl, transform
 from caremart.sources.csv import read_csv, read_delivery_csv, write_csv
 from caremart.sources.tables import RAW_PATIENTS, read_raw
-from tests.oracle import data_dir
+from tests.sql_check import data_dir
 
 
 def test_export_reads_back_to_the_same_rows(spark, tmp_path):

@@ -10,7 +10,7 @@ from caremart.plans import etl, parse
 from caremart.plans import warehouse as wh_plan
 from caremart.plans.transform import APPOINTMENT_REQUIRED, TREATMENT_REQUIRED, transform_patients
 from caremart.sources.tables import read_raw
-from tests.oracle import data_dir
+from tests.sql_check import data_dir
 
 T1 = dt.datetime(2026, 7, 1, 3, 0)
 

@@ -9,7 +9,7 @@ import re
 import pytest
 
 from caremart import jobs
-from tests.oracle import data_dir
+from tests.sql_check import data_dir
 
 READ_ONLY_JOBS = [
     "parse_raw_patients", "transform_patients", "transform_appointments", "transform_treatments",

@@ -1,11 +1,11 @@
-"""Each batch query against its reference SQL, on the smallest sample and on
+"""Each batch query against the same result stated as SQL, on the smallest sample and on
 the odd tables (nulls, repeated rows, repeated keys)."""
 
 import pytest
 
 from caremart import jobs
 from caremart.plans import analytics, audits, etl, parse, transform, validation, warehouse
-from tests.oracle import assert_same_rows, data_dir, duckdb_for, spark_rows, sql_rows
+from tests.sql_check import assert_same_rows, data_dir, duckdb_for, spark_rows, sql_rows
 
 QUERIES = {
     "parse_raw_patients": parse.PARSE_RAW_PATIENTS_SQL,

@@ -1,4 +1,7 @@
-"""Small hand-built cases for the cleaning, check and summary operators."""
+"""Small hand-built cases for the cleaning, check and summary operators.
+
+Names, birth dates, visits and costs here are made up for the tests.
+"""
 
 import datetime as dt
 

@@ -1,3 +1,4 @@
+# Names, birth dates and visits in these tests are made up.
 import datetime as dt
 import os
 
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 from caremart.plans import etl, transform, warehouse
 from caremart.plans.warehouse import ConstraintViolation, LoadStopped, Warehouse
 from caremart.sources.tables import read_raw
-from tests.oracle import data_dir
+from tests.sql_check import data_dir
 
 T0 = dt.datetime(2025, 1, 1, 2, 0)
 T1 = dt.datetime(2026, 7, 1, 3, 0)
