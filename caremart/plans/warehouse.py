@@ -73,10 +73,9 @@ class Warehouse:
     def seed_from(self, source_dir: str, names=tuple(WAREHOUSE_SCHEMAS)) -> None:
         """Copy stored tables kept as ``<name>.parquet`` in ``source_dir`` into this warehouse."""
         for name in names:
-            df = read_table(self.spark, source_dir, name)
-            if name in PARTITION_COLUMNS:
-                df = df.repartition(PARTITION_COLUMNS[name])
-            self._writer(df, name).parquet(self.path(name))
+            # Each input partition writes its own files per month, so no month is funnelled
+            # through a single task.
+            self._writer(read_table(self.spark, source_dir, name), name).parquet(self.path(name))
 
     def publish(self, name: str, merged: DataFrame, dynamic_partitions: bool = False) -> None:
         """Replace a table (or only the partitions present in ``merged``).
