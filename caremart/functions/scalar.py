@@ -162,6 +162,11 @@ def patient_age(dob: Column | str, as_of: Column | str) -> Column:
     return (F.year(as_of) - F.year(dob) - F.when(before_birthday, 1).otherwise(0)).cast("int")
 
 
+def naive_timestamp(value) -> Column:
+    """A naive (no time zone) timestamp literal, independent of any session or process zone."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def to_decimal(c: Column | str, precision: int = 12, scale: int = 2) -> Column:
     """Double to decimal, rounded half away from zero on its shortest decimal text."""
     return _col(c).cast(f"decimal({precision},{scale})")

@@ -17,7 +17,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caremart.functions.scalar import month_start_date, to_decimal
+from caremart.functions.scalar import month_start_date, naive_timestamp, to_decimal
 from caremart.operators.merge import insert_if_absent, upsert
 import re
 
@@ -190,24 +190,24 @@ def incoming_fact_treatment(clean_treatments: DataFrame, clean_appointments: Dat
 
 def merge_dim_patient(stored: DataFrame, incoming: DataFrame, run_clock: dt.datetime) -> DataFrame:
     return upsert(stored, incoming, ["patient_id"], ["patient_name", "dob", "gender"],
-                  {"loaded_at": F.lit(run_clock).cast("timestamp_ntz")})
+                  {"loaded_at": naive_timestamp(run_clock)})
 
 
 def merge_dim_doctor(stored: DataFrame, incoming: DataFrame, run_clock: dt.datetime) -> DataFrame:
-    return insert_if_absent(stored, incoming, ["doctor_id"], {"loaded_at": F.lit(run_clock).cast("timestamp_ntz")})
+    return insert_if_absent(stored, incoming, ["doctor_id"], {"loaded_at": naive_timestamp(run_clock)})
 
 
 def merge_dim_appointment(stored: DataFrame, incoming: DataFrame, run_clock: dt.datetime) -> DataFrame:
     return upsert(stored, incoming, ["appointment_id"],
                   ["patient_id", "doctor_id", "start_time", "end_time", "duration_minutes", "overlaps_previous"],
-                  {"loaded_at": F.lit(run_clock).cast("timestamp_ntz")})
+                  {"loaded_at": naive_timestamp(run_clock)})
 
 
 def merge_fact_treatment(stored: DataFrame, incoming: DataFrame, run_clock: dt.datetime) -> DataFrame:
     return upsert(stored, incoming, ["treatment_id", "treatment_month"],
                   ["appointment_id", "treatment_type", "duration_minutes", "cost", "is_cost_outlier",
                    "cost_zscore"],
-                  {"loaded_at": F.lit(run_clock).cast("timestamp_ntz")})
+                  {"loaded_at": naive_timestamp(run_clock)})
 
 
 # Loads: merge, check, publish. Each returns the number of rows submitted.
@@ -292,11 +292,11 @@ def audit_rows(metrics: DataFrame, invalid: DataFrame, stored_log: DataFrame, st
             .select(
                 (F.col("_last") + order[F.concat_ws("/", "table_name", "check_name")]).cast("bigint")
                 .alias("audit_id"),
-                F.lit(started_at).cast("timestamp_ntz").alias("run_started_at"),
-                F.lit(finished_at).cast("timestamp_ntz").alias("run_finished_at"),
+                naive_timestamp(started_at).alias("run_started_at"),
+                naive_timestamp(finished_at).alias("run_finished_at"),
                 "table_name", F.col("rows_in").cast("bigint"), F.col("rows_out").cast("bigint"),
                 F.col("invalid_records").cast("bigint"), "check_name",
-                F.lit(logged_at).cast("timestamp_ntz").alias("logged_at")))
+                naive_timestamp(logged_at).alias("logged_at")))
 
 
 def append_audit_log(wh: Warehouse, rows: DataFrame) -> DataFrame:
