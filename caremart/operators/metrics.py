@@ -43,7 +43,7 @@ def previous_in_sequence(df: DataFrame, group_cols: Sequence[str], order_cols: S
     """Add ``value_col`` of the immediately preceding row of each group.
 
     Rows are ordered by ``order_cols`` inside each group; ``bucket`` must be
-    non-decreasing in that order (a day of the start time, say). The lag is
+    non-decreasing in that order (the hour of the start time, say). The lag is
     taken inside (group, bucket) partitions, and the first row of a bucket
     takes the last value of the group's previous non-empty bucket from a
     small per-bucket summary. A group holding a large share of the rows is
@@ -75,8 +75,8 @@ def flag_overlaps_previous(df: DataFrame, group_col: str | Sequence[str], start_
     touching intervals do not overlap.
     """
     groups = [group_col] if isinstance(group_col, str) else list(group_col)
-    day = F.to_date(F.col(start_col))
-    with_prev = previous_in_sequence(df, groups, [start_col, tiebreak_col], day, end_col, "_prev_end")
+    hour = F.floor(epoch_micros(start_col) / F.lit(3_600_000_000))
+    with_prev = previous_in_sequence(df, groups, [start_col, tiebreak_col], hour, end_col, "_prev_end")
     flag = F.coalesce(F.col(start_col) < F.col("_prev_end"), F.lit(False))
     has_group = F.lit(True)
     for g in groups:
