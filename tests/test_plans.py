@@ -57,3 +57,40 @@ def test_unused_enrichment_is_pruned(spark):
     # The cleaned treatments need the cleaned appointments' ids, not their overlap flags.
     text = plan_text(jobs.transform_treatments(spark, data_dir("sf0.001")))
     assert ") Window" not in text
+
+
+def test_dedup_combines_map_side_before_the_shuffle(spark):
+    text = plan_text(jobs.transform_patients(spark, data_dir("sf0.001")))
+    details = text[text.find("(1) Scan"):]
+    partial = details.find("partial_min(struct(src_order")
+    shuffle = details.find("Arguments: hashpartitioning(patient_id")
+    # Node details are listed from the scan upwards: the partial aggregate runs before the shuffle.
+    assert 0 <= partial < shuffle
+
+
+def test_treatments_are_reduced_per_visit_before_joining_visits(spark):
+    # A hot appointment must reach the join as one pre-aggregated row.
+    for name in ("cost_per_patient_from_raw", "total_cost_per_patient", "treatments_per_doctor",
+                 "cohort_analysis", "audit_orphan_treatments"):
+        text = plan_text(getattr(jobs, name)(spark, data_dir("sf0.001")))
+        assert re.search(r"Keys \[1\]: \[appointment_id#\d+L\]\nFunctions \[\d+\]: \[partial_", text), name
+
+
+def test_hot_key_gives_same_answer_as_plain_join(spark):
+    from pyspark.sql import functions as F
+    from caremart.plans import transform
+
+    # Made-up visits and treatments: appointment 1 carries a third of all treatments.
+    appts = spark.createDataFrame([(i, i % 7, 1, None, None, 30.0, False) for i in range(1, 301)],
+                                  "appointment_id long, patient_id long, doctor_id long, start_time timestamp_ntz, "
+                                  "end_time timestamp_ntz, duration_minutes double, overlaps_previous boolean")
+    treats = spark.createDataFrame(
+        [(t, 1 if t % 3 == 0 else (t % 300) + 1, "Therapy", 10.0, float(t % 97), 0.0, False) for t in range(3000)],
+        "treatment_id long, appointment_id long, treatment_type string, duration_minutes double, cost double, "
+        "cost_zscore double, is_cost_outlier boolean")
+    got = sorted(map(tuple, transform.cost_per_patient(appts, treats).collect()))
+    plain = (treats.join(appts, "appointment_id").groupBy("patient_id")
+             .agg(F.sum("cost").alias("t"), F.count(F.lit(1)).alias("n")).withColumn("a", F.col("t") / F.col("n")))
+    want = sorted(map(tuple, plain.collect()))
+    assert [(p, n) for p, _, n, _ in got] == [(p, n) for p, _, n, _ in want]
+    assert all(abs(a[1] - b[1]) < 1e-6 and abs(a[3] - b[3]) < 1e-9 for a, b in zip(got, want))
