@@ -49,17 +49,25 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     is always used. Only a session without one (a local test run) gets a
     fresh local folder.
     """
-    sc = spark.sparkContext
-    configured = sc.getConf().get("spark.checkpoint.dir")
-    if configured:
-        if sc.getCheckpointDir() is None:
-            sc.setCheckpointDir(configured)
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None
+    if sc is not None:
+        configured = configured or sc.getConf().get("spark.checkpoint.dir")
+        if configured:
+            if sc.getCheckpointDir() is None:
+                sc.setCheckpointDir(configured)
+            return configured.rstrip("/")
+        current = sc.getCheckpointDir()
+        if current:
+            return current.rstrip("/")
+    elif configured:
         return configured.rstrip("/")
-    current = sc.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
     local = tempfile.mkdtemp(prefix="caremart-checkpoint-")
-    sc.setCheckpointDir(local)
+    if sc is not None:
+        sc.setCheckpointDir(local)
     return local
 
 
@@ -82,7 +90,16 @@ def stage(df: DataFrame, path: str) -> DataFrame:
 
 
 def remove_staging(spark: SparkSession, path: str) -> None:
-    """Delete a staging folder that this run created itself."""
-    jvm = spark.sparkContext._jvm
+    """Delete a staging folder that this run created itself.
+
+    Uses the Hadoop file system of the path (local, HDFS, object stores).
+    Where no JVM gateway is available the folder is left for the
+    checkpoint folder's own retention.
+    """
+    try:
+        sc = spark.sparkContext
+        jvm = sc._jvm
+    except Exception:
+        return
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
+    hadoop_path.getFileSystem(sc._jsc.hadoopConfiguration()).delete(hadoop_path, True)
