@@ -141,3 +141,16 @@ def test_constraint_gate_rejects_bad_rows(spark, wh):
     with pytest.raises(ConstraintViolation):
         warehouse.load_dim_appointment(wh, orphan_visit, T1)
     assert wh.read("dim_patient").count() == 0 and wh.read("dim_appointment").count() == 0
+
+
+def test_reset_creates_empty_tables_with_declared_types(spark, tmp_path):
+    from caremart.sources.tables import WAREHOUSE_SCHEMAS
+
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    wh.seed_from(data_dir("sf0.001"))
+    assert wh.read("dim_patient").count() > 0
+    wh.reset()
+    for name, schema in WAREHOUSE_SCHEMAS.items():
+        df = wh.read(name)
+        assert df.count() == 0
+        assert [(f.name, f.dataType) for f in df.schema.fields] == [(f.name, f.dataType) for f in schema.fields]
