@@ -166,7 +166,7 @@ def incremental_delivery_load(spark: SparkSession, raw: dict[str, DataFrame], wa
     Returns (batch_no, table_name, rows_upserted).
     """
     from caremart.operators.cleaning import dedup_keep_first, drop_required_nulls
-    from caremart.operators.metrics import add_zscore, flag_overlaps_previous
+    from caremart.operators.metrics import flag_overlaps_previous
     from caremart.plans import parse, warehouse as wh_plan
     from caremart.plans.transform import APPOINTMENT_REQUIRED, PATIENT_REQUIRED, TREATMENT_REQUIRED
 

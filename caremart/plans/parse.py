@@ -7,7 +7,6 @@ float-written ids are parsed tolerantly; nothing is deduplicated here.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from caremart.functions.scalar import (
     duration_minutes, nan_to_null, normalize_name, null_if_missing, nullable_id,

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caremart.functions.scalar import MISSING_TOKENS, nullable_id, null_if_missing, ratio_rounded
+from caremart.functions.scalar import nullable_id, null_if_missing, ratio_rounded
 from caremart.operators.quality import (
     column_kind, duplicate_key_counts as key_counts, missing_counts,
     orphan_key_counts as orphan_counts, profile_columns,

@@ -1,6 +1,6 @@
 import datetime as dt
 
-from caremart.plans import etl, transform
+from caremart.plans import etl
 from caremart.sources.csv import read_csv, read_delivery_csv, write_csv
 from caremart.sources.tables import RAW_PATIENTS, read_raw
 from tests.sql_check import data_dir
