@@ -81,6 +81,12 @@ def approx_summary_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
                                              exact_median=False)
 
 
+def cost_outlier_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned treatments flagged as cost outliers, largest deviation first."""
+    clean = _clean(spark, data_dir)
+    return transform_plan.cost_outlier_report(clean["appointments"], clean["treatments"])
+
+
 def patient_ages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Age of each cleaned patient on the default as-of date."""
     return transform_plan.patient_ages(_clean(spark, data_dir)["patients"])

@@ -129,6 +129,15 @@ def summary_statistics(clean_appointments: DataFrame, clean_treatments: DataFram
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
+def cost_outlier_report(clean_appointments: DataFrame, clean_treatments: DataFrame) -> DataFrame:
+    """Treatments flagged as cost outliers, with their patient, largest deviation first."""
+    visits = clean_appointments.select("appointment_id", "patient_id")
+    return (clean_treatments.filter(F.col("is_cost_outlier"))
+            .join(visits, "appointment_id")
+            .select("treatment_id", "appointment_id", "patient_id", "treatment_type", "cost", "cost_zscore")
+            .orderBy(F.desc(F.abs("cost_zscore")), "treatment_id"))
+
+
 def patient_ages(clean_patients: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Age in completed years of every cleaned patient on ``as_of``."""
     return clean_patients.select("patient_id", patient_age("dob", F.lit(as_of)).alias("age"))
@@ -245,3 +254,10 @@ JOIN ({TRANSFORM_TREATMENTS_SQL}) t ON t.appointment_id = a.appointment_id
 GROUP BY p.patient_id, p.patient_name
 ORDER BY total_cost DESC NULLS FIRST, p.patient_id
 """
+
+COST_OUTLIER_REPORT_SQL = f"""
+SELECT t.treatment_id, t.appointment_id, a.patient_id, t.treatment_type, t.cost, t.cost_zscore
+FROM ({TRANSFORM_TREATMENTS_SQL}) t JOIN ({TRANSFORM_APPOINTMENTS_SQL}) a USING (appointment_id)
+WHERE t.is_cost_outlier
+ORDER BY abs(t.cost_zscore) DESC, t.treatment_id
+"""

@@ -19,6 +19,7 @@ QUERIES = {
     "monthly_visit_summary": transform.MONTHLY_VISIT_SUMMARY_SQL,
     "summary_statistics": transform.SUMMARY_STATISTICS_SQL,
     "patient_ages": transform.PATIENT_AGES_SQL,
+    "cost_outlier_report": transform.COST_OUTLIER_REPORT_SQL,
     "cost_per_patient_from_raw": transform.COST_PER_PATIENT_FROM_RAW_SQL,
     "treatments_in_months": analytics.TREATMENTS_IN_MONTHS_SQL,
     "common_treatments": analytics.COMMON_TREATMENTS_SQL,
