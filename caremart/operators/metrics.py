@@ -208,8 +208,15 @@ def median_exact(df: DataFrame, value_col: str, max_band: int = 200_000, n: int
 
     ``n``, the number of non-null values, saves a counting pass when known.
     """
-    values = (df.select(F.col(value_col).cast("double").alias("v")).filter(F.col("v").isNotNull())
-              .persist(StorageLevel.MEMORY_AND_DISK))
+    values = df.select(F.col(value_col).cast("double").alias("v")).filter(F.col("v").isNotNull())
+    if n is not None and n <= max_band:
+        # One histogram pass answers directly; nothing to keep between passes.
+        if n == 0:
+            return None
+        middle = [(n + 1) // 2, n // 2 + 1]
+        found = kth_smallest(values, middle, n, max_band=max_band)
+        return (found[middle[0]] + found[middle[1]]) / 2.0
+    values = values.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         n = values.count() if n is None else n
         if n == 0:
