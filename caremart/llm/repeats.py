@@ -23,6 +23,7 @@ id do not count as earlier than each other.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -132,22 +133,49 @@ def part_anchors(key: tuple, table: pa.Table, buckets: int) -> pa.Table:
 def shared_anchors(table: pa.Table) -> pa.Table:
     """For each part, the anchors of one bucket that more than one document has."""
     lists = [np.frombuffer(one, np.uint32) for one in table.column("hashes").to_pylist()]
-    ordered = np.sort(np.concatenate(lists))
-    shared = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
-    found = [np.unique(one[np.isin(one, shared, kind="sort")]).tobytes() for one in lists]
+    hashes = np.concatenate(lists)
+    order = np.argsort(hashes)
+    same = np.diff(hashes[order]) == 0
+    shared = np.zeros(len(hashes), bool)
+    shared[order[1:]] = same
+    shared[order[:-1]] |= same
+    edges = np.cumsum([0, *map(len, lists)])
+    found = [np.unique(hashes[low:high][shared[low:high]]).tobytes() for low, high in itertools.pairwise(edges)]
     out = pa.Table.from_arrays([table.column("bucket"), table.column("part"), pa.array(found, pa.binary())], schema=ANCHORS)
     return out.filter(pa.array([bool(one) for one in found]))
 
 
+# A stretch of text around an anchor, and a span of a document; rows count within the part.
+STRETCH = np.dtype([("id", "<i8"), ("anchor", "<u4"), ("row", "<i4"), ("start", "<i4"), ("length", "<i4")])
+SPAN = np.dtype([("row", "<i4"), ("start", "<i4"), ("stop", "<i4")])
 STRETCHES = pa.schema([
     ("bucket", pa.int64()),
     ("part", pa.int64()),
-    ("ids", pa.binary()),  # document id, row in the part, start and length of each stretch, as 64-bit integers
+    ("stretches", pa.binary()),
     ("bytes", pa.binary()),  # the stretches, end to end
-    ("settled", pa.binary()),  # row, start and stop of text that an earlier document of the part has
+    ("settled", pa.binary()),  # spans that an earlier document of the part has
 ])
 
 
+def settle(ids: np.ndarray, edges: Iterator[tuple[int, int]], text: bytes) -> np.ndarray:
+    """Which stretches of text a smaller document has as well, as a whole."""
+    order = np.argsort(ids, kind="stable")
+    edges, earliest = list(edges), {}
+    settled = np.zeros(len(ids), bool)
+    for n, one in zip(order.tolist(), ids[order].tolist(), strict=True):
+        low, high = edges[n]
+        settled[n] = earliest.setdefault(text[low:high], one) < one
+    return settled
+
+
+def spans_of(stretches: np.ndarray) -> np.ndarray:
+    """Whole stretches as spans."""
+    spans = np.empty(len(stretches), SPAN)
+    spans["row"], spans["start"] = stretches["row"], stretches["start"]
+    spans["stop"] = stretches["start"] + stretches["length"]
+    return spans
+
+
 def part_stretches(key: tuple, table: pa.Table, anchors: pa.Table, buckets: int) -> pa.Table:
     """The bytes around the shared anchors of a part, by bucket."""
     if not table.num_rows or not anchors.num_rows:
@@ -161,35 +189,30 @@ def part_stretches(key: tuple, table: pa.Table, anchors: pa.Table, buckets: int)
     ])
     at = np.flatnonzero(np.isin(short.astype(np.int64) + (bucket << 32), shared, kind="sort"))
     bucket, first, stop = bucket[at], first[at], last[at] + MATCH_BYTES
-    row = part.owner[first]
-    ids = part.ids[row]
-    order = np.argsort(ids, kind="stable")
-    earliest: dict[bytes, int] = {}
-    settled = np.zeros(len(at), bool)
-    for n, low, high, one in zip(order.tolist(), first[order].tolist(), stop[order].tolist(), ids[order].tolist(), strict=True):
-        settled[n] = earliest.setdefault(part.bytes[low:high], one) < one
-    start = first - part.starts[row]
+    stretches = np.empty(len(at), STRETCH)
+    stretches["row"] = row = part.owner[first]
+    stretches["id"], stretches["anchor"] = part.ids[row], short[at]
+    stretches["start"], stretches["length"] = first - part.starts[row], stop - first
+    settled = settle(stretches["id"], zip(first.tolist(), stop.tolist(), strict=True), part.bytes)
     rows = []
     for one, at in by_bucket(bucket):
-        done, sent = at[settled[at]], at[~settled[at]]
+        sent = at[~settled[at]]
         rows.append({
             "bucket": one,
             "part": key[0].as_py(),
-            "ids": np.stack([ids[sent], row[sent], start[sent], (stop - first)[sent]]).tobytes(),
+            "stretches": stretches[sent].tobytes(),
             "bytes": b"".join([part.bytes[low:high] for low, high in zip(first[sent], stop[sent], strict=True)]),
-            "settled": np.stack([row[done], start[done], (start + stop - first)[done]]).astype(np.int64).tobytes(),
+            "settled": spans_of(stretches[at[settled[at]]]).tobytes(),
         })
     return pa.Table.from_pylist(rows, STRETCHES)
 
 
-def ranks(*keys: np.ndarray) -> np.ndarray:
-    """Dense ranks of rows by the given keys, the most important first."""
-    order = np.lexsort(keys[::-1])
-    new = np.zeros(len(order), bool)
-    for key in keys:
-        new[1:] |= key[order[1:]] != key[order[:-1]]
+def ranks(key: np.ndarray) -> np.ndarray:
+    """Dense ranks of integers."""
+    order = np.argsort(key)
+    ordered = key[order]
     out = np.empty(len(order), np.int64)
-    out[order] = np.cumsum(new)
+    out[order] = np.cumsum(np.concatenate([[False], ordered[1:] != ordered[:-1]])[: len(order)])
     return out
 
 
@@ -198,7 +221,7 @@ def suffix_ranks(data: np.ndarray, size: int) -> np.ndarray:
     rank, known = ranks(eights(data)), 8
     while known < size:
         step = min(known, size - known)  # equal starts leave the order to the bytes after them
-        rank = ranks(rank[:-step], rank[step:])
+        rank = ranks(rank[:-step] * len(rank) + rank[step:])
         known += step
     return rank
 
@@ -220,41 +243,61 @@ def has_previous_factor(data: np.ndarray, document: np.ndarray, whole: np.ndarra
     return found & whole
 
 
-SPANS = pa.schema([("part", pa.int64()), ("spans", pa.binary())])  # row, start and stop as 64-bit integers
+SPANS = pa.schema([("part", pa.int64()), ("spans", pa.binary())])
+
+
+def matched_spans(stretches: np.ndarray, edges: np.ndarray, text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The spans of stretches that earlier documents have, and the stretch of each span."""
+    data = np.frombuffer(b"".join([text[low:high] for low, high in edges]), np.uint8)
+    length = stretches["length"].astype(np.int64)
+    stretch = np.repeat(np.arange(len(stretches)), length)
+    whole = stretch[: 1 - MATCH_BYTES] == stretch[MATCH_BYTES - 1 :]
+    at = np.flatnonzero(has_previous_factor(data, ranks(stretches["id"])[stretch], whole))
+    new = np.ones(len(at) + 1, bool)
+    new[1:-1] = (np.diff(at) != 1) | (np.diff(stretch[at]) != 0)
+    low, high = at[new[:-1]], at[new[1:]] + MATCH_BYTES
+    which = stretch[low]
+    shift = (stretches["start"] - (np.cumsum(length) - length))[which]
+    spans = np.empty(len(low), SPAN)
+    spans["row"], spans["start"], spans["stop"] = stretches["row"][which], low + shift, high + shift
+    return spans, which
 
 
 def earlier_spans(table: pa.Table) -> pa.Table:
     """What earlier documents hold of the stretches of one bucket, by part."""
     parts = table.column("part").to_pylist()
-    lists = [np.frombuffer(one, np.int64).reshape(4, -1) for one in table.column("ids").to_pylist()]
-    ids, row, start, length = np.concatenate(lists, axis=1)
-    source = np.repeat(np.arange(len(parts)), [one.shape[1] for one in lists])
-    data = np.frombuffer(b"".join(table.column("bytes").to_pylist()), np.uint8)
-    spans = [np.frombuffer(one, np.int64).reshape(3, -1) for one in table.column("settled").to_pylist()]
-    if len(data):
-        document = ranks(ids)
-        stretch = np.repeat(np.arange(len(ids)), length)
-        whole = stretch[: 1 - MATCH_BYTES] == stretch[MATCH_BYTES - 1 :]
-        at = np.flatnonzero(has_previous_factor(data, document[stretch], whole))
-        new = np.ones(len(at) + 1, bool)
-        new[1:-1] = (np.diff(at) != 1) | (np.diff(stretch[at]) != 0)
-        low, high = at[new[:-1]], at[new[1:]] + MATCH_BYTES
-        which = stretch[low]
-        shift = start[which] - (np.cumsum(length) - length)[which]
-        result = np.stack([row[which], low + shift, high + shift])
-        spans = [np.concatenate([one, result[:, source[which] == n]], axis=1) for n, one in enumerate(spans)]
-    rows = [{"part": part, "spans": one.tobytes()} for part, one in zip(parts, spans, strict=True) if one.size]
-    return pa.Table.from_pylist(rows, SPANS)
+    lists = [np.frombuffer(one, STRETCH) for one in table.column("stretches").to_pylist()]
+    stretches, text = np.concatenate(lists), b"".join(table.column("bytes").to_pylist())
+    source = np.repeat(np.arange(len(parts)), list(map(len, lists)))
+    stops = np.cumsum(stretches["length"], dtype=np.int64)
+    edges = np.stack([stops - stretches["length"], stops], axis=1)
+    settled = settle(stretches["id"], map(tuple, edges.tolist()), text)
+    spans, owners = [spans_of(stretches[settled])], [source[settled]]
+    # Equal strings have equal anchors: where an anchor is left with one stretch, there is nothing to match.
+    left = np.flatnonzero(~settled)
+    _, anchor, count = np.unique(stretches["anchor"][left], return_inverse=True, return_counts=True)
+    left = left[count[anchor] > 1]
+    if len(left):
+        found, which = matched_spans(stretches[left], edges[left], text)
+        spans.append(found)
+        owners.append(source[left[which]])
+    spans, owners = np.concatenate(spans), np.concatenate(owners)
+    order = np.argsort(owners, kind="stable")
+    cuts = np.searchsorted(owners[order], np.arange(len(parts) + 1))
+    rows = [
+        {"part": part, "spans": done + spans[order[low:high]].tobytes()}
+        for part, done, (low, high) in zip(parts, table.column("settled").to_pylist(), itertools.pairwise(cuts), strict=True)
+    ]
+    return pa.Table.from_pylist([row for row in rows if row["spans"]], SPANS)
 
 
 def cut_part(table: pa.Table, found: pa.Table, schema: pa.Schema) -> pa.Table:
     """The documents of a part without the spans found."""
     part = Part(table)
-    lists = [np.frombuffer(one, np.int64).reshape(3, -1) for one in found.column("spans").to_pylist()]
-    row, start, stop = np.concatenate([np.zeros((3, 0), np.int64), *lists], axis=1)
+    spans = np.frombuffer(b"".join(found.column("spans").to_pylist()), SPAN)
     change = np.zeros(len(part.data) + 1, np.int32)
-    np.add.at(change, part.starts[row] + start, 1)
-    np.add.at(change, part.starts[row] + stop, -1)
+    np.add.at(change, part.starts[spans["row"]] + spans["start"], 1)
+    np.add.at(change, part.starts[spans["row"]] + spans["stop"], -1)
     removed = np.cumsum(change[:-1]) > 0
     rows = []
     for number, one in enumerate(part.raw_ids):
@@ -286,7 +329,7 @@ def remove_repeats(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     shared = anchors.groupBy("bucket").applyInArrow(shared_anchors, "bucket bigint, part bigint, hashes binary")
     stretches = dealt.groupBy("part").cogroup(shared.groupBy("part")).applyInArrow(
         lambda key, table, found: part_stretches(key, table, found, parts),
-        "bucket bigint, part bigint, ids binary, bytes binary, settled binary",
+        "bucket bigint, part bigint, stretches binary, bytes binary, settled binary",
     )
     spans = stretches.groupBy("bucket").applyInArrow(earlier_spans, "part bigint, spans binary")
     cut = dealt.groupBy("part").cogroup(spans.groupBy("part")).applyInArrow(
