@@ -118,5 +118,6 @@ def quality_report(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 def clean_texts(df: DataFrame, text_col: str = "text") -> DataFrame:
     """Remove failing lines from every text and drop the rows whose texts are rejected."""
     kept = free_name(df, "_kept")
-    result = quality(["kept", "clean_text"])(F.col(text_col))
+    # Not deterministic: else the filter below runs the rules a second time.
+    result = quality(["kept", "clean_text"]).asNondeterministic()(F.col(text_col))
     return with_fields(df, result, {kept: "kept", text_col: "clean_text"}).where(kept).drop(kept)
