@@ -22,12 +22,12 @@ _WHITESPACE = r"[\t\n\u000B\f\r\u0085\p{Z}]"
 
 _LETTER_RUNS = r"(\p{L}+|\P{L}+)"
 
-_ISO_DATE = r"^\d{4}-\d{2}-\d{2}$"
-_ISO_DATE_TIME = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
-_US_DATE = r"^\d{2}/\d{2}/\d{4}$"
-_ISO_TIMESTAMP = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
-_US_TIMESTAMP = r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2}$"
-_INTEGRAL_NUMBER = r"^[+-]?\d+(\.0*)?$"
+_ISO_DATE = r"^\d{4}-\d{2}-\d{2}\z"
+_ISO_DATE_TIME = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
+_US_DATE = r"^\d{2}/\d{2}/\d{4}\z"
+_ISO_TIMESTAMP = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
+_US_TIMESTAMP = r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2}\z"
+_INTEGRAL_NUMBER = r"^[+-]?\d+(\.0*)?\z"
 
 _EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 

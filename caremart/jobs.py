@@ -22,6 +22,20 @@ def _clean(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return transform_plan.transform_all(read_raw(spark, data_dir))
 
 
+def _for_sums(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The cleaned delivery, but treatments without their orphan check: sums are joined to visits anyway."""
+    raw = read_raw(spark, data_dir)
+    patients = transform_plan.transform_patients(raw["patients"])
+    return {"patients": patients,
+            "appointments": transform_plan.transform_appointments(raw["appointments"], patients),
+            "treatments": transform_plan.complete_treatments(raw["treatments"])}
+
+
+def _clean_once(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The cleaned delivery, staged, as loads read it more than once."""
+    return etl.clean_delivery(spark, read_raw(spark, data_dir), scratch_dir(spark, "clean"))
+
+
 def parse_raw_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw patient row, typed and tidied."""
     return parse_plan.parse_raw_patients(read_table(spark, data_dir, "patients"))
@@ -54,8 +68,8 @@ def transform_treatments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cost_per_patient(spark: SparkSession, data_dir: str) -> DataFrame:
     """Treatment cost total, count and mean per patient of the cleaned delivery."""
-    clean = _clean(spark, data_dir)
-    return transform_plan.cost_per_patient(clean["appointments"], clean["treatments"])
+    sums = _for_sums(spark, data_dir)
+    return transform_plan.cost_per_patient(sums["appointments"], sums["treatments"])
 
 
 def frequent_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +108,7 @@ def patient_ages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cost_per_patient_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spend per named patient straight from the dirty deliveries."""
-    return transform_plan.cost_per_patient_from_raw(_clean(spark, data_dir))
+    return transform_plan.cost_per_patient_from_raw(_for_sums(spark, data_dir))
 
 
 # Analytics over the stored star schema.
@@ -276,21 +290,21 @@ def _clock():
 def load_dim_patient(spark: SparkSession, data_dir: str) -> DataFrame:
     """dim_patient after upserting the cleaned patients."""
     wh = _warehouse(spark, data_dir, ["dim_patient"])
-    warehouse.load_dim_patient(wh, _clean(spark, data_dir)["patients"], warehouse.DEFAULT_RUN_CLOCK)
+    warehouse.load_dim_patient(wh, _clean_once(spark, data_dir)["patients"], warehouse.DEFAULT_RUN_CLOCK)
     return wh.read("dim_patient")
 
 
 def load_dim_doctor(spark: SparkSession, data_dir: str) -> DataFrame:
     """dim_doctor after adding the doctors of the cleaned appointments."""
     wh = _warehouse(spark, data_dir, ["dim_doctor"])
-    warehouse.load_dim_doctor(wh, _clean(spark, data_dir)["appointments"], warehouse.DEFAULT_RUN_CLOCK)
+    warehouse.load_dim_doctor(wh, _clean_once(spark, data_dir)["appointments"], warehouse.DEFAULT_RUN_CLOCK)
     return wh.read("dim_doctor")
 
 
 def load_dim_appointment(spark: SparkSession, data_dir: str) -> DataFrame:
     """dim_appointment after upserting the cleaned appointments."""
     wh = _warehouse(spark, data_dir, ["dim_patient", "dim_doctor", "dim_appointment"])
-    warehouse.load_dim_appointment(wh, _clean(spark, data_dir)["appointments"],
+    warehouse.load_dim_appointment(wh, _clean_once(spark, data_dir)["appointments"],
                                    warehouse.DEFAULT_RUN_CLOCK, check_references=False)
     return wh.read("dim_appointment")
 
@@ -298,7 +312,7 @@ def load_dim_appointment(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_fact_treatment(spark: SparkSession, data_dir: str) -> DataFrame:
     """fact_treatment after upserting the cleaned treatments into their months."""
     wh = _warehouse(spark, data_dir, ["dim_appointment", "fact_treatment"])
-    clean = _clean(spark, data_dir)
+    clean = _clean_once(spark, data_dir)
     warehouse.load_fact_treatment(wh, clean["treatments"], clean["appointments"],
                                   warehouse.DEFAULT_RUN_CLOCK, check_references=False)
     return wh.read("fact_treatment")

@@ -13,11 +13,11 @@ import math
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caremart.functions.scalar import epoch_micros
+from caremart.session import scratch_dir, stage
 
 
 def add_zscore(df: DataFrame, value_col: str, z_col: str, flag_col: str,
@@ -122,63 +122,25 @@ def overlapping_interval_pairs(df: DataFrame, group_col: str, id_col: str, start
         F.col("a2.s").alias("start_2"), F.col("a2.e").alias("end_2"))
 
 
-def kth_smallest(values: DataFrame, ranks: Sequence[int], n: int, accuracy: int = 10_000,
-                 max_band: int = 200_000) -> dict[int, object]:
+def kth_smallest(values: DataFrame, ranks: Sequence[int]) -> dict[int, object]:
     """Exact values at the given ascending ranks (1-based) of the non-null column ``v``.
 
-    No global sort and no single task holding the whole column: while the
-    candidate band holds more than ``max_band`` rows, a quantile sketch of
-    the band proposes a narrower band around the wanted ranks and exact
-    counts confirm it still holds them (widening if not). Once the band is
-    small, its distinct values with their counts (at most ``max_band``
-    rows) are brought back and walked to the exact ranks.
+    Values are counted (repeats combine before the shuffle) and range-partitioned.
+    One total per partition tells which partition holds a rank; only that one,
+    a bounded share of the distinct values, is then ordered.
     """
-    ranks = sorted(set(ranks))
-    lo = hi = None
-    below, inside = 0, n
-
-    def band_of(lo_v, hi_v):
-        cond = F.lit(True)
-        if lo_v is not None:
-            cond = cond & (F.col("v") >= F.lit(lo_v))
-        if hi_v is not None:
-            cond = cond & (F.col("v") <= F.lit(hi_v))
-        return values.filter(cond)
-
-    while inside > max_band:
-        band = band_of(lo, hi)
-        first, last = (ranks[0] - below) / inside, (ranks[-1] - below) / inside
-        found = False
-        for slack in (2.0 / accuracy, 20.0 / accuracy, 200.0 / accuracy):
-            qs = [max(0.0, first - slack), min(1.0, last + slack)]
-            new_lo, new_hi = band.agg(F.percentile_approx("v", qs, accuracy).alias("q")).first()["q"]
-            counts = band.agg(F.count_if(F.col("v") < F.lit(new_lo)).alias("below"),
-                              F.count_if((F.col("v") >= F.lit(new_lo)) & (F.col("v") <= F.lit(new_hi)))
-                              .alias("inside")).first()
-            if below + counts["below"] < ranks[0] and ranks[-1] <= below + counts["below"] + counts["inside"]:
-                found = True
-                break
-        if not found or counts["inside"] >= inside:
-            break
-        lo, hi, below, inside = new_lo, new_hi, below + counts["below"], counts["inside"]
-    histogram = band_of(lo, hi).groupBy("v").count().orderBy("v").collect()
-    out, seen, wanted = {}, below, list(ranks)
-    for row in histogram:
-        seen += row["count"]
-        while wanted and wanted[0] <= seen:
-            out[wanted.pop(0)] = row["v"]
-        if not wanted:
-            break
-    return out
-
-
-def kth_largest(df: DataFrame, value_col: str, k: int, accuracy: int = 10_000, max_band: int = 200_000):
-    """The k-th largest non-null value of ``value_col`` (1-based), exactly."""
-    values = df.select(F.col(value_col).alias("v")).filter(F.col("v").isNotNull())
-    n = values.count()
-    if n == 0 or k < 1 or k > n:
-        return None
-    return kth_smallest(values, [n - k + 1], n, accuracy, max_band)[n - k + 1]
+    spark = values.sparkSession
+    counts = values.groupBy("v").agg(F.count(F.lit(1)).alias("n")).repartitionByRange("v")
+    counts = stage(counts.withColumn("part", F.spark_partition_id()), scratch_dir(spark, "ranks"))
+    totals = counts.groupBy("part").agg(F.sum("n").alias("n"), F.min("v").alias("low")).orderBy("low").collect()
+    places, before = {}, 0
+    for total in totals:
+        places |= {rank: (total["part"], rank - before) for rank in ranks if before < rank <= before + total["n"]}
+        before += total["n"]
+    running = F.sum("n").over(Window.partitionBy("part").orderBy("v"))
+    held = counts.filter(F.col("part").isin([part for part, _ in places.values()])).withColumn("upto", running)
+    wanted = [F.min(F.when((F.col("part") == part) & (F.col("upto") >= rest), F.col("v"))) for part, rest in places.values()]
+    return dict(zip(places, held.agg(*wanted).first(), strict=True)) if places else {}
 
 
 def top_fraction_by_rank(df: DataFrame, value_col: str, fraction: float) -> DataFrame:
@@ -189,50 +151,28 @@ def top_fraction_by_rank(df: DataFrame, value_col: str, fraction: float) -> Data
     exactly the rows at or above the k-th largest value with
     k = floor(fraction * (n - 1)) + 1, so ties at the cutoff are kept.
     """
-    values = (df.select(F.col(value_col).alias("v")).filter(F.col("v").isNotNull())
-              .persist(StorageLevel.MEMORY_AND_DISK))
-    try:
-        n = values.count()
-        k = math.floor(Fraction(repr(fraction)) * (n - 1)) + 1 if fraction >= 0 else 0
-        if n == 0 or k < 1:
-            return df.filter(F.lit(False))
-        k = min(k, n)
-        cutoff = kth_smallest(values, [n - k + 1], n)[n - k + 1]
-    finally:
-        values.unpersist()
-    return df.filter(F.col(value_col) >= F.lit(cutoff))
-
-
-def median_exact(df: DataFrame, value_col: str, max_band: int = 200_000, n: int | None = None):
-    """The exact median of the non-null values (mean of the two middle ones for an even count).
-
-    ``n``, the number of non-null values, saves a counting pass when known.
-    """
+    values = df.select(F.col(value_col).alias("v")).filter(F.col("v").isNotNull())
+    n = values.count()
+    k = math.floor(Fraction(repr(fraction)) * (n - 1)) + 1 if fraction >= 0 else 0
+    if n == 0 or k < 1:
+        return df.filter(F.lit(False))
+    rank = n - min(k, n) + 1
+    return df.filter(F.col(value_col) >= F.lit(kth_smallest(values, [rank])[rank]))
+
+
+def median_exact(df: DataFrame, value_col: str, n: int):
+    """The exact median of the ``n`` non-null values (mean of the two middle ones for an even count)."""
+    if n == 0:
+        return None
     values = df.select(F.col(value_col).cast("double").alias("v")).filter(F.col("v").isNotNull())
-    if n is not None and n <= max_band:
-        # One histogram pass answers directly; nothing to keep between passes.
-        if n == 0:
-            return None
-        middle = [(n + 1) // 2, n // 2 + 1]
-        found = kth_smallest(values, middle, n, max_band=max_band)
-        return (found[middle[0]] + found[middle[1]]) / 2.0
-    values = values.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        n = values.count() if n is None else n
-        if n == 0:
-            return None
-        middle = [(n + 1) // 2, n // 2 + 1]
-        found = kth_smallest(values, middle, n, max_band=max_band)
-    finally:
-        values.unpersist()
-    return (found[middle[0]] + found[middle[1]]) / 2.0
+    found = kth_smallest(values, [(n + 1) // 2, n // 2 + 1])
+    return (found[(n + 1) // 2] + found[n // 2 + 1]) / 2.0
 
 
 STATS_SCHEMA = "metric string, mean double, median double, stddev double, count bigint"
 
 
-def describe_values(df: DataFrame, metric: str, value_col: str, exact_median: bool = True,
-                    max_band: int = 200_000) -> DataFrame:
+def describe_values(df: DataFrame, metric: str, value_col: str, exact_median: bool = True) -> DataFrame:
     """One row: metric, mean, median, population stddev and non-null count.
 
     With no values the mean, median and stddev are null and the count 0.
@@ -248,6 +188,6 @@ def describe_values(df: DataFrame, metric: str, value_col: str, exact_median: bo
         return df.agg(*stats, F.percentile_approx(v, 0.5, 1_000).cast("double").alias("median"), *tail) \
                  .select("metric", "mean", "median", "stddev", "count")
     row = df.agg(*stats, *tail).first()
-    median = median_exact(df, value_col, max_band, n=row["count"])
+    median = median_exact(df, value_col, n=row["count"])
     return df.sparkSession.createDataFrame([(metric, row["mean"], median, row["stddev"], row["count"])],
                                            STATS_SCHEMA)

@@ -18,8 +18,8 @@ from caremart.functions.scalar import is_missing, null_if_missing
 # Kinds of value a column may hold.
 INTEGER, FRACTIONAL, STRING, MISSING = "integer", "fractional", "string", "missing"
 
-_INTEGER_TEXT = r"^[+-]?\d+$"
-_DECIMAL_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
+_INTEGER_TEXT = r"^[+-]?\d+\z"
+_DECIMAL_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)\z"
 
 
 def _type_name(dt: T.DataType) -> str:

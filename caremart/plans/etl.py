@@ -8,6 +8,7 @@ being recomputed by each consumer. Findings never stop a run.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,7 @@ from caremart.plans.transform import (
 from caremart.plans.warehouse import (
     RUN_METRICS_SQL, LoadStopped, Warehouse, append_audit_log, audit_rows, load_star_schema,
 )
-from caremart.session import stage
+from caremart.session import scratch_dir, stage
 from caremart.sources.csv import write_csv
 from caremart.sources.tables import read_raw
 
@@ -163,6 +164,8 @@ def incremental_delivery_load(spark: SparkSession, raw: dict[str, DataFrame], wa
     tables end as after loading the deliveries in order (latest delivery
     wins per key; keys new to the warehouse get ``run_clock``), but each
     table is merged and published once, with no loop over deliveries.
+    Treatments whose visit is stored without a start time have no month; they
+    are kept under ``rejected/fact_treatment`` in the warehouse folder.
     Returns (batch_no, table_name, rows_upserted).
     """
     from caremart.operators.cleaning import dedup_keep_first, drop_required_nulls
@@ -171,7 +174,7 @@ def incremental_delivery_load(spark: SparkSession, raw: dict[str, DataFrame], wa
     from caremart.plans.transform import APPOINTMENT_REQUIRED, PATIENT_REQUIRED, TREATMENT_REQUIRED
 
     stored = {name: warehouse.read(name) for name in wh_plan.LOAD_ORDER}
-    work = f"{warehouse.root}/_staging/deliveries-{run_clock:%Y%m%d%H%M%S}"
+    work = scratch_dir(spark, "deliveries")
 
     patients = drop_required_nulls(
         dedup_keep_first(parse.parse_raw_patients(raw["patients"]), ["patient_id", "batch_no"]),
@@ -197,7 +200,7 @@ def incremental_delivery_load(spark: SparkSession, raw: dict[str, DataFrame], wa
               .filter(F.col("_from") <= F.col("batch_no")).drop("_from"))
     stats = treats.groupBy("batch_no").agg(F.avg("cost").alias("_mean"), F.stddev_pop("cost").alias("_sd"))
     sd_usable = F.col("_sd").isNotNull() & (F.col("_sd") != 0)
-    treats = (treats.join(stats, "batch_no")
+    treats = (treats.join(F.broadcast(stats), "batch_no")  # one row per delivery
               .withColumn("cost_zscore", F.when(sd_usable, (F.col("cost") - F.col("_mean")) / F.col("_sd"))
                           .otherwise(F.lit(0.0)))
               .withColumn("is_cost_outlier", F.abs("cost_zscore") > F.lit(3.0))
@@ -217,6 +220,10 @@ def incremental_delivery_load(spark: SparkSession, raw: dict[str, DataFrame], wa
                       F.col("cost_zscore").cast("decimal(10,4)").alias("cost_zscore"),
                       F.trunc("_start", "MM").alias("treatment_month")))
     treats = stage(treats, f"{work}/treatments")
+    # A visit stored without a start gives no month to file its treatments under.
+    rejected = treats.filter(F.col("treatment_month").isNull())
+    rejected.write.parquet(f"{warehouse.root}/rejected/fact_treatment/{uuid.uuid4().hex}")
+    treats = treats.filter(F.col("treatment_month").isNotNull())
 
     doctors = visits.select("batch_no", "doctor_id").distinct()
     counts = (patients.groupBy("batch_no").agg(F.count(F.lit(1)).alias("n")).withColumn("t", F.lit("dim_patient"))
@@ -230,21 +237,28 @@ def incremental_delivery_load(spark: SparkSession, raw: dict[str, DataFrame], wa
                       F.col("n").cast("bigint").alias("rows_upserted")))
     counts = stage(counts, f"{work}/counts")
 
+    # All four tables are checked before the first is published.
     new_patients = _latest_per_key(patients, ["patient_id"]).drop("batch_no")
-    wh_plan.check_rows(new_patients, "dim_patient")
-    warehouse.publish("dim_patient", wh_plan.merge_dim_patient(stored["dim_patient"], new_patients, run_clock))
     new_doctors = doctors.select("doctor_id").distinct()
-    warehouse.publish("dim_doctor", wh_plan.merge_dim_doctor(stored["dim_doctor"], new_doctors, run_clock))
     new_visits = _latest_per_key(visits.withColumn("duration_minutes", F.col("duration_minutes")
                                                    .cast("decimal(10,2)")), ["appointment_id"]).drop("batch_no")
+    new_treats = _latest_per_key(treats, ["treatment_id", "treatment_month"]).drop("batch_no")
+
+    def parents(table: str, incoming: DataFrame, key: str) -> DataFrame:
+        return stored[table].select(key).unionByName(incoming.select(key))
+
+    wh_plan.check_rows(new_patients, "dim_patient")
+    wh_plan.check_rows(new_doctors, "dim_doctor")
     wh_plan.check_rows(new_visits, "dim_appointment",
-                       {"dim_patient": warehouse.read("dim_patient"), "dim_doctor": warehouse.read("dim_doctor")})
+                       {"dim_patient": parents("dim_patient", new_patients, "patient_id"),
+                        "dim_doctor": parents("dim_doctor", new_doctors, "doctor_id")})
+    months = wh_plan.check_rows(new_treats, "fact_treatment", {
+        "dim_appointment": parents("dim_appointment", new_visits, "appointment_id")})["_months"]
+    warehouse.publish("dim_patient", wh_plan.merge_dim_patient(stored["dim_patient"], new_patients, run_clock))
+    warehouse.publish("dim_doctor", wh_plan.merge_dim_doctor(stored["dim_doctor"], new_doctors, run_clock))
     warehouse.publish("dim_appointment",
                       wh_plan.merge_dim_appointment(stored["dim_appointment"], new_visits, run_clock))
-    new_treats = _latest_per_key(treats, ["treatment_id", "treatment_month"]).drop("batch_no")
-    months = wh_plan.check_rows(new_treats, "fact_treatment",
-                                {"dim_appointment": warehouse.read("dim_appointment")})["_months"]
     touched = stored["fact_treatment"].filter(F.col("treatment_month").isin(months))
     warehouse.publish("fact_treatment", wh_plan.merge_fact_treatment(touched, new_treats, run_clock),
-                      dynamic_partitions=True)
+                      months_only=True)
     return counts

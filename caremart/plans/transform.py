@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +20,7 @@ from caremart.plans.parse import (
     PARSE_RAW_APPOINTMENTS_SQL, PARSE_RAW_PATIENTS_SQL, PARSE_RAW_TREATMENTS_SQL,
     parse_raw_appointments, parse_raw_patients, parse_raw_treatments,
 )
+from caremart.session import scratch_dir, stage
 
 PATIENT_REQUIRED = ("patient_name", "gender", "dob")
 APPOINTMENT_REQUIRED = ("duration_minutes",)
@@ -50,13 +50,16 @@ def transform_appointments(appointments: DataFrame, clean_patients: DataFrame) -
                           "end_time", "duration_minutes", "overlaps_previous")
 
 
+def complete_treatments(treatments: DataFrame) -> DataFrame:
+    """First row per treatment in file order, then rows with a cost and a duration only."""
+    parsed = parse_raw_treatments(treatments).drop("batch_no")
+    return drop_required_nulls(dedup_keep_first(parsed, "treatment_id"), TREATMENT_REQUIRED)
+
+
 def transform_treatments(treatments: DataFrame, clean_appointments: DataFrame,
                          threshold: float = DEFAULT_Z_THRESHOLD) -> DataFrame:
     """First row per treatment, complete cost and duration, surviving visits, z-scores."""
-    parsed = parse_raw_treatments(treatments).drop("batch_no")
-    first = dedup_keep_first(parsed, "treatment_id")
-    complete = drop_required_nulls(first, TREATMENT_REQUIRED)
-    kept = drop_orphans(complete, "appointment_id", clean_appointments, "appointment_id")
+    kept = drop_orphans(complete_treatments(treatments), "appointment_id", clean_appointments, "appointment_id")
     scored = add_zscore(kept, "cost", "cost_zscore", "is_cost_outlier", threshold)
     return scored.select("treatment_id", "appointment_id", "treatment_type",
                          "duration_minutes", "cost", "cost_zscore", "is_cost_outlier")
@@ -70,14 +73,15 @@ def transform_all(raw: dict[str, DataFrame], threshold: float = DEFAULT_Z_THRESH
     return {"patients": patients, "appointments": appointments, "treatments": treatments}
 
 
-def cost_per_patient(clean_appointments: DataFrame, clean_treatments: DataFrame) -> DataFrame:
+def cost_per_patient(clean_appointments: DataFrame, treatments: DataFrame) -> DataFrame:
     """Total, count and mean treatment cost per patient, unrounded.
 
     Treatments are first summed per appointment, so an appointment that
     carries a large share of all treatments is combined map-side before any
-    shuffle; the join then sees one row per appointment.
+    shuffle; the join then sees one row per appointment. It also removes
+    orphans, so complete treatments need no orphan check before.
     """
-    per_visit = (clean_treatments.groupBy("appointment_id")
+    per_visit = (treatments.groupBy("appointment_id")
                  .agg(F.sum("cost").alias("_sum"), F.count(F.lit(1)).alias("_n")))
     visits = clean_appointments.filter(F.col("patient_id").isNotNull()).select("appointment_id", "patient_id")
     return (visits.join(per_visit, "appointment_id")
@@ -105,10 +109,8 @@ def summary_statistics(clean_appointments: DataFrame, clean_treatments: DataFram
                        exact_median: bool = True) -> DataFrame:
     """Mean, median, population stddev and count of cost and both durations.
 
-    The exact median searches ranks in a few passes, so the value columns
-    are persisted for the duration of the computation (a lost executor's
-    share is recomputed from lineage) and released afterwards; the three
-    result rows are returned as a small DataFrame.
+    The exact median searches ranks in a few passes over the staged value
+    columns; the three result rows are returned as a small DataFrame.
     """
     treatments = clean_treatments.select("cost", "duration_minutes")
     appointments = clean_appointments.select("duration_minutes")
@@ -117,15 +119,11 @@ def summary_statistics(clean_appointments: DataFrame, clean_treatments: DataFram
                 .unionByName(describe_values(treatments, "treatment_duration_minutes", "duration_minutes", False))
                 .unionByName(describe_values(appointments, "appointment_duration_minutes", "duration_minutes",
                                              False)))
-    treatments = treatments.persist(StorageLevel.MEMORY_AND_DISK)
-    appointments = appointments.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        parts = [describe_values(treatments, "cost", "cost"),
-                 describe_values(treatments, "treatment_duration_minutes", "duration_minutes"),
-                 describe_values(appointments, "appointment_duration_minutes", "duration_minutes")]
-    finally:
-        treatments.unpersist()
-        appointments.unpersist()
+    folder = scratch_dir(treatments.sparkSession, "values")
+    treatments, appointments = stage(treatments, f"{folder}/treatments"), stage(appointments, f"{folder}/appointments")
+    parts = [describe_values(treatments, "cost", "cost"),
+             describe_values(treatments, "treatment_duration_minutes", "duration_minutes"),
+             describe_values(appointments, "appointment_duration_minutes", "duration_minutes")]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 

@@ -1,32 +1,31 @@
 """The stored star schema: a folder of Parquet tables and the loads into it.
 
-Layout: ``<root>/<table>/`` per table, the fact partitioned by
-``treatment_month``. A load never overwrites a table while its plan still
-reads it: the merged result is first written to a staging folder of the
-warehouse (cutting the lineage to the old files), then written over the
-table. The fact rewrites only the months that incoming rows touch
-(dynamic partition overwrite). Each table commits on its own, and every
-load is idempotent, so a stopped run is finished by running it again.
+Layout: ``<root>/<table>/version=<number>-<kind>/`` per write. Nothing that is
+stored is ever overwritten: every write makes a new version, which counts from
+the moment its ``_SUCCESS`` marker exists. A write that fails leaves no marker,
+so readers keep seeing the table as it was, and the load can simply run again.
+A version replaces the whole table (``all``), the months it holds (``months``,
+for the fact, which is partitioned by ``treatment_month``), or adds rows
+(``rows``, for the audit log). Each table commits on its own, and every load is
+idempotent. Older versions stay readable for running queries; remove them by
+the retention rules of the storage.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caremart.functions.scalar import month_start_date, naive_timestamp, to_decimal
 from caremart.operators.merge import insert_if_absent, upsert
-import re
-
 from caremart.plans.audits import AUDIT_SUMMARY_SQL
 from caremart.plans.transform import (
     TRANSFORM_APPOINTMENTS_SQL, TRANSFORM_PATIENTS_SQL, TRANSFORM_TREATMENTS_SQL,
 )
 from caremart.plans.validation import COUNTED_CHECKS, INVALID_RECORD_METRICS_SQL, SOURCE_ROW_COUNTS_SQL
-from caremart.session import remove_staging, stage
 from caremart.sources.tables import WAREHOUSE_SCHEMAS, read_table
 
 DEFAULT_RUN_CLOCK = dt.datetime(2026, 7, 1, 3, 0, 0)
@@ -45,55 +44,66 @@ class LoadStopped(RuntimeError):
 
 
 class Warehouse:
-    """Parquet tables of the star schema under one root folder."""
+    """Versioned Parquet tables of the star schema under one root folder."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+    def _list(self, path: str) -> list[str]:
+        """Names in a folder of any file system that Spark reads, sorted; none if it does not exist."""
+        context = self.spark.sparkContext
+        folder = context._jvm.org.apache.hadoop.fs.Path(path)
+        files = folder.getFileSystem(context._jsc.hadoopConfiguration())
+        return sorted(one.getPath().getName() for one in files.listStatus(folder)) if files.exists(folder) else []
+
+    def _current(self, name: str) -> list[str]:
+        """The folders that make up a table now."""
+        whole: list[str] = []
+        months: dict[str, str] = {}
+        for version in self._list(f"{self.root}/{name}"):
+            folder = f"{self.root}/{name}/{version}"
+            held = self._list(folder)
+            if "_SUCCESS" not in held:
+                continue  # unfinished or failed
+            if version.endswith("-all"):
+                whole, months = [], {}
+            if name in PARTITION_COLUMNS:
+                months |= {month: f"{folder}/{month}" for month in held if "=" in month}
+            else:
+                whole.append(folder)
+        return whole + list(months.values())
 
     def read(self, name: str) -> DataFrame:
-        schema = WAREHOUSE_SCHEMAS[name]
-        return self.spark.read.schema(schema).parquet(self.path(name)).select(*schema.fieldNames())
-
-    def _writer(self, df: DataFrame, name: str):
-        writer = df.write.mode("overwrite")
+        schema, folders = WAREHOUSE_SCHEMAS[name], self._current(name)
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{name}")
+        return reader.parquet(*folders).select(*schema.fieldNames())
+
+    def _write(self, name: str, rows: DataFrame, kind: str) -> None:
+        last = max([0, *(int(version[8:20]) for version in self._list(f"{self.root}/{name}"))])
+        writer = rows.write
         if name in PARTITION_COLUMNS:
             writer = writer.partitionBy(PARTITION_COLUMNS[name])
-        return writer
+        writer.parquet(f"{self.root}/{name}/version={last + 1:012}-{kind}")
 
     def reset(self, names=tuple(WAREHOUSE_SCHEMAS)) -> None:
         """Create or empty tables with their declared columns and types."""
         for name in names:
-            empty = self.spark.createDataFrame([], WAREHOUSE_SCHEMAS[name])
-            self._writer(empty, name).parquet(self.path(name))
+            self._write(name, self.spark.createDataFrame([], WAREHOUSE_SCHEMAS[name]), "all")
 
     def seed_from(self, source_dir: str, names=tuple(WAREHOUSE_SCHEMAS)) -> None:
         """Copy stored tables kept as ``<name>.parquet`` in ``source_dir`` into this warehouse."""
         for name in names:
-            # Each input partition writes its own files per month, so no month is funnelled
-            # through a single task.
-            self._writer(read_table(self.spark, source_dir, name), name).parquet(self.path(name))
-
-    def publish(self, name: str, merged: DataFrame, dynamic_partitions: bool = False) -> None:
-        """Replace a table (or only the partitions present in ``merged``).
-
-        ``merged`` usually reads the table it replaces, so it is first written
-        to a staging folder of this warehouse; the table is then overwritten
-        from the staged files and the staging folder removed.
-        """
-        staging = f"{self.root}/_staging/{name}-{uuid.uuid4().hex[:12]}"
-        staged = stage(merged, staging)
-        writer = self._writer(staged, name)
-        if dynamic_partitions:
-            writer = writer.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path(name))
-        remove_staging(self.spark, staging)
+            self._write(name, read_table(self.spark, source_dir, name), "all")
+
+    def publish(self, name: str, merged: DataFrame, months_only: bool = False) -> None:
+        """Make ``merged`` the new content of a table, or only of the months that it holds."""
+        self._write(name, merged, "months" if months_only else "all")
 
     def append(self, name: str, rows: DataFrame) -> None:
-        rows.write.mode("append").parquet(self.path(name))
+        self._write(name, rows, "rows")
 
 
 def _check(violations: DataFrame, table: str) -> dict:
@@ -250,7 +260,7 @@ def load_fact_treatment(wh: Warehouse, clean_treatments: DataFrame, clean_appoin
     if not months:
         return 0
     stored = wh.read("fact_treatment").filter(F.col("treatment_month").isin(months))
-    wh.publish("fact_treatment", merge_fact_treatment(stored, incoming, run_clock), dynamic_partitions=True)
+    wh.publish("fact_treatment", merge_fact_treatment(stored, incoming, run_clock), months_only=True)
     return facts["_rows"]
 
 
@@ -300,14 +310,10 @@ def audit_rows(metrics: DataFrame, invalid: DataFrame, stored_log: DataFrame, st
 
 
 def append_audit_log(wh: Warehouse, rows: DataFrame) -> DataFrame:
-    """Append a run's audit rows to etl_audit_log; returns the appended rows.
-
-    The rows read the stored log (for the next audit_id), so they are staged
-    before the append.
-    """
-    staged = stage(rows, f"{wh.root}/_staging/etl_audit_log-{uuid.uuid4().hex[:12]}")
-    wh.append("etl_audit_log", staged)
-    return staged
+    """Append a run's audit rows to etl_audit_log; returns them in logging order."""
+    last = wh.read("etl_audit_log").agg(F.max("audit_id")).first()[0] or 0
+    wh.append("etl_audit_log", rows)
+    return wh.read("etl_audit_log").where(F.col("audit_id") > last).orderBy("audit_id")
 
 
 # The same results as SQL (DuckDB dialect), which the tests compare with the jobs,: the stored tables after one load of the cleaned

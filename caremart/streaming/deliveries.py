@@ -1,13 +1,14 @@
 """Structured Streaming over a landing folder of raw deliveries.
 
-Deliveries land in a folder as Parquet files, one delivery (``batch_no``) per
-file, in delivery order; the stream takes one file per micro-batch. Each
-micro-batch is applied with ``foreachBatch`` to a keyed table or a state
-table kept as Parquet beside the stream's checkpoint. Every write is
-idempotent for its micro-batch (a replay after a crash rewrites the same
-result), and Spark's checkpoint records which deliveries are committed, so
-a restarted stream resumes after the last committed one and applies each
-delivery exactly once.
+A delivery lands as any number of Parquet files in ``delivery=<name>/``. When
+all of them are there, a small marker under ``complete/`` announces it
+(``land_delivery`` does both). The stream reads the markers, one per
+micro-batch, and each micro-batch reads its whole delivery.
+
+Each micro-batch writes only a partition of its own beside the stream's
+checkpoint, and results are resolved over all partitions when read. A write
+that fails therefore loses nothing that is stored, and a replay after a crash
+rewrites the same partition, so each delivery counts exactly once.
 """
 
 from __future__ import annotations
@@ -25,7 +26,6 @@ from caremart.plans.parse import (
     PARSE_RAW_APPOINTMENTS_SQL, PARSE_RAW_PATIENTS_SQL, parse_raw_appointments, parse_raw_patients,
 )
 from caremart.plans.transform import APPOINTMENT_REQUIRED, PATIENT_REQUIRED
-from caremart.session import remove_staging, stage
 from caremart.sources.tables import RAW_ID_COLUMNS, RAW_SCHEMAS
 
 APPOINTMENT_COLUMNS = ("appointment_id", "patient_id", "doctor_id", "start_time", "end_time",
@@ -41,27 +41,35 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def land_delivery(delivery: DataFrame, landing_dir: str, name: str) -> None:
+    """Write a delivery, then announce it to the streams. Names must not repeat."""
+    delivery.write.parquet(f"{landing_dir}/delivery={name}")
+    marker = delivery.sparkSession.createDataFrame([(name,)], "name string")
+    marker.coalesce(1).write.text(f"{landing_dir}/complete/{name}")
+
+
 def _run(spark: SparkSession, landing_dir: str, table: str, checkpoint_dir: str,
          apply: Callable[[DataFrame, int], None]) -> None:
-    """Process every delivery now in ``landing_dir`` that the checkpoint has not committed."""
-    stream = (spark.readStream.schema(RAW_SCHEMAS[table])
-              .option("maxFilesPerTrigger", 1)
-              .parquet(landing_dir))
+    """Process every complete delivery in ``landing_dir`` that the checkpoint has not committed."""
+    def apply_delivery(markers: DataFrame, batch_id: int) -> None:
+        folders = [f"{landing_dir}/delivery={row.value}" for row in markers.collect()]  # one marker
+        if folders:
+            apply(markers.sparkSession.read.schema(RAW_SCHEMAS[table]).parquet(*folders), batch_id)
+
+    stream = spark.readStream.option("maxFilesPerTrigger", 1).text(f"{landing_dir}/complete/*")
     query = (stream.writeStream
-             .foreachBatch(apply)
+             .foreachBatch(apply_delivery)
              .option("checkpointLocation", checkpoint_dir)
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
 
 
-def latest_surviving(stored: DataFrame | None, incoming: DataFrame, key: str) -> DataFrame:
+def latest_surviving(rows: DataFrame, key: str) -> DataFrame:
     """Per key, the row of the latest delivery; within a delivery, the earliest row.
 
-    Applying the same delivery twice gives the same table, so replays are
-    harmless.
+    Rows that come twice change nothing.
     """
-    rows = incoming if stored is None else stored.unionByName(incoming)
     others = [c for c in rows.columns if c != key]
     pick = F.max_by(F.struct(*others), F.struct(F.col("batch_no"), -F.col("src_order")))
     return rows.groupBy(key).agg(pick.alias("_r")).select(key, *[F.col(f"_r.{c}").alias(c) for c in others])
@@ -81,19 +89,14 @@ def _upsert_stream(spark: SparkSession, landing_dir: str, state_dir: str, table:
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         survivors = _delivery_survivors(parse(batch), key, required)
-        survivors = survivors.select(*columns, "src_order")
-        stored = _read_or_none(batch.sparkSession, table_path)
-        staging = f"{state_dir}/staging/{batch_id}"
-        merged = stage(latest_surviving(stored, survivors, key), staging)
-        merged.write.mode("overwrite").parquet(table_path)
-        remove_staging(batch.sparkSession, staging)
+        _write_partition(survivors.select(*columns, "src_order"), table_path, batch_id)
 
     _run(spark, landing_dir, table, f"{state_dir}/_checkpoint", apply)
     result = _read_or_none(spark, table_path)
     if result is None:
         return spark.createDataFrame([], parse(spark.createDataFrame([], RAW_SCHEMAS[table])).schema) \
                     .select(*columns)
-    return result.select(*columns)
+    return latest_surviving(result.drop("micro_batch"), key).select(*columns)
 
 
 def stream_appointment_upsert(spark: SparkSession, landing_dir: str, state_dir: str) -> DataFrame:

@@ -58,3 +58,15 @@ def test_set_based_load_equals_delivery_by_delivery(spark, tmp_path):
     got = sorted(tuple(r) for r in etl.incremental_delivery_load(spark, raw, at_once, T1).collect())
     assert got == expected
     assert snapshot(at_once) == snapshot(one_by_one)
+
+
+def test_visits_without_a_start_reject_their_treatments(spark, tmp_path):
+    folder = data_dir("odd")
+    wh = wh_plan.Warehouse(spark, str(tmp_path / "odd"))
+    wh.seed_from(folder)
+    counts = etl.incremental_delivery_load(spark, read_raw(spark, folder), wh, T1).collect()
+    assert {row.table_name for row in counts} == set(wh_plan.LOAD_ORDER)
+    rejected = spark.read.parquet(str(tmp_path / "odd" / "rejected" / "fact_treatment" / "*"))
+    assert rejected.count() > 0
+    assert rejected.filter("treatment_month IS NOT NULL").count() == 0
+    assert wh.read("fact_treatment").filter("treatment_month IS NULL").count() == 0

@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from caremart.operators.metrics import (
-    median_exact, flag_overlaps_previous, kth_largest, overlapping_interval_pairs, top_fraction_by_rank,
+    median_exact, flag_overlaps_previous, kth_smallest, overlapping_interval_pairs, top_fraction_by_rank,
 )
 from caremart.operators.cleaning import dedup_keep_first
 
@@ -75,25 +75,23 @@ def test_top_fraction_equals_percent_rank(spark):
         assert got == want, p
 
 
-def test_kth_largest_is_exact(spark):
+def test_kth_smallest_is_exact(spark):
     rng = random.Random(5)
     vals = [rng.randint(0, 50) for _ in range(3000)]
     df = spark.createDataFrame([(v,) for v in vals], "v long")
-    ordered = sorted(vals, reverse=True)
-    for k in (1, 2, 30, 1500, 3000):
-        assert kth_largest(df, "v", k, accuracy=50) == ordered[k - 1]
-        assert kth_largest(df, "v", k, accuracy=50, max_band=100) == ordered[k - 1]
+    ordered = sorted(vals)
+    ranks = [1, 2, 30, 1500, 1501, 3000]
+    assert kth_smallest(df, ranks) == {k: ordered[k - 1] for k in ranks}
 
 
-def test_median_exact_with_narrowing_band(spark):
+def test_median_exact(spark):
     rng = random.Random(9)
     for n in (1, 2, 7, 5000, 5001):
         vals = [rng.choice([rng.random() * 100, 42.0, -3.5]) for _ in range(n)]
         df = spark.createDataFrame([(v,) for v in vals] + [(None,)], "v double")
         s = sorted(vals)
         want = (s[(n - 1) // 2] + s[n // 2]) / 2
-        assert median_exact(df, "v", max_band=64) == want
-        assert median_exact(df, "v") == want
+        assert median_exact(df, "v", n) == want
 
 
 def test_dedup_does_not_depend_on_partitioning(spark):

@@ -1,5 +1,6 @@
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from caremart.sources.tables import RAW_APPOINTMENTS, RAW_PATIENTS, RAW_TREATMENTS
@@ -24,7 +25,7 @@ APPOINTMENTS = [
 def land(spark, rows, schema, folder, batches):
     df = spark.createDataFrame(rows, schema)
     for b in batches:
-        df.filter(F.col("batch_no") == b).coalesce(1).write.mode("overwrite").parquet(f"{folder}/delivery={b:06d}")
+        deliveries.land_delivery(df.filter(F.col("batch_no") == b).repartition(3), folder, f"{b:06d}")
 
 
 def test_upsert_stream_resumes_and_applies_each_delivery_once(spark, tmp_path):
@@ -46,8 +47,8 @@ def test_upsert_stream_resumes_and_applies_each_delivery_once(spark, tmp_path):
 def test_replayed_delivery_changes_nothing(spark, tmp_path):
     stored = spark.createDataFrame([(1, "a", 1, 10), (2, "b", 1, 11)], "k long, v string, batch_no int, src_order long")
     delivery = spark.createDataFrame([(1, "c", 2, 20)], "k long, v string, batch_no int, src_order long")
-    once = deliveries.latest_surviving(stored, delivery, "k")
-    twice = deliveries.latest_surviving(once, delivery, "k")
+    once = deliveries.latest_surviving(stored.union(delivery), "k")
+    twice = deliveries.latest_surviving(stored.union(delivery).union(delivery), "k")
     assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect())) == [(1, "c", 2, 20),
                                                                                          (2, "b", 1, 11)]
 
@@ -71,3 +72,28 @@ def test_validation_counts_per_delivery(spark, tmp_path):
            for r in deliveries.stream_validation_counts(spark, landings, str(tmp_path / "state")).collect()}
     assert got == {("appointments", 1): (5, 1, 0), ("appointments", 2): (2, 2, 1), ("appointments", 3): (2, 1, 0),
                    ("patients", 1): (1, 0, 1), ("patients", 2): (1, 1, 0), ("treatments", 1): (1, 0, 0)}
+
+
+def test_failed_write_keeps_earlier_deliveries(spark, tmp_path, monkeypatch):
+    landing, state = str(tmp_path / "landing"), str(tmp_path / "state")
+    land(spark, APPOINTMENTS, RAW_APPOINTMENTS, landing, [1])
+    deliveries.stream_appointment_upsert(spark, landing, state)
+    land(spark, APPOINTMENTS, RAW_APPOINTMENTS, landing, [2])
+    write = deliveries._write_partition
+    monkeypatch.setattr(deliveries, "_write_partition",
+                        lambda df, *place: write(df.withColumn("batch_no", F.raise_error(F.lit("disk lost")).cast("int")), *place))
+    with pytest.raises(Exception, match="disk lost"):
+        deliveries.stream_appointment_upsert(spark, landing, state)
+    monkeypatch.setattr(deliveries, "_write_partition", write)
+    found = deliveries.stream_appointment_upsert(spark, landing, state).collect()
+    assert {row.appointment_id: row.batch_no for row in found} == {1: 2, 2: 1, 3: 1}
+
+
+def test_first_row_counts_across_the_files_of_a_delivery(spark, tmp_path):
+    # Made-up delivery in three files: the first row of visit 1 lacks an end, so the visit has no usable row.
+    rows = [(1, 1, 1, "5", 7, "2025-01-05 09:00:00", None), (2, 1, 2, "5", 7, "2025-01-05 09:00:00", "2025-01-05 09:30:00"),
+            (3, 1, 1, "5", 7, "2025-01-05 09:00:00", "2025-01-05 09:30:00")]
+    delivery = spark.createDataFrame(rows, RAW_APPOINTMENTS).repartitionByRange(3, "src_order")
+    deliveries.land_delivery(delivery, str(tmp_path / "landing"), "1")
+    found = deliveries.stream_appointment_upsert(spark, str(tmp_path / "landing"), str(tmp_path / "state")).collect()
+    assert [row.appointment_id for row in found] == [2]

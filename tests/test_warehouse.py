@@ -70,22 +70,20 @@ def test_second_load_changes_nothing_and_untouched_months_are_not_rewritten(spar
     wh.seed_from(folder)
     old = spark.createDataFrame([(1, 1, "Therapy", None, None, False, None, dt.date(2019, 1, 1), T0)],
                                 wh.read("fact_treatment").schema)
-    old.write.mode("append").partitionBy("treatment_month").parquet(wh.path("fact_treatment"))
-    fact_dir = os.path.join(wh.path("fact_treatment"))
-    before_files = {d: sorted(os.listdir(os.path.join(fact_dir, d))) for d in os.listdir(fact_dir)
-                    if d.startswith("treatment_month=")}
+    wh.publish("fact_treatment", old, months_only=True)
     first = rows(_load(spark, wh, folder))
     after_first = _snapshot(wh)
-    touched = {f"treatment_month={r[0]}" for r in wh.read("fact_treatment").filter(F.col("loaded_at") == T1)
+    touched = {r[0] for r in wh.read("fact_treatment").filter(F.col("loaded_at") == T1)
                .select("treatment_month").distinct().collect()}
-    incoming_months = {f"treatment_month={r[0]}" for r in warehouse.incoming_fact_treatment(
+    incoming_months = {r[0] for r in warehouse.incoming_fact_treatment(
         *[transform.transform_all(read_raw(spark, folder))[k]
           for k in ("treatments", "appointments")]).select("treatment_month").distinct().collect()}
     assert touched <= incoming_months
-    untouched = [d for d in before_files if d not in incoming_months]
-    assert untouched, "expected some months without incoming rows"
-    for d in untouched:
-        assert sorted(os.listdir(os.path.join(fact_dir, d))) == before_files[d]
+    newest = max(os.listdir(tmp_path / "wh" / "fact_treatment"))
+    written = {d.removeprefix("treatment_month=") for d in os.listdir(tmp_path / "wh" / "fact_treatment" / newest)
+               if "=" in d}
+    assert written == {str(month) for month in incoming_months}
+    assert wh.read("fact_treatment").filter("treatment_month = '2019-01-01'").count() == 1
     second = rows(_load(spark, wh, folder))
     assert first == second
     assert _snapshot(wh) == after_first
@@ -104,6 +102,31 @@ def test_stopped_load_finishes_on_rerun(spark, tmp_path):
     assert _snapshot(retried) == _snapshot(once)
 
 
+@pytest.mark.parametrize("table", ["dim_patient", "fact_treatment"])
+def test_failed_write_loses_nothing_and_a_rerun_completes(spark, tmp_path, table):
+    folder = data_dir("sf0.001")
+    wh, once = Warehouse(spark, str(tmp_path / "wh")), Warehouse(spark, str(tmp_path / "once"))
+    for one in (wh, once):
+        one.seed_from(folder)
+    _load(spark, once, folder)
+    before, publish = _snapshot(wh), wh.publish
+
+    def fail_in_tasks(name, merged, **options):
+        if name == table:
+            late = F.monotonically_increasing_id() % 8589934592 > 2  # some rows of a task are written first
+            merged = merged.withColumn("loaded_at", F.when(late, F.raise_error(F.lit("disk lost")).cast("timestamp_ntz"))
+                                       .otherwise(F.col("loaded_at")).cast(merged.schema["loaded_at"].dataType))
+        publish(name, merged, **options)
+
+    wh.publish = fail_in_tasks
+    with pytest.raises(Exception, match="disk lost"):
+        _load(spark, wh, folder)
+    assert _snapshot(wh)[table] == before[table]
+    wh.publish = publish
+    _load(spark, wh, folder)
+    assert _snapshot(wh) == _snapshot(once)
+
+
 def test_run_logs_audit_rows_only_when_complete(spark, tmp_path):
     folder = data_dir("sf0.001")
     wh = Warehouse(spark, str(tmp_path / "wh"))
