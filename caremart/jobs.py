@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caremart.plans import analytics, audits, etl, warehouse
+from caremart.plans import analytics, audits, etl, feedback, maintenance, warehouse
 from caremart.plans import parse as parse_plan
 from caremart.plans import transform as transform_plan
 from caremart.plans import validation
@@ -171,6 +171,10 @@ def stored_overlap_flag_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.stored_overlap_flag_check(read_table(spark, data_dir, "dim_appointment"))
 
 
+def doctor_monthly_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.doctor_monthly_utilisation(read_table(spark, data_dir, "dim_appointment"))
+
+
 # Warehouse audits.
 
 def audit_orphan_treatments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -273,6 +277,22 @@ def compare_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.compare_null_counts(raw, transform_plan.transform_all(raw))
 
 
+def rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows that cleaning removes, with the reason, for the source to correct."""
+    return feedback.rejected_rows(read_raw(spark, data_dir))
+
+
+def delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits per delivery and how many came after the usual delivery of their month."""
+    return feedback.delivery_lateness(read_table(spark, data_dir, "appointments"))
+
+
+def load_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a load of the cleaned delivery would add and change in the stored tables."""
+    stored = {name: read_table(spark, data_dir, name) for name in warehouse.LOAD_ORDER}
+    return maintenance.load_preview(stored, _clean_once(spark, data_dir))
+
+
 # Loads into a warehouse. Each job copies the stored tables of ``data_dir``
 # into a fresh warehouse folder under the checkpoint folder, then loads it.
 
@@ -318,6 +338,20 @@ def load_fact_treatment(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.read("fact_treatment")
 
 
+def load_unscored_treatments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """fact_treatment after upserting treatments that come without outlier columns."""
+    wh = _warehouse(spark, data_dir, ["fact_treatment"])
+    clean = _clean_once(spark, data_dir)
+    unscored = clean["treatments"].drop("cost_zscore", "is_cost_outlier")
+    warehouse.load_fact_treatment(wh, unscored, clean["appointments"], warehouse.DEFAULT_RUN_CLOCK, check_references=False)
+    return wh.read("fact_treatment")
+
+
+def repair_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows added to and removed from each table by a repair of the stored warehouse."""
+    return maintenance.repair_warehouse(_warehouse(spark, data_dir, warehouse.LOAD_ORDER), warehouse.DEFAULT_RUN_CLOCK)
+
+
 def load_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows submitted per table by one load of the cleaned delivery."""
     wh = _warehouse(spark, data_dir)

@@ -124,6 +124,21 @@ def treatments_per_doctor(appointments: DataFrame, fact: DataFrame) -> DataFrame
             .orderBy(F.desc("treatment_count"), F.asc_nulls_first("doctor_id")))
 
 
+def doctor_monthly_utilisation(appointments: DataFrame) -> DataFrame:
+    """Booked minutes per doctor and month of start, on how many days, and minutes per such day.
+
+    Days are summed first, so a busy doctor reaches the second grouping as one row per day.
+    """
+    days = (appointments.filter(F.col("start_time").isNotNull())
+            .groupBy("doctor_id", F.to_date("start_time").alias("_day"))
+            .agg(F.sum("duration_minutes").alias("_minutes")))
+    months = (days.groupBy("doctor_id", month_start("_day").alias("month"))
+              .agg(F.sum("_minutes").cast("decimal(20,2)").alias("booked_minutes"),
+                   F.count(F.lit(1)).alias("working_days")))
+    return months.withColumn("minutes_per_day",
+                             ratio_rounded(F.col("booked_minutes") * 100, F.col("working_days") * 100, 2))
+
+
 def top_percent_cost(fact: DataFrame, fraction: float = DEFAULT_TOP_FRACTION) -> DataFrame:
     """Stored treatments within the top ``fraction`` by descending percent rank of cost."""
     rows = fact.filter(F.col("cost").isNotNull()).select("treatment_id", "treatment_type", "cost")

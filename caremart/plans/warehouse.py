@@ -185,14 +185,17 @@ def incoming_dim_appointment(clean_appointments: DataFrame) -> DataFrame:
 
 
 def incoming_fact_treatment(clean_treatments: DataFrame, clean_appointments: DataFrame) -> DataFrame:
-    """Treatments with the month of their visit's start; money and scores as decimals."""
+    """Treatments with the month of their visit's start; money and scores as decimals.
+
+    Treatments that were not scored come without the outlier columns.
+    """
     months = clean_appointments.select("appointment_id", month_start_date("start_time").alias("treatment_month"))
+    scores = ["is_cost_outlier", to_decimal("cost_zscore", 10, 4).alias("cost_zscore")]
     return clean_treatments.join(months, "appointment_id").select(
         "treatment_id", "appointment_id", "treatment_type",
         to_decimal("duration_minutes", 10, 2).alias("duration_minutes"),
         to_decimal("cost", 12, 2).alias("cost"),
-        "is_cost_outlier",
-        to_decimal("cost_zscore", 10, 4).alias("cost_zscore"),
+        *(scores if "cost_zscore" in clean_treatments.columns else []),
         "treatment_month")
 
 
@@ -214,10 +217,11 @@ def merge_dim_appointment(stored: DataFrame, incoming: DataFrame, run_clock: dt.
 
 
 def merge_fact_treatment(stored: DataFrame, incoming: DataFrame, run_clock: dt.datetime) -> DataFrame:
-    return upsert(stored, incoming, ["treatment_id", "treatment_month"],
-                  ["appointment_id", "treatment_type", "duration_minutes", "cost", "is_cost_outlier",
-                   "cost_zscore"],
-                  {"loaded_at": naive_timestamp(run_clock)})
+    """Stored rows keep the columns that the input lacks; new rows take their declared defaults."""
+    keys = ["treatment_id", "treatment_month"]
+    return upsert(stored, incoming, keys, [c for c in incoming.columns if c not in keys],
+                  {"loaded_at": naive_timestamp(run_clock)}
+                  | ({} if "is_cost_outlier" in incoming.columns else {"is_cost_outlier": F.lit(False)}))
 
 
 # Loads: merge, check, publish. Each returns the number of rows submitted.
