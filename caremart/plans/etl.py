@@ -23,8 +23,8 @@ from caremart.plans.warehouse import (
     RUN_METRICS_SQL, LoadStopped, Warehouse, append_audit_log, audit_rows, load_star_schema,
 )
 from caremart.session import scratch_dir, stage
-from caremart.sources.csv import write_csv
-from caremart.sources.tables import read_raw
+from caremart.sources.csv import read_delivery_csv, write_csv
+from caremart.sources.tables import RAW_SCHEMAS, read_raw
 
 
 def clean_delivery(spark: SparkSession, raw: dict[str, DataFrame], folder: str) -> dict[str, DataFrame]:
@@ -91,6 +91,19 @@ def run_clinic_etl(spark: SparkSession, data_dir: str, warehouse: Warehouse, run
     return metrics
 
 
+def rebuild_from_csv(spark: SparkSession, delivery_dir: str, warehouse: Warehouse, run_dir: str,
+                     run_clock: dt.datetime) -> DataFrame:
+    """Empty ``warehouse`` and load it from headered CSV deliveries; returns the treatment fact.
+
+    ``delivery_dir`` has one folder (or file) per raw table, named like the table.
+    """
+    raw = {name: read_delivery_csv(spark, f"{delivery_dir.rstrip('/')}/{name}", schema)
+           for name, schema in RAW_SCHEMAS.items()}
+    warehouse.reset()
+    load_star_schema(warehouse, clean_delivery(spark, raw, run_dir), run_clock)
+    return warehouse.read("fact_treatment").drop("loaded_at")
+
+
 def resume_after_stop(spark: SparkSession, data_dir: str, warehouse: Warehouse, run_dir: str,
                       started_at: dt.datetime, stop_after: str,
                       clock: Callable[[], dt.datetime] = dt.datetime.now) -> DataFrame:

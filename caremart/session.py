@@ -94,6 +94,22 @@ def stage(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system of a path: local, HDFS or an object store."""
+    context = spark.sparkContext
+    return context._jvm.org.apache.hadoop.fs.Path(path).getFileSystem(context._jsc.hadoopConfiguration())
+
+
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """All data files under a path, or the path itself if it is a file."""
+    found, names = file_system(spark, path).listFiles(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path), True), []
+    while found.hasNext():
+        file = found.next().getPath()
+        if not file.getName().startswith(("_", ".")):
+            names.append(file.toString())
+    return names
+
+
 def remove_staging(spark: SparkSession, path: str) -> None:
     """Delete a staging folder that this run created itself.
 

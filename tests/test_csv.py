@@ -40,3 +40,13 @@ def test_delivery_csv_maps_tokens_and_types(spark, tmp_path):
     got = [tuple(r) for r in read_delivery_csv(spark, str(path), RAW_PATIENTS).orderBy("src_order").collect()]
     assert got == [(1, 1, 10, None, "1990-01-01", "F"), (2, 1, 11, "Lee, Bo", "invalid_date", None),
                    (3, 1, None, None, None, "M")]
+
+
+def test_delivery_files_are_read_by_name_and_in_order(spark, tmp_path):
+    # made-up patients; the tenth file comes after the second, and one file has its own column order
+    (tmp_path / "patients-2.csv").write_text('patient_id,patient_name,dob,gender\n7,"two\nlines",1990-01-01,F\n8, Bo ,,M\n')
+    (tmp_path / "patients-10.csv").write_text("gender,extra,patient_id,patient_name\nM,x,7,Late\n")
+    got = read_delivery_csv(spark, str(tmp_path), RAW_PATIENTS).orderBy("src_order").collect()
+    assert [tuple(r)[1:] for r in got] == [
+        (None, 7, "two\nlines", "1990-01-01", "F"), (None, 8, " Bo ", None, "M"), (None, 7, "Late", None, "M")]
+    assert len({r.src_order for r in got}) == 3
