@@ -21,7 +21,7 @@ from __future__ import annotations
 import json
 import re
 from collections import defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
@@ -54,25 +54,27 @@ class TextTokenizer:
     """Byte-level BPE of whole texts.
 
     Takes the text of a ``tokenizers`` file whose ids follow the order of its merges, and gives the same ids as that
-    library without special tokens, several times faster.
+    library, several times faster. No special tokens are added, but one that a text spells out gets its own id.
     """
 
     def __init__(self, file: str):
         model = json.loads(file)
-        special = {token["content"] for token in model["added_tokens"]}
-        ranks = token_ranks({piece: rank for piece, rank in model["model"]["vocab"].items() if piece not in special})
+        self.special = {token["content"]: token["id"] for token in model["added_tokens"]}
+        ranks = token_ranks({piece: rank for piece, rank in model["model"]["vocab"].items() if piece not in self.special})
 
-        def encoder(pattern: str) -> Callable[[str], list[int]]:
-            bpe = tiktoken.Encoding("vocabulary", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
-            return bpe.encode_ordinary
+        def encoder(pattern: str) -> tiktoken.Encoding:
+            return tiktoken.Encoding("vocabulary", pat_str=pattern, mergeable_ranks=ranks, special_tokens=self.special)
 
         self.simple, self.full = encoder(WORDS + r"|\s+"), encoder(WORDS + r"|\s+(?!\S)|\s+")
 
     def encode(self, text: str) -> bytes:
         """The ids of a text as little-endian unsigned 32-bit integers."""
-        # The look-ahead matters only after two white-space characters, and slows the split down.
-        encode = self.full if TWO_SPACES.search(text) else self.simple
-        return np.array(encode(text), "<u4").tobytes()
+        if any(token in text for token in self.special):
+            ids = self.full.encode(text, allowed_special="all")
+        else:
+            # The look-ahead matters only after two white-space characters, and slows the split down.
+            ids = (self.full if TWO_SPACES.search(text) else self.simple).encode_ordinary(text)
+        return np.array(ids, "<u4").tobytes()
 
 
 def piece_lengths(size: int, capacity: int = SEQUENCE_TOKENS) -> Iterator[tuple[int, int]]:

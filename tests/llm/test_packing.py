@@ -16,7 +16,6 @@ FILE = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
 @pytest.mark.skipif(not os.path.exists(FILE), reason="no tokenizer files")
 def test_round_trip_and_little_padding(spark):
     tokenizer = Tokenizer.from_file(FILE)
-    tokenizer.encode_special_tokens = True
     draw = random.Random(8)
     texts = ["".join(draw.choices([" ", " ", "\n", "\t", "a", "'s", "é1", ". ", "tion", " "], k=12)) for _ in range(500)]
     texts += [" ".join(draw.choices(["the", "bird", "sings,", "loud"], k=draw.randrange(3000))) for _ in range(150)]
