@@ -103,10 +103,11 @@ def automata() -> list[tuple[str, Automaton]]:
 
 def places(joined: bytes, phrase: bytes) -> list[int]:
     """Word positions at which a phrase stands; both are joined by, and enclosed in, single spaces."""
-    found, at = [], joined.find(phrase)
+    found, word, done, at = [], 0, 0, joined.find(phrase)
     while at >= 0:
-        found.append(joined.count(b" ", 0, at))
-        at = joined.find(phrase, at + 1)
+        word += joined.count(b" ", done, at)
+        found.append(word)
+        done, at = at, joined.find(phrase, at + 1)
     return found
 
 

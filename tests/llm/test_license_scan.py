@@ -33,3 +33,8 @@ def test_names_places_and_score(spark):
         row = rows[number]
         assert (row.n_base, row.first_word, row.last_word, row.labels, row.score) == (0, None, None, "", 0.0)
     assert license_scan.license_report(documents(spark, [])).count() == 0
+
+
+def test_places_count_words_up_to_each_match():
+    assert license_scan.places(b" a cc by b cc by cc by ", b" cc by ") == [1, 4, 6]
+    assert license_scan.places(b" a a a ", b" a a ") == [0, 1]
