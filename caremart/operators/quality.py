@@ -56,7 +56,7 @@ def profile_columns(df: DataFrame, literals: Mapping[str, str] | None = None,
     for c, dt in types.items():
         aggs.append(F.count_if(is_missing(c, _type_name(dt))).alias(f"missing__{c}"))
     for c, literal in literals.items():
-        aggs.append(F.count_if(F.col(c) == F.lit(literal)).alias(f"literal__{c}"))
+        aggs.append(F.count_if(F.col(c).cast("string") == F.lit(literal)).alias(f"literal__{c}"))
     for c in kind_columns:
         if c in types and isinstance(types[c], T.StringType):
             v = null_if_missing(c)

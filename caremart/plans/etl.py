@@ -14,6 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caremart.operators.cleaning import drop_required_nulls
 from caremart.plans import audits, validation
 from caremart.plans.transform import (
     TRANSFORM_APPOINTMENTS_SQL, TRANSFORM_PATIENTS_SQL, TRANSFORM_TREATMENTS_SQL, transform_appointments,
@@ -24,7 +25,14 @@ from caremart.plans.warehouse import (
 )
 from caremart.session import scratch_dir, stage
 from caremart.sources.csv import read_delivery_csv, write_csv
-from caremart.sources.tables import RAW_SCHEMAS, read_raw
+from caremart.sources.tables import RAW_SCHEMAS, conform, read_raw, read_raw_as_stored
+
+# Raw columns without which a row has no place in the warehouse.
+KEY_COLUMNS = {
+    "patients": ("patient_id",),
+    "appointments": ("appointment_id", "doctor_id"),
+    "treatments": ("treatment_id",),
+}
 
 
 def clean_delivery(spark: SparkSession, raw: dict[str, DataFrame], folder: str) -> dict[str, DataFrame]:
@@ -67,15 +75,19 @@ def run_clinic_etl(spark: SparkSession, data_dir: str, warehouse: Warehouse, run
 
     Writes the quality report, the processed CSVs and the comparison under
     ``run_dir``; loads ``warehouse``; appends the run's audit rows only once
-    all four tables are loaded. Returns (table_name, rows_in, rows_out).
+    all four tables are loaded. Columns that are absent or of another type
+    than declared are reported and converted as far as possible; rows whose
+    keys cannot be read stay out. Returns (table_name, rows_in, rows_out).
     """
     run_dir = run_dir.rstrip("/")
-    raw = read_raw(spark, data_dir)
-    findings = validation.validate_sources(raw)
-    report = stage(validation.quality_report(raw, findings), f"{run_dir}/reports/quality_report")
+    stored = {name: read_raw_as_stored(spark, data_dir, name) for name in RAW_SCHEMAS}
+    raw = {name: conform(stored[name], schema) for name, schema in RAW_SCHEMAS.items()}
+    findings = validation.validate_sources(stored)
+    report = stage(validation.quality_report(stored, findings), f"{run_dir}/reports/quality_report")
     findings = report.filter(F.col("check_name") != "row_count")
 
-    clean = clean_delivery(spark, raw, f"{run_dir}/clean")
+    keyed = {name: drop_required_nulls(raw[name], keys) for name, keys in KEY_COLUMNS.items()}
+    clean = clean_delivery(spark, keyed, f"{run_dir}/clean")
     export_processed(spark, clean, f"{run_dir}/processed")
     validation.compare_row_counts(raw, clean).write.mode("overwrite").parquet(
         f"{run_dir}/reports/compare_row_counts")
@@ -181,7 +193,7 @@ def incremental_delivery_load(spark: SparkSession, raw: dict[str, DataFrame], wa
     are kept under ``rejected/fact_treatment`` in the warehouse folder.
     Returns (batch_no, table_name, rows_upserted).
     """
-    from caremart.operators.cleaning import dedup_keep_first, drop_required_nulls
+    from caremart.operators.cleaning import dedup_keep_first
     from caremart.operators.metrics import flag_overlaps_previous
     from caremart.plans import parse, warehouse as wh_plan
     from caremart.plans.transform import APPOINTMENT_REQUIRED, PATIENT_REQUIRED, TREATMENT_REQUIRED

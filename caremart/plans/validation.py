@@ -20,7 +20,7 @@ from caremart.plans.parse import MISSING_TOKENS_SQL, PARSE_RAW_APPOINTMENTS_SQL
 from caremart.plans.transform import (
     TRANSFORM_APPOINTMENTS_SQL, TRANSFORM_PATIENTS_SQL, TRANSFORM_TREATMENTS_SQL,
 )
-from caremart.sources.tables import RAW_ID_COLUMNS, RAW_SCHEMAS
+from caremart.sources.tables import RAW_ID_COLUMNS, RAW_SCHEMAS, conform
 
 TABLE_ORDER = ("patients", "appointments", "treatments")
 
@@ -61,6 +61,11 @@ def _or_placeholder(items: Column, check: str, metric: str) -> Column:
     return F.when(F.size(items) > 0, items).otherwise(placeholder)
 
 
+def _typed(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The deliveries with their declared columns, so that checks of values run on drifted ones too."""
+    return {name: conform(raw[name], RAW_SCHEMAS[name]) for name in TABLE_ORDER}
+
+
 def _orphan_child(raw: dict[str, DataFrame], table: str) -> DataFrame:
     """The child key as the orphan check reads it (float-written ids parsed)."""
     column = REFERENCES[table][0]
@@ -81,7 +86,8 @@ def source_row_counts(raw: dict[str, DataFrame]) -> DataFrame:
 
 
 def _profile(raw: dict[str, DataFrame], name: str) -> DataFrame:
-    literal = dict([INVALID_LITERALS[name]]) if name in INVALID_LITERALS else {}
+    column, text = INVALID_LITERALS.get(name, (None, None))
+    literal = {column: text} if column in raw[name].columns else {}
     return profile_columns(raw[name], literal, list(EXPECTED_KINDS[name]))
 
 
@@ -99,22 +105,23 @@ def null_counts(raw: dict[str, DataFrame]) -> DataFrame:
 
 def duplicate_key_counts(raw: dict[str, DataFrame]) -> DataFrame:
     """Per raw table's id: rows sharing an id, and how many ids repeat."""
-    return _union([key_counts(raw[n], n, RAW_ID_COLUMNS[n]) for n in TABLE_ORDER])
+    typed = _typed(raw)
+    return _union([key_counts(typed[n], n, RAW_ID_COLUMNS[n]) for n in TABLE_ORDER])
 
 
 def orphan_key_counts(raw: dict[str, DataFrame]) -> DataFrame:
     """Raw child rows whose non-null reference has no parent, with first ten keys."""
-    parts = []
+    parts, typed = [], _typed(raw)
     for child, (column, parent, parent_column) in REFERENCES.items():
-        parts.append(orphan_counts(_orphan_child(raw, child), column, raw[parent], parent_column, child))
+        parts.append(orphan_counts(_orphan_child(typed, child), column, typed[parent], parent_column, child))
     return _union(parts)
 
 
 def invalid_literal_counts(raw: dict[str, DataFrame]) -> DataFrame:
     """Raw cells exactly equal to the known bad placeholders."""
-    parts = []
+    parts, typed = [], _typed(raw)
     for name, (column, literal) in INVALID_LITERALS.items():
-        parts.append(raw[name].agg(
+        parts.append(typed[name].agg(
             F.lit(name).alias("table_name"), F.lit(column).alias("column_name"),
             F.lit(literal).alias("literal"),
             F.count_if(F.col(column) == F.lit(literal)).cast("bigint").alias("invalid_row_count")))
@@ -155,17 +162,17 @@ def _profile_findings(raw: dict[str, DataFrame], name: str) -> DataFrame:
     if name in INVALID_LITERALS:
         column, _ = INVALID_LITERALS[name]
         groups.append(F.array(_finding(f"invalid_literal_{column}", column, "invalid_row_count",
-                                       F.col(f"literal__{column}"))))
+                                       F.col(f"literal__{column}") if column in df.columns else F.lit(0))))
     return (profile.select(F.explode(F.concat(*groups)).alias("f"))
             .select(F.lit(name).alias("table_name"), "f.*"))
 
 
 def validate_sources(raw: dict[str, DataFrame]) -> DataFrame:
     """The thirteen checks on the raw deliveries, every finding as a row."""
-    parts = [_profile_findings(raw, n) for n in TABLE_ORDER]
+    parts, typed = [_profile_findings(raw, n) for n in TABLE_ORDER], _typed(raw)
     for name in TABLE_ORDER:
         key = RAW_ID_COLUMNS[name]
-        counts = key_counts(raw[name], name, key)
+        counts = key_counts(typed[name], name, key)
         parts.append(counts.select(
             "table_name",
             F.explode(F.array(
@@ -173,7 +180,7 @@ def validate_sources(raw: dict[str, DataFrame]) -> DataFrame:
                 _finding(f"duplicate_{key}", key, "unique_duplicate_ids", F.col("unique_duplicate_ids")),
             )).alias("f")).select("table_name", "f.*"))
     for child, (column, parent, parent_column) in REFERENCES.items():
-        orphans = orphan_counts(_orphan_child(raw, child), column, raw[parent], parent_column, child)
+        orphans = orphan_counts(_orphan_child(typed, child), column, typed[parent], parent_column, child)
         parts.append(orphans.select(
             "table_name", F.lit(f"orphan_{column}").alias("check_name"), F.lit(column).alias("column_name"),
             F.lit("orphan_row_count").alias("metric"), F.col("orphan_row_count").alias("value"),

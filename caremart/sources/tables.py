@@ -8,9 +8,12 @@ star schema.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from caremart.functions.scalar import null_if_missing, nullable_id
+
 RAW_PATIENTS = T.StructType([
     T.StructField("src_order", T.LongType()),
     T.StructField("batch_no", T.IntegerType()),
@@ -130,3 +133,26 @@ def read_raw(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 def read_raw_as_stored(spark: SparkSession, root: str, name: str) -> DataFrame:
     """A raw table with the column types written in its files, for schema checks."""
     return spark.read.parquet(table_path(root, name))
+
+
+def _as_declared(field: T.StructField, stored: T.DataType | None) -> Column:
+    if stored is None:
+        return F.lit(None).cast(field.dataType)
+    column = F.col(field.name)
+    if stored == field.dataType:
+        return column
+    text = column.cast("string")
+    if isinstance(stored, T.FractionalType):
+        whole = column.try_cast("bigint")  # an id written as 12.0, or 1.2E7 as text, is that whole number
+        text = F.coalesce(F.when(column == whole, whole.cast("string")), text)
+    text = null_if_missing(text)
+    return (nullable_id(text) if isinstance(field.dataType, T.IntegralType) else text).try_cast(field.dataType)
+
+
+def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """The declared columns of a delivery whose stored columns may have drifted.
+
+    Cells of another type are converted, and null where that fails. Absent columns are null, others are left out.
+    """
+    stored = {field.name: field.dataType for field in df.schema.fields}
+    return df.select(*(_as_declared(field, stored.get(field.name)).alias(field.name) for field in schema.fields))

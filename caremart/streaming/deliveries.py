@@ -20,12 +20,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from caremart.functions.scalar import month_label
+from caremart.functions.scalar import month_label, month_start_date
 from caremart.operators.cleaning import dedup_keep_first, drop_required_nulls
 from caremart.plans.parse import (
-    PARSE_RAW_APPOINTMENTS_SQL, PARSE_RAW_PATIENTS_SQL, parse_raw_appointments, parse_raw_patients,
+    PARSE_RAW_APPOINTMENTS_SQL, PARSE_RAW_PATIENTS_SQL, PARSE_RAW_TREATMENTS_SQL, parse_raw_appointments,
+    parse_raw_patients, parse_raw_treatments,
 )
-from caremart.plans.transform import APPOINTMENT_REQUIRED, PATIENT_REQUIRED
+from caremart.plans.transform import APPOINTMENT_REQUIRED, PATIENT_REQUIRED, TREATMENT_REQUIRED
 from caremart.sources.tables import RAW_ID_COLUMNS, RAW_SCHEMAS
 
 APPOINTMENT_COLUMNS = ("appointment_id", "patient_id", "doctor_id", "start_time", "end_time",
@@ -124,8 +125,8 @@ def _first_seen(batch: DataFrame, key: str, seen_path: str, batch_id: int, extra
     firsts = dedup_keep_first(batch.select(key, "src_order", "batch_no", *extra), key)
     seen = _read_or_none(batch.sparkSession, seen_path)
     if seen is not None:
-        earlier = seen.filter(F.col("micro_batch") != F.lit(batch_id)).select(key)
-        firsts = firsts.join(earlier, key, "left_anti")
+        earlier = seen.filter(F.col("micro_batch") != F.lit(batch_id)).select(F.col(key).alias("_seen"))
+        firsts = firsts.join(earlier, F.col(key).eqNullSafe(F.col("_seen")), "left_anti")
     return firsts
 
 
@@ -198,6 +199,32 @@ def stream_validation_counts(spark: SparkSession, landing_dirs: dict[str, str],
     return out.orderBy("table_name", "batch_no")
 
 
+def stream_treatment_facts(spark: SparkSession, treatment_dir: str, appointment_dir: str, state_dir: str) -> DataFrame:
+    """Treatments with the doctor and month of their visit, whichever of the two arrives first.
+
+    Each stream keeps the first row of every id, complete or not. A treatment
+    waits among these rows until its visit is there, however late.
+    """
+    def first_rows(table: str, landing_dir: str, parse: Callable[[DataFrame], DataFrame], columns: list[str]) -> DataFrame:
+        path = f"{state_dir}/{table}/first_rows"
+
+        def apply(batch: DataFrame, batch_id: int) -> None:
+            _write_partition(_first_seen(parse(batch), RAW_ID_COLUMNS[table], path, batch_id, columns), path, batch_id)
+
+        _run(spark, landing_dir, table, f"{state_dir}/{table}/_checkpoint", apply)
+        seen = _read_or_none(spark, path)
+        return parse(spark.createDataFrame([], RAW_SCHEMAS[table])) if seen is None else seen
+
+    treatments = first_rows("treatments", treatment_dir, parse_raw_treatments,
+                            ["appointment_id", "treatment_type", "duration_minutes", "cost"])
+    visits = first_rows("appointments", appointment_dir, parse_raw_appointments,
+                        ["doctor_id", "start_time", "duration_minutes"])
+    visits = drop_required_nulls(visits, APPOINTMENT_REQUIRED).select(
+        "appointment_id", "doctor_id", month_start_date("start_time").alias("treatment_month"))
+    return drop_required_nulls(treatments, TREATMENT_REQUIRED).join(visits, "appointment_id").select(
+        "treatment_id", "appointment_id", "doctor_id", "treatment_type", "duration_minutes", "cost", "treatment_month")
+
+
 # The same results as SQL (DuckDB dialect), which the tests compare with the jobs, over the raw tables: the streams' final results.
 STREAM_APPOINTMENT_UPSERT_SQL = f"""
 WITH parsed AS ({PARSE_RAW_APPOINTMENTS_SQL}),
@@ -236,3 +263,14 @@ STREAM_VALIDATION_COUNTS_SQL = " UNION ALL ".join(
     FROM (SELECT *, row_number() OVER (PARTITION BY {k} ORDER BY src_order) AS rn FROM {t})
     GROUP BY batch_no"""
     for t, k in RAW_ID_COLUMNS.items())
+
+STREAM_TREATMENT_FACTS_SQL = f"""
+WITH t AS (SELECT * FROM ({PARSE_RAW_TREATMENTS_SQL})
+           QUALIFY row_number() OVER (PARTITION BY treatment_id ORDER BY src_order) = 1),
+v AS (SELECT * FROM ({PARSE_RAW_APPOINTMENTS_SQL})
+      QUALIFY row_number() OVER (PARTITION BY appointment_id ORDER BY src_order) = 1)
+SELECT t.treatment_id, t.appointment_id, v.doctor_id, t.treatment_type, t.duration_minutes, t.cost,
+  CAST(date_trunc('month', v.start_time) AS DATE) AS treatment_month
+FROM t JOIN v ON t.appointment_id = v.appointment_id
+WHERE t.cost IS NOT NULL AND t.duration_minutes IS NOT NULL AND v.duration_minutes IS NOT NULL
+"""

@@ -97,3 +97,30 @@ def test_first_row_counts_across_the_files_of_a_delivery(spark, tmp_path):
     deliveries.land_delivery(delivery, str(tmp_path / "landing"), "1")
     found = deliveries.stream_appointment_upsert(spark, str(tmp_path / "landing"), str(tmp_path / "state")).collect()
     assert [row.appointment_id for row in found] == [2]
+
+
+def test_treatments_wait_for_their_visits(spark, tmp_path):
+    # Made-up deliveries: treatment 1 comes before its visit, 2 repeats with other values, 3 has no cost, 4 no visit.
+    treatments = [(1, 1, 1, 5, "Therapy", 10.0, 50.0), (2, 1, 2, 1, "X-Ray", 5.0, 20.0), (3, 1, 3, 1, "X-Ray", 5.0, None),
+                  (4, 2, 2, 3, "Therapy", 9.0, 99.0), (5, 2, 4, 77, "Therapy", 9.0, 99.0), (6, 2, 5, 4, "Therapy", 9.0, 9.0)]
+    places = [str(tmp_path / name) for name in ("treatments", "appointments", "state")]
+
+    def facts():
+        return sorted(tuple(r) for r in deliveries.stream_treatment_facts(spark, *places).collect())
+
+    land(spark, treatments, RAW_TREATMENTS, places[0], [1])
+    assert facts() == []
+    land(spark, APPOINTMENTS, RAW_APPOINTMENTS, places[1], [1, 2])
+    early = (2, 1, 7, "X-Ray", 5.0, 20.0, dt.date(2025, 1, 1))
+    assert facts() == [early]
+    land(spark, APPOINTMENTS, RAW_APPOINTMENTS, places[1], [3])
+    land(spark, treatments, RAW_TREATMENTS, places[0], [2])
+    late = (1, 5, 9, "Therapy", 10.0, 50.0, dt.date(2024, 12, 1))
+    assert facts() == facts() == [late, early]
+
+
+def test_rows_without_an_id_count_as_one_id_over_all_deliveries(spark, tmp_path):
+    rows = [(n, n, None, "5", 7, "2025-01-05 09:00:00", "2025-01-05 09:30:00") for n in (1, 2)]
+    land(spark, rows, RAW_APPOINTMENTS, str(tmp_path / "landing"), [1, 2])
+    found = deliveries.stream_monthly_visit_counts(spark, str(tmp_path / "landing"), str(tmp_path / "state")).collect()
+    assert [tuple(row) for row in found] == [("2025-01", 1)]
