@@ -57,19 +57,13 @@ def clean_treatments(spark, rows):
                                  "duration_minutes double, cost double, cost_zscore double, is_cost_outlier boolean")
 
 
-def test_cost_per_patient_totals(spark):
-    appts = clean_appointments(spark, [(1, 100), (2, 100), (3, 200)])
-    treats = clean_treatments(spark, [(1, 1, 50.0), (2, 2, 75.0), (3, 3, 200.0)])
+def test_cost_per_patient_takes_only_treated_visits(spark):
+    # Patient 8 has a visit without treatments; treatment 4 belongs to no visit.
+    appts = clean_appointments(spark, [(1, 7), (2, 7), (3, 8), (4, 9)])
+    treats = clean_treatments(spark, [(1, 1, 0.25), (2, 1, 0.5), (3, 2, 3.0), (4, 77, 8.0), (5, 4, 0.0)])
     got = {r.patient_id: (r.total_cost, r.treatment_count, r.avg_cost)
            for r in transform.cost_per_patient(appts, treats).collect()}
-    assert got == {100: (125.0, 2, 62.5), 200: (200.0, 1, 200.0)}
-
-
-def test_cost_per_patient_ignores_unmatched_treatments(spark):
-    appts = clean_appointments(spark, [(1, 100)])
-    treats = clean_treatments(spark, [(1, 1, 50.0), (2, 999, 9999.0)])
-    got = transform.cost_per_patient(appts, treats).collect()
-    assert [(r.patient_id, r.total_cost) for r in got] == [(100, 50.0)]
+    assert got == {7: (3.75, 3, 1.25), 9: (0.0, 1, 0.0)}
 
 
 @pytest.mark.parametrize("ids,expected", [([1, 2, 2, 3, 3, 3], (5, 2)), ([1, 2, 3], (0, 0)),
@@ -107,12 +101,12 @@ def test_null_counts_per_column(spark):
     assert got == {"patient_name": 1, "gender": 2}
 
 
-def test_zscore_flags_the_far_value(spark):
-    df = spark.createDataFrame([(float(c),) for c in (100, 105, 98, 102, 5_000_000)], "cost double")
-    rows = add_zscore(df, "cost", "z", "flag", 1.5).orderBy("cost").collect()
-    assert [r.flag for r in rows] == [False, False, False, False, True]
-    # population standard deviation: the outlier's z is just under 2
-    assert 1.99 < rows[-1].z < 2.0
+@pytest.mark.parametrize("zeros,flagged", [(8, False), (10, True)])
+def test_zscore_of_one_value_among_zeros(spark, zeros, flagged):
+    # With the population deviation, one value among n zeros lies sqrt(n) deviations out.
+    df = spark.createDataFrame([(0.0,)] * zeros + [(zeros + 1.0,)], "cost double")
+    last = add_zscore(df, "cost", "z", "flag").orderBy("cost").collect()[-1]
+    assert last.z == pytest.approx(zeros ** 0.5) and last.flag is flagged
 
 
 def test_zscore_with_zero_spread_is_zero_for_every_row(spark):
@@ -137,18 +131,17 @@ def stats(spark, visit_durations, costs, treatment_durations):
     return {r.metric: r for r in transform.summary_statistics(appts, treats).collect()}
 
 
-def test_summary_statistics(spark):
-    got = stats(spark, [10.0, 20.0, 30.0], [100.0, 200.0, 300.0], [5.0, 15.0, 25.0])
-    assert (got["cost"].mean, got["cost"].median, got["cost"]["count"]) == (200.0, 200.0, 3)
-    assert got["appointment_duration_minutes"].mean == 20.0
-    assert got["treatment_duration_minutes"].mean == 15.0
-    assert abs(got["cost"].stddev - 81.6496580927726) < 1e-9
+def test_summary_statistics_of_an_even_number_of_values(spark):
+    got = stats(spark, [45.0, 5.0], [10.0, 1.0, 4.0, 1.0], [2.0, 8.0, 2.0, 2.0])
+    assert (got["cost"].mean, got["cost"].median, got["cost"]["count"]) == (4.0, 2.5, 4)
+    assert got["cost"].stddev == pytest.approx(13.5 ** 0.5)
+    assert (got["appointment_duration_minutes"].mean, got["appointment_duration_minutes"].median) == (25.0, 25.0)
+    assert (got["treatment_duration_minutes"].mean, got["treatment_duration_minutes"].median) == (3.5, 2.0)
 
 
-def test_summary_statistics_skip_nulls(spark):
-    got = stats(spark, [10.0, None, 30.0], [100.0, None, 300.0], [5.0, None, 25.0])
-    assert (got["cost"]["count"], got["cost"].mean) == (2, 200.0)
-    assert got["cost"].stddev == 100.0 and got["cost"].median == 200.0
+def test_summary_statistics_of_one_value_beside_nulls(spark):
+    cost = stats(spark, [None], [None, 7.0, None], [None, None, None])["cost"]
+    assert (cost["count"], cost.mean, cost.median, cost.stddev) == (1, 7.0, 7.0, 0.0)
 
 
 def test_summary_statistics_all_null(spark):
