@@ -4,8 +4,10 @@ Each value is permuted with a secret key by a Feistel network over its own digit
 again a valid value of the same format, equal values stay equal across documents, and only the key
 can undo it. Candidates are validated first, so other numbers stay as they are:
 
-* ``card``: 13 to 19 digits, alone or in groups, that pass the Luhn check; the result passes it too
-* ``iban``: account numbers whose ISO 7064 check digits hold; country and length stay, check digits are renewed
+* ``card``: 13 to 19 digits, alone or in groups, that pass the Luhn check; the result passes it too. Among other
+  numbers, a card is what starts like one and has groups of three digits or more, the first of four or more
+* ``iban``: account numbers of their country's length whose ISO 7064 check digits hold; country and length stay,
+  check digits are renewed
 * ``ssn``: US social security numbers in ranges that are issued
 * ``phone``: international numbers; the country code stays
 * ``ip``: IPv4 addresses with four parts up to 255
@@ -19,6 +21,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import math
 import re
 
 import pyarrow as pa
@@ -32,17 +35,49 @@ FIRST_DAY = dt.date(1900, 1, 1).toordinal()
 DAYS = dt.date(2099, 12, 31).toordinal() - FIRST_DAY + 1
 
 VALUES = re.compile(
-    r"""(?<![\w.+-])(?ai:
+    r"""(?<![\w+])(?ai:(?<![.-])(?:
       (?P<email>[a-z0-9][a-z0-9._%+-]*)(?=@[a-z0-9-]+(?:\.[a-z0-9-]+)*\.[a-z]{2,})
-    | (?P<iban>[A-Z]{2}\d{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?)(?!\w)
     | (?P<date>(?:19|20)\d\d-\d\d-\d\d|\d\d/\d\d/(?:19|20)\d\d|\d\d\.\d\d\.(?:19|20)\d\d)(?!\w|[-/.]\d)
     | (?P<ip>\d{1,3}(?:\.\d{1,3}){3})(?!\w|\.\d)
     | (?P<ssn>\d{3}-\d\d-\d{4})(?!\w|-\d)
     | (?P<phone>\+\d{1,3}[\x20.-]?\(?\d{2,4}\)?(?:[\x20.-]?\d{2,4}){2,4})(?!\w)
-    | (?P<card>\d(?:[\x20-]?\d){12,18})(?!\w|-\d)
+    )
+    | (?P<iban>[A-Z]{2}\d\d(?:[\x20-]?[A-Z0-9]){11,30})
+    | (?<!\d\.)(?P<card>\d(?:[\x20-]?\d){12,18})
     )""",
     re.VERBOSE,
 )
+GROUP = re.compile(r"(?a:[ -]?(\d++)(?!\w))")
+BEFORE_RUN = re.compile(r"(?a:[.-]|\d )$")
+AFTER_RUN = re.compile(r"(?a:\w|[ -]\d)")
+# The first digits of cards, and how many digits they have, the usual lengths first.
+ISSUERS = re.compile(r"[3-6]|2[2-7]|9792")
+CARD_LENGTHS = (16, 15, 14, 19, 18, 17, 13)
+# Characters of an account number by country.
+IBAN_LENGTHS = {
+    country: length
+    for length, countries in {
+        15: "NO",
+        16: "BE",
+        18: "DK FI FK FO GL NL SD",
+        19: "MK SI",
+        20: "AT BA EE KZ LT LU MN XK",
+        21: "CH HR LI LV",
+        22: "BG BH CR DE GB GE IE ME RS VA",
+        23: "AE GI IL IQ OM SO TL",
+        24: "AD CZ ES MD PK RO SA SE SK TN VG",
+        25: "AO CV GW LY MZ PT ST",
+        26: "DZ IR IS TR",
+        27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+        28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG",
+        29: "BR EG PS QA UA",
+        30: "JO KW MU YE",
+        31: "MT SC",
+        32: "LC",
+        33: "RU",
+    }.items()
+    for country in countries.split()
+}
 
 
 class Permutation:
@@ -50,9 +85,7 @@ class Permutation:
 
     def __init__(self, key: bytes, size: int, tweak: str):
         self.size = size
-        self.half = 1
-        while self.half * self.half < size:
-            self.half += 1
+        self.half = math.isqrt(size - 1) + 1
         self.hasher = hashlib.blake2b(f"{tweak}:{size}".encode(), key=key, digest_size=16)
 
     def mix(self, number: int, value: int) -> int:
@@ -91,6 +124,45 @@ def luhn_digit(digits: str) -> str:
     return str(-total % 10)
 
 
+def is_card(text: str) -> bool:
+    digits = re.sub(r"\D", "", text)
+    return luhn_digit(digits[:-1]) == digits[-1]
+
+
+def card_end(text: str, start: int) -> int | None:
+    """Where the card ends that starts at a place, whatever numbers stand around it."""
+    ends, at, digits = {}, start, 0
+    while digits < max(CARD_LENGTHS) and (group := GROUP.match(text, at)):
+        if len(group[1]) < (3 if ends else 4) or ends and not ISSUERS.match(text, start):
+            break
+        at, digits = group.end(), digits + len(group[1])
+        ends[digits] = at
+    return next((ends[n] for n in CARD_LENGTHS if n in ends and is_card(text[start : ends[n]])), None)
+
+
+def find_card(match: re.Match) -> int | None:
+    """Where the card at the start of a run of digits ends; a run in other groups counts only as a whole."""
+    text, (start, end) = match.string, match.span()
+    if found := card_end(text, start):
+        return found
+    if BEFORE_RUN.search(text, max(start - 2, 0), start) or AFTER_RUN.match(text, end) or not is_card(match[0]):
+        return None
+    later = (group.start() for group in re.finditer(r"(?<=[ -])\d", match[0]))
+    return None if any(card_end(text, start + at) for at in later) else end
+
+
+def find_iban(match: re.Match) -> int | None:
+    """Where an account number of its country's length ends."""
+    places = [at for at, char in enumerate(match[0], match.start() + 1) if char.isalnum()]
+    length = IBAN_LENGTHS.get(match[0][:2].upper(), len(places) + 1)
+    if length > len(places) or re.compile(r"(?a:\w)").match(match.string, places[length - 1]):
+        return None
+    return places[length - 1]
+
+
+FINDERS = {"card": find_card, "iban": find_iban}
+
+
 def iban_remainder(country: str, check: str, account: str) -> int:
     return int("".join(str(int(char, 36)) for char in account + country + check)) % 97
 
@@ -122,14 +194,14 @@ class Pseudonymizer:
         return "".join(reversed(out))
 
     def card(self, text: str) -> str | None:
-        digits = re.sub(r"\D", "", text)
-        if luhn_digit(digits[:-1]) != digits[-1]:
+        if not is_card(text):
             return None
+        digits = re.sub(r"\D", "", text)
         new = digits[0] + self.shuffle(digits[1:-1], "card")
         return refill(text, new + luhn_digit(new))
 
     def iban(self, text: str) -> str | None:
-        plain = text.replace(" ", "").upper()
+        plain = re.sub(r"[ -]", "", text).upper()
         country, check, account = plain[:2], plain[2:4], plain[4:]
         if iban_remainder(country, check, account) != 1:
             return None
@@ -168,15 +240,18 @@ class Pseudonymizer:
 
     def replace(self, text: str) -> dict:
         """The text with all values replaced, and how many there were."""
-        count = 0
-
-        def one(match: re.Match) -> str:
-            nonlocal count
-            new = getattr(self, match.lastgroup)(match[0])
-            count += new is not None
-            return match[0] if new is None else new
-
-        return {"text": VALUES.sub(one, text), "n": count}
+        parts, count, done, at = [], 0, 0, 0
+        while match := VALUES.search(text, at):
+            kind, start = match.lastgroup, match.start()
+            end = FINDERS[kind](match) if kind in FINDERS else match.end()
+            new = getattr(self, kind)(text[start:end]) if end else None
+            if new is None:
+                at = start + 1  # another value may start inside the match
+                continue
+            parts += text[done:start], new
+            done = at = end
+            count += 1
+        return {"text": "".join(parts) + text[done:], "n": count}
 
 
 def refill(text: str, chars: str) -> str:

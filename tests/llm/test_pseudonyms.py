@@ -46,6 +46,27 @@ def test_other_numbers_stay():
     assert Pseudonymizer(KEY).replace(text) == {"text": text, "n": 0}
 
 
+@pytest.mark.parametrize(
+    "value",
+    ["4111 1111 1111 1111", "4111-1111-1111-1111", "4111111111111111", "3782 822463 10005", "ES9121000418450200051332",
+     "ES91 2100 0418 4502 0005 1332", "BE68539007547034", "at611904300234573201", "DE89370400440532013000"],
+)
+def test_cards_and_accounts_are_found_between_words_and_numbers(value):
+    # The numbers are public examples and belong to nobody.
+    one = Pseudonymizer(KEY)
+    alone = one.replace(value)["text"]
+    assert alone != value
+    for before in ("", "pay ", "12 ", "3 ", "no. 1234 ", "AB12 ", "(", "12/27 "):
+        for after in ("", " 12/27", " 123", " 1234", " is paid", " paid", " to 12 people", " 4 5 6", ", 7", ".", " x1"):
+            assert one.replace(before + value + after) == {"text": before + alone + after, "n": 1}, before + value + after
+
+
+def test_values_after_a_card_are_replaced_too():
+    # All values are made up.
+    new = Pseudonymizer(KEY).replace("12345 2027-05-01 4111 1111 1111 1111 2027-05-01 078-05-1121")
+    assert new["n"] == 4 and "4111 1111" not in new["text"]
+
+
 def test_equal_values_stay_linked_across_documents(spark):
     texts = ["born 1984-02-28, ip 10.0.0.1", "ip 10.0.0.1 again", *ODD_TEXTS]
     rows = by_id(pseudonymize(documents(spark, texts), KEY, count_col="n_words"))
