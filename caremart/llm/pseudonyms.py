@@ -9,7 +9,9 @@ can undo it. Candidates are validated first, so other numbers stay as they are:
 * ``iban``: account numbers of their country's length whose ISO 7064 check digits hold; country and length stay,
   check digits are renewed
 * ``ssn``: US social security numbers in ranges that are issued
-* ``phone``: international numbers; the country code stays
+* ``phone``: international numbers, whose country code stays, and ``local`` numbers in the usual formats of North
+  America, Brazil and countries that dial 0 first. One number in several spellings stays linked. National numbers
+  without any separator look like other numbers and stay
 * ``ip``: IPv4 addresses with four parts up to 255
 * ``date``: dates of the years 1900 to 2099 that exist, as ``2001-12-31``, ``31.12.2001`` or ``12/31/2001``
 * ``email``: the digits and letters before the ``@`` of an address
@@ -40,8 +42,12 @@ VALUES = re.compile(
     | (?P<date>(?:19|20)\d\d-\d\d-\d\d|\d\d/\d\d/(?:19|20)\d\d|\d\d\.\d\d\.(?:19|20)\d\d)(?!\w|[-/.]\d)
     | (?P<ip>\d{1,3}(?:\.\d{1,3}){3})(?!\w|\.\d)
     | (?P<ssn>\d{3}-\d\d-\d{4})(?!\w|-\d)
-    | (?P<phone>\+\d{1,3}[\x20.-]?\(?\d{2,4}\)?(?:[\x20.-]?\d{2,4}){2,4})(?!\w)
+    | (?P<local>(?:1[\x20.-])?(?:\([2-9]\d\d\)\x20?|[2-9]\d\d[\x20.-])[2-9]\d\d[\x20.-]\d{4}(?!\w|-\d)
+        | \([1-9]\d\)\x20?9?\d{4}-\d{4}(?!\w|-\d)
+        | 0[1-9](?:[\x20.-]\d\d){4}(?!\w|[.-]\d)
+        | (?:\(0[1-9]\d{0,3}\)\x20?|0[1-9]\d{1,3}(?:[\x20/-]|\x20[/-]\x20))\d{3,8}(?:[\x20-]\d{2,5}){0,3}(?!\w))
     )
+    | (?P<phone>(?:\+|(?<![.-])00(?=[1-9]\d{0,2}[\x20.-]))\d(?:(?:[\x20./-]|\x20[/-]\x20)?\(?\d\)?){6,17})
     | (?P<iban>[A-Z]{2}\d\d(?:[\x20-]?[A-Z0-9]){11,30})
     | (?<!\d\.)(?P<card>\d(?:[\x20-]?\d){12,18})
     )""",
@@ -53,6 +59,26 @@ AFTER_RUN = re.compile(r"(?a:\w|[ -]\d)")
 # The first digits of cards, and how many digits they have, the usual lengths first.
 ISSUERS = re.compile(r"[3-6]|2[2-7]|9792")
 CARD_LENGTHS = (16, 15, 14, 19, 18, 17, 13)
+# What stays of a phone number: the country code, and zeros that are dialled first.
+PHONE_START = re.compile(
+    r"(?:(?:\+|00)(?P<country>1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})|1(?=[ .-]))?[^1-9]*"
+)
+AMERICAN = re.compile(r"([2-9]\d\d)([2-9]\d\d)(\d{4})")
+# The most digits that follow the country code and zeros; where a country is not listed, all its numbers together have up to 15.
+PHONE_LENGTHS = {
+    country: length
+    for length, countries in {
+        7: "354 423",
+        8: "45 47 65 216 356 357 370 371 372 373 374 386 389 852 853 965 968 973 974 975 976 993",
+        9: "27 31 32 33 34 36 40 41 48 51 56 61 66 84 93 94 212 213 218 351 353 355 359 375 376 377 380 385 387 420 421 855 "
+        "886 961 962 963 966 967 971 972 992 994 995 996 998",
+        10: "1 7 20 30 39 44 46 52 57 58 60 63 64 81 82 90 91 92 95 98 234 254 381 880 964 977",
+        11: "49 54 55 86",
+        12: "62 358",
+    }.items()
+    for country in countries.split()
+}
+LOCAL_LENGTH = 10
 # Characters of an account number by country.
 IBAN_LENGTHS = {
     country: length
@@ -160,7 +186,22 @@ def find_iban(match: re.Match) -> int | None:
     return places[length - 1]
 
 
-FINDERS = {"card": find_card, "iban": find_iban}
+def find_phone(match: re.Match) -> int | None:
+    """Where a phone number ends: after the last group of digits that its country's numbers have room for."""
+    start = PHONE_START.match(match[0])
+    country = start["country"]
+    most = PHONE_LENGTHS.get(country, 15 - len(country)) if country else LOCAL_LENGTH + (match[0][0] == "(")
+    ends, digits = [], 0
+    for group in re.compile(r"(?a:\d+)").finditer(match.string, match.start() + start.end(), match.end()):
+        digits += len(group[0])
+        if digits + len(country or "") >= 7 and not re.compile(r"(?a:\w)").match(match.string, group.end()):
+            if ends and digits > most:
+                break
+            ends.append(group.end())
+    return ends[-1] if ends else None
+
+
+FINDERS = {"card": find_card, "iban": find_iban, "phone": find_phone, "local": find_phone}
 
 
 def iban_remainder(country: str, check: str, account: str) -> int:
@@ -218,8 +259,21 @@ class Pseudonymizer:
         return f"{SSN_AREAS[area]:03}-{group + 1:02}-{serial + 1:04}"
 
     def phone(self, text: str) -> str | None:
-        country = re.match(r"\+\d{1,3}", text)[0]
-        return country + self.shuffle(text[len(country) :], "phone")
+        start = PHONE_START.match(text).end()
+        digits = re.sub(r"\D", "", text[start:])
+        if american := AMERICAN.fullmatch(digits):
+            area, exchange, line = map(int, american.groups())
+            value = self.permute(((area - 200) * 800 + exchange - 200) * 10_000 + line, 800 * 800 * 10_000, "phone")
+            value, line = divmod(value, 10_000)
+            area, exchange = divmod(value, 800)
+            return text[:start] + refill(text[start:], f"{area + 200}{exchange + 200}{line:04}")
+        least = 10 ** (len(digits) - 1)  # the first digit is no zero, before and after
+        while True:
+            digits = str(least + self.permute(int(digits) - least, 9 * least, "phone"))
+            if not AMERICAN.fullmatch(digits):
+                return text[:start] + refill(text[start:], digits)
+
+    local = phone
 
     def ip(self, text: str) -> str | None:
         parts = [int(part) for part in text.split(".")]

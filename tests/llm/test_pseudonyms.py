@@ -67,6 +67,28 @@ def test_values_after_a_card_are_replaced_too():
     assert new["n"] == 4 and "4111 1111" not in new["text"]
 
 
+@pytest.mark.parametrize(
+    ("country", "spellings"),
+    [
+        ("1", ["+14155550100", "+1 415 555 0100", "+1 (415) 555-0100", "(415) 555-0100", "415-555-0100", "415.555.0100", "1-415-555-0100"]),
+        ("44", ["+442079460958", "+44 20 7946 0958", "+44 (0)20 7946 0958", "0044 20 7946 0958", "020 7946 0958", "(020) 7946 0958"]),
+        ("33", ["+33199001234", "+33 1 99 00 12 34", "01 99 00 12 34", "01.99.00.12.34"]),
+        ("55", ["+55 11 95550-0100", "(11) 95550-0100"]),
+        ("353", ["+353209100123", "+353 20 910 0123", "020 910 0123"]),
+    ],
+)
+def test_phone_numbers_stay_linked_across_spellings(country, spellings):
+    # The numbers are made up, from ranges kept for fiction where there are any.
+    one, found = Pseudonymizer(KEY), set()
+    for spelling in spellings:
+        new = one.replace(spelling)["text"]
+        assert re.sub(r"\d", "0", new) == re.sub(r"\d", "0", spelling) and new != spelling
+        found.add(re.sub(r"\D", "", new).removeprefix("00").removeprefix(country).lstrip("0"))
+        for after in (" 12", " 4 people", " 2027-13-01", ", 7", ". 8"):
+            assert one.replace(f"call {spelling}{after}") == {"text": f"call {new}{after}", "n": 1}
+    assert len(found) == 1
+
+
 def test_equal_values_stay_linked_across_documents(spark):
     texts = ["born 1984-02-28, ip 10.0.0.1", "ip 10.0.0.1 again", *ODD_TEXTS]
     rows = by_id(pseudonymize(documents(spark, texts), KEY, count_col="n_words"))
