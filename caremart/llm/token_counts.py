@@ -1,4 +1,7 @@
-"""Count the tokens of texts under a unigram vocabulary, without building the tokens.
+"""Count the tokens of texts as the tokenizer of a sentencepiece model file does.
+
+The kind of the model decides how. Models of merges rank their pieces and have no probabilities, so the
+tokenizer itself merges each distinct word once. Under a unigram vocabulary, tokens are counted without building them:
 
 A text is split before every space, and each part is cut into the pieces with the highest total score.
 An Aho-Corasick automaton enumerates all vocabulary pieces by the place where they end; for every place,
@@ -16,6 +19,7 @@ Null and empty texts have no tokens.
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterator
 from operator import itemgetter
 from pathlib import Path
@@ -81,13 +85,64 @@ class UnigramCounter:
         return total
 
 
+class MergeCounter:
+    """Counts the pieces that the tokenizer makes, once for each distinct word while the cache lasts.
+
+    Words with the spaces before them can be counted alone if no piece goes on over a space after a word.
+    """
+
+    def __init__(self, model: bytes):
+        from sentencepiece import SentencePieceProcessor
+        from sentencepiece.sentencepiece_model_pb2 import ModelProto
+
+        self.processor = SentencePieceProcessor(model_proto=model)
+        proto = ModelProto.FromString(model)
+        rules = proto.normalizer_spec
+        self.by_word = (
+            rules.name == "identity"
+            and rules.add_dummy_prefix
+            and rules.escape_whitespaces
+            and not rules.remove_extra_whitespaces
+            and not any(re.search(f"[^{SPACE}]{SPACE}", piece.piece) for piece in proto.pieces)
+        )
+        self.known: dict[str, int] = {}
+
+    def count(self, text: str) -> int:
+        if not self.by_word or not text:
+            return len(self.processor.encode(text))
+        # The tokenizer puts a space before a text. Each word brings its own, and further spaces stay before it.
+        first, *words = text.replace(SPACE, " ").split(" ")
+        known, total, spaces = self.known, 0, ""
+        if len(known) > CACHED_WORDS:
+            known.clear()
+        for word in (first, *words):
+            if not word:
+                spaces += " "
+                continue
+            word, spaces = spaces + word, ""
+            count = known.get(word)
+            if count is None:
+                count = known[word] = len(self.processor.encode(word))
+            total += count
+        return total + (len(self.processor.encode(spaces[1:])) if len(spaces) > 1 else len(spaces))
+
+
+def make_counter(model: bytes) -> UnigramCounter | MergeCounter:
+    """The counter for the kind of a sentencepiece model."""
+    from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
+
+    if ModelProto.FromString(model).trainer_spec.model_type == TrainerSpec.UNIGRAM:
+        return UnigramCounter(read_pieces(model))
+    return MergeCounter(model)
+
+
 def count_tokens(df: DataFrame, model_path: str, text_col: str = "text", count_col: str = "n_tokens") -> DataFrame:
-    """Add the number of tokens of each text under the vocabulary of a sentencepiece model file."""
-    model = df.sparkSession.sparkContext.broadcast(read_pieces(Path(model_path).read_bytes()))
+    """Add the number of tokens of each text under a sentencepiece model file."""
+    model = df.sparkSession.sparkContext.broadcast(Path(model_path).read_bytes())
 
     @arrow_udf("bigint")
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        counter = UnigramCounter(model.value)
+        counter = make_counter(model.value)
         for texts in batches:
             yield pa.array([counter.count(text or "") for text in texts.to_pylist()], pa.int64())
 

@@ -2,6 +2,7 @@ import os
 import random
 
 import pytest
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from caremart.llm import token_counts
@@ -10,17 +11,29 @@ from tests.llm.tables import ODD_TEXTS, by_id, documents
 MODEL = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "piece_bpe_32k.model")
 
 
-@pytest.mark.skipif(not os.path.exists(MODEL), reason="no tokenizer files")
+needs_model = pytest.mark.skipif(not os.path.exists(MODEL), reason="no tokenizer files")
+DRAW = random.Random(3)
+TEXTS = ["".join(DRAW.choices(" \nabcdetherin日é▁", k=15)) for _ in range(800)] + ODD_TEXTS
+
+
+@needs_model
 def test_counts_equal_the_tokenizer(spark):
+    reference = SentencePieceProcessor(model_file=MODEL)
+    texts = [*TEXTS, "The committee's unanimous recommendation,  internationally acknowledged.", " a", "a ", "a  ", "  ", "▁"]
+    rows = by_id(token_counts.count_tokens(documents(spark, texts), MODEL, count_col="n_words"))
+    for number, text in enumerate(texts):
+        assert rows[number].n_words == len(reference.encode(text or "")), text
+
+
+@needs_model
+def test_unigram_counts_equal_the_best_path():
     with open(MODEL, "rb") as file:
         pieces = token_counts.read_pieces(file.read())
     reference = Tokenizer(models.Unigram(pieces, 0, True))
     reference.pre_tokenizer = pre_tokenizers.Metaspace()
-    draw = random.Random(3)
-    texts = ["".join(draw.choices(" \nabcdetherin日é▁", k=15)) for _ in range(800)] + ODD_TEXTS
-    rows = by_id(token_counts.count_tokens(documents(spark, texts), MODEL, count_col="n_words"))
-    for number, text in enumerate(texts):
-        assert rows[number].n_words == len(reference.encode(text or "", add_special_tokens=False).ids), text
+    counter = token_counts.UnigramCounter(pieces)
+    for text in TEXTS:
+        assert counter.count(text or "") == len(reference.encode(text or "", add_special_tokens=False).ids), text
 
 
 def test_ties_take_the_longest_last_piece():
