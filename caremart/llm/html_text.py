@@ -2,6 +2,7 @@
 
 1. Elements that never hold the article are left out with all they contain: menus, headers, footers, sidebars,
    forms, scripts and styles by tag; notices, adverts, comments and the like by class, id or role; hidden elements.
+   If such a word is only part of a name, the points decide: elements that hold most of the page's points stay.
 2. Each paragraph earns points for its length and commas, less its share of link text. It passes them to its
    container, half of them to the container above, and a third to the next.
 3. The container with the most points, discounted by its own share of link text, is kept. If it lies inside an
@@ -39,10 +40,12 @@ ARTICLE_TAGS = frozenset(("article", "main"))
 PAGE_TAGS = frozenset(("html", "body", *ARTICLE_TAGS))
 # Parts of class, id and role names of elements beside the article.
 BESIDE = re.compile(
-    r"(?i)(?<![a-z])(?:ads?|adverts?|advertisements?|advertising|alert|banner|breadcrumbs?|comments?|consent|contentinfo|cookies?"
+    r"(?i)(?<![a-z])(?<!has[-_])(?<!with[-_])(?<!no[-_])(?:ads?|adverts?|advertisements?|advertising|alert|banner|breadcrumbs?|comments?|consent|contentinfo|cookies?"
     r"|disqus|footer|gdpr|header|masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|pager|pagination|popup|promos?"
     r"|promoted|related|replies|respond|share|sharing|sidebar|signup|social|sponsor(?:ed|s)?|subscribe|toolbar|widget)(?![a-z])"
 )
+COMMENT_LIST = re.compile(r"(?i)(?<![\w-])comments?[-_](?:area|list|section|thread|wrapper)(?![\w-])")
+MOST_LEVELS = 8
 HIDDEN_STYLE = re.compile(r"(?i)display\s*:\s*none|visibility\s*:\s*hidden")
 SIBLING_SHARE = 0.2
 
@@ -50,7 +53,7 @@ SIBLING_SHARE = 0.2
 class Element:
     """An element of the page with what scoring needs."""
 
-    __slots__ = ("tag", "parent", "block", "dropped", "in_link", "children", "size", "links", "commas", "own", "own_links", "score")
+    __slots__ = ("tag", "parent", "block", "dropped", "in_link", "children", "size", "links", "commas", "own", "own_links", "score", "names")
 
     def __init__(self, tag: str, parent: Element | None, dropped: bool = False):
         self.tag, self.parent, self.dropped = tag, parent, dropped or bool(parent and parent.dropped)
@@ -59,6 +62,12 @@ class Element:
         self.children: list[Element | str] = []
         self.size = self.links = self.commas = self.own = self.own_links = 0
         self.score = 0.0
+        # Listed words in the names of this element and those around it, each with how many around it have the word too.
+        self.names: frozenset[tuple[str, int]] = parent.names if parent else frozenset()
+
+    def add_names(self, words: set[str]) -> None:
+        levels = Counter(word for word, _ in self.names)
+        self.names |= {(word, min(levels[word], MOST_LEVELS)) for word in words}
 
 
 def beside_article(tag: str, attributes: dict[str, str | None]) -> bool:
@@ -69,8 +78,18 @@ def beside_article(tag: str, attributes: dict[str, str | None]) -> bool:
         return True
     if HIDDEN_STYLE.search(attributes.get("style") or ""):
         return True
+    names = [attributes.get(name) or "" for name in ("class", "id", "role")]
+    return tag not in PAGE_TAGS and any(BESIDE.fullmatch(name.strip()) or COMMENT_LIST.search(name) for name in names)
+
+
+def listed_words(tag: str, attributes: dict[str, str | None]) -> set[str]:
+    """Words in the names of an element that often stand for something beside the article."""
     names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
-    return tag not in PAGE_TAGS and BESIDE.search(names) is not None
+    return set() if tag in PAGE_TAGS else {word.lower() for word in BESIDE.findall(names)}
+
+
+def count_commas(text: str) -> int:
+    return text.count(",") + text.count("，") + text.count("、")
 
 
 class TreeBuilder(HTMLParser):
@@ -94,6 +113,8 @@ class TreeBuilder(HTMLParser):
         if tag not in INLINE_TAGS and tag not in VOID_TAGS and self.current.block.tag == "p":
             self.leave(self.current.block)
         element = Element(tag, self.current, bool(attrs or tag in DROPPED_TAGS) and beside_article(tag, dict(attrs)))
+        if attrs and not element.dropped and (words := listed_words(tag, dict(attrs))):
+            element.add_names(words)
         self.current.children.append(element)
         if tag not in VOID_TAGS:
             self.elements.append(element)
@@ -122,12 +143,40 @@ class TreeBuilder(HTMLParser):
         if size:
             element.size += size
             element.block.own += size
-            element.block.commas += data.count(",") + data.count("，") + data.count("、")
+            element.block.commas += count_commas(data)
             if element.in_link:
                 element.links += size
                 element.block.own_links += size
 
 
+def own_points(block: Element) -> float:
+    """Points for the length and commas of a block's own text, less its share of link text."""
+    if not block.own or block.tag in HEADING_TAGS:
+        return 0.0
+    return ((block.own >= 25) + block.commas + min(block.own / 100, 3)) * (1 - block.own_links / block.own)
+
+
+def drop_by_name(elements: list[Element]) -> None:
+    """Leave out elements with listed words in their names, unless all with the same word hold most of the points."""
+    if not any(element.names for element in elements):
+        return
+    total, held = 0.0, Counter()
+    for block in elements:
+        points = own_points(block)
+        total += points
+        for name in block.names if points else ():
+            held[name] += points
+    kept = {name for name, points in held.items() if 2 * points > total}
+    for element in elements:
+        if element.dropped or element.names <= kept:
+            continue
+        element.dropped = True
+        element.block.own -= element.size
+        element.block.own_links -= element.links
+        element.block.commas -= sum(count_commas(child) for child in element.children if isinstance(child, str) and child.strip())
+        element.size = element.links = 0
+
+
 def score(elements: list[Element]) -> None:
     """Sum text sizes upwards and give containers the points of their paragraphs."""
     for element in reversed(elements):
@@ -135,10 +184,8 @@ def score(elements: list[Element]) -> None:
             element.parent.size += element.size
             element.parent.links += element.links
     for block in elements:
-        if not block.own or block.tag in HEADING_TAGS:
+        if not (points := own_points(block)):
             continue
-        points = (block.own >= 25) + block.commas + min(block.own / 100, 3)
-        points *= 1 - block.own_links / block.own
         target = block.parent if block.tag in PARAGRAPH_TAGS else block
         for share in (1, 2, 3):
             if not target:
@@ -197,6 +244,7 @@ def main_text(html: str) -> str:
     builder = TreeBuilder()
     builder.feed(html)
     builder.close()
+    drop_by_name(builder.elements)
     score(builder.elements)
     return text_of(kept_elements(builder.elements))
 

@@ -22,6 +22,10 @@ LONG = "Birds sing in the morning, in the evening, and sometimes at night, when
         (f"<article><p>{LONG}</p></artic", LONG),
         ("<article><p>Hi.</p></article>", "Hi."),
         ("<nav>menu</nav><script>x", ""),
+        (f"<div class='content has-sidebar'><p>{LONG}</p><div class='ad-box'>Buy <span class=x-ad>now</span></div></div>", LONG),
+        (f"<div class='layout-sidebar'><div><p>{LONG}{LONG}</p></div><div class='sidebar-left'><p>{LONG}</p></div></div>", LONG + LONG),
+        ("<article>" + f"<div class='elementor-widget elementor-widget-text-editor'><p>{LONG}</p></div>" * 3 + "</article>", f"{LONG} {LONG} {LONG}"),
+        (f"<div><p>{LONG}</p></div><div class='comments-area open'><p>{LONG}{LONG}</p></div>", LONG),
         ("</p></div>" * 3 + "<p>a<p>b", "a b"),
     ],
 )
