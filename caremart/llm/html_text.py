@@ -6,8 +6,9 @@
 2. Each paragraph earns points for its length and commas, less its share of link text. It passes them to its
    container, half of them to the container above, and a third to the next.
 3. The container with the most points, discounted by its own share of link text, is kept. If it lies inside an
-   ``article`` or ``main`` element, that element is taken. Siblings with at least a fifth of its points, and
-   headings before it, are kept too.
+   ``article`` or ``main`` element, that element is taken, with siblings that have at least a fifth of its points
+   and headings before it. Otherwise all that stands beside it in the containers around it is kept too, except what
+   is mostly links. Of the page's outermost ``div`` elements, only those with at least a fifth of its points are kept.
 
 Character references are decoded, white space becomes single spaces, and blocks are joined by a space in page
 order. Unclosed and cut-off markup is accepted. Null and empty pages have an empty text.
@@ -203,9 +204,9 @@ def kept_elements(elements: list[Element]) -> list[Element]:
     above = best
     while above and above.tag not in ARTICLE_TAGS:
         above = above.parent
-    best = above or best
-    if not best.parent:
-        return [best]
+    if not above:
+        return [common_container(best)]
+    best = above
     siblings = [child for child in best.parent.children if isinstance(child, Element)]
     place = siblings.index(best)
     return [
@@ -217,6 +218,26 @@ def kept_elements(elements: list[Element]) -> list[Element]:
     ]
 
 
+def common_container(best: Element) -> Element:
+    """The page without what does not belong to the best container."""
+    inner = best
+    while outer := inner.parent:
+        for element in outer.children:
+            if isinstance(element, Element) and element is not inner and not belongs(element, best):
+                element.dropped = True
+        inner = outer
+    return inner
+
+
+def belongs(element: Element, best: Element) -> bool:
+    """Whether an element beside the best container, or beside one around it, is part of the article."""
+    if element.tag in INLINE_TAGS:
+        return 2 * element.block.own_links < element.block.own
+    if 2 * element.links >= element.size > 0:
+        return False
+    return element.tag != "div" or element.parent.parent is not None or element.score >= SIBLING_SHARE * best.score > 0
+
+
 def paragraph_points(element: Element) -> float:
     """What a paragraph beside the best container would have passed on."""
     if element.tag not in PARAGRAPH_TAGS or not element.own:

@@ -26,6 +26,10 @@ LONG = "Birds sing in the morning, in the evening, and sometimes at night, when
         (f"<div class='layout-sidebar'><div><p>{LONG}{LONG}</p></div><div class='sidebar-left'><p>{LONG}</p></div></div>", LONG + LONG),
         ("<article>" + f"<div class='elementor-widget elementor-widget-text-editor'><p>{LONG}</p></div>" * 3 + "</article>", f"{LONG} {LONG} {LONG}"),
         (f"<div><p>{LONG}</p></div><div class='comments-area open'><p>{LONG}{LONG}</p></div>", LONG),
+        (f"<div><section><p>{LONG}</p></section><section><p>end</p></section></div>", f"{LONG} end"),
+        (f"<div><h1>T</h1><div><p>{LONG}{LONG}</p></div><h2>Later</h2><p>short</p><ul><li><a href=1>Next page</a></ul></div>",
+         f"T {LONG}{LONG} Later short"),
+        (f"<section><div><p>{LONG}</p></div></section><h2>Later</h2><section><p>end</p></section><div>Imprint</div>", f"{LONG} Later end"),
         ("</p></div>" * 3 + "<p>a<p>b", "a b"),
     ],
 )
