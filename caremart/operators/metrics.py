@@ -10,7 +10,7 @@ bucket, and rank cutoffs are found with counts rather than a global sort.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
@@ -85,41 +85,62 @@ def flag_overlaps_previous(df: DataFrame, group_col: str | Sequence[str], start_
     return with_prev.withColumn(out_col, flag).drop("_prev_end")
 
 
+# Widths of time buckets, each 64 times the one before.
+BUCKET_LEVELS = 5
+
+
 def overlapping_interval_pairs(df: DataFrame, group_col: str, id_col: str, start_col: str,
                                end_col: str, bucket_minutes: int = 60) -> DataFrame:
     """Every pair of rows of one group whose intervals overlap, lower id first.
 
     Rows a1, a2 pair when a1.id < a2.id, a1.start < a2.end and a2.start <
     a1.end; rows missing either bound are ignored. Each interval is spread
-    over the fixed-width time buckets from its start to the later of start
-    and end, rows meet only within the same (group, bucket), and a pair is
-    kept only in the bucket of the later of the two starts, where both rows
-    are present. This keeps the equi-join local to short time slices, so a
-    busy group never becomes one quadratic task.
+    over the time buckets from its start to its end: fixed-width ones, or for
+    long intervals 64 times wider ones, and so on, so that even one that ends
+    in the year 9999 makes few rows. The row of a pair that starts later meets
+    the other in the one bucket of that width that holds its start. This keeps
+    the equi-join local to time slices, so a busy group never becomes one
+    quadratic task.
 
     Output columns: group, id_1, id_2, start_1, end_1, start_2, end_2.
     """
     width = F.lit(bucket_minutes * 60_000_000)
 
-    def bucket_of(ts: Column) -> Column:
-        return F.floor(epoch_micros(ts) / width)
-
-    rows = df.filter(F.col(start_col).isNotNull() & F.col(end_col).isNotNull())
-    spread = rows.select(
-        F.col(group_col).alias("g"), F.col(id_col).alias("id"),
-        F.col(start_col).alias("s"), F.col(end_col).alias("e"),
-        F.explode(F.sequence(bucket_of(F.col(start_col)),
-                             bucket_of(F.greatest(F.col(start_col), F.col(end_col))))).alias("b"))
-    a1, a2 = spread.alias("a1"), spread.alias("a2")
-    cond = ((F.col("a1.g") == F.col("a2.g")) & (F.col("a1.b") == F.col("a2.b"))
-            & (F.col("a1.id") < F.col("a2.id"))
-            & (F.col("a1.s") < F.col("a2.e")) & (F.col("a2.s") < F.col("a1.e"))
-            & (F.col("a1.b") == bucket_of(F.greatest(F.col("a1.s"), F.col("a2.s")))))
-    return a1.join(a2, cond, "inner").select(
-        F.col("a1.g").alias(group_col),
-        F.col("a1.id").alias(f"{id_col}_1"), F.col("a2.id").alias(f"{id_col}_2"),
-        F.col("a1.s").alias("start_1"), F.col("a1.e").alias("end_1"),
-        F.col("a2.s").alias("start_2"), F.col("a2.e").alias("end_2"))
+    def bucket_of(ts: Column, level: int) -> Column:
+        return F.shiftright(F.floor(epoch_micros(ts) / width), 6 * level)
+
+    def at_level(level: int) -> Callable[[Column], Column]:
+        return lambda b: F.struct(F.lit(level).alias("level"), b.alias("b"))
+
+    rows = df.filter(F.col(start_col).isNotNull() & F.col(end_col).isNotNull()).select(
+        F.col(group_col).alias("g"), F.col(id_col).alias("id"), F.col(start_col).alias("s"), F.col(end_col).alias("e"))
+    until = F.greatest("s", "e")
+    buckets = None
+    for level in range(BUCKET_LEVELS):
+        first, last = bucket_of(F.col("s"), level), bucket_of(until, level)
+        spread = F.transform(F.sequence(first, last), at_level(level))
+        fits = last - first < 64 if level < BUCKET_LEVELS - 1 else F.lit(True)
+        buckets = F.when(fits, spread) if buckets is None else buckets.when(fits, spread)
+    starts = F.array(*(at_level(level)(bucket_of(F.col("s"), level)) for level in range(BUCKET_LEVELS)))
+    x = rows.withColumn("at", F.explode(buckets)).select("*", "at.level", "at.b").alias("x")
+    y = rows.withColumn("at", F.explode(starts)).select("*", "at.level", "at.b").alias("y")
+    cond = ((F.col("x.g") == F.col("y.g")) & (F.col("x.level") == F.col("y.level")) & (F.col("x.b") == F.col("y.b"))
+            & (F.col("x.id") != F.col("y.id"))
+            & ((F.col("x.s") < F.col("y.s")) | (F.col("x.s") == F.col("y.s")) & (F.col("x.id") < F.col("y.id")))
+            & (F.col("x.s") < F.col("y.e")) & (F.col("y.s") < F.col("x.e")))
+    in_order = F.col("x.id") < F.col("y.id")
+
+    def lower(name: str) -> Column:
+        return F.when(in_order, F.col(f"x.{name}")).otherwise(F.col(f"y.{name}"))
+
+    def higher(name: str) -> Column:
+        return F.when(in_order, F.col(f"y.{name}")).otherwise(F.col(f"x.{name}"))
+
+    return x.join(y, cond, "inner").select(
+        F.col("x.g").alias(group_col),
+        lower("id").alias(f"{id_col}_1"), higher("id").alias(f"{id_col}_2"),
+        lower("s").alias("start_1"), lower("e").alias("end_1"),
+        higher("s").alias("start_2"), higher("e").alias("end_2"))
 
 
 def kth_smallest(values: DataFrame, ranks: Sequence[int]) -> dict[int, object]:

@@ -62,6 +62,16 @@ def test_pairs_do_not_depend_on_bucket_width(spark):
     assert sorted(map(tuple, by_hour.collect())) == sorted(map(tuple, by_day.collect()))
 
 
+def test_long_intervals_pair_without_a_row_per_bucket(spark):
+    day = dt.datetime(2025, 3, 1)
+    ends = [(day, dt.datetime(9999, 12, 31)), (day + dt.timedelta(days=400), day + dt.timedelta(days=900)),
+            (day + dt.timedelta(days=500), day + dt.timedelta(days=500, minutes=5)), (day - dt.timedelta(days=9), day)]
+    df = spark.createDataFrame([(1, i, s, e) for i, (s, e) in enumerate(ends)],
+                               "doctor_id long, id long, s timestamp_ntz, e timestamp_ntz")
+    pairs = overlapping_interval_pairs(df, "doctor_id", "id", "s", "e", bucket_minutes=1).collect()
+    assert sorted((r.id_1, r.id_2) for r in pairs) == [(0, 1), (0, 2), (1, 2)]
+
+
 def test_top_fraction_equals_percent_rank(spark):
     rng = random.Random(11)
     rows = [(i, float(rng.choice([5, 10, 10, 20, 50, 50, 50, 99, 100]) + rng.choice([0, 0.5])))
