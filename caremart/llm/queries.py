@@ -21,11 +21,13 @@ from caremart.llm import (
     html_text,
     license_scan,
     packing,
+    phrases,
     pseudonyms,
     quality_rules,
     repeats,
     secret_scan,
     simhash,
+    source_mixing,
     token_counts,
 )
 
@@ -109,3 +111,13 @@ def pseudonymize_documents(spark: SparkSession, data_dir: str, key: bytes | None
 def extract_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every web page."""
     return html_text.main_text_report(read(spark, data_dir, "pages"))
+
+
+def mine_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strongest phrases of each language."""
+    return phrases.phrases_report(read(spark, data_dir, "documents"))
+
+
+def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document a mix of all sources takes."""
+    return source_mixing.mixing_report(read(spark, data_dir, "documents"))
