@@ -28,7 +28,7 @@ from caremart.session import scratch_dir, stage
 
 MOST_WORDS = 3
 MIN_COUNT = 10
-PART_CHARS = 8 << 20
+PART_CHARS = 4 << 20
 PARTS_A_BUCKET = 4
 SLICES = 64
 UNKNOWN = "und"
@@ -75,8 +75,8 @@ class Part:
             own.append(b".")
             if not self.langs or self.langs[-1] != lang:
                 self.langs.append(lang)
-            words.append(np.fromiter(map(numbers.__getitem__, own), np.int64, len(own)))
-            langs.append(np.full(len(own), len(self.langs) - 1))
+            words.append(np.fromiter(map(numbers.__getitem__, own), np.int32, len(own)))
+            langs.append(np.full(len(own), len(self.langs) - 1, np.int32))
         self.names = list(numbers)
         self.words, self.lang = np.concatenate(words), np.concatenate(langs)
         self.word_counts = np.bincount(self.lang[self.words > 0], minlength=len(self.langs))
@@ -88,7 +88,7 @@ class Part:
             inside = inside[: len(self.words) - size + 1] & (self.words[size - 1 :] > 0)
             start = np.flatnonzero(inside)
             hashes.append(mix((sums[start + size] - sums[start]) * inverse[start] + seeds[start] * np.uint64(2 * size + 1)))
-            starts.append(start)
+            starts.append(start.astype(np.int32))
             sizes.append(np.full(len(start), size, np.int8))
         hashes = np.concatenate(hashes)
         order = np.argsort(hashes, kind="stable")
