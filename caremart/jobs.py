@@ -7,6 +7,8 @@ session's shared checkpoint folder and never touch the input folder.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -269,12 +271,12 @@ def invalid_record_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = read_raw(spark, data_dir)
-    return validation.compare_row_counts(raw, transform_plan.transform_all(raw))
+    return validation.compare_row_counts(raw, etl.clean_with_counts(raw, scratch_dir(spark, "clean"))[1])
 
 
 def compare_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = read_raw(spark, data_dir)
-    return validation.compare_null_counts(raw, transform_plan.transform_all(raw))
+    return validation.compare_null_counts(raw, etl.clean_with_counts(raw, scratch_dir(spark, "clean"))[1])
 
 
 def rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -347,6 +349,24 @@ def load_unscored_treatments(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.read("fact_treatment")
 
 
+def load_unflagged_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """dim_appointment after upserting visits that come without an overlap flag."""
+    wh = _warehouse(spark, data_dir, ["dim_appointment"])
+    unflagged = _clean_once(spark, data_dir)["appointments"].drop("overlaps_previous")
+    warehouse.load_dim_appointment(wh, unflagged, warehouse.DEFAULT_RUN_CLOCK, check_references=False)
+    return wh.read("dim_appointment")
+
+
+def nightly_runs(spark: SparkSession, data_dir: str, wh: warehouse.Warehouse | None = None,
+                 first_start: dt.datetime = warehouse.DEFAULT_RUN_CLOCK) -> DataFrame:
+    """Rows in, out and stored of one batch run after every delivery.
+
+    The runs work on ``wh``, or on a copy of the stored warehouse.
+    """
+    return etl.run_after_each_delivery(_raw_as_stored(spark, data_dir), wh or _warehouse(spark, data_dir),
+                                       scratch_dir(spark, "nightly"), first_start)
+
+
 def repair_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows added to and removed from each table by a repair of the stored warehouse."""
     return maintenance.repair_warehouse(_warehouse(spark, data_dir, warehouse.LOAD_ORDER), warehouse.DEFAULT_RUN_CLOCK)
@@ -369,8 +389,7 @@ def append_audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven audit rows one run appends to etl_audit_log."""
     wh = _warehouse(spark, data_dir, ["etl_audit_log"])
     raw = read_raw(spark, data_dir)
-    clean = etl.clean_delivery(spark, raw, scratch_dir(spark, "clean"))
-    metrics = etl.run_metrics(raw, clean)
+    metrics = etl.run_metrics(raw, etl.clean_with_counts(raw, scratch_dir(spark, "clean"))[1])
     invalid = validation.invalid_record_metrics(validation.validate_sources(raw))
     rows = warehouse.audit_rows(metrics, invalid, wh.read("etl_audit_log"), warehouse.DEFAULT_RUN_CLOCK,
                                 warehouse.DEFAULT_RUN_FINISHED, warehouse.DEFAULT_LOGGED_AT)

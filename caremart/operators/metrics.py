@@ -10,7 +10,7 @@ bucket, and rank cutoffs are found with counts rather than a global sort.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
@@ -98,9 +98,10 @@ def overlapping_interval_pairs(df: DataFrame, group_col: str, id_col: str, start
     over the time buckets from its start to its end: fixed-width ones, or for
     long intervals 64 times wider ones, and so on, so that even one that ends
     in the year 9999 makes few rows. The row of a pair that starts later meets
-    the other in the one bucket of that width that holds its start. This keeps
-    the equi-join local to time slices, so a busy group never becomes one
-    quadratic task.
+    the other in the one bucket of that width that holds its start. One small
+    aggregate finds the widths that occur, usually the first alone, so rows
+    look for partners at no others. This keeps the equi-join local to time
+    slices, so a busy group never becomes one quadratic task.
 
     Output columns: group, id_1, id_2, start_1, end_1, start_2, end_2.
     """
@@ -115,15 +116,22 @@ def overlapping_interval_pairs(df: DataFrame, group_col: str, id_col: str, start
     rows = df.filter(F.col(start_col).isNotNull() & F.col(end_col).isNotNull()).select(
         F.col(group_col).alias("g"), F.col(id_col).alias("id"), F.col(start_col).alias("s"), F.col(end_col).alias("e"))
     until = F.greatest("s", "e")
-    buckets = None
-    for level in range(BUCKET_LEVELS):
-        first, last = bucket_of(F.col("s"), level), bucket_of(until, level)
-        spread = F.transform(F.sequence(first, last), at_level(level))
-        fits = last - first < 64 if level < BUCKET_LEVELS - 1 else F.lit(True)
-        buckets = F.when(fits, spread) if buckets is None else buckets.when(fits, spread)
+
+    def fitting(level: int, value: Column) -> Column:
+        """``value`` for intervals short enough for a level; the widest takes all."""
+        short = bucket_of(until, level) - bucket_of(F.col("s"), level) < 64
+        return F.when(short, value) if level < BUCKET_LEVELS - 1 else value
+
+    def spread(level: int) -> Column:
+        return F.transform(F.sequence(bucket_of(F.col("s"), level), bucket_of(until, level)), at_level(level))
+
+    own_level = F.coalesce(*(fitting(level, F.lit(level)) for level in range(BUCKET_LEVELS)))
+    buckets = F.coalesce(*(fitting(level, spread(level)) for level in range(BUCKET_LEVELS)))
+    levels = rows.agg(F.collect_set(own_level).alias("levels"))  # one row with up to five numbers
     starts = F.array(*(at_level(level)(bucket_of(F.col("s"), level)) for level in range(BUCKET_LEVELS)))
+    used = F.filter(starts, lambda at: F.array_contains("levels", at["level"]))
     x = rows.withColumn("at", F.explode(buckets)).select("*", "at.level", "at.b").alias("x")
-    y = rows.withColumn("at", F.explode(starts)).select("*", "at.level", "at.b").alias("y")
+    y = rows.crossJoin(F.broadcast(levels)).withColumn("at", F.explode(used)).select("*", "at.level", "at.b").alias("y")
     cond = ((F.col("x.g") == F.col("y.g")) & (F.col("x.level") == F.col("y.level")) & (F.col("x.b") == F.col("y.b"))
             & (F.col("x.id") != F.col("y.id"))
             & ((F.col("x.s") < F.col("y.s")) | (F.col("x.s") == F.col("y.s")) & (F.col("x.id") < F.col("y.id")))
@@ -143,27 +151,36 @@ def overlapping_interval_pairs(df: DataFrame, group_col: str, id_col: str, start
         higher("s").alias("start_2"), higher("e").alias("end_2"))
 
 
-def kth_smallest(values: DataFrame, ranks: Sequence[int]) -> dict[int, object]:
-    """Exact values at the given ascending ranks (1-based) of the non-null column ``v``.
+def values_at_ranks(values: DataFrame, ranks: Mapping[str, Sequence[int]]) -> dict[tuple[str, int], object]:
+    """Exact values at ascending ranks (1-based) of the non-null column ``v``, for each ``metric``.
 
-    Values are counted (repeats combine before the shuffle) and range-partitioned.
-    One total per partition tells which partition holds a rank; only that one,
-    a bounded share of the distinct values, is then ordered.
+    Pairs of metric and value are counted (repeats combine before the shuffle)
+    and range-partitioned, all metrics at once. One total per partition and
+    metric tells which partition holds a rank; only that one, a bounded share
+    of the distinct values, is then ordered.
     """
     spark = values.sparkSession
-    counts = values.groupBy("v").agg(F.count(F.lit(1)).alias("n")).repartitionByRange("v")
+    counts = values.groupBy("metric", "v").agg(F.count(F.lit(1)).alias("n")).repartitionByRange("metric", "v")
     counts = stage(counts.withColumn("part", F.spark_partition_id()), scratch_dir(spark, "ranks"))
-    totals = counts.groupBy("part").agg(F.sum("n").alias("n"), F.min("v").alias("low")).orderBy("low").collect()
-    places, before = {}, 0
-    for total in totals:
-        places |= {rank: (total["part"], rank - before) for rank in ranks if before < rank <= before + total["n"]}
-        before += total["n"]
-    running = F.sum("n").over(Window.partitionBy("part").orderBy("v"))
+    totals = counts.groupBy("metric", "part").agg(F.sum("n").alias("n"), F.min("v").alias("low")).orderBy("metric", "low")
+    places, before = {}, dict.fromkeys(ranks, 0)
+    for total in totals.collect():
+        metric, done = total["metric"], before[total["metric"]]
+        places |= {(metric, rank): (total["part"], rank - done) for rank in ranks[metric] if done < rank <= done + total["n"]}
+        before[metric] += total["n"]
+    running = F.sum("n").over(Window.partitionBy("metric", "part").orderBy("v"))
     held = counts.filter(F.col("part").isin([part for part, _ in places.values()])).withColumn("upto", running)
-    wanted = [F.min(F.when((F.col("part") == part) & (F.col("upto") >= rest), F.col("v"))) for part, rest in places.values()]
+    wanted = [F.min(F.when((F.col("metric") == metric) & (F.col("part") == part) & (F.col("upto") >= rest), F.col("v")))
+              for (metric, _), (part, rest) in places.items()]
     return dict(zip(places, held.agg(*wanted).first(), strict=True)) if places else {}
 
 
+def kth_smallest(values: DataFrame, ranks: Sequence[int]) -> dict[int, object]:
+    """Exact values at the given ascending ranks (1-based) of the non-null column ``v``."""
+    found = values_at_ranks(values.select(F.lit("").alias("metric"), "v"), {"": ranks})
+    return {rank: value for (_, rank), value in found.items()}
+
+
 def top_fraction_by_rank(df: DataFrame, value_col: str, fraction: float) -> DataFrame:
     """Rows whose descending percent rank by ``value_col`` is at most ``fraction``.
 
@@ -181,34 +198,29 @@ def top_fraction_by_rank(df: DataFrame, value_col: str, fraction: float) -> Data
     return df.filter(F.col(value_col) >= F.lit(kth_smallest(values, [rank])[rank]))
 
 
-def median_exact(df: DataFrame, value_col: str, n: int):
-    """The exact median of the ``n`` non-null values (mean of the two middle ones for an even count)."""
-    if n == 0:
-        return None
-    values = df.select(F.col(value_col).cast("double").alias("v")).filter(F.col("v").isNotNull())
-    found = kth_smallest(values, [(n + 1) // 2, n // 2 + 1])
-    return (found[(n + 1) // 2] + found[n // 2 + 1]) / 2.0
-
-
 STATS_SCHEMA = "metric string, mean double, median double, stddev double, count bigint"
 
 
-def describe_values(df: DataFrame, metric: str, value_col: str, exact_median: bool = True) -> DataFrame:
-    """One row: metric, mean, median, population stddev and non-null count.
+def describe_values(values: DataFrame, metrics: Sequence[str], exact_median: bool = True) -> DataFrame:
+    """One row per metric: mean, median, population stddev and count of its non-null values.
 
-    With no values the mean, median and stddev are null and the count 0.
-    The exact median comes from ``kth_smallest`` (bounded memory per task)
-    after one aggregate pass that also yields the count; the result is a
-    one-row DataFrame. ``exact_median=False`` uses a quantile sketch whose
-    rank error is at most 0.1% of the count, in the same single lazy pass.
+    ``values`` holds (metric, v), with v a double. A metric without values has
+    count 0 and nulls. The exact medians of all metrics come from one rank
+    search (bounded memory per task) after one aggregate pass; ``values`` is
+    read twice. ``exact_median=False`` uses a quantile sketch whose rank error
+    is at most 0.1% of the count, in a single lazy pass.
     """
-    v = F.col(value_col).cast("double")
-    stats = [F.lit(metric).alias("metric"), F.avg(v).alias("mean")]
-    tail = [F.stddev_pop(v).alias("stddev"), F.count(v).alias("count")]
+    spark, v = values.sparkSession, F.col("v")
+    stats = [F.avg(v).alias("mean"), F.stddev_pop(v).alias("stddev"), F.count(v).alias("count")]
     if not exact_median:
-        return df.agg(*stats, F.percentile_approx(v, 0.5, 1_000).cast("double").alias("median"), *tail) \
-                 .select("metric", "mean", "median", "stddev", "count")
-    row = df.agg(*stats, *tail).first()
-    median = median_exact(df, value_col, n=row["count"])
-    return df.sparkSession.createDataFrame([(metric, row["mean"], median, row["stddev"], row["count"])],
-                                           STATS_SCHEMA)
+        found = values.groupBy("metric").agg(*stats, F.percentile_approx(v, 0.5, 1_000).alias("median"))
+        names = spark.createDataFrame([(metric,) for metric in metrics], "metric string")
+        return names.join(found, "metric", "left").select(
+            "metric", "mean", "median", "stddev", F.coalesce("count", F.lit(0)).alias("count"))
+    found = {row["metric"]: row for row in values.groupBy("metric").agg(*stats).collect()}
+    counts = {metric: found[metric]["count"] if metric in found else 0 for metric in metrics}
+    middle = {metric: [(n + 1) // 2, n // 2 + 1] for metric, n in counts.items()}
+    at = values_at_ranks(values.filter(v.isNotNull()), {metric: sorted(set(ranks)) for metric, ranks in middle.items()})
+    rows = [(metric, found[metric]["mean"], sum(at[metric, rank] for rank in middle[metric]) / 2, found[metric]["stddev"], n)
+            if n else (metric, None, None, None, 0) for metric, n in counts.items()]
+    return spark.createDataFrame(rows, STATS_SCHEMA)

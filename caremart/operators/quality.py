@@ -1,19 +1,22 @@
 """Schema-generic data-quality checks.
 
 Column profiles (missing cells, exact bad literals and the kind of value a
-text column holds) are fused into one aggregate pass per table; key checks
-need one grouping each. Checks report; they never stop a run.
+text column holds) are fused into one aggregate pass per table. Key checks
+share one ledger: every table is read once and says which keys it holds and
+which it refers to, and one grouping of all keys finds repeats and orphans.
+Checks report; they never stop a run.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from caremart.functions.scalar import is_missing, null_if_missing
+from caremart.session import stage
 
 # Kinds of value a column may hold.
 INTEGER, FRACTIONAL, STRING, MISSING = "integer", "fractional", "string", "missing"
@@ -144,6 +147,14 @@ def orphan_key_counts(child: DataFrame, child_key: str, parent: DataFrame, paren
                     F.coalesce(F.col("sample_keys"), F.array().cast("array<bigint>")).alias("sample_keys")))
 
 
+def stage_with_counts(df: DataFrame, path: str) -> tuple[DataFrame, dict[str, int]]:
+    """Stage ``df`` and count its ``rows`` and missing cells (``missing__<column>``) while they are written."""
+    seen = Observation()
+    counts = [F.count_if(is_missing(f.name, _type_name(f.dataType))).alias(f"missing__{f.name}") for f in df.schema]
+    staged = stage(df.observe(seen, F.count(F.lit(1)).alias("rows"), *counts), path)
+    return staged, seen.get
+
+
 def missing_counts(df: DataFrame, table_name: str) -> DataFrame:
     """(table_name, column_name, null_count) over all columns, zero counts included."""
     profile = profile_columns(df)
@@ -151,3 +162,71 @@ def missing_counts(df: DataFrame, table_name: str) -> DataFrame:
              for c in df.columns]
     return (profile.select(F.explode(F.array(*items)).alias("r"))
             .select(F.lit(table_name).alias("table_name"), "r.column_name", "r.null_count"))
+
+
+# Entries that a row makes in a key ledger. ``space`` names a set of keys, such as the patients.
+
+def _entry(space: str, key: Column | None, also: Column | None, held: int, first: Column | None) -> Column:
+    number = F.lit(None).cast("bigint")
+    return F.struct(F.lit(space).alias("space"), (number if key is None else key.cast("bigint")).alias("key"),
+                    (F.lit(None) if also is None else also).cast("date").alias("also"), F.lit(held).alias("held"),
+                    (number if first is None else first.cast("bigint")).alias("first"))
+
+
+def holds(space: str, key: str, also: str | None = None) -> Column:
+    """The row is stored under ``key``, or under it and a date ``also``."""
+    return _entry(space, F.col(key), also and F.col(also), 1, None)
+
+
+def refers_to(space: str, key: str, order_col: str | None = None) -> Column:
+    """The row refers to ``key``; ``order_col`` tells which rows do so first."""
+    return _entry(space, F.col(key), None, 0, order_col and F.col(order_col))
+
+
+def fails(check: str, condition: Column) -> Column:
+    """The row fails a check of its own values, counted under the name of the check."""
+    return F.when(condition, _entry(check, None, None, 0, None))
+
+
+def key_ledger(tables: Sequence[tuple[DataFrame, Sequence[Column]]]) -> DataFrame:
+    """Per space and key: how many rows hold it (``held``) and refer to it (``named``), and the ``first`` of these.
+
+    Each table is read once, with the columns that its entries need. Keys are
+    counted map-side first, so a hot key costs one row per task.
+    """
+    rows = None
+    for df, entries in tables:
+        made = df.select(F.inline(F.filter(F.array(*entries), lambda entry: entry.isNotNull())))
+        rows = made if rows is None else rows.unionByName(made)
+    return rows.groupBy("space", "key", "also").agg(
+        F.sum("held").alias("held"), F.sum(1 - F.col("held")).alias("named"), F.min("first").alias("first"))
+
+
+def ledger_counts(ledger: DataFrame, counts: Mapping[str, Column]) -> DataFrame:
+    """One row (name, n) for each of ``counts``, sums over a ledger, zeros included."""
+    totals = ledger.agg(*[F.coalesce(F.sum(count), F.lit(0)).cast("bigint").alias(name) for name, count in counts.items()])
+    items = [F.struct(F.lit(name).alias("name"), F.col(f"`{name}`").alias("n")) for name in counts]
+    return totals.select(F.inline(F.array(*items)))
+
+
+def repeated_keys(space: str) -> Column:
+    """1 for each key that several rows hold; no key counts like any other."""
+    return F.when((F.col("space") == space) & (F.col("held") > 1), 1)
+
+
+def rows_of_bad_keys(space: str, *parts: str) -> Column:
+    """Rows that share their key with others or lack a part of it."""
+    missing = F.lit(False)
+    for part in parts:
+        missing = missing | F.col(part).isNull()
+    return F.when((F.col("space") == space) & ((F.col("held") > 1) | missing), F.col("held"))
+
+
+def orphan_rows(space: str, with_nulls: bool) -> Column:
+    """Rows that refer to a key which no row holds; rows without a key count if ``with_nulls``."""
+    unknown = F.col("key").isNotNull() & (F.col("held") == 0)
+    return F.when((F.col("space") == space) & ((unknown | F.col("key").isNull()) if with_nulls else unknown), F.col("named"))
+
+
+def failing_rows(check: str) -> Column:
+    return F.when(F.col("space") == check, F.col("named"))

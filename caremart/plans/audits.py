@@ -1,9 +1,9 @@
 """Independent audits of the stored warehouse.
 
 They read the stored tables back rather than reuse any cleaning output, so
-they catch what earlier loads left behind. Orphan counts aggregate the child
-side per key first; the anti join then sees one row per key, so a hot key
-costs nothing extra.
+they catch what earlier loads left behind. Single orphan counts aggregate the
+child side per key first; the anti join then sees one row per key, so a hot
+key costs nothing extra. The summary and the constraints read each table once.
 """
 
 from __future__ import annotations
@@ -11,6 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caremart.operators.quality import (
+    failing_rows, fails, holds, key_ledger, ledger_counts, orphan_rows, refers_to, repeated_keys, rows_of_bad_keys,
+)
+
 
 def _orphan_rows(child: DataFrame, child_key: str, parent: DataFrame, parent_key: str) -> DataFrame:
     """Child rows (per key, with counts) whose key matches no parent; null keys included."""
@@ -94,86 +98,62 @@ def audit_summary(patients: DataFrame, doctors: DataFrame, appointments: DataFra
                   fact: DataFrame) -> DataFrame:
     """The nine audits as (check_name, failing_row_count), worst first.
 
-    Duplicate checks count repeated keys, not rows. Each check is a one-row
-    aggregate; the union is nine rows.
+    Duplicate checks count repeated keys, not rows. Every table is read once,
+    for one ledger of all keys.
     """
-    def one(df: DataFrame, name: str) -> DataFrame:
-        col = df.columns[0]
-        return df.select(F.lit(name).alias("check_name"), F.col(col).cast("bigint").alias("failing_row_count"))
-
-    def dup_keys(df: DataFrame, key: str) -> DataFrame:
-        return _duplicates(df, key).agg(F.count(F.lit(1)).alias("n"))
-
-    parts = [
-        one(audit_orphan_treatments(fact, appointments), "orphan_treatments"),
-        one(audit_orphan_appointments(appointments, patients), "orphan_appointments_patient"),
-        one(audit_orphan_doctors(appointments, doctors), "orphan_appointments_doctor"),
-        one(dup_keys(appointments, "appointment_id"), "duplicate_appointment_ids"),
-        one(dup_keys(fact, "treatment_id"), "duplicate_treatment_ids"),
-        one(dup_keys(patients, "patient_id"), "duplicate_patient_ids"),
-        one(audit_negative_visit_duration(appointments), "negative_appointment_durations"),
-        one(audit_negative_treatment_duration(fact), "negative_treatment_durations"),
-        one(audit_negative_cost(fact), "negative_costs"),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.orderBy(F.desc("failing_row_count"), "check_name")
+    ledger = key_ledger([
+        (patients, [holds("patient", "patient_id")]),
+        (doctors, [holds("doctor", "doctor_id")]),
+        (appointments, [holds("visit", "appointment_id"), refers_to("patient", "patient_id"), refers_to("doctor", "doctor_id"),
+                        fails("visit duration", F.col("duration_minutes") < 0)]),
+        (fact, [holds("treatment", "treatment_id"), refers_to("visit", "appointment_id"),
+                fails("treatment duration", F.col("duration_minutes") < 0), fails("cost", F.col("cost") < 0)]),
+    ])
+    counts = ledger_counts(ledger, {
+        "orphan_treatments": orphan_rows("visit", with_nulls=True),
+        "orphan_appointments_patient": orphan_rows("patient", with_nulls=True),
+        "orphan_appointments_doctor": orphan_rows("doctor", with_nulls=True),
+        "duplicate_appointment_ids": repeated_keys("visit"),
+        "duplicate_treatment_ids": repeated_keys("treatment"),
+        "duplicate_patient_ids": repeated_keys("patient"),
+        "negative_appointment_durations": failing_rows("visit duration"),
+        "negative_treatment_durations": failing_rows("treatment duration"),
+        "negative_costs": failing_rows("cost"),
+    })
+    return counts.select(F.col("name").alias("check_name"), F.col("n").alias("failing_row_count")).orderBy(
+        F.desc("failing_row_count"), "check_name")
 
 
 # Declared constraints of the star schema, checked on stored rows.
 TEXT_LIMITS = (("dim_patient", "patient_name", 255), ("dim_patient", "gender", 10),
                ("fact_treatment", "treatment_type", 50))
+REQUIRED_REFERENCES = {("dim_appointment", "patient_id"): "dim_patient", ("dim_appointment", "doctor_id"): "dim_doctor",
+                       ("fact_treatment", "appointment_id"): "dim_appointment"}
 
 
 def constraint_violations(patients: DataFrame, doctors: DataFrame, appointments: DataFrame,
                           fact: DataFrame) -> DataFrame:
     """Stored rows breaking each declared key, not-null, reference and length rule."""
-    def key_violations(df: DataFrame, keys: list[str]) -> DataFrame:
-        any_null = F.lit(False)
-        for k in keys:
-            any_null = any_null | F.col(k).isNull()
-        counted = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"),
-                                        F.max(any_null.cast("int")).alias("_null"))
-        return counted.agg(F.coalesce(
-            F.sum(F.when((F.col("_n") > 1) | (F.col("_null") == 1), F.col("_n")).otherwise(0)),
-            F.lit(0)).alias("v"))
-
-    def reference(child: DataFrame, key: str, parent: DataFrame, parent_key: str) -> DataFrame:
-        orphans = _orphan_rows(child.filter(F.col(key).isNotNull()), key, parent, parent_key)
-        return orphans.agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias("v"))
-
-    def count_if(df: DataFrame, cond) -> DataFrame:
-        return df.agg(F.count_if(cond).alias("v"))
-
-    checks = [
-        ("dim_patient", "dim_patient.pk", key_violations(patients, ["patient_id"])),
-        ("dim_doctor", "dim_doctor.pk", key_violations(doctors, ["doctor_id"])),
-        ("dim_appointment", "dim_appointment.pk", key_violations(appointments, ["appointment_id"])),
-        ("fact_treatment", "fact_treatment.pk", key_violations(fact, ["treatment_id", "treatment_month"])),
-        ("dim_appointment", "dim_appointment.not_null_patient_id",
-         count_if(appointments, F.col("patient_id").isNull())),
-        ("dim_appointment", "dim_appointment.not_null_doctor_id",
-         count_if(appointments, F.col("doctor_id").isNull())),
-        ("fact_treatment", "fact_treatment.not_null_appointment_id",
-         count_if(fact, F.col("appointment_id").isNull())),
-        ("dim_appointment", "dim_appointment.fk_patient_id",
-         reference(appointments, "patient_id", patients, "patient_id")),
-        ("dim_appointment", "dim_appointment.fk_doctor_id",
-         reference(appointments, "doctor_id", doctors, "doctor_id")),
-        ("fact_treatment", "fact_treatment.fk_appointment_id",
-         reference(fact, "appointment_id", appointments, "appointment_id")),
-    ]
-    tables = {"dim_patient": patients, "fact_treatment": fact}
-    for table, column, limit in TEXT_LIMITS:
-        checks.append((table, f"{table}.len_{column}",
-                       count_if(tables[table], F.char_length(column) > limit)))
-    out = None
-    for table, name, df in checks:
-        row = df.select(F.lit(table).alias("table_name"), F.lit(name).alias("constraint_name"),
-                        F.col("v").cast("bigint").alias("violation_count"))
-        out = row if out is None else out.unionByName(row)
-    return out
+    tables = {
+        "dim_patient": (patients, [holds("dim_patient.pk", "patient_id")]),
+        "dim_doctor": (doctors, [holds("dim_doctor.pk", "doctor_id")]),
+        "dim_appointment": (appointments, [holds("dim_appointment.pk", "appointment_id"), refers_to("dim_patient.pk", "patient_id"),
+                                           refers_to("dim_doctor.pk", "doctor_id")]),
+        "fact_treatment": (fact, [holds("fact_treatment.pk", "treatment_id", "treatment_month"),
+                                  refers_to("dim_appointment.pk", "appointment_id")]),
+    }
+    rules = {f"{table}.not_null_{column}": F.col(column).isNull() for table, column in REQUIRED_REFERENCES}
+    rules |= {f"{table}.len_{column}": F.char_length(column) > limit for table, column, limit in TEXT_LIMITS}
+    for name, broken in rules.items():
+        tables[name.split(".")[0]][1].append(fails(name, broken))
+    counts = {f"{table}.pk": rows_of_bad_keys(f"{table}.pk", "key", *(["also"] if table == "fact_treatment" else []))
+              for table in tables}
+    counts |= {name: failing_rows(name) for name in rules}
+    counts |= {f"{table}.fk_{column}": orphan_rows(f"{parent}.pk", with_nulls=False)
+               for (table, column), parent in REQUIRED_REFERENCES.items()}
+    return ledger_counts(key_ledger(list(tables.values())), counts).select(
+        F.substring_index("name", ".", 1).alias("table_name"), F.col("name").alias("constraint_name"),
+        F.col("n").alias("violation_count"))
 
 
 # The same results as SQL (DuckDB dialect), which the tests compare with the jobs, over the stored tables.

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caremart.operators.cleaning import drop_required_nulls
+from caremart.operators.quality import stage_with_counts
 from caremart.plans import audits, validation
 from caremart.plans.transform import (
     TRANSFORM_APPOINTMENTS_SQL, TRANSFORM_PATIENTS_SQL, TRANSFORM_TREATMENTS_SQL, transform_appointments,
@@ -35,18 +36,25 @@ KEY_COLUMNS = {
 }
 
 
-def clean_delivery(spark: SparkSession, raw: dict[str, DataFrame], folder: str) -> dict[str, DataFrame]:
-    """Clean a delivery and stage each cleaned table as Parquet under ``folder``.
+def clean_with_counts(raw: dict[str, DataFrame], folder: str) -> tuple[dict[str, DataFrame], dict[str, dict[str, int]]]:
+    """Clean a delivery and stage each cleaned table as Parquet under ``folder``; also its rows and missing cells.
 
     Tables are staged parent first, so each child is cleaned against the
     staged parent and nothing is computed twice; later consumers (export,
     comparison, loads, metrics) read the staged files.
     """
-    folder = folder.rstrip("/")
-    patients = stage(transform_patients(raw["patients"]), f"{folder}/patients")
-    appointments = stage(transform_appointments(raw["appointments"], patients), f"{folder}/appointments")
-    treatments = stage(transform_treatments(raw["treatments"], appointments), f"{folder}/treatments")
-    return {"patients": patients, "appointments": appointments, "treatments": treatments}
+    folder, counts = folder.rstrip("/"), {}
+    patients, counts["patients"] = stage_with_counts(transform_patients(raw["patients"]), f"{folder}/patients")
+    appointments, counts["appointments"] = stage_with_counts(
+        transform_appointments(raw["appointments"], patients), f"{folder}/appointments")
+    treatments, counts["treatments"] = stage_with_counts(
+        transform_treatments(raw["treatments"], appointments), f"{folder}/treatments")
+    return {"patients": patients, "appointments": appointments, "treatments": treatments}, counts
+
+
+def clean_delivery(spark: SparkSession, raw: dict[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """The cleaned tables of ``clean_with_counts``."""
+    return clean_with_counts(raw, folder)[0]
 
 
 def export_processed(spark: SparkSession, clean: dict[str, DataFrame], out_dir: str) -> DataFrame:
@@ -59,42 +67,55 @@ def export_processed(spark: SparkSession, clean: dict[str, DataFrame], out_dir:
     return spark.createDataFrame(counts, "table_name string, rows_written bigint")
 
 
-def run_metrics(raw: dict[str, DataFrame], clean: dict[str, DataFrame]) -> DataFrame:
+def run_metrics(raw: dict[str, DataFrame], counts: dict[str, dict[str, int]]) -> DataFrame:
     """(table_name, rows_in, rows_out) of a run."""
-    rows_out = validation._union([clean[n].agg(F.lit(n).alias("table_name"),
-                                               F.count(F.lit(1)).cast("bigint").alias("rows_out"))
-                                  for n in validation.TABLE_ORDER])
-    return validation.source_row_counts(raw).join(rows_out, "table_name").select(
-        "table_name", "rows_in", "rows_out")
+    return validation.compare_row_counts(raw, counts).select(
+        "table_name", F.col("raw_rows").alias("rows_in"), F.col("processed_rows").alias("rows_out"))
 
 
 def run_clinic_etl(spark: SparkSession, data_dir: str, warehouse: Warehouse, run_dir: str,
                    started_at: dt.datetime, clock: Callable[[], dt.datetime] = dt.datetime.now,
                    stop_after: str | None = None) -> DataFrame:
-    """One whole batch run over the deliveries in ``data_dir``.
+    """One whole batch run over the deliveries in ``data_dir``, see ``run_batch``."""
+    stored = {name: read_raw_as_stored(spark, data_dir, name) for name in RAW_SCHEMAS}
+    return run_batch(stored, warehouse, run_dir, started_at, clock, stop_after)
+
+
+def unreadable_keys(raw: dict[str, DataFrame]) -> DataFrame:
+    """Raw rows without a readable key, which have no place in the warehouse: (table_name, row as JSON)."""
+    return validation._union([
+        raw[name].filter(F.exists(F.array(*keys), lambda key: key.isNull()))
+        .select(F.lit(name).alias("table_name"), F.to_json(F.struct(*raw[name].columns)).alias("raw_row"))
+        for name, keys in KEY_COLUMNS.items()])
+
+
+def run_batch(stored: dict[str, DataFrame], warehouse: Warehouse, run_dir: str, started_at: dt.datetime,
+              clock: Callable[[], dt.datetime] = dt.datetime.now, stop_after: str | None = None) -> DataFrame:
+    """One whole batch run over raw tables as they are stored.
 
     Writes the quality report, the processed CSVs and the comparison under
     ``run_dir``; loads ``warehouse``; appends the run's audit rows only once
     all four tables are loaded. Columns that are absent or of another type
     than declared are reported and converted as far as possible; rows whose
-    keys cannot be read stay out. Returns (table_name, rows_in, rows_out).
+    keys cannot be read stay out of the warehouse and are kept under
+    ``rejected``. Returns (table_name, rows_in, rows_out).
     """
-    run_dir = run_dir.rstrip("/")
-    stored = {name: read_raw_as_stored(spark, data_dir, name) for name in RAW_SCHEMAS}
+    run_dir, spark = run_dir.rstrip("/"), warehouse.spark
     raw = {name: conform(stored[name], schema) for name, schema in RAW_SCHEMAS.items()}
     findings = validation.validate_sources(stored)
     report = stage(validation.quality_report(stored, findings), f"{run_dir}/reports/quality_report")
     findings = report.filter(F.col("check_name") != "row_count")
 
+    unreadable_keys(raw).write.mode("overwrite").parquet(f"{run_dir}/rejected")
     keyed = {name: drop_required_nulls(raw[name], keys) for name, keys in KEY_COLUMNS.items()}
-    clean = clean_delivery(spark, keyed, f"{run_dir}/clean")
+    clean, counts = clean_with_counts(keyed, f"{run_dir}/clean")
     export_processed(spark, clean, f"{run_dir}/processed")
-    validation.compare_row_counts(raw, clean).write.mode("overwrite").parquet(
+    validation.compare_row_counts(raw, counts).write.mode("overwrite").parquet(
         f"{run_dir}/reports/compare_row_counts")
-    validation.compare_null_counts(raw, clean).write.mode("overwrite").parquet(
+    validation.compare_null_counts(raw, counts).write.mode("overwrite").parquet(
         f"{run_dir}/reports/compare_null_counts")
 
-    metrics = stage(run_metrics(raw, clean), f"{run_dir}/reports/run_metrics")
+    metrics = stage(run_metrics(raw, counts), f"{run_dir}/reports/run_metrics")
     load_star_schema(warehouse, clean, started_at, stop_after=stop_after)
     finished_at = clock()
     rows = audit_rows(metrics, validation.invalid_record_metrics(findings), warehouse.read("etl_audit_log"),
@@ -103,6 +124,27 @@ def run_clinic_etl(spark: SparkSession, data_dir: str, warehouse: Warehouse, run
     return metrics
 
 
+def run_after_each_delivery(stored: dict[str, DataFrame], warehouse: Warehouse, run_dir: str, first_start: dt.datetime,
+                            every: dt.timedelta = dt.timedelta(days=1)) -> DataFrame:
+    """One batch run for each delivery, each over everything delivered by then, on the warehouse left by the last.
+
+    ``stored`` are raw tables with a ``batch_no``. After each run the storage that no table uses any more is freed.
+    Returns (batch_no, table_name, run_clock, rows_in, rows_out, stored_rows).
+    """
+    targets = dict(zip(validation.TABLE_ORDER, ("dim_patient", "dim_appointment", "fact_treatment"), strict=True))
+    batches = validation._union([stored[name].select("batch_no") for name in validation.TABLE_ORDER]).distinct()
+    rows = []
+    for number, batch in enumerate(sorted(row.batch_no for row in batches.filter("batch_no IS NOT NULL").collect())):
+        start = first_start + number * every
+        extract = {name: df.filter(F.col("batch_no") <= batch) for name, df in stored.items()}
+        metrics = run_batch(extract, warehouse, f"{run_dir.rstrip('/')}/{batch}", start, lambda start=start: start)
+        warehouse.clean_up()
+        rows += [(batch, row.table_name, start, row.rows_in, row.rows_out, warehouse.read(targets[row.table_name]).count())
+                 for row in metrics.collect()]
+    return warehouse.spark.createDataFrame(rows, "batch_no int, table_name string, run_clock timestamp_ntz, "
+                                                 "rows_in bigint, rows_out bigint, stored_rows bigint")
+
+
 def rebuild_from_csv(spark: SparkSession, delivery_dir: str, warehouse: Warehouse, run_dir: str,
                      run_clock: dt.datetime) -> DataFrame:
     """Empty ``warehouse`` and load it from headered CSV deliveries; returns the treatment fact.

@@ -109,22 +109,19 @@ def summary_statistics(clean_appointments: DataFrame, clean_treatments: DataFram
                        exact_median: bool = True) -> DataFrame:
     """Mean, median, population stddev and count of cost and both durations.
 
-    The exact median searches ranks in a few passes over the staged value
-    columns; the three result rows are returned as a small DataFrame.
+    All values go through one search as pairs of metric and value, staged once
+    for the exact medians; the three result rows are a small DataFrame.
     """
-    treatments = clean_treatments.select("cost", "duration_minutes")
-    appointments = clean_appointments.select("duration_minutes")
-    if not exact_median:
-        return (describe_values(treatments, "cost", "cost", False)
-                .unionByName(describe_values(treatments, "treatment_duration_minutes", "duration_minutes", False))
-                .unionByName(describe_values(appointments, "appointment_duration_minutes", "duration_minutes",
-                                             False)))
-    folder = scratch_dir(treatments.sparkSession, "values")
-    treatments, appointments = stage(treatments, f"{folder}/treatments"), stage(appointments, f"{folder}/appointments")
-    parts = [describe_values(treatments, "cost", "cost"),
-             describe_values(treatments, "treatment_duration_minutes", "duration_minutes"),
-             describe_values(appointments, "appointment_duration_minutes", "duration_minutes")]
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    def pairs(df: DataFrame, columns: dict[str, str]) -> DataFrame:
+        items = [F.struct(F.lit(metric).alias("metric"), F.col(c).cast("double").alias("v")) for metric, c in columns.items()]
+        return df.select(F.inline(F.array(*items)))
+
+    in_treatments = {"cost": "cost", "treatment_duration_minutes": "duration_minutes"}
+    in_visits = {"appointment_duration_minutes": "duration_minutes"}
+    values = pairs(clean_treatments, in_treatments).unionByName(pairs(clean_appointments, in_visits))
+    if exact_median:
+        values = stage(values, scratch_dir(values.sparkSession, "values"))
+    return describe_values(values, [*in_treatments, *in_visits], exact_median)
 
 
 def cost_outlier_report(clean_appointments: DataFrame, clean_treatments: DataFrame) -> DataFrame:

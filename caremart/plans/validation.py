@@ -3,23 +3,25 @@ comparison after cleaning.
 
 Findings are rows of one table ``(table_name, check_name, column_name, metric,
 value, detail)``; passing checks are listed too, and no finding stops a run.
-Per table, the null, type and literal checks share one aggregate pass.
+Per table, the null, type and literal checks share one aggregate pass, and the
+duplicate and orphan checks of all tables share one grouping of their keys.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caremart.functions.scalar import nullable_id, null_if_missing, ratio_rounded
 from caremart.operators.quality import (
-    column_kind, duplicate_key_counts as key_counts, missing_counts,
-    orphan_key_counts as orphan_counts, profile_columns,
+    column_kind, duplicate_key_counts as key_counts, holds, key_ledger, missing_counts,
+    orphan_key_counts as orphan_counts, profile_columns, refers_to,
 )
 from caremart.plans.parse import MISSING_TOKENS_SQL, PARSE_RAW_APPOINTMENTS_SQL
 from caremart.plans.transform import (
     TRANSFORM_APPOINTMENTS_SQL, TRANSFORM_PATIENTS_SQL, TRANSFORM_TREATMENTS_SQL,
 )
+from caremart.session import scratch_dir, stage
 from caremart.sources.tables import RAW_ID_COLUMNS, RAW_SCHEMAS, conform
 
 TABLE_ORDER = ("patients", "appointments", "treatments")
@@ -167,25 +169,50 @@ def _profile_findings(raw: dict[str, DataFrame], name: str) -> DataFrame:
             .select(F.lit(name).alias("table_name"), "f.*"))
 
 
+def raw_key_ledger(raw: dict[str, DataFrame]) -> DataFrame:
+    """Which rows of the deliveries hold each id and refer to it, each table read once; spaces are table names."""
+    typed, tables = _typed(raw), []
+    for name in TABLE_ORDER:
+        entries = [holds(name, RAW_ID_COLUMNS[name])]
+        if name in REFERENCES:
+            column, parent, _ = REFERENCES[name]
+            entries.append(refers_to(parent, column, "src_order"))
+        tables.append((_orphan_child(typed, name) if name in REFERENCES else typed[name], entries))
+    return key_ledger(tables)
+
+
+def _key_findings(raw: dict[str, DataFrame], sample_size: int = 10) -> DataFrame:
+    """Duplicate and orphan findings. Only repeated and unknown keys are kept of the ledger, and read again."""
+    repeated, unknown = F.col("held") > 1, (F.col("held") == 0) & F.col("key").isNotNull()
+    spark = raw[TABLE_ORDER[0]].sparkSession
+    bad = stage(raw_key_ledger(raw).filter(repeated | unknown), scratch_dir(spark, "keys"))
+    first = F.row_number().over(Window.partitionBy("space").orderBy("first", "key"))
+    sample = bad.filter(unknown).withColumn("place", first).filter(F.col("place") <= sample_size)
+
+    def total(space: str, which: Column, value: Column) -> Column:
+        return F.coalesce(F.sum(F.when((F.col("space") == space) & which, value)), F.lit(0))
+
+    counts, items = [], []
+    for name, key in RAW_ID_COLUMNS.items():
+        counts += [total(name, repeated, F.col("held")).alias(f"rows_{name}"),
+                   total(name, repeated & F.col("key").isNotNull(), F.lit(1)).alias(f"keys_{name}")]
+        items += [(name, _finding(f"duplicate_{key}", key, "duplicate_row_count", F.col(f"rows_{name}"))),
+                  (name, _finding(f"duplicate_{key}", key, "unique_duplicate_ids", F.col(f"keys_{name}")))]
+    firsts = []
+    for child, (column, parent, _) in REFERENCES.items():
+        counts.append(total(parent, unknown, F.col("named")).alias(f"orphans_{child}"))
+        keys = F.collect_list(F.when(F.col("space") == parent, F.struct("place", "key")))
+        firsts.append(F.transform(F.sort_array(keys), lambda one: one["key"].cast("string")).alias(f"first_{child}"))
+        items.append((child, _finding(f"orphan_{column}", column, "orphan_row_count", F.col(f"orphans_{child}"),
+                                      F.array_join(f"first_{child}", ","))))
+    found = bad.agg(*counts).crossJoin(sample.agg(*firsts))
+    rows = F.array(*[F.struct(F.lit(table).alias("table_name"), item.alias("f")) for table, item in items])
+    return found.select(F.inline(rows)).select("table_name", "f.*")
+
+
 def validate_sources(raw: dict[str, DataFrame]) -> DataFrame:
     """The thirteen checks on the raw deliveries, every finding as a row."""
-    parts, typed = [_profile_findings(raw, n) for n in TABLE_ORDER], _typed(raw)
-    for name in TABLE_ORDER:
-        key = RAW_ID_COLUMNS[name]
-        counts = key_counts(typed[name], name, key)
-        parts.append(counts.select(
-            "table_name",
-            F.explode(F.array(
-                _finding(f"duplicate_{key}", key, "duplicate_row_count", F.col("duplicate_row_count")),
-                _finding(f"duplicate_{key}", key, "unique_duplicate_ids", F.col("unique_duplicate_ids")),
-            )).alias("f")).select("table_name", "f.*"))
-    for child, (column, parent, parent_column) in REFERENCES.items():
-        orphans = orphan_counts(_orphan_child(typed, child), column, typed[parent], parent_column, child)
-        parts.append(orphans.select(
-            "table_name", F.lit(f"orphan_{column}").alias("check_name"), F.lit(column).alias("column_name"),
-            F.lit("orphan_row_count").alias("metric"), F.col("orphan_row_count").alias("value"),
-            F.array_join(F.transform("sample_keys", lambda k: k.cast("string")), ",").alias("detail")))
-    return _union(parts).select(*FINDING_COLUMNS)
+    return _union([*(_profile_findings(raw, n) for n in TABLE_ORDER), _key_findings(raw)]).select(*FINDING_COLUMNS)
 
 
 def quality_report(raw: dict[str, DataFrame], findings: DataFrame | None = None) -> DataFrame:
@@ -219,11 +246,13 @@ def invalid_record_metrics(findings: DataFrame) -> DataFrame:
             .select("table_name", "check_name", F.col("value").alias("invalid_records")))
 
 
-def compare_row_counts(raw: dict[str, DataFrame], clean: dict[str, DataFrame]) -> DataFrame:
-    """Raw vs processed rows per table, rows removed and percent removed (1 decimal)."""
-    processed = _union([clean[n].agg(F.lit(n).alias("table_name"),
-                                     F.count(F.lit(1)).cast("bigint").alias("processed_rows"))
-                        for n in TABLE_ORDER])
+def compare_row_counts(raw: dict[str, DataFrame], counts: dict[str, dict[str, int]]) -> DataFrame:
+    """Raw vs processed rows per table, rows removed and percent removed (1 decimal).
+
+    ``counts`` are those taken while each cleaned table was written.
+    """
+    processed = raw[TABLE_ORDER[0]].sparkSession.createDataFrame(
+        [(name, counts[name]["rows"]) for name in TABLE_ORDER], "table_name string, processed_rows bigint")
     return (source_row_counts(raw).withColumnRenamed("rows_in", "raw_rows")
             .join(processed, "table_name")
             .withColumn("rows_removed", F.col("raw_rows") - F.col("processed_rows"))
@@ -232,11 +261,12 @@ def compare_row_counts(raw: dict[str, DataFrame], clean: dict[str, DataFrame]) -
             .select("table_name", "raw_rows", "processed_rows", "rows_removed", "pct_removed"))
 
 
-def compare_null_counts(raw: dict[str, DataFrame], clean: dict[str, DataFrame]) -> DataFrame:
-    """Nulls before and after cleaning for every column with nulls on either side."""
+def compare_null_counts(raw: dict[str, DataFrame], counts: dict[str, dict[str, int]]) -> DataFrame:
+    """Nulls before and after cleaning for every column with nulls on either side; ``counts`` as above."""
     before = _union([missing_counts(raw[n], n) for n in TABLE_ORDER]).withColumnRenamed("null_count", "raw_nulls")
-    after = _union([missing_counts(clean[n], n) for n in TABLE_ORDER]).withColumnRenamed(
-        "null_count", "processed_nulls")
+    after = before.sparkSession.createDataFrame(
+        [(name, column.removeprefix("missing__"), n) for name in TABLE_ORDER for column, n in counts[name].items()
+         if column != "rows"], "table_name string, column_name string, processed_nulls bigint")
     return (before.join(after, ["table_name", "column_name"], "full")
             .select("table_name", "column_name",
                     F.coalesce("raw_nulls", F.lit(0)).cast("bigint").alias("raw_nulls"),

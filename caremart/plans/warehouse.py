@@ -7,8 +7,11 @@ so readers keep seeing the table as it was, and the load can simply run again.
 A version replaces the whole table (``all``), the months it holds (``months``,
 for the fact, which is partitioned by ``treatment_month``), or adds rows
 (``rows``, for the audit log). Each table commits on its own, and every load is
-idempotent. Older versions stay readable for running queries; remove them by
-the retention rules of the storage.
+idempotent.
+
+Older versions stay readable for running queries. Their age says nothing about
+their use: months that no load touches, and log rows, live in old versions for
+good. ``Warehouse.clean_up`` finds the folders that no table uses any more.
 """
 
 from __future__ import annotations
@@ -26,6 +29,7 @@ from caremart.plans.transform import (
     TRANSFORM_APPOINTMENTS_SQL, TRANSFORM_PATIENTS_SQL, TRANSFORM_TREATMENTS_SQL,
 )
 from caremart.plans.validation import COUNTED_CHECKS, INVALID_RECORD_METRICS_SQL, SOURCE_ROW_COUNTS_SQL
+from caremart.session import list_folder, remove_staging
 from caremart.sources.tables import WAREHOUSE_SCHEMAS, read_table
 
 DEFAULT_RUN_CLOCK = dt.datetime(2026, 7, 1, 3, 0, 0)
@@ -49,30 +53,65 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._written: list[str] = []
 
     def _list(self, path: str) -> list[str]:
-        """Names in a folder of any file system that Spark reads, sorted; none if it does not exist."""
-        context = self.spark.sparkContext
-        folder = context._jvm.org.apache.hadoop.fs.Path(path)
-        files = folder.getFileSystem(context._jsc.hadoopConfiguration())
-        return sorted(one.getPath().getName() for one in files.listStatus(folder)) if files.exists(folder) else []
+        return list_folder(self.spark, path)
 
     def _current(self, name: str) -> list[str]:
-        """The folders that make up a table now."""
-        whole: list[str] = []
-        months: dict[str, str] = {}
-        for version in self._list(f"{self.root}/{name}"):
+        """The folders that make up a table now.
+
+        From the newest version back to the last one that holds the whole table, so a read does not look at
+        everything that was ever written.
+        """
+        folders: dict[str, str] = {}
+        for version in reversed(self._list(f"{self.root}/{name}")):
             folder = f"{self.root}/{name}/{version}"
             held = self._list(folder)
             if "_SUCCESS" not in held:
                 continue  # unfinished or failed
-            if version.endswith("-all"):
-                whole, months = [], {}
             if name in PARTITION_COLUMNS:
-                months |= {month: f"{folder}/{month}" for month in held if "=" in month}
+                folders = {month: f"{folder}/{month}" for month in held if "=" in month} | folders
             else:
-                whole.append(folder)
-        return whole + list(months.values())
+                folders[version] = folder
+            if version.endswith("-all"):
+                break
+        return list(folders.values())
+
+    def unused(self) -> list[str]:
+        """Folders that no table uses any more: replaced versions and months, and writes that failed.
+
+        The last version that holds a whole table stays even when all its months were replaced, as it marks
+        where reading ends.
+        """
+        found = []
+        for name in self._list(self.root):
+            current, started = set(self._current(name)), False
+            for version in reversed([one for one in self._list(f"{self.root}/{name}") if one.startswith("version=")]):
+                folder = f"{self.root}/{name}/{version}"
+                held = self._list(folder)
+                parts = [f"{folder}/{part}" for part in held if "=" in part] if name in PARTITION_COLUMNS else [folder]
+                last_whole = not started and "_SUCCESS" in held and version.endswith("-all")
+                if current.isdisjoint(parts) and not last_whole:
+                    found.append(folder)
+                else:
+                    found += [part for part in parts if part not in current and part != folder]
+                started = started or last_whole
+        return found
+
+    def clean_up(self) -> list[str]:
+        """Delete the unused folders that this object wrote itself; returns the other unused ones.
+
+        Run it when no query reads an older version and no other run writes. What earlier runs wrote is left to
+        the owner of the storage: every folder returned can be deleted without losing a stored row.
+        """
+        left = []
+        for folder in self.unused():
+            if any(f"{folder}/".startswith(f"{own}/") for own in self._written):
+                remove_staging(self.spark, folder)
+            else:
+                left.append(folder)
+        return left
 
     def read(self, name: str) -> DataFrame:
         schema, folders = WAREHOUSE_SCHEMAS[name], self._current(name)
@@ -86,7 +125,9 @@ class Warehouse:
         writer = rows.write
         if name in PARTITION_COLUMNS:
             writer = writer.partitionBy(PARTITION_COLUMNS[name])
-        writer.parquet(f"{self.root}/{name}/version={last + 1:012}-{kind}")
+        folder = f"{self.root}/{name}/version={last + 1:012}-{kind}"
+        self._written.append(folder)
+        writer.parquet(folder)
 
     def reset(self, names=tuple(WAREHOUSE_SCHEMAS)) -> None:
         """Create or empty tables with their declared columns and types."""
@@ -179,9 +220,11 @@ def incoming_dim_doctor(clean_appointments: DataFrame) -> DataFrame:
 
 
 def incoming_dim_appointment(clean_appointments: DataFrame) -> DataFrame:
+    """Visits in warehouse types; those that were not compared come without the overlap flag."""
+    flag = ["overlaps_previous"] if "overlaps_previous" in clean_appointments.columns else []
     return clean_appointments.select(
         "appointment_id", "patient_id", "doctor_id", "start_time", "end_time",
-        to_decimal("duration_minutes", 10, 2).alias("duration_minutes"), "overlaps_previous")
+        to_decimal("duration_minutes", 10, 2).alias("duration_minutes"), *flag)
 
 
 def incoming_fact_treatment(clean_treatments: DataFrame, clean_appointments: DataFrame) -> DataFrame:
@@ -210,18 +253,19 @@ def merge_dim_doctor(stored: DataFrame, incoming: DataFrame, run_clock: dt.datet
     return insert_if_absent(stored, incoming, ["doctor_id"], {"loaded_at": naive_timestamp(run_clock)})
 
 
+def _merge_given_columns(stored: DataFrame, incoming: DataFrame, keys: list[str], flag: str,
+                         run_clock: dt.datetime) -> DataFrame:
+    """Stored rows keep the columns that the input lacks; new rows take their declared defaults."""
+    return upsert(stored, incoming, keys, [c for c in incoming.columns if c not in keys],
+                  {"loaded_at": naive_timestamp(run_clock)} | ({} if flag in incoming.columns else {flag: F.lit(False)}))
+
+
 def merge_dim_appointment(stored: DataFrame, incoming: DataFrame, run_clock: dt.datetime) -> DataFrame:
-    return upsert(stored, incoming, ["appointment_id"],
-                  ["patient_id", "doctor_id", "start_time", "end_time", "duration_minutes", "overlaps_previous"],
-                  {"loaded_at": naive_timestamp(run_clock)})
+    return _merge_given_columns(stored, incoming, ["appointment_id"], "overlaps_previous", run_clock)
 
 
 def merge_fact_treatment(stored: DataFrame, incoming: DataFrame, run_clock: dt.datetime) -> DataFrame:
-    """Stored rows keep the columns that the input lacks; new rows take their declared defaults."""
-    keys = ["treatment_id", "treatment_month"]
-    return upsert(stored, incoming, keys, [c for c in incoming.columns if c not in keys],
-                  {"loaded_at": naive_timestamp(run_clock)}
-                  | ({} if "is_cost_outlier" in incoming.columns else {"is_cost_outlier": F.lit(False)}))
+    return _merge_given_columns(stored, incoming, ["treatment_id", "treatment_month"], "is_cost_outlier", run_clock)
 
 
 # Loads: merge, check, publish. Each returns the number of rows submitted.

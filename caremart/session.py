@@ -110,8 +110,14 @@ def list_files(spark: SparkSession, path: str) -> list[str]:
     return names
 
 
+def list_folder(spark: SparkSession, path: str) -> list[str]:
+    """Names in a folder of any file system that Spark reads, sorted; none if it does not exist."""
+    folder, files = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path), file_system(spark, path)
+    return sorted(one.getPath().getName() for one in files.listStatus(folder)) if files.exists(folder) else []
+
+
 def remove_staging(spark: SparkSession, path: str) -> None:
-    """Delete a staging folder that this run created itself.
+    """Delete a folder that this run created itself.
 
     Uses the Hadoop file system of the path (local, HDFS, object stores).
     Where no JVM gateway is available the folder is left for the

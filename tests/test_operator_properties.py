@@ -3,12 +3,14 @@ on generated rows with a hot group, ties, nested and negative intervals."""
 
 import datetime as dt
 import random
+import statistics
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from caremart.operators.metrics import (
-    median_exact, flag_overlaps_previous, kth_smallest, overlapping_interval_pairs, top_fraction_by_rank,
+    describe_values, flag_overlaps_previous, kth_smallest, overlapping_interval_pairs, top_fraction_by_rank,
 )
 from caremart.operators.cleaning import dedup_keep_first
 
@@ -94,14 +96,38 @@ def test_kth_smallest_is_exact(spark):
     assert kth_smallest(df, ranks) == {k: ordered[k - 1] for k in ranks}
 
 
-def test_median_exact(spark):
+def test_medians_of_many_metrics_at_once(spark):
     rng = random.Random(9)
-    for n in (1, 2, 7, 5000, 5001):
-        vals = [rng.choice([rng.random() * 100, 42.0, -3.5]) for _ in range(n)]
-        df = spark.createDataFrame([(v,) for v in vals] + [(None,)], "v double")
-        s = sorted(vals)
-        want = (s[(n - 1) // 2] + s[n // 2]) / 2
-        assert median_exact(df, "v", n) == want
+    values = {str(n): [rng.choice([rng.random() * 100, 42.0, -3.5]) for _ in range(n)] for n in (1, 2, 7, 3000, 3001, 0)}
+    df = spark.createDataFrame([(m, v) for m, vals in values.items() for v in [*vals, None]], "metric string, v double")
+    found = {row["metric"]: row for row in describe_values(df, [*values, "unknown"]).collect()}
+    assert found["0"][1:] == found["unknown"][1:] == (None, None, None, 0)
+    for metric, vals in values.items():
+        if vals:
+            assert found[metric]["median"] == statistics.median(vals) and found[metric]["count"] == len(vals)
+            assert found[metric]["stddev"] == pytest.approx(statistics.pstdev(vals))
+
+
+def rows_made(node, name):
+    """Output rows of all operators of one kind in a plan that has run; finished stages hold their plans apart."""
+    if node.nodeName() == "AdaptiveSparkPlan":
+        return rows_made(node.executedPlan(), name)
+    if node.nodeName().endswith("QueryStage"):
+        return rows_made(node.plan(), name)
+    own = [node.metrics().apply("numOutputRows").value()] if node.nodeName() == name else []
+    children = node.children()
+    return own + [n for at in range(children.size()) for n in rows_made(children.apply(at), name)]
+
+
+def test_rows_look_for_partners_only_at_widths_that_occur(spark):
+    day = dt.datetime(2025, 3, 1)
+    ordinary = [(1, n, day + dt.timedelta(minutes=7 * n), day + dt.timedelta(minutes=7 * n + 5)) for n in range(300)]
+    df = spark.createDataFrame(ordinary, "g long, id long, s timestamp_ntz, e timestamp_ntz")
+    pairs = overlapping_interval_pairs(df, "g", "id", "s", "e", bucket_minutes=60 * 24)
+    assert pairs.collect() == []
+    plan = pairs._jdf.queryExecution().executedPlan()
+    made = rows_made(plan, "Generate")
+    assert len(made) == 2 and min(made) == 300 and max(made) <= 303
 
 
 def test_dedup_does_not_depend_on_partitioning(spark):

@@ -9,6 +9,8 @@ import re
 import pytest
 
 from caremart import jobs
+from caremart.plans import audits, validation
+from caremart.sources.tables import read_raw, read_table
 from tests.sql_check import data_dir
 
 READ_ONLY_JOBS = [
@@ -39,6 +41,14 @@ def test_plan_shape(spark, name):
         assert partition_spec.strip(), f"unpartitioned window in {name}"
 
 
+def test_tables_are_read_once_for_all_their_keys(spark):
+    stored = [read_table(spark, data_dir("sf0.001"), n) for n in ("dim_patient", "dim_doctor", "dim_appointment", "fact_treatment")]
+    raw = read_raw(spark, data_dir("sf0.001"))
+    for df, scans in ((audits.audit_summary(*stored), 4), (audits.constraint_violations(*stored), 4),
+                      (validation.raw_key_ledger(raw), 3)):
+        assert len(re.findall(r"^\(\d+\) Scan parquet", plan_text(df), re.M)) == scans
+
+
 def test_month_range_is_pushed_to_the_scan(spark):
     text = plan_text(jobs.treatments_in_months(spark, data_dir("sf0.001")))
     pushed = [line for line in text.splitlines() if "PushedFilters" in line][0]

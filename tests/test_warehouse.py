@@ -177,3 +177,83 @@ def test_reset_creates_empty_tables_with_declared_types(spark, tmp_path):
         df = wh.read(name)
         assert df.count() == 0
         assert [(f.name, f.dataType) for f in df.schema.fields] == [(f.name, f.dataType) for f in schema.fields]
+
+
+def folders(tmp_path, name):
+    return {os.path.relpath(path, tmp_path / "wh" / name) for path, _, _ in os.walk(tmp_path / "wh" / name)} - {"."}
+
+
+def test_clean_up_keeps_every_stored_row_and_frees_the_rest(spark, tmp_path):
+    """Old months, log rows and the versions of earlier runs stay, however many loads follow."""
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    wh.seed_from(data_dir("odd"))
+    earlier = {name: folders(tmp_path, name) for name in ("dim_patient", "fact_treatment", "etl_audit_log")}
+    wh = Warehouse(spark, str(tmp_path / "wh"))  # a later run
+    log = wh.read("etl_audit_log").limit(1)
+    for _ in range(6):
+        wh.publish("dim_patient", wh.read("dim_patient"))
+        months = wh.read("fact_treatment").filter("treatment_month >= '2025-06-01'")
+        wh.publish("fact_treatment", months, months_only=True)
+        wh.append("etl_audit_log", log)
+    before = {name: rows(wh.read(name)) for name in warehouse.LOAD_ORDER + ("etl_audit_log",)}
+    left = wh.clean_up()
+    assert {name: rows(wh.read(name)) for name in before} == before
+    assert set(left) == set(wh.unused()) and all(folder.removeprefix(f"{wh.root}/").split("/", 1)[1] in earlier[
+        folder.removeprefix(f"{wh.root}/").split("/")[0]] for folder in left)
+    assert len([one for one in os.listdir(tmp_path / "wh" / "dim_patient") if "-all" in one]) == 2
+    assert len([one for one in os.listdir(tmp_path / "wh" / "fact_treatment") if "-months" in one]) == 1
+    assert len([one for one in os.listdir(tmp_path / "wh" / "etl_audit_log") if "-rows" in one]) == 6
+
+
+def test_months_replaced_one_by_one_do_not_come_back(spark, tmp_path):
+    """A whole version whose months were all replaced still hides the versions before it."""
+    root = str(tmp_path / "wh")
+    Warehouse(spark, root).seed_from(data_dir("odd"), ["fact_treatment"])
+    wh = Warehouse(spark, root)
+    one_month = wh.read("fact_treatment").filter("treatment_month = '2025-01-01'")
+    wh.publish("fact_treatment", one_month)
+    wh.publish("fact_treatment", one_month, months_only=True)
+    kept = rows(wh.read("fact_treatment"))
+    assert kept and not wh.clean_up() == []
+    assert rows(wh.read("fact_treatment")) == kept
+
+
+def test_visits_without_a_flag_take_the_default_and_change_no_stored_flag(spark, wh):
+    day = dt.datetime(2026, 1, 1)
+    stored = spark.createDataFrame([(1, 1, 1, day, day, None, True, T0), (2, 1, 1, day, day, None, None, T0)],
+                                   wh.read("dim_appointment").schema)
+    visits = spark.createDataFrame([(1, 5, 1, day, day, 0.125), (2, 6, 1, day, day, 3.0), (3, 7, 1, day, day, 4.0)],
+                                   "appointment_id long, patient_id long, doctor_id long, start_time timestamp_ntz, "
+                                   "end_time timestamp_ntz, duration_minutes double")
+    merged = warehouse.merge_dim_appointment(stored, warehouse.incoming_dim_appointment(visits), T1)
+    assert [(r.appointment_id, r.patient_id, float(r.duration_minutes), r.overlaps_previous, r.loaded_at)
+            for r in merged.orderBy("appointment_id").collect()] == [
+        (1, 5, 0.13, True, T0), (2, 6, 3.0, None, T0), (3, 7, 4.0, False, T1)]
+
+
+def test_runs_after_each_delivery_end_like_one_load(spark, tmp_path):
+    folder = data_dir("odd")
+    nightly, once = Warehouse(spark, str(tmp_path / "nightly")), Warehouse(spark, str(tmp_path / "once"))
+    for one in (nightly, once):
+        one.seed_from(folder)
+    stored_log = once.read("etl_audit_log").count()
+    raw = {name: df.withColumn("batch_no", F.when(F.col("batch_no") > 4, 4).otherwise(1).cast("int"))
+           for name, df in read_raw(spark, folder).items()}
+    found = etl.run_after_each_delivery(raw, nightly, str(tmp_path / "runs"), T0).collect()
+    _load(spark, once, folder)
+    without_clock = lambda one: {name: rows(one.read(name).drop("loaded_at")) for name in warehouse.LOAD_ORDER}
+    assert without_clock(nightly) == without_clock(once)
+    assert [(r.batch_no, r.run_clock) for r in found] == [(1, T0)] * 3 + [(4, T0 + dt.timedelta(days=1))] * 3
+    assert nightly.read("etl_audit_log").count() == stored_log + 14
+    assert {r.table_name: r.stored_rows for r in found if r.batch_no == 4} == {
+        "patients": once.read("dim_patient").count(), "appointments": once.read("dim_appointment").count(),
+        "treatments": once.read("fact_treatment").count()}
+    assert nightly.unused() == []
+
+
+def test_rows_without_a_readable_key_are_kept_apart(spark):
+    raw = read_raw(spark, data_dir("odd"))
+    raw["appointments"] = raw["appointments"].withColumn("doctor_id", F.when(F.col("src_order") % 3 > 0, F.col("doctor_id")))
+    found = etl.unreadable_keys(raw).groupBy("table_name").count().collect()
+    assert {r.table_name: r["count"] for r in found} == {
+        "appointments": raw["appointments"].filter("doctor_id IS NULL OR appointment_id IS NULL").count()}
