@@ -108,6 +108,16 @@ def patient_ages(spark: SparkSession, data_dir: str) -> DataFrame:
     return transform_plan.patient_ages(_clean(spark, data_dir)["patients"])
 
 
+def patient_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each patient's record over the deliveries."""
+    return transform_plan.patient_history(read_table(spark, data_dir, "patients"))
+
+
+def patient_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One wide row per cleaned patient."""
+    return transform_plan.patient_overview(_clean_once(spark, data_dir))
+
+
 def cost_per_patient_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spend per named patient straight from the dirty deliveries."""
     return transform_plan.cost_per_patient_from_raw(_for_sums(spark, data_dir))
@@ -177,6 +187,16 @@ def doctor_monthly_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.doctor_monthly_utilisation(read_table(spark, data_dir, "dim_appointment"))
 
 
+def doctor_busy_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unbroken stretches in which a doctor is booked, with the most visits booked at once."""
+    return analytics.doctor_busy_periods(read_table(spark, data_dir, "dim_appointment"))
+
+
+def quality_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of invalid rows per check over all logged runs."""
+    return analytics.quality_trend(read_table(spark, data_dir, "etl_audit_log"))
+
+
 # Warehouse audits.
 
 def audit_orphan_treatments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -367,6 +387,27 @@ def nightly_runs(spark: SparkSession, data_dir: str, wh: warehouse.Warehouse | N
                                        scratch_dir(spark, "nightly"), first_start)
 
 
+def refresh_derived_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """fact_treatment after all stored scores and flags were recomputed together."""
+    return maintenance.refresh_derived_columns(_warehouse(spark, data_dir, ["dim_appointment", "fact_treatment"]))
+
+
+def purge_expired_patients(spark: SparkSession, data_dir: str, cutoff: dt.datetime = dt.datetime(2025, 1, 1)) -> DataFrame:
+    """Rows removed per table with the patients who had no visit since ``cutoff``."""
+    return maintenance.purge_expired_patients(
+        _warehouse(spark, data_dir, ["dim_patient", "dim_appointment", "fact_treatment"]), cutoff)
+
+
+def withdraw_delivery(spark: SparkSession, data_dir: str, batch_no: int = 1) -> DataFrame:
+    """Records that change when one delivery is taken out of a warehouse loaded with all of them."""
+    raw, wh = read_raw(spark, data_dir), warehouse.Warehouse(spark, scratch_dir(spark, "warehouse"))
+    wh.reset()
+    warehouse.load_star_schema(wh, etl.clean_delivery(spark, raw, scratch_dir(spark, "clean")), warehouse.DEFAULT_RUN_CLOCK)
+    others = {name: df.filter(F.col("batch_no") != batch_no) for name, df in raw.items()}
+    rest = etl.clean_delivery(spark, others, scratch_dir(spark, "clean"))
+    return maintenance.withdraw_delivery(wh, rest, warehouse.DEFAULT_RUN_CLOCK)
+
+
 def repair_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows added to and removed from each table by a repair of the stored warehouse."""
     return maintenance.repair_warehouse(_warehouse(spark, data_dir, warehouse.LOAD_ORDER), warehouse.DEFAULT_RUN_CLOCK)

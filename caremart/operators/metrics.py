@@ -66,8 +66,27 @@ def previous_in_sequence(df: DataFrame, group_cols: Sequence[str], order_cols: S
     return out.drop("_bucket", "_pos", "_lag", "_prev_last")
 
 
+def running_in_sequence(df: DataFrame, group_cols: Sequence[str], order_col: str, bucket: Column, value_col: str,
+                        aggregate: Callable[[str], Column], combine: Callable[[Column, Column], Column],
+                        out_col: str) -> DataFrame:
+    """Add a running ``aggregate`` of ``value_col``, in the order of ``order_col`` within each group.
+
+    As in ``previous_in_sequence``, a window covers one (group, bucket), and
+    what all earlier buckets of the group add up to comes from a small summary;
+    ``combine`` joins the two.
+    """
+    group_cols = list(group_cols)
+    df = df.withColumn("_bucket", bucket)
+    inner = Window.partitionBy(*group_cols, "_bucket").orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
+    before = Window.partitionBy(*group_cols).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (df.groupBy(*group_cols, "_bucket").agg(aggregate(value_col).alias("_whole"))
+               .select(*group_cols, "_bucket", aggregate("_whole").over(before).alias("_carried")))
+    return (df.withColumn("_running", aggregate(value_col).over(inner)).join(carried, [*group_cols, "_bucket"])
+            .withColumn(out_col, combine(F.col("_running"), F.col("_carried"))).drop("_bucket", "_running", "_carried"))
+
+
 def flag_overlaps_previous(df: DataFrame, group_col: str | Sequence[str], start_col: str, end_col: str,
-                           tiebreak_col: str, out_col: str = "overlaps_previous") -> DataFrame:
+                           tiebreak_col: str | Sequence[str], out_col: str = "overlaps_previous") -> DataFrame:
     """Flag rows that start strictly before the previous row of their group ends.
 
     Order within a group is (start, tiebreak). The first row of a group, rows
@@ -75,8 +94,9 @@ def flag_overlaps_previous(df: DataFrame, group_col: str | Sequence[str], start_
     touching intervals do not overlap.
     """
     groups = [group_col] if isinstance(group_col, str) else list(group_col)
+    ties = [tiebreak_col] if isinstance(tiebreak_col, str) else list(tiebreak_col)
     hour = F.floor(epoch_micros(start_col) / F.lit(3_600_000_000))
-    with_prev = previous_in_sequence(df, groups, [start_col, tiebreak_col], hour, end_col, "_prev_end")
+    with_prev = previous_in_sequence(df, groups, [start_col, *ties], hour, end_col, "_prev_end")
     flag = F.coalesce(F.col(start_col) < F.col("_prev_end"), F.lit(False))
     has_group = F.lit(True)
     for g in groups:

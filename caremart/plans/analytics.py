@@ -10,13 +10,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caremart.functions.scalar import month_start, ratio_rounded
 from caremart.operators.metrics import (
-    flag_overlaps_previous, overlapping_interval_pairs, top_fraction_by_rank,
+    flag_overlaps_previous, overlapping_interval_pairs, running_in_sequence, top_fraction_by_rank,
 )
+from caremart.plans.validation import COUNTED_CHECKS
 
 DEFAULT_VISIT_THRESHOLD = 5
 DEFAULT_TOP_FRACTION = 0.01
@@ -193,6 +194,48 @@ def stored_overlap_flag_check(appointments: DataFrame) -> DataFrame:
         F.count_if(stored != F.col("_recomputed")).alias("mismatched"))
 
 
+def doctor_busy_periods(appointments: DataFrame) -> DataFrame:
+    """Unbroken stretches in which a doctor is booked, with their visits and the most at one instant.
+
+    Every visit adds one at its start and takes one away at its end; a stretch lasts while the running total is
+    above zero. Times of one visit that overlap or touch count as one. Totals run within days and are carried over
+    from day to day, so a busy doctor is spread over many tasks.
+    """
+    visit = Window.partitionBy("doctor_id", "appointment_id").orderBy("start_time", "end_time")
+    booked = appointments.filter(F.col("end_time") > F.col("start_time")).select(
+        "doctor_id", "appointment_id", "start_time", "end_time").distinct()
+    until = F.max("end_time").over(visit.rowsBetween(Window.unboundedPreceding, -1))
+    apart = F.sum(F.when(F.col("start_time") <= until, 0).otherwise(1)).over(visit)
+    visits = (booked.withColumn("part", apart).groupBy("doctor_id", "appointment_id", "part")
+              .agg(F.min("start_time").alias("start_time"), F.max("end_time").alias("end_time")))
+    edges = F.array(F.struct(F.col("start_time").alias("at"), F.lit(1).alias("step")),
+                    F.struct(F.col("end_time").alias("at"), F.lit(-1).alias("step")))
+    steps = visits.select("doctor_id", F.inline(edges)).groupBy("doctor_id", "at").agg(F.sum("step").alias("step"))
+    day = F.to_date("at")
+    depth = running_in_sequence(steps, ["doctor_id"], "at", day, "step", F.sum,
+                                lambda own, carried: own + F.coalesce(carried, F.lit(0)), "depth")
+    begun = depth.withColumn("began", F.when((F.col("depth") > 0) & (F.col("depth") == F.col("step")), F.col("at")))
+    placed = running_in_sequence(begun, ["doctor_id"], "at", day, "began", F.max, F.coalesce, "busy_from")
+    periods = placed.groupBy("doctor_id", "busy_from").agg(F.max("at").alias("busy_to"), F.max("depth").alias("peak_visits"))
+    counts = (visits.join(placed.select("doctor_id", F.col("at").alias("start_time"), "busy_from"), ["doctor_id", "start_time"])
+              .groupBy("doctor_id", "busy_from").agg(F.countDistinct("appointment_id").alias("visit_count")))
+    return periods.join(counts, ["doctor_id", "busy_from"]).select(
+        "doctor_id", "busy_from", "busy_to", "visit_count", "peak_visits")
+
+
+def quality_trend(audit_log: DataFrame) -> DataFrame:
+    """Share of invalid rows per run and counted check, beside the latest earlier share; gaps in the log included."""
+    checks = F.array(*[F.struct(F.lit(t).alias("table_name"), F.lit(c).alias("check_name")) for t, c, _ in COUNTED_CHECKS])
+    due = audit_log.select("run_started_at").distinct().select("run_started_at", F.inline(checks))
+    keys = ["run_started_at", "table_name", "check_name"]
+    logged = audit_log.groupBy(*keys).agg(F.max_by(F.struct("invalid_records", "rows_in"), "audit_id").alias("row"))
+    share = F.when(F.col("row.rows_in") != 0, F.lit(100.0) * F.col("row.invalid_records") / F.col("row.rows_in"))
+    earlier = Window.partitionBy("table_name", "check_name").orderBy("run_started_at").rowsBetween(Window.unboundedPreceding, -1)
+    return due.join(logged, keys, "left").withColumn("invalid_pct", share).select(
+        *keys, F.col("row").isNotNull().alias("is_logged"), F.col("row.invalid_records").alias("invalid_records"), "invalid_pct",
+        F.last("invalid_pct", ignorenulls=True).over(earlier).alias("previous_pct"))
+
+
 # The same results as SQL (DuckDB dialect), which the tests compare with the jobs, over the stored tables.
 TREATMENTS_IN_MONTHS_SQL = """
 SELECT * FROM fact_treatment
@@ -297,3 +340,17 @@ FROM (SELECT overlaps_previous,
                  false) AS recomputed
       FROM dim_appointment WHERE start_time IS NOT NULL AND end_time IS NOT NULL)
 """
+
+QUALITY_TREND_SQL = f"""
+WITH checks(table_name, check_name) AS (VALUES {", ".join(f"('{t}', '{c}')" for t, c, _ in COUNTED_CHECKS)}),
+due AS (SELECT * FROM (SELECT DISTINCT run_started_at FROM etl_audit_log) CROSS JOIN checks),
+logged AS (
+  SELECT * FROM etl_audit_log
+  QUALIFY row_number() OVER (PARTITION BY run_started_at, table_name, check_name ORDER BY audit_id DESC) = 1),
+shares AS (
+  SELECT d.*, l.audit_id IS NOT NULL AS is_logged, l.invalid_records, 100.0::DOUBLE * l.invalid_records / nullif(l.rows_in, 0) AS pct
+  FROM due d LEFT JOIN logged l USING (run_started_at, table_name, check_name))
+SELECT s.*, (SELECT p.pct FROM shares p WHERE p.table_name = s.table_name AND p.check_name = s.check_name AND p.pct IS NOT NULL
+             AND p.run_started_at < s.run_started_at ORDER BY p.run_started_at DESC LIMIT 1) AS previous_pct
+FROM shares s
+"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caremart.functions.scalar import month_label, patient_age, to_decimal
@@ -160,6 +160,47 @@ def cost_per_patient_from_raw(clean: dict[str, DataFrame]) -> DataFrame:
             .orderBy(F.desc_nulls_first("total_cost"), "patient_id"))
 
 
+def patient_history(patients: DataFrame) -> DataFrame:
+    """Every version of a patient's record, with the delivery that began it and the one that replaced it.
+
+    The first row of a patient in a delivery states their record, unless it is incomplete.
+    """
+    stated = drop_required_nulls(dedup_keep_first(parse_raw_patients(patients), ["patient_id", "batch_no"]), PATIENT_REQUIRED)
+    in_order = Window.partitionBy("patient_id").orderBy("batch_no")  # at most one row per delivery
+    record = F.struct("patient_name", "dob", "gender")
+    begun = stated.withColumn("_before", F.lag(record).over(in_order)).filter(~record.eqNullSafe(F.col("_before")))
+    return begun.select("patient_id", F.row_number().over(in_order).alias("version_no"), "patient_name", "dob", "gender",
+                        F.col("batch_no").alias("from_batch"), F.lead("batch_no").over(in_order).alias("to_batch"))
+
+
+def patient_overview(clean: dict[str, DataFrame], as_of: dt.date = DEFAULT_AS_OF,
+                     threshold: int = DEFAULT_VISIT_THRESHOLD) -> DataFrame:
+    """One row per cleaned patient with age, visits, doctors, treatments and spend.
+
+    Treatments are summed per visit and type before they meet the visits, and visits per doctor before they are
+    summed per patient, so no busy visit or patient reaches a join or a distinct count unreduced.
+    """
+    visits = (clean["appointments"].groupBy("patient_id", "doctor_id")
+              .agg(F.count("*").alias("n"), F.min("start_time").alias("first"), F.max("start_time").alias("last"))
+              .groupBy("patient_id").agg(F.sum("n").alias("visit_count"), F.min("first").alias("first_visit"),
+                                         F.max("last").alias("last_visit"), F.count("doctor_id").alias("doctor_count")))
+    sums = [F.sum("n").alias("n"), F.sum("cost").alias("cost"), F.sum("outliers").alias("outliers")]
+    per_visit = clean["treatments"].groupBy("appointment_id", "treatment_type").agg(
+        F.count("*").alias("n"), F.sum("cost").alias("cost"), F.count_if("is_cost_outlier").alias("outliers"))
+    treated = (per_visit.join(clean["appointments"].select("appointment_id", "patient_id"), "appointment_id")
+               .groupBy("patient_id", "treatment_type").agg(*sums))
+    main = F.min(F.when(F.col("treatment_type").isNotNull(), F.struct(-F.col("n"), "treatment_type")))
+    spent = treated.groupBy("patient_id").agg(*sums, main["treatment_type"].alias("main_treatment_type"))
+    none = F.lit(0).cast("bigint")
+    return clean["patients"].join(visits, "patient_id", "left").join(spent, "patient_id", "left").select(
+        "patient_id", "patient_name", patient_age("dob", F.lit(as_of)).alias("age"),
+        F.coalesce("visit_count", none).alias("visit_count"), "first_visit", "last_visit",
+        F.coalesce("doctor_count", none).alias("doctor_count"),
+        F.coalesce(F.col("visit_count") > threshold, F.lit(False)).alias("is_frequent_visitor"),
+        F.coalesce("n", none).alias("treatment_count"), F.coalesce("cost", F.lit(0.0)).alias("total_cost"),
+        F.coalesce("outliers", none).alias("outlier_count"), "main_treatment_type")
+
+
 # The same results as SQL (DuckDB dialect), which the tests compare with the jobs, for the cleaned tables and their summaries.
 TRANSFORM_PATIENTS_SQL = f"""
 SELECT patient_id, patient_name, dob, gender FROM (
@@ -256,3 +297,33 @@ FROM ({TRANSFORM_TREATMENTS_SQL}) t JOIN ({TRANSFORM_APPOINTMENTS_SQL}) a USING
 WHERE t.is_cost_outlier
 ORDER BY abs(t.cost_zscore) DESC, t.treatment_id
 """
+
+PATIENT_HISTORY_SQL = f"""
+WITH stated AS (
+  SELECT * FROM (SELECT * FROM ({PARSE_RAW_PATIENTS_SQL})
+                 QUALIFY row_number() OVER (PARTITION BY patient_id, batch_no ORDER BY src_order) = 1)
+  WHERE patient_name IS NOT NULL AND dob IS NOT NULL AND gender IS NOT NULL),
+begun AS (
+  SELECT * FROM stated WINDOW w AS (PARTITION BY patient_id ORDER BY batch_no)
+  QUALIFY row_number() OVER w = 1 OR patient_name <> lag(patient_name) OVER w OR dob <> lag(dob) OVER w OR gender <> lag(gender) OVER w)
+SELECT patient_id, row_number() OVER w AS version_no, patient_name, dob, gender, batch_no AS from_batch,
+  lead(batch_no) OVER w AS to_batch
+FROM begun WINDOW w AS (PARTITION BY patient_id ORDER BY batch_no)
+"""
+
+PATIENT_OVERVIEW_SQL = f"""
+WITH p AS ({TRANSFORM_PATIENTS_SQL}), a AS ({TRANSFORM_APPOINTMENTS_SQL}), t AS ({TRANSFORM_TREATMENTS_SQL}),
+ages AS ({PATIENT_AGES_SQL}), treated AS (SELECT t.*, a.patient_id FROM t JOIN a USING (appointment_id))
+SELECT p.patient_id, p.patient_name, ages.age,
+  (SELECT count(*) FROM a WHERE a.patient_id = p.patient_id) AS visit_count,
+  (SELECT min(start_time) FROM a WHERE a.patient_id = p.patient_id) AS first_visit,
+  (SELECT max(start_time) FROM a WHERE a.patient_id = p.patient_id) AS last_visit,
+  (SELECT count(DISTINCT doctor_id) FROM a WHERE a.patient_id = p.patient_id) AS doctor_count,
+  (SELECT count(*) FROM a WHERE a.patient_id = p.patient_id) > 5 AS is_frequent_visitor,
+  (SELECT count(*) FROM treated t WHERE t.patient_id = p.patient_id) AS treatment_count,
+  (SELECT coalesce(sum(cost), 0) FROM treated t WHERE t.patient_id = p.patient_id) AS total_cost,
+  (SELECT count(*) FILTER (WHERE is_cost_outlier) FROM treated t WHERE t.patient_id = p.patient_id) AS outlier_count,
+  (SELECT treatment_type FROM treated t WHERE t.patient_id = p.patient_id AND treatment_type IS NOT NULL
+   GROUP BY treatment_type ORDER BY count(*) DESC, treatment_type LIMIT 1) AS main_treatment_type
+FROM p JOIN ages USING (patient_id)
+"""

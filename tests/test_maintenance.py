@@ -1,10 +1,13 @@
 # Names, visits and costs in these tests are made up.
 import datetime as dt
+import itertools
+import random
+from collections import defaultdict
 
 import pytest
 
 from caremart import jobs
-from caremart.plans import analytics, feedback, maintenance, warehouse
+from caremart.plans import analytics, etl, feedback, maintenance, warehouse
 from caremart.plans.audits import audit_summary
 from caremart.sources.tables import DIM_APPOINTMENT, RAW_APPOINTMENTS, RAW_PATIENTS, RAW_TREATMENTS, read_raw
 from tests.sql_check import data_dir
@@ -119,3 +122,80 @@ def test_unscored_treatments_keep_stored_scores(spark, tmp_path):
         assert (row.is_cost_outlier, row.loaded_at) == scores and (before or row.cost_zscore is None)
     warehouse.load_fact_treatment(wh, unscored, clean["appointments"], T0, check_references=False)
     assert rows(wh.read("fact_treatment")) == sorted(map(tuple, loaded), key=str)
+
+
+def test_busy_periods_equal_minute_by_minute_counts(spark):
+    draw, day = random.Random(4), dt.datetime(2025, 3, 1, 22)
+    visits = []
+    for n in range(220):
+        start = day + dt.timedelta(minutes=draw.randrange(6000))
+        length = draw.choice([-5, 0, 10, 10, 25, 60, 1500 if n % 50 == 0 else 5])
+        visits.append((n if draw.random() < 0.8 else n // 2, draw.randrange(4), start, start + dt.timedelta(minutes=length)))
+    visits += visits[:20] + [(999, 1, None, day), (998, 1, day, None)]
+    df = spark.createDataFrame(visits, "appointment_id long, doctor_id long, start_time timestamp_ntz, end_time timestamp_ntz")
+    expected = []
+    for doctor in range(4):
+        under_way = defaultdict(set)
+        for key, who, start, end in visits:
+            if who == doctor and start and end:
+                for minute in range(int((end - start).total_seconds() // 60)):
+                    under_way[start + dt.timedelta(minutes=minute)].add(key)
+        minutes = sorted(under_way)
+        edges = [n for n, one in enumerate(minutes) if n == 0 or one - minutes[n - 1] > dt.timedelta(minutes=1)]
+        for low, high in itertools.pairwise([*edges, len(minutes)]):
+            keys = [under_way[one] for one in minutes[low:high]]
+            expected.append((doctor, minutes[low], minutes[high - 1] + dt.timedelta(minutes=1), len(set().union(*keys)), max(map(len, keys))))
+    assert rows(analytics.doctor_busy_periods(df)) == sorted(expected, key=str)
+
+
+def test_refreshed_overlap_flags_follow_the_plain_rule_and_stay(spark, tmp_path):
+    wh = stored_copy(spark, data_dir("odd"), tmp_path)
+    maintenance.refresh_derived_columns(wh)
+    found, expected = wh.read("dim_appointment").collect(), []
+    by_doctor = defaultdict(list)
+    for row in found:
+        by_doctor[row.doctor_id].append(row)
+    for visits in by_doctor.values():
+        placed = sorted((row for row in visits if row.start_time),
+                        key=lambda row: (row.start_time, row.appointment_id, row.end_time is not None, row.end_time))
+        ends = [None, *(row.end_time for row in placed)]
+        expected += [(row.appointment_id, row.start_time, bool(end and row.start_time < end)) for row, end in zip(placed, ends)]
+        expected += [(row.appointment_id, None, False) for row in visits if not row.start_time]
+    assert sorted(((r.appointment_id, r.start_time, r.overlaps_previous) for r in found), key=str) == sorted(expected, key=str)
+    fact = rows(wh.read("fact_treatment"))
+    maintenance.refresh_derived_columns(wh)
+    assert rows(wh.read("dim_appointment")) == sorted(map(tuple, found), key=str) and rows(wh.read("fact_treatment")) == fact
+
+
+def test_purged_patients_leave_no_row_in_storage(spark, tmp_path):
+    wh, cutoff = stored_copy(spark, data_dir("sf0.001"), tmp_path), dt.datetime(2025, 1, 1)
+    last = wh.read("dim_appointment").groupBy("patient_id").agg({"start_time": "max"}).collect()
+    expired = [patient for patient, start in last if start and start < cutoff]
+    removed = maintenance.purge_expired_patients(wh, cutoff).collect()
+    assert all(row.rows_removed > 0 for row in removed)
+    for name in ("dim_patient", "dim_appointment"):
+        stored = spark.read.parquet(f"{wh.root}/{name}")  # all versions
+        assert stored.count() and stored.filter(stored.patient_id.isin(expired)).count() == 0
+    assert all(row.rows_removed == 0 for row in maintenance.purge_expired_patients(wh, cutoff).collect())
+
+
+def test_withdrawn_delivery_leaves_what_the_others_give(spark, tmp_path):
+    raw = read_raw(spark, data_dir("odd"))
+    wh, others = (warehouse.Warehouse(spark, str(tmp_path / name)) for name in ("wh", "others"))
+    rest = etl.clean_delivery(spark, {name: df.filter("batch_no <> 1") for name, df in raw.items()}, str(tmp_path / "rest"))
+    for one, clean in ((wh, etl.clean_delivery(spark, raw, str(tmp_path / "all"))), (others, rest)):
+        one.reset()
+        warehouse.load_star_schema(one, clean, T0)
+    before = {name: {r[0]: r for r in wh.read(name).collect()} for name in AUDITED}
+    found = {(r.table_name, r.record_id): r.change for r in maintenance.withdraw_delivery(wh, rest, T0).collect()}
+    expected = {}
+    for name in AUDITED:
+        assert rows(wh.read(name)) == rows(others.read(name))
+        after = {r[0]: r for r in wh.read(name).collect()}
+        plain = lambda row: [v for c, v in row.asDict().items() if c not in ("overlaps_previous", "is_cost_outlier", "cost_zscore")]
+        for key in before[name].keys() | after.keys():
+            if key not in after or key not in before[name]:
+                expected[name, key] = "added" if key in after else "removed"
+            elif plain(after[key]) != plain(before[name][key]):
+                expected[name, key] = "changed"
+    assert found == expected and {"removed", "added"} <= set(found.values())

@@ -4,7 +4,7 @@ the odd tables (nulls, repeated rows, repeated keys)."""
 import pytest
 
 from caremart import jobs
-from caremart.plans import analytics, audits, etl, parse, transform, validation, warehouse
+from caremart.plans import analytics, audits, etl, maintenance, parse, transform, validation, warehouse
 from tests.sql_check import assert_same_rows, data_dir, duckdb_for, spark_rows, sql_rows
 
 QUERIES = {
@@ -19,6 +19,11 @@ QUERIES = {
     "monthly_visit_summary": transform.MONTHLY_VISIT_SUMMARY_SQL,
     "summary_statistics": transform.SUMMARY_STATISTICS_SQL,
     "patient_ages": transform.PATIENT_AGES_SQL,
+    "patient_history": transform.PATIENT_HISTORY_SQL,
+    "patient_overview": transform.PATIENT_OVERVIEW_SQL,
+    "quality_trend": analytics.QUALITY_TREND_SQL,
+    "refresh_derived_columns": maintenance.REFRESH_DERIVED_COLUMNS_SQL,
+    "purge_expired_patients": maintenance.PURGE_EXPIRED_PATIENTS_SQL,
     "cost_outlier_report": transform.COST_OUTLIER_REPORT_SQL,
     "cost_per_patient_from_raw": transform.COST_PER_PATIENT_FROM_RAW_SQL,
     "treatments_in_months": analytics.TREATMENTS_IN_MONTHS_SQL,
