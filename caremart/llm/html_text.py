@@ -1,17 +1,19 @@
 """Extract the main text of web pages by scoring the element tree.
 
 1. Elements that never hold the article are left out with all they contain: menus, headers, footers, sidebars,
-   forms, scripts and styles by tag; notices, adverts, comments and the like by class, id or role; hidden elements.
-   If such a word is only part of a name, the points decide: elements that hold most of the page's points stay.
+   scripts and styles by tag; notices, adverts, comments and the like by class, id or role; hidden elements.
+   If such a word is only part of a name, and for forms, which some systems put around the whole page, the points
+   decide: elements that hold most of the page's points stay.
 2. Each paragraph earns points for its length and commas, less its share of link text. It passes them to its
    container, half of them to the container above, and a third to the next.
 3. The container with the most points, discounted by its own share of link text, is kept. If it lies inside an
-   ``article`` or ``main`` element, that element is taken, with siblings that have at least a fifth of its points
-   and headings before it. Otherwise all that stands beside it in the containers around it is kept too, except what
-   is mostly links. Of the page's outermost ``div`` elements, only those with at least a fifth of its points are kept.
+   ``article`` or ``main`` element, that element is taken, with other articles beside it, siblings that have at least
+   a fifth of its points and headings before it. Otherwise all that stands beside it in the containers around it is
+   kept too, except what is mostly links. Of the page's outermost ``div`` elements, those without a paragraph, or
+   with a copyright line, are kept only if they have at least a fifth of its points.
 
 Character references are decoded, white space becomes single spaces, and blocks are joined by a space in page
-order. Unclosed and cut-off markup is accepted. Null and empty pages have an empty text.
+order. Unclosed and cut-off markup is accepted; a page ends where a tag begins that never ends. Null and empty pages have an empty text.
 """
 
 from __future__ import annotations
@@ -27,13 +29,16 @@ from pyspark.sql import functions as F
 from caremart.llm.texts import per_text
 
 DROPPED_TAGS = frozenset(
-    "head title script style noscript template svg math iframe object canvas audio video map nav header footer aside form "
-    "button select textarea input dialog menu".split()
+    "head title script style noscript template svg iframe object canvas audio video map nav header footer aside "
+    "annotation annotation-xml button select textarea input dialog menu".split()
 )
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE_TAGS = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q ruby rb rp rt s samp small span "
-    "strike strong sub sup time tt u var".split()
+    "strike strong sub sup time tt u var "
+    # Formulas stand within sentences.
+    "math menclose merror mfrac mi mmultiscripts mn mo mover mpadded mphantom mroot mrow ms mspace msqrt mstyle msub "
+    "msubsup msup mtable mtd mtext mtr munder munderover semantics annotation annotation-xml".split()
 )
 PARAGRAPH_TAGS = frozenset("p pre blockquote li dt dd td th figcaption caption".split())
 HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -47,6 +52,7 @@ BESIDE = re.compile(
 )
 COMMENT_LIST = re.compile(r"(?i)(?<![\w-])comments?[-_](?:area|list|section|thread|wrapper)(?![\w-])")
 MOST_LEVELS = 8
+COPYRIGHT = re.compile(r"(?i)©|\(c\) ?\d{4}|all rights reserved|copyright")
 HIDDEN_STYLE = re.compile(r"(?i)display\s*:\s*none|visibility\s*:\s*hidden")
 SIBLING_SHARE = 0.2
 
@@ -54,7 +60,7 @@ SIBLING_SHARE = 0.2
 class Element:
     """An element of the page with what scoring needs."""
 
-    __slots__ = ("tag", "parent", "block", "dropped", "in_link", "children", "size", "links", "commas", "own", "own_links", "score", "names")
+    __slots__ = ("tag", "parent", "block", "dropped", "in_link", "children", "size", "links", "commas", "own", "own_links", "score", "names", "prose")
 
     def __init__(self, tag: str, parent: Element | None, dropped: bool = False):
         self.tag, self.parent, self.dropped = tag, parent, dropped or bool(parent and parent.dropped)
@@ -63,6 +69,7 @@ class Element:
         self.children: list[Element | str] = []
         self.size = self.links = self.commas = self.own = self.own_links = 0
         self.score = 0.0
+        self.prose = False  # whether it holds a paragraph with text
         # Listed words in the names of this element and those around it, each with how many around it have the word too.
         self.names: frozenset[tuple[str, int]] = parent.names if parent else frozenset()
 
@@ -86,7 +93,7 @@ def beside_article(tag: str, attributes: dict[str, str | None]) -> bool:
 def listed_words(tag: str, attributes: dict[str, str | None]) -> set[str]:
     """Words in the names of an element that often stand for something beside the article."""
     names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
-    return set() if tag in PAGE_TAGS else {word.lower() for word in BESIDE.findall(names)}
+    return set() if tag in PAGE_TAGS else {word.lower() for word in BESIDE.findall(names)} | ({tag} & {"form"})
 
 
 def count_commas(text: str) -> int:
@@ -114,7 +121,7 @@ class TreeBuilder(HTMLParser):
         if tag not in INLINE_TAGS and tag not in VOID_TAGS and self.current.block.tag == "p":
             self.leave(self.current.block)
         element = Element(tag, self.current, bool(attrs or tag in DROPPED_TAGS) and beside_article(tag, dict(attrs)))
-        if attrs and not element.dropped and (words := listed_words(tag, dict(attrs))):
+        if (attrs or tag == "form") and not element.dropped and (words := listed_words(tag, dict(attrs))):
             element.add_names(words)
         self.current.children.append(element)
         if tag not in VOID_TAGS:
@@ -184,6 +191,7 @@ def score(elements: list[Element]) -> None:
         if element.parent:
             element.parent.size += element.size
             element.parent.links += element.links
+            element.parent.prose |= element.prose or element.tag == "p" and element.size > 0
     for block in elements:
         if not (points := own_points(block)):
             continue
@@ -214,6 +222,7 @@ def kept_elements(elements: list[Element]) -> list[Element]:
         for number, element in enumerate(siblings)
         if element is best
         or element.tag in HEADING_TAGS and number < place
+        or element.tag == "article" and 2 * element.links < element.size
         or max(element.score, paragraph_points(element)) >= SIBLING_SHARE * best.score > 0
     ]
 
@@ -235,7 +244,9 @@ def belongs(element: Element, best: Element) -> bool:
         return 2 * element.block.own_links < element.block.own
     if 2 * element.links >= element.size > 0:
         return False
-    return element.tag != "div" or element.parent.parent is not None or element.score >= SIBLING_SHARE * best.score > 0
+    if element.tag != "div" or element.parent.parent is not None or element.score >= SIBLING_SHARE * best.score > 0:
+        return True
+    return element.prose and not COPYRIGHT.search(text_of([element]))
 
 
 def paragraph_points(element: Element) -> float:
@@ -259,9 +270,8 @@ def text_of(elements: list[Element]) -> str:
 
 def main_text(html: str) -> str:
     """The article of a page as one line of text."""
-    cut = html.rfind("<")
-    if cut >= 0 and html.find(">", cut) < 0 and re.match(r"<[a-zA-Z/!?]", html[cut : cut + 2] + " "):
-        html = html[:cut]  # the page ends inside a tag
+    if unclosed := re.compile(r"<[a-zA-Z/!?]").search(html, html.rfind(">") + 1):
+        html = html[: unclosed.start()]
     builder = TreeBuilder()
     builder.feed(html)
     builder.close()

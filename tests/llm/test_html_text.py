@@ -1,3 +1,5 @@
+import time
+
 import pytest
 
 from caremart.llm.html_text import main_text, main_text_report
@@ -31,6 +33,13 @@ LONG = "Birds sing in the morning, in the evening, and sometimes at night, when
          f"T {LONG}{LONG} Later short"),
         (f"<section><div><p>{LONG}</p></div></section><h2>Later</h2><section><p>end</p></section><div>Imprint</div>", f"{LONG} Later end"),
         ("</p></div>" * 3 + "<p>a<p>b", "a b"),
+        (f"<form id=aspnet><div class=menu>Menu</div><article><p>{LONG}</p></article><input value=x></form>", LONG),
+        (f"<form><div><p>{LONG}</p><p>end</p></div></form>", f"{LONG} end"),
+        (f"<div><p>{LONG}</p></div><div><p>end</p></div><div><p>© 2024 Example</p></div><div>Imprint</div>", f"{LONG} end"),
+        (f"<main><article><p>{LONG}{LONG}</p></article><article><p>end</p></article><article><a href=1>More</a></article></main>",
+         f"{LONG}{LONG} end"),
+        (f"<article><p>{LONG} As <math><mi>a</mi><mo>=</mo><mn>2</mn><annotation>a=2</annotation></math>, it holds.</p></article>",
+         f"{LONG} As a=2, it holds."),
     ],
 )
 def test_main_text(html, text):
@@ -42,6 +51,14 @@ def test_deep_and_long_pages():
     assert len(main_text("<article>" + f"<p>{LONG}</p>" * 5000)) == 5000 * (len(LONG) + 1) - 1
 
 
+@pytest.mark.parametrize("broken", ["<a ", "<a <b", "<!-- ", "</", "<div class='"])
+def test_broken_pages_take_no_longer_than_others(broken):
+    started = time.process_time()
+    assert main_text(f"<article><p>{LONG}</p></article>" + broken * (1_000_000 // len(broken))) == LONG
+    main_text(f"<article><p>{LONG}</p>" + broken * (100_000 // len(broken)) + ">")
+    assert time.process_time() - started < 10
+
+
 def test_report(spark):
     pages = [(1, "u", f"<article>{LONG}", "extra"), (2, None, None, None), (3, "v", "", "x")]
     df = spark.createDataFrame(pages, "page_id bigint, url string, html string, text string")
