@@ -12,8 +12,11 @@ can undo it. Candidates are validated first, so other numbers stay as they are:
 * ``phone``: international numbers, whose country code stays, and ``local`` numbers in the usual formats of North
   America, Brazil and countries that dial 0 first. One number in several spellings stays linked. National numbers
   without any separator look like other numbers and stay
-* ``ip``: IPv4 addresses with four parts up to 255
-* ``date``: dates of the years 1900 to 2099 that exist, as ``2001-12-31``, ``31.12.2001`` or ``12/31/2001``
+* ``ip``: IPv4 addresses with four parts up to 255, and ``ipv6`` addresses, linked across their spellings
+* ``date``: dates of the years 1900 to 2099 that exist, as ``2001-12-31``, ``31.12.2001``, ``31-12-2001`` or
+  ``12/31/2001``, with or without leading zeros, and ``written`` ones such as ``31 December 2001`` in English, German,
+  French and Spanish. With slashes, the month comes first if it can: ``05/06/2001`` is the sixth of May. Equal dates
+  stay linked across layouts
 * ``email``: the digits and letters before the ``@`` of an address
 
 Null texts stay null.
@@ -23,6 +26,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import ipaddress
 import math
 import re
 
@@ -36,10 +40,28 @@ ROUNDS = 10
 FIRST_DAY = dt.date(1900, 1, 1).toordinal()
 DAYS = dt.date(2099, 12, 31).toordinal() - FIRST_DAY + 1
 
+# The months in English, German, French and Spanish, and the short English ones.
+MONTHS = [
+    names.split()
+    for names in (
+        "january february march april may june july august september october november december",
+        "januar februar märz april mai juni juli august september oktober november dezember",
+        "janvier février mars avril mai juin juillet août septembre octobre novembre décembre",
+        "enero febrero marzo abril mayo junio julio agosto septiembre octubre noviembre diciembre",
+        "jan feb mar apr may jun jul aug sep oct nov dec",
+    )
+]
+MONTH = "|".join(sorted({name for names in MONTHS for name in names}, key=len, reverse=True))
+WRITTEN = re.compile(r"(?i)(?P<day>\b\d\d?)(?P<th>st|nd|rd|th)?\b|(?P<month>MONTH)|(?P<year>\b\d{4})".replace("MONTH", MONTH))
 VALUES = re.compile(
-    r"""(?<![\w+])(?ai:(?<![.-])(?:
-      (?P<email>[a-z0-9][a-z0-9._%+-]*)(?=@[a-z0-9-]+(?:\.[a-z0-9-]+)*\.[a-z]{2,})
-    | (?P<date>(?:19|20)\d\d-\d\d-\d\d|\d\d/\d\d/(?:19|20)\d\d|\d\d\.\d\d\.(?:19|20)\d\d)(?!\w|[-/.]\d)
+    r"""(?<![\w+])(?ai:
+      # The name in an address is read once, from its first character on.
+      (?<![a-z0-9._%+-])[._%+-]*+(?P<email>[a-z0-9][a-z0-9._%+-]*+)(?=@[a-z0-9-]+(?:\.[a-z0-9-]+)*\.[a-z]{2,})
+    | (?<![.-])(?:
+      (?P<date>(?:19|20)\d\d-\d\d-\d\d|\d\d?(?P<mark>[/.-])\d\d?(?P=mark)(?:19|20)\d\d)(?!\w|[-/.]\d)
+    | (?P<written>\d\d?(?:\.|st|nd|rd|th|er)?\x20(?:de\x20|of\x20)?(?:MONTH)\.?,?\x20(?:de\x20)?(?:19|20)\d\d
+        | (?=[a-z]{3,9}\.?\x20\d)(?:MONTH)\.?\x20\d\d?(?:st|nd|rd|th)?,?\x20(?:19|20)\d\d)(?!\w)
+    | (?<!:)(?P<ipv6>[0-9a-f]{1,4}:[0-9a-f:]{3,34}(?<!\w:))(?![\w:])
     | (?P<ip>\d{1,3}(?:\.\d{1,3}){3})(?!\w|\.\d)
     | (?P<ssn>\d{3}-\d\d-\d{4})(?!\w|-\d)
     | (?P<local>(?:1[\x20.-])?(?:\([2-9]\d\d\)\x20?|[2-9]\d\d[\x20.-])[2-9]\d\d[\x20.-]\d{4}(?!\w|-\d)
@@ -50,7 +72,7 @@ VALUES = re.compile(
     | (?P<phone>(?:\+|(?<![.-])00(?=[1-9]\d{0,2}[\x20.-]))\d(?:(?:[\x20./-]|\x20[/-]\x20)?\(?\d\)?){6,17})
     | (?P<iban>[A-Z]{2}\d\d(?:[\x20-]?[A-Z0-9]){11,30})
     | (?<!\d\.)(?P<card>\d(?:[\x20-]?\d){12,18})
-    )""",
+    )""".replace("MONTH", MONTH),
     re.VERBOSE,
 )
 GROUP = re.compile(r"(?a:[ -]?(\d++)(?!\w))")
@@ -138,7 +160,8 @@ class Permutation:
                 return value
 
 
-DATE_LAYOUTS = {"-": "%Y-%m-%d", ".": "%d.%m.%Y", "/": "%m/%d/%Y"}
+# Which part of a date is the year, the month and the day, by its first separator; the first order that gives a date counts.
+DATE_ORDERS = {"-": ((0, 1, 2), (2, 1, 0)), ".": ((2, 1, 0),), "/": ((2, 0, 1), (2, 1, 0))}
 ALPHABETS = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
 ALPHABET_OF = {char: alphabet for alphabet in ALPHABETS for char in alphabet}
 SSN_AREAS = [area for area in range(1, 900) if area != 666]
@@ -281,13 +304,52 @@ class Pseudonymizer:
             return None
         return ".".join(map(str, self.permute(int.from_bytes(parts), 1 << 32, "ip").to_bytes(4)))
 
-    def date(self, text: str) -> str | None:
-        layout = DATE_LAYOUTS[re.search(r"\D", text)[0]]
+    def ipv6(self, text: str) -> str | None:
         try:
-            day = dt.datetime.strptime(text, layout).toordinal() - FIRST_DAY
+            address = ipaddress.IPv6Address(text)
         except ValueError:
             return None
-        return dt.date.fromordinal(FIRST_DAY + self.permute(day, DAYS, "date")).strftime(layout)
+        if not re.search(r"\d", text):
+            return None  # rather a name in a program
+        return str(ipaddress.IPv6Address(self.permute(int(address), 1 << 128, "ipv6")))
+
+    def day(self, year: int, month: int, day: int) -> tuple[int, int, int] | None:
+        """The day that stands for a day, if there is such a day."""
+        try:
+            number = dt.date(year, month, day).toordinal() - FIRST_DAY
+        except ValueError:
+            return None
+        new = dt.date.fromordinal(FIRST_DAY + self.permute(number, DAYS, "date")) if 0 <= number < DAYS else None
+        return new and (new.year, new.month, new.day)
+
+    def date(self, text: str) -> str | None:
+        mark = re.search(r"\D", text)[0]
+        parts = text.split(mark)
+        for order in DATE_ORDERS[mark]:
+            if new := self.day(*(int(parts[place]) for place in order)):
+                for place, value in zip(order, new, strict=True):
+                    parts[place] = f"{value:0{len(parts[place])}}"
+                return mark.join(parts)
+        return None
+
+    def written(self, text: str) -> str | None:
+        """A date with the name of its month; the new name is in the same language and case."""
+        old = {name: match[name] for match in WRITTEN.finditer(text) for name in ("day", "month", "year") if match[name]}
+        month = old["month"].lower()
+        names = next(names for names in (MONTHS[1:] if f"{old['day']}." in text else MONTHS) + MONTHS if month in names)
+        if not (new := self.day(int(old["year"]), names.index(month) + 1, int(old["day"]))):
+            return None
+
+        def part(match: re.Match) -> str:
+            if match["month"]:
+                name = names[new[1] - 1]
+                return name if month == match["month"] else name.upper() if match["month"].isupper() else name.capitalize()
+            if match["year"]:
+                return str(new[0])
+            ending = "th" if 10 < new[2] < 14 else {1: "st", 2: "nd", 3: "rd"}.get(new[2] % 10, "th")
+            return f"{new[2]}{ending if match['th'] else ''}"
+
+        return WRITTEN.sub(part, text)
 
     def email(self, text: str) -> str | None:
         return self.shuffle(text, "email")
@@ -296,7 +358,8 @@ class Pseudonymizer:
         """The text with all values replaced, and how many there were."""
         parts, count, done, at = [], 0, 0, 0
         while match := VALUES.search(text, at):
-            kind, start = match.lastgroup, match.start()
+            kind = match.lastgroup
+            start = match.start(kind)
             end = FINDERS[kind](match) if kind in FINDERS else match.end()
             new = getattr(self, kind)(text[start:end]) if end else None
             if new is None:

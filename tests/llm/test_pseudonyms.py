@@ -1,9 +1,11 @@
 import datetime as dt
+import ipaddress
 import re
+import time
 
 import pytest
 
-from caremart.llm.pseudonyms import Permutation, Pseudonymizer, iban_remainder, luhn_digit, pseudonymize
+from caremart.llm.pseudonyms import MONTHS, Permutation, Pseudonymizer, iban_remainder, luhn_digit, pseudonymize
 from tests.llm.tables import ODD_TEXTS, by_id, documents
 
 KEY = b"made up for the test"
@@ -97,3 +99,48 @@ def test_equal_values_stay_linked_across_documents(spark):
     assert [rows[n].n_words for n in range(2)] == [2, 1]
     assert [rows[n + 2].text for n in range(len(ODD_TEXTS))] == ODD_TEXTS
     assert pseudonymize(documents(spark, []), KEY).count() == 0
+
+
+def test_dates_stay_linked_across_layouts():
+    # The date is made up.
+    one = Pseudonymizer(KEY)
+    new = dt.date.fromisoformat(one.replace("2001-12-31")["text"])
+    english, german, spanish = (MONTHS[n][new.month - 1] for n in (0, 1, 3))
+    for text, expected in {
+        "31/12/2001": f"{new:%d/%m/%Y}",
+        "12/31/2001": f"{new:%m/%d/%Y}",
+        "31-12-2001": f"{new:%d-%m-%Y}",
+        "31.12.2001": f"{new:%d.%m.%Y}",
+        "31 December 2001": f"{new.day} {english.capitalize()} {new.year}",
+        "december 31, 2001": f"{english} {new.day}, {new.year}",
+        "DEC 31 2001": f"{MONTHS[4][new.month - 1].upper()} {new.day} {new.year}",
+        "31. Dezember 2001": f"{new.day}. {german.capitalize()} {new.year}",
+        "31 de diciembre de 2001": f"{new.day} de {spanish} de {new.year}",
+    }.items():
+        assert one.replace(f"on {text}, then") == {"text": f"on {expected}, then", "n": 1}
+    fifth = dt.date.fromisoformat(one.replace("2001-01-05")["text"])
+    assert one.replace("1/5/2001")["text"] == f"{fifth.month}/{fifth.day}/{fifth.year}"
+    assert re.fullmatch(r"May \d+(st|nd|rd|th), \d{4}|\w+ \d+(st|nd|rd|th), \d{4}", one.replace("May 1st, 1999")["text"])
+    for other in ("31 February 2001", "13/13/2001", "may 5 people", "version 1.2.3", "in May 2001"):
+        assert one.replace(other) == {"text": other, "n": 0}
+
+
+def test_addresses_of_the_internet_stay_linked_across_spellings():
+    # The addresses are from the range for documentation.
+    one = Pseudonymizer(KEY)
+    new = one.replace("host 2001:db8::1 up")["text"].split()[1]
+    assert new != "2001:db8::1" and ipaddress.IPv6Address(new)
+    assert one.replace("(2001:0DB8:0:0:0:0:0:1).")["text"] == f"({new})."
+    for other in ("at 12:30:45", "std::add::fee", "a:b", "ab::cd", "key: 12:30"):
+        assert one.replace(other) == {"text": other, "n": 0}
+
+
+def test_encoded_texts_take_time_in_proportion():
+    started = time.process_time()
+    one = Pseudonymizer(KEY)
+    for text in ("%41%42" * 170_000, "a%%" * 330_000, "a." * 500_000, "1:" * 500_000, "ab-" * 330_000):
+        assert one.replace(text)["n"] == 0
+    assert time.process_time() - started < 30
+    # The address is made up.
+    found = one.replace("%41" * 1000 + " %%ab.12@mail.example.com")
+    assert found["n"] == 1 and "ab.12@" not in found["text"]
