@@ -4,17 +4,18 @@ A byte of a text (as UTF-8) is removed if it lies in a string of 50 bytes that a
 with a smaller id. Overlaps count, repeats inside one document do not, and all strings are judged on the
 input, so the first copy of every passage stays whole.
 
-A suffix array finds such strings: in the order of suffixes, all places that share their first 50 bytes are
-neighbours, and a place has an earlier match of that length (its longest previous factor) exactly if a
-smaller document stands before or after it among these neighbours. One array over a whole corpus fits no
-machine, so it is built in independent buckets:
+A suffix array finds such strings: in the order of suffixes, the longest match of a place with a smaller document
+(its longest previous factor) is with the nearest smaller document before it or after it. The place is removed if
+that match has 50 bytes. One array over a whole corpus fits no machine, so it is built in independent buckets:
 
 1. Every 50-byte string picks one of its 20-byte substrings as its anchor: the one with the smallest hash.
    Equal strings pick equal anchors, and neighbouring strings mostly share theirs. Documents are dealt into
    parts of bounded size, and each part sends the short hashes of its anchors, once each, to buckets.
 2. Buckets tell each part which of its anchors also occur elsewhere. Most text ends here.
 3. For the remaining anchors, parts send the bytes around them to buckets. Of equal stretches in a part, only
-   the one of the smallest document is sent, as it settles the others.
+   the one of the smallest document is sent, as it settles the others. A phrase that many parts have in different
+   surroundings would fill one bucket. So its 50-byte strings are dealt by where the anchor lies in them, eight
+   neighbouring places at a time, and sent by the hash of the 43 bytes that such neighbours share.
 4. Each bucket builds the suffix array of its stretches and returns what earlier documents hold.
 
 Ids are integers. Null texts count as empty, rows without an id come after all others, and rows that share an
@@ -35,6 +36,10 @@ MATCH_BYTES = 50
 ANCHOR_BYTES = 20
 PART_BYTES = 8 << 20
 CHUNK = 1 << 20
+# An anchor that parts report more often than this is too common for one bucket.
+COMMON = 64
+# Neighbouring strings around a common anchor that stay together.
+TOGETHER = 8
 NO_ID = np.iinfo(np.int64).max
 
 
@@ -43,8 +48,8 @@ def eights(data: np.ndarray) -> np.ndarray:
     return np.ndarray(max(0, len(data) - 7), ">u8", np.ascontiguousarray(data), strides=(1,)).astype("u8")
 
 
-def anchor_runs(data: np.ndarray, owner: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Runs of neighbouring 50-byte strings with one anchor: anchor hash, first and last start.
+def anchor_runs(data: np.ndarray, owner: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Runs of neighbouring 50-byte strings with one anchor: its hash, the first and the last start, and its place.
 
     ``owner`` is the document of every byte; strings do not cross documents.
     """
@@ -74,7 +79,7 @@ def anchor_runs(data: np.ndarray, owner: np.ndarray) -> Iterator[tuple[np.ndarra
         new = np.ones(starts + 1, bool)
         new[1:-1] = (place[1:] != place[:-1]) | (own[1:] != own[:-1]) | (whole[1:] != whole[:-1])
         first, last = np.flatnonzero(new[:-1] & whole), np.flatnonzero(new[1:] & whole)
-        yield hashes[place[first]], first + low, last + low
+        yield hashes[place[first]], first + low, last + low, place[first] + low
 
 
 class Part:
@@ -91,8 +96,8 @@ class Part:
         self.starts = np.concatenate([[0], np.cumsum(lengths)])
         self.owner = np.repeat(np.arange(len(texts), dtype=np.int32), lengths)
 
-    def runs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        found = [(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)), *anchor_runs(self.data, self.owner)]
+    def runs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        found = [(np.zeros(0, np.uint64), *np.zeros((3, 0), np.int64)), *anchor_runs(self.data, self.owner)]
         return tuple(map(np.concatenate, zip(*found, strict=True)))
 
 
@@ -110,12 +115,13 @@ def split_hash(hashes: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray
 
 
 ANCHORS = pa.schema([("bucket", pa.int64()), ("part", pa.int64()), ("hashes", pa.binary())])
+SHARED = ANCHORS.append(pa.field("common", pa.binary()))
 
 
 def part_anchors(key: tuple, table: pa.Table, buckets: int) -> pa.Table:
     """The anchor hashes of a part by bucket: once each, or twice if several of its documents have it."""
     part = Part(table)
-    hashes, first, _ = part.runs()
+    hashes, first, *_ = part.runs()
     owner = part.ids[part.owner[first]]
     order = np.lexsort((owner, hashes))
     hashes, owner = hashes[order], owner[order]
@@ -130,19 +136,22 @@ def part_anchors(key: tuple, table: pa.Table, buckets: int) -> pa.Table:
     return pa.Table.from_pylist(rows, ANCHORS)
 
 
-def shared_anchors(table: pa.Table) -> pa.Table:
-    """For each part, the anchors of one bucket that more than one document has."""
+def shared_anchors(table: pa.Table, common: int) -> pa.Table:
+    """For each part, the anchors of one bucket that more than one document has, and which of them are common."""
     lists = [np.frombuffer(one, np.uint32) for one in table.column("hashes").to_pylist()]
     hashes = np.concatenate(lists)
     order = np.argsort(hashes)
-    same = np.diff(hashes[order]) == 0
-    shared = np.zeros(len(hashes), bool)
-    shared[order[1:]] = same
-    shared[order[:-1]] |= same
+    first = np.flatnonzero(np.diff(hashes[order], prepend=-1))
+    sizes = np.diff(first, append=len(hashes))
+    reports = np.empty(len(hashes), np.int64)
+    reports[order] = np.repeat(sizes, sizes)
     edges = np.cumsum([0, *map(len, lists)])
-    found = [np.unique(hashes[low:high][shared[low:high]]).tobytes() for low, high in itertools.pairwise(edges)]
-    out = pa.Table.from_arrays([table.column("bucket"), table.column("part"), pa.array(found, pa.binary())], schema=ANCHORS)
-    return out.filter(pa.array([bool(one) for one in found]))
+    found = [
+        [np.unique(hashes[low:high][reports[low:high] > least]).tobytes() for low, high in itertools.pairwise(edges)]
+        for least in (1, common)
+    ]
+    out = pa.Table.from_arrays([table.column("bucket"), table.column("part"), *(pa.array(one, pa.binary()) for one in found)], schema=SHARED)
+    return out.filter(pa.array([bool(one) for one in found[0]]))
 
 
 # A stretch of text around an anchor, and a span of a document; rows count within the part.
@@ -176,24 +185,67 @@ def spans_of(stretches: np.ndarray) -> np.ndarray:
     return spans
 
 
+def string_hashes(data: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of the strings of ``size`` bytes that start at the given places."""
+    hashes = np.zeros(len(starts), np.uint64)
+    if not len(starts):
+        return hashes
+    eight = eights(data)
+    for offset in (*range(0, size - 8, 8), size - 8):
+        hashes = (hashes ^ eight[starts + offset]) * np.uint64(0x9E3779B97F4A7C15)
+        hashes ^= hashes >> np.uint64(29)
+    return hashes
+
+
+def split_runs(data: np.ndarray, first: np.ndarray, last: np.ndarray, anchor: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Runs cut by how far the anchor lies from the start of their strings: first and last start, hash of what they share."""
+    cuts = []
+    for least in range(0, MATCH_BYTES - ANCHOR_BYTES + 1, TOGETHER):
+        shared = anchor - least  # the last start of such strings; each holds the bytes from here on
+        low, high = np.maximum(first, shared - TOGETHER + 1), np.minimum(last, shared)
+        here = low <= high
+        cuts.append((low[here], high[here], string_hashes(data, shared[here], MATCH_BYTES - TOGETHER + 1)))
+    return tuple(map(np.concatenate, zip(*cuts, strict=True)))
+
+
+def stretches_of(part: Part, first: np.ndarray, stop: np.ndarray, short: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Stretches of a part between given places, and which of them an earlier document settles."""
+    stretches = np.empty(len(first), STRETCH)
+    stretches["row"] = row = part.owner[first]
+    stretches["id"], stretches["anchor"] = part.ids[row], short
+    stretches["start"], stretches["length"] = first - part.starts[row], stop - first
+    return stretches, settle(stretches["id"], zip(first.tolist(), stop.tolist(), strict=True), part.bytes)
+
+
 def part_stretches(key: tuple, table: pa.Table, anchors: pa.Table, buckets: int) -> pa.Table:
     """The bytes around the shared anchors of a part, by bucket."""
     if not table.num_rows or not anchors.num_rows:
         return STRETCHES.empty_table()
     part = Part(table)
-    hashes, first, last = part.runs()
+    hashes, first, last, anchor = part.runs()
     bucket, short = split_hash(hashes, buckets)
-    shared = np.concatenate([
-        np.frombuffer(hashes, np.uint32).astype(np.int64) + (one << 32)
-        for one, hashes in zip(anchors.column("bucket").to_pylist(), anchors.column("hashes").to_pylist(), strict=True)
-    ])
-    at = np.flatnonzero(np.isin(short.astype(np.int64) + (bucket << 32), shared, kind="sort"))
+    places = short.astype(np.int64) + (bucket << 32)
+    shared, common = (
+        np.concatenate([
+            np.frombuffer(hashes, np.uint32).astype(np.int64) + (one << 32)
+            for one, hashes in zip(anchors.column("bucket").to_pylist(), anchors.column(name).to_pylist(), strict=True)
+        ])
+        for name in ("hashes", "common")
+    )
+    at = np.flatnonzero(np.isin(places, shared, kind="sort"))
     bucket, first, stop = bucket[at], first[at], last[at] + MATCH_BYTES
-    stretches = np.empty(len(at), STRETCH)
-    stretches["row"] = row = part.owner[first]
-    stretches["id"], stretches["anchor"] = part.ids[row], short[at]
-    stretches["start"], stretches["length"] = first - part.starts[row], stop - first
-    settled = settle(stretches["id"], zip(first.tolist(), stop.tolist(), strict=True), part.bytes)
+    stretches, settled = stretches_of(part, first, stop, short[at])
+
+    cut = ~settled & np.isin(places[at], common, kind="sort")
+    new_first, new_last, new_hashes = split_runs(part.data, first[cut], last[at][cut], anchor[at][cut])
+    new_bucket, new_short = split_hash(new_hashes, buckets)
+    new_stretches, new_settled = stretches_of(part, new_first, new_last + MATCH_BYTES, new_short)
+    bucket, first, stop, stretches, settled = (
+        np.concatenate([whole[~cut], new])
+        for whole, new in (
+            (bucket, new_bucket), (first, new_first), (stop, new_last + MATCH_BYTES), (stretches, new_stretches), (settled, new_settled)
+        )
+    )
     rows = []
     for one, at in by_bucket(bucket):
         sent = at[~settled[at]]
@@ -226,6 +278,25 @@ def suffix_ranks(data: np.ndarray, size: int) -> np.ndarray:
     return rank
 
 
+def nearest_smaller(values: np.ndarray, group: np.ndarray) -> np.ndarray:
+    """Whether the nearest smaller value before each place, if any, belongs to the place's group.
+
+    Groups are stretches of neighbours. Places that are not smaller are skipped with all that they have skipped.
+    """
+    before = np.arange(-1, len(values) - 1)
+    left = np.arange(1, len(values))
+    found = np.zeros(len(values), bool)
+    while len(left):
+        place = before[left]
+        inside = (place >= 0) & (group[place] == group[left])
+        left, place = left[inside], place[inside]
+        smaller = values[place] < values[left]
+        found[left[smaller]] = True
+        left, place = left[~smaller], place[~smaller]
+        before[left] = before[place]
+    return found
+
+
 def has_previous_factor(data: np.ndarray, document: np.ndarray, whole: np.ndarray) -> np.ndarray:
     """For each place, whether its next 50 bytes also start at a place of a smaller document.
 
@@ -233,13 +304,10 @@ def has_previous_factor(data: np.ndarray, document: np.ndarray, whole: np.ndarra
     """
     rank = suffix_ranks(data, MATCH_BYTES)
     order = np.argsort(rank, kind="stable")
-    size = int(document.max(initial=0)) + 2
-    neighbours, document = rank[order] * size, np.where(whole, document[: len(rank)], size - 1)[order]
-    # The running minimum starts anew with every group of equal suffixes, in both directions.
-    before = np.minimum.accumulate(document - neighbours) + neighbours
-    after = np.minimum.accumulate((document + neighbours)[::-1])[::-1] - neighbours
+    # Suffixes of one rank share 50 bytes, so a smaller neighbour of that rank is a match of full length.
+    document, rank = np.where(whole, document[: len(rank)], document.max(initial=0) + 1)[order], rank[order]
     found = np.zeros(len(rank), bool)
-    found[order] = np.minimum(before, after) < document
+    found[order] = nearest_smaller(document, rank) | nearest_smaller(document[::-1], rank[::-1])[::-1]
     return found & whole
 
 
@@ -317,7 +385,9 @@ CUT = pa.schema([
 ])
 
 
-def remove_repeats(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", part_bytes: int = PART_BYTES) -> DataFrame:
+def remove_repeats(
+    df: DataFrame, id_col: str = "doc_id", text_col: str = "text", part_bytes: int = PART_BYTES, common: int = COMMON
+) -> DataFrame:
     """One row per document: its id, ``n_bytes``, the byte spans ``removed`` and the bytes ``kept``."""
     total = df.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
     parts = total // part_bytes + 1
@@ -326,7 +396,9 @@ def remove_repeats(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     anchors = dealt.groupBy("part").applyInArrow(
         lambda key, table: part_anchors(key, table, parts), "bucket bigint, part bigint, hashes binary"
     )
-    shared = anchors.groupBy("bucket").applyInArrow(shared_anchors, "bucket bigint, part bigint, hashes binary")
+    shared = anchors.groupBy("bucket").applyInArrow(
+        lambda table: shared_anchors(table, common), "bucket bigint, part bigint, hashes binary, common binary"
+    )
     stretches = dealt.groupBy("part").cogroup(shared.groupBy("part")).applyInArrow(
         lambda key, table, found: part_stretches(key, table, found, parts),
         "bucket bigint, part bigint, stretches binary, bytes binary, settled binary",
