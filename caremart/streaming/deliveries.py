@@ -8,7 +8,10 @@ micro-batch, and each micro-batch reads its whole delivery.
 Each micro-batch writes only a partition of its own beside the stream's
 checkpoint, and results are resolved over all partitions when read. A write
 that fails therefore loses nothing that is stored, and a replay after a crash
-rewrites the same partition, so each delivery counts exactly once.
+rewrites the same partition, so each delivery counts exactly once. Which row of
+an id is the first is decided then too, by its place in the source, so results
+do not depend on the order in which deliveries arrive, and no delivery is
+compared with all before it.
 """
 
 from __future__ import annotations
@@ -116,18 +119,15 @@ def stream_patient_upsert(spark: SparkSession, landing_dir: str, state_dir: str)
                           PATIENT_REQUIRED, PATIENT_COLUMNS)
 
 
-def _first_seen(batch: DataFrame, key: str, seen_path: str, batch_id: int, extra: list) -> DataFrame:
-    """Keys whose first row over the stream is in this micro-batch, with the delivery it is in.
+def _write_first_rows(batch: DataFrame, key: str, path: str, batch_id: int, extra: list[str]) -> None:
+    """Keep the first row of each id in this delivery."""
+    _write_partition(dedup_keep_first(batch.select(key, "src_order", "batch_no", *extra), key), path, batch_id)
 
-    Earlier micro-batches' keys are read from the state table; this
-    micro-batch's own partition is excluded, so a replay sees the same state.
-    """
-    firsts = dedup_keep_first(batch.select(key, "src_order", "batch_no", *extra), key)
-    seen = _read_or_none(batch.sparkSession, seen_path)
-    if seen is not None:
-        earlier = seen.filter(F.col("micro_batch") != F.lit(batch_id)).select(F.col(key).alias("_seen"))
-        firsts = firsts.join(earlier, F.col(key).eqNullSafe(F.col("_seen")), "left_anti")
-    return firsts
+
+def _read_first_rows(spark: SparkSession, key: str, path: str) -> DataFrame | None:
+    """The first row of each id over all deliveries so far."""
+    rows = _read_or_none(spark, path)
+    return None if rows is None else dedup_keep_first(rows.drop("micro_batch"), key)
 
 
 def _write_partition(df: DataFrame, path: str, batch_id: int) -> None:
@@ -146,11 +146,10 @@ def stream_monthly_visit_counts(spark: SparkSession, landing_dir: str, state_dir
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_raw_appointments(batch).withColumn("month", month_label("start_time"))
-        new = _first_seen(parsed, "appointment_id", seen_path, batch_id, ["month"])
-        _write_partition(new.select("appointment_id", "month"), seen_path, batch_id)
+        _write_first_rows(parsed, "appointment_id", seen_path, batch_id, ["month"])
 
     _run(spark, landing_dir, "appointments", f"{state_dir}/_checkpoint", apply)
-    seen = _read_or_none(spark, seen_path)
+    seen = _read_first_rows(spark, "appointment_id", seen_path)
     if seen is None:
         return spark.createDataFrame([], "month string, appointment_count bigint")
     return (seen.filter(F.col("month").isNotNull()).groupBy("month")
@@ -172,23 +171,18 @@ def stream_validation_counts(spark: SparkSession, landing_dirs: dict[str, str],
                 bad = F.count_if(F.col(column) == F.lit(literal))
             else:
                 bad = F.lit(0)
-            per_delivery = batch.groupBy("batch_no").agg(F.count(F.lit(1)).alias("row_count"),
-                                                         bad.cast("bigint").alias("invalid_literal_rows"))
-            new = _first_seen(batch, key, seen_path, batch_id, [])
-            new_per_delivery = new.groupBy("batch_no").agg(F.count(F.lit(1)).alias("_new"))
-            counts = (per_delivery.join(new_per_delivery, "batch_no", "left")
-                      .select(F.lit(table).alias("table_name"), F.col("batch_no").cast("int"),
-                              F.col("row_count").cast("bigint"),
-                              (F.col("row_count") - F.coalesce(F.col("_new"), F.lit(0))).cast("bigint")
-                              .alias("repeated_key_rows"),
-                              "invalid_literal_rows"))
-            _write_partition(new.select(key, "batch_no"), seen_path, batch_id)
+            counts = batch.groupBy("batch_no").agg(F.count(F.lit(1)).alias("row_count"),
+                                                   bad.cast("bigint").alias("invalid_literal_rows"))
+            _write_first_rows(batch, key, seen_path, batch_id, [])
             _write_partition(counts, counts_path, batch_id)
 
         _run(spark, landing, table, f"{base}/_checkpoint", apply)
-        done = _read_or_none(spark, counts_path)
-        if done is not None:
-            results.append(done.drop("micro_batch"))
+        counts, seen = _read_or_none(spark, counts_path), _read_first_rows(spark, key, seen_path)
+        if counts is not None and seen is not None:
+            new = seen.groupBy("batch_no").agg(F.count(F.lit(1)).alias("_new"))
+            results.append(counts.join(new, "batch_no", "left").select(
+                F.lit(table).alias("table_name"), F.col("batch_no").cast("int"), "row_count",
+                (F.col("row_count") - F.coalesce(F.col("_new"), F.lit(0))).alias("repeated_key_rows"), "invalid_literal_rows"))
     schema = T.StructType([T.StructField("table_name", T.StringType()), T.StructField("batch_no", T.IntegerType()),
                            T.StructField("row_count", T.LongType()),
                            T.StructField("repeated_key_rows", T.LongType()),
@@ -209,10 +203,10 @@ def stream_treatment_facts(spark: SparkSession, treatment_dir: str, appointment_
         path = f"{state_dir}/{table}/first_rows"
 
         def apply(batch: DataFrame, batch_id: int) -> None:
-            _write_partition(_first_seen(parse(batch), RAW_ID_COLUMNS[table], path, batch_id, columns), path, batch_id)
+            _write_first_rows(parse(batch), RAW_ID_COLUMNS[table], path, batch_id, columns)
 
         _run(spark, landing_dir, table, f"{state_dir}/{table}/_checkpoint", apply)
-        seen = _read_or_none(spark, path)
+        seen = _read_first_rows(spark, RAW_ID_COLUMNS[table], path)
         return parse(spark.createDataFrame([], RAW_SCHEMAS[table])) if seen is None else seen
 
     treatments = first_rows("treatments", treatment_dir, parse_raw_treatments,

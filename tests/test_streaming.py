@@ -124,3 +124,20 @@ def test_rows_without_an_id_count_as_one_id_over_all_deliveries(spark, tmp_path)
     land(spark, rows, RAW_APPOINTMENTS, str(tmp_path / "landing"), [1, 2])
     found = deliveries.stream_monthly_visit_counts(spark, str(tmp_path / "landing"), str(tmp_path / "state")).collect()
     assert [tuple(row) for row in found] == [("2025-01", 1)]
+
+
+def test_counts_do_not_depend_on_the_order_of_arrival(spark, tmp_path):
+    # Made-up delivery 3 is announced before delivery 2; visit 5 is in both, with other months.
+    moved = [*APPOINTMENTS, (12, 2, 5, "10", 9, "2025-02-01 09:00:00", "2025-02-01 09:20:00")]
+    found = []
+    for name, order in (("sorted", [1, 2, 3]), ("late", [1, 3, 2])):
+        landing, state = str(tmp_path / name), str(tmp_path / f"{name}-state")
+        counts = []
+        for batch in order:
+            land(spark, moved, RAW_APPOINTMENTS, landing, [batch])
+            counts = deliveries.stream_monthly_visit_counts(spark, landing, f"{state}/months").collect()
+        repeats = deliveries.stream_validation_counts(spark, {"appointments": landing}, f"{state}/counts").collect()
+        found.append((counts, repeats))
+    assert found[0] == found[1]
+    assert {r.month: r.appointment_count for r in found[1][0]} == {"2025-01": 3, "2025-02": 1}
+    assert [(r.batch_no, r.repeated_key_rows) for r in found[1][1]] == [(1, 1), (2, 2), (3, 2)]

@@ -28,17 +28,15 @@ def raw_treatments(spark, rows):
     return spark.createDataFrame([(i + 1, 1) + tuple(r) for i, r in enumerate(rows)], RAW_TREATMENTS)
 
 
-def test_durations_from_visit_times(spark):
-    appts = raw_appointments(spark, [(1, "10", 1, "2026-01-01 09:00:00", "2026-01-01 09:30:00"),
-                                     (2, "20", 1, "2026-01-01 10:00:00", "2026-01-01 10:45:00")])
-    got = [r.duration_minutes for r in parse.parse_raw_appointments(appts).orderBy("appointment_id").collect()]
-    assert got == [30.0, 45.0]
-
-
-def test_invalid_end_keeps_row_with_null_duration(spark):
-    appts = raw_appointments(spark, [(1, "10", 1, "2026-01-01 09:00:00", "invalid_timestamp")])
-    rows = parse.parse_raw_appointments(appts).collect()
-    assert len(rows) == 1 and rows[0].duration_minutes is None and rows[0].end_time is None
+@pytest.mark.parametrize("start,end,minutes", [
+    ("2025-11-30 23:50:00.250000", "2025-12-01 00:10:30.250000", 20.5),  # past midnight, with fractions
+    ("03/09/2025 14:00", "2025-03-09T13:45:00", -15.0),  # other layouts; ends before it starts
+    ("2025-02-29 08:00:00", "2025-03-01 08:00:00", None),  # no such day
+    ("2025-05-05 08:00:00", "", None),
+])
+def test_visit_length_is_signed_and_needs_two_real_times(spark, start, end, minutes):
+    visit = parse.parse_raw_appointments(raw_appointments(spark, [(31, "4.0", 2, start, end)])).collect()
+    assert [(row.appointment_id, row.patient_id, row.duration_minutes) for row in visit] == [(31, 4, minutes)]
 
 
 def clean_appointments(spark, rows):
@@ -66,7 +64,7 @@ def test_cost_per_patient_takes_only_treated_visits(spark):
     assert got == {7: (3.75, 3, 1.25), 9: (0.0, 1, 0.0)}
 
 
-@pytest.mark.parametrize("ids,expected", [([1, 2, 2, 3, 3, 3], (5, 2)), ([1, 2, 3], (0, 0)),
+@pytest.mark.parametrize("ids,expected", [([7, -7, 7, 9, 7, 12, 9, 7], (6, 2)), ([], (0, 0)),
                                           ([None, None, 4], (2, 0))])
 def test_duplicate_key_counts(spark, ids, expected):
     df = spark.createDataFrame([(i,) for i in ids], "patient_id long")
@@ -75,17 +73,18 @@ def test_duplicate_key_counts(spark, ids, expected):
 
 
 def test_orphans_with_first_keys_sample(spark):
-    parent = spark.createDataFrame([(1,), (2,), (3,)], "id long")
-    child = spark.createDataFrame([(1, 1), (2, 2), (3, 100), (4, 99), (5, 100)], "src_order long, pid long")
+    parent = spark.createDataFrame([(40,), (41,), (40,)], "id long")
+    child = spark.createDataFrame([(9, 5), (2, 77), (4, 40), (3, 6), (7, 77), (1, 41)], "src_order long, pid long")
     row = orphan_key_counts(child, "pid", parent, "id", "child").first()
-    assert row.orphan_row_count == 3
-    assert row.sample_keys == [100, 99]
+    assert row.orphan_row_count == 4
+    assert row.sample_keys == [77, 6, 5]
 
 
-def test_orphans_ignore_null_keys(spark):
-    parent = spark.createDataFrame([(1,), (2,)], "id long")
-    child = spark.createDataFrame([(1, 1), (2, None), (3, 99)], "src_order long, pid long")
-    assert orphan_key_counts(child, "pid", parent, "id", "child").first().orphan_row_count == 1
+def test_rows_without_a_key_are_no_orphans_even_beside_a_parent_without_one(spark):
+    parent = spark.createDataFrame([(None,), (8,)], "id long")
+    child = spark.createDataFrame([(n, key) for n, key in enumerate([None, 6, None, 8, 6, None])], "src_order long, pid long")
+    row = orphan_key_counts(child, "pid", parent, "id", "child").first()
+    assert (row.orphan_row_count, row.sample_keys) == (2, [6])
 
 
 def test_orphan_sample_is_capped_at_ten_in_order_of_appearance(spark):
@@ -96,9 +95,11 @@ def test_orphan_sample_is_capped_at_ten_in_order_of_appearance(spark):
 
 
 def test_null_counts_per_column(spark):
-    df = spark.createDataFrame([("A", None), (None, None), ("C", "F")], "patient_name string, gender string")
-    got = {r.column_name: r.null_count for r in missing_counts(df, "patients").collect()}
-    assert got == {"patient_name": 1, "gender": 2}
+    # Tokens for missing values and floating not-a-number count, look-alikes do not.
+    rows = [("NA", float("nan"), 1), ("na", 0.0, None), (" ", None, 2), ("", -1.0, None), ("None", 2.0, None)]
+    df = spark.createDataFrame(rows, "treatment_type string, cost double, appointment_id long")
+    got = {r.column_name: r.null_count for r in missing_counts(df, "treatments").collect()}
+    assert got == {"treatment_type": 3, "cost": 2, "appointment_id": 3}
 
 
 @pytest.mark.parametrize("zeros,flagged", [(8, False), (10, True)])
