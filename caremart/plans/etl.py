@@ -25,8 +25,8 @@ from caremart.plans.warehouse import (
     RUN_METRICS_SQL, LoadStopped, Warehouse, append_audit_log, audit_rows, load_star_schema,
 )
 from caremart.session import scratch_dir, stage
-from caremart.sources.csv import read_delivery_csv, write_csv
-from caremart.sources.tables import RAW_SCHEMAS, conform, read_raw, read_raw_as_stored
+from caremart.sources.csv import read_delivery_csv, split_damaged, write_csv
+from caremart.sources.tables import RAW_ID_COLUMNS, RAW_SCHEMAS, conform, read_raw, read_raw_as_stored
 
 # Raw columns without which a row has no place in the warehouse.
 KEY_COLUMNS = {
@@ -158,6 +158,23 @@ def rebuild_from_csv(spark: SparkSession, delivery_dir: str, warehouse: Warehous
     return warehouse.read("fact_treatment").drop("loaded_at")
 
 
+def load_damaged_csv(spark: SparkSession, delivery_dir: str, warehouse: Warehouse, run_dir: str,
+                     run_clock: dt.datetime) -> DataFrame:
+    """``rebuild_from_csv`` for deliveries with damaged rows: these are left out and kept under ``quarantine``.
+
+    Returns them as (table_name, row_no, reason, raw_text).
+    """
+    run_dir, raw, damaged = run_dir.rstrip("/"), {}, []
+    for name, schema in RAW_SCHEMAS.items():
+        rows = stage(read_delivery_csv(spark, f"{delivery_dir.rstrip('/')}/{name}", schema, RAW_ID_COLUMNS[name]), f"{run_dir}/read/{name}")
+        raw[name], bad = split_damaged(rows)
+        damaged.append(bad.select(F.lit(name).alias("table_name"), "*"))
+    quarantine = stage(validation._union(damaged), f"{run_dir}/quarantine")
+    warehouse.reset()
+    load_star_schema(warehouse, clean_delivery(spark, raw, f"{run_dir}/clean"), run_clock)
+    return quarantine
+
+
 def resume_after_stop(spark: SparkSession, data_dir: str, warehouse: Warehouse, run_dir: str,
                       started_at: dt.datetime, stop_after: str,
                       clock: Callable[[], dt.datetime] = dt.datetime.now) -> DataFrame:
