@@ -111,6 +111,16 @@ def places(joined: bytes, phrase: bytes) -> list[int]:
     return found
 
 
+def longest(matches: list[tuple[int, int, str]]) -> list[tuple[int, int, str]]:
+    """Matches that lie in no longer one: wording that another licence goes on from belongs to that licence."""
+    kept, last = [], (-1, -1)
+    for start, stop, label in sorted(matches, key=lambda match: (match[0], -match[1])):
+        if stop > last[1] or (start, stop) == last:
+            kept.append((start, stop, label))
+            last = (start, stop)
+    return kept
+
+
 def scan(text: str) -> dict:
     """Names and wording found in one text."""
     words = words_of(text)
@@ -124,6 +134,7 @@ def scan(text: str) -> dict:
             stop = automaton.match(words, start)
             if stop is not None:
                 matches.append((start, stop, label))
+    matches = longest(matches)
     covered, done = 0, 0
     for start, stop, _ in sorted(base + matches):
         covered += max(0, stop - max(start, done))

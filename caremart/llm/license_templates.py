@@ -33,19 +33,45 @@ APACHE_NOTICE = """
 Licensed under the Apache License, Version 2.0 <<begin>>(the "License"); you may not use this file except in
 compliance with the License<<end>>
 """
-GPL_NOTICE = """
-This <<var:3>> is free software <<begin>>;<<end>> you can redistribute it and/or modify it under the terms of the GNU
-General Public License as published by the Free Software Foundation, either version {version} of the License
+GNU_NOTICE = """
+is free software; you can redistribute it and/or modify it under the terms of the GNU {name} as published by the Free
+Software Foundation, <<begin>>either<<end>> version {version} of the License
 """
+GNU_ONLY_NOTICE = """
+is free software; you can redistribute it and/or modify it under the terms of the GNU {name} version {version}
+<<begin>>only<<end>> as published by the Free Software Foundation
+"""
+MOZILLA_NOTICE = "subject to the terms of the Mozilla Public License, <<begin>>v.<<end>> <<begin>>version<<end>> 2.0"
+CC0_NOTICE = """
+To the extent possible under law, <<var:12>> waived all copyright and related or neighboring rights to
+"""
+UNLICENSE = """
+This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, publish, use,
+compile, sell, or distribute this software
+"""
+
+
+def gnu(name: str, version: str, issued: str) -> list[str]:
+    """The two notices of a GNU licence, and the title of its full text."""
+    notices = [notice.format(name=name, version=version) for notice in (GNU_NOTICE, GNU_ONLY_NOTICE)]
+    return [*notices, f"licensed under the GNU {name} <<begin>>version<<end>> {version}", f"GNU {name} Version {version}, {issued}"]
+
 
 TEMPLATES = {
     "mit": [MIT_GRANT, "Released under the MIT License", "Licensed under the MIT License"],
     "isc": [ISC_GRANT],
     "bsd-2-clause": [BSD_GRANT],
     "bsd-3-clause": [BSD_GRANT + BSD_NO_ENDORSEMENT],
-    "apache-2.0": [APACHE_NOTICE, "Released under the Apache License <<begin>>Version<<end>> 2.0"],
-    "gpl-2.0": [GPL_NOTICE.format(version=2), "licensed under the GNU General Public License <<begin>>version<<end>> 2"],
-    "gpl-3.0": [GPL_NOTICE.format(version=3), "licensed under the GNU General Public License <<begin>>version<<end>> 3"],
+    "apache-2.0": [APACHE_NOTICE, "Released under the Apache License <<begin>>Version<<end>> 2.0",
+                   "Apache License Version 2.0, January 2004"],
+    "gpl-2.0": gnu("General Public License", "2", "June 1991"),
+    "gpl-3.0": gnu("General Public License", "3", "29 June 2007"),
+    "lgpl-2.1": gnu("Lesser General Public License", "2.1", "February 1999"),
+    "lgpl-3.0": gnu("Lesser General Public License", "3", "29 June 2007"),
+    "agpl-3.0": gnu("Affero General Public License", "3", "19 November 2007"),
+    "mpl-2.0": [MOZILLA_NOTICE, "Mozilla Public License Version 2.0 1. Definitions"],
+    "cc0-1.0": [CC0_NOTICE, "Creative Commons Legal Code CC0 1.0 Universal"],
+    "unlicense": [UNLICENSE],
     "cc-by-4.0": ["licensed under <<var:6>> CC BY 4.0", "licensed under a Creative Commons Attribution 4.0"],
     "cc-by-sa-4.0": ["licensed under <<var:6>> CC BY SA 4.0"],
     "cc-by-nc-4.0": ["licensed under <<var:6>> CC BY NC 4.0"],
