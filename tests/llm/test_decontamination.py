@@ -31,7 +31,7 @@ def expected(text, items):
 @pytest.mark.parametrize("block_bytes", [1 << 20, 60])
 def test_equals_brute_force(spark, block_bytes):
     draw = random.Random(11)
-    sentence = lambda n: " ".join(draw.choices(["aa", "Bb", "cc,", "dé", "e1"], k=n))
+    sentence = lambda n: " ".join(draw.choices(["aa", "Bb", "cc,", "dé", "e1"], k=n))
     items = [(n, sentence(draw.choice([1, 3, 6, 13, 14, 25]) if n else 20)) for n in range(8)]
     items += [(3, items[0][1]), (None, sentence(13)), (20, None), (21, ""), (22, "...")]
     texts = [" ".join([sentence(draw.randrange(9)), items[draw.randrange(8)][1].upper(), sentence(5)]) for _ in range(40)] + ODD_TEXTS[:8]

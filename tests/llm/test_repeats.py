@@ -31,7 +31,7 @@ def expected(texts):
 @pytest.mark.parametrize(("part_bytes", "common"), [(3000, 64), (3000, 1), (8 << 20, 64)])
 def test_equals_brute_force(spark, part_bytes, common):
     draw = random.Random(part_bytes)
-    word = lambda: "".join(draw.choices("abé ", k=4))
+    word = lambda: "".join(draw.choices("abé ", k=4))
     passages = ["".join(word() for _ in range(n)) for n in (11, 12, 13, 14, 20, 60, 100)]
     texts = []
     for _ in range(120):
