@@ -146,12 +146,13 @@ def run_after_each_delivery(stored: dict[str, DataFrame], warehouse: Warehouse,
 
 
 def rebuild_from_csv(spark: SparkSession, delivery_dir: str, warehouse: Warehouse, run_dir: str,
-                     run_clock: dt.datetime) -> DataFrame:
+                     run_clock: dt.datetime, multiline: bool = True) -> DataFrame:
     """Empty ``warehouse`` and load it from headered CSV deliveries; returns the treatment fact.
 
-    ``delivery_dir`` has one folder (or file) per raw table, named like the table.
+    ``delivery_dir`` has one folder (or file) per raw table, named like the table. ``multiline=False`` declares
+    that no cell holds a line break, so that many tasks can share a large file.
     """
-    raw = {name: read_delivery_csv(spark, f"{delivery_dir.rstrip('/')}/{name}", schema)
+    raw = {name: read_delivery_csv(spark, f"{delivery_dir.rstrip('/')}/{name}", schema, multiline=multiline)
            for name, schema in RAW_SCHEMAS.items()}
     warehouse.reset()
     load_star_schema(warehouse, clean_delivery(spark, raw, run_dir), run_clock)
@@ -159,14 +160,15 @@ def rebuild_from_csv(spark: SparkSession, delivery_dir: str, warehouse: Warehous
 
 
 def load_damaged_csv(spark: SparkSession, delivery_dir: str, warehouse: Warehouse, run_dir: str,
-                     run_clock: dt.datetime) -> DataFrame:
+                     run_clock: dt.datetime, multiline: bool = True) -> DataFrame:
     """``rebuild_from_csv`` for deliveries with damaged rows: these are left out and kept under ``quarantine``.
 
     Returns them as (table_name, row_no, reason, raw_text).
     """
     run_dir, raw, damaged = run_dir.rstrip("/"), {}, []
     for name, schema in RAW_SCHEMAS.items():
-        rows = stage(read_delivery_csv(spark, f"{delivery_dir.rstrip('/')}/{name}", schema, RAW_ID_COLUMNS[name]), f"{run_dir}/read/{name}")
+        read = read_delivery_csv(spark, f"{delivery_dir.rstrip('/')}/{name}", schema, RAW_ID_COLUMNS[name], multiline)
+        rows = stage(read, f"{run_dir}/read/{name}")
         raw[name], bad = split_damaged(rows)
         damaged.append(bad.select(F.lit(name).alias("table_name"), "*"))
     quarantine = stage(validation._union(damaged), f"{run_dir}/quarantine")

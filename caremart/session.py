@@ -100,14 +100,14 @@ def file_system(spark: SparkSession, path: str):
     return context._jvm.org.apache.hadoop.fs.Path(path).getFileSystem(context._jsc.hadoopConfiguration())
 
 
-def list_files(spark: SparkSession, path: str) -> list[str]:
-    """All data files under a path, or the path itself if it is a file."""
-    found, names = file_system(spark, path).listFiles(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path), True), []
+def list_files(spark: SparkSession, path: str) -> dict[str, int]:
+    """All data files under a path, or the path itself if it is a file, with their sizes in bytes."""
+    found, sizes = file_system(spark, path).listFiles(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path), True), {}
     while found.hasNext():
-        file = found.next().getPath()
-        if not file.getName().startswith(("_", ".")):
-            names.append(file.toString())
-    return names
+        file = found.next()
+        if not file.getPath().getName().startswith(("_", ".")):
+            sizes[file.getPath().toString()] = file.getLen()
+    return sizes
 
 
 def list_folder(spark: SparkSession, path: str) -> list[str]:

@@ -1,8 +1,12 @@
 import datetime as dt
 
+import pytest
+
+from caremart.operators.cleaning import dedup_keep_first
 from caremart.plans import etl
 from caremart.plans.warehouse import Warehouse
-from caremart.sources.csv import read_csv, read_delivery_csv, write_csv
+from caremart.session import stage
+from caremart.sources.csv import read_csv, read_delivery_csv, split_damaged, write_csv
 from caremart.sources.tables import RAW_PATIENTS, read_raw
 from tests.sql_check import data_dir
 
@@ -53,6 +57,42 @@ def test_delivery_files_are_read_by_name_and_in_order(spark, tmp_path):
     assert len({r.src_order for r in got}) == 3
 
 
+@pytest.fixture
+def small_parts(spark):
+    """Lets several tasks share even a small file."""
+    names = ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")
+    before = {name: spark.conf.get(name) for name in names}
+    for name, size in zip(names, (700, 300), strict=True):
+        spark.conf.set(name, size)
+    yield
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
+def test_tasks_that_share_a_file_keep_the_order_of_its_rows(spark, tmp_path, small_parts):
+    # made-up patients; every id comes five times, each time with another name
+    for file in range(3):
+        lines = [f"{n % 100},Name {file} {n}{'x' * (n % 37)},1990-01-01,F\n" for n in range(500 if file else 3)]
+        (tmp_path / f"{file}.csv").write_text("patient_id,patient_name,dob,gender\n" + "".join(lines))
+    rows = read_delivery_csv(spark, str(tmp_path), RAW_PATIENTS, multiline=False)
+    assert rows.rdd.getNumPartitions() > 20
+    got = [row.patient_name.rstrip("x") for row in rows.orderBy("src_order").collect()]
+    assert got == [f"Name {file} {n}" for file in range(3) for n in range(500 if file else 3)]
+    first = {row.patient_id: row.patient_name.rstrip("x") for row in dedup_keep_first(rows, ["patient_id"]).collect()}
+    assert first == {n: f"Name {0 if n < 3 else 1} {n}" for n in range(100)}
+
+
+def test_damaged_rows_are_numbered_across_the_parts_of_a_file(spark, tmp_path, small_parts):
+    # made-up patients; every 90th id has a letter
+    lines = [f"{n}{'x' if n % 90 == 0 else ''},Ann,1990-01-01,F\n" for n in range(1, 401)]
+    (tmp_path / "1.csv").write_text("patient_id,patient_name,dob,gender\n" + "".join(lines[:150]))
+    (tmp_path / "2.csv").write_text("patient_id,patient_name,dob,gender\n" + "".join(lines[150:]))
+    rows = stage(read_delivery_csv(spark, str(tmp_path), RAW_PATIENTS, "patient_id", multiline=False), f"{tmp_path}-read")
+    readable, damaged = split_damaged(rows)
+    assert readable.count() == 396
+    assert sorted(row.row_no for row in damaged.collect()) == [90, 180, 270, 360]
+
+
 def test_damaged_rows_go_to_quarantine_and_the_rest_is_loaded(spark, tmp_path):
     # made-up deliveries; the first cell of a damaged id has a letter, and one row has two cells too many
     for name in ("patients", "appointments", "treatments"):
