@@ -3,6 +3,10 @@ tables (``<name>.parquet`` per table) and returns a DataFrame.
 
 Jobs that write (loads, exports, streams) write into fresh folders under the
 session's shared checkpoint folder and never touch the input folder.
+
+To work on a warehouse of your own, pass it in place of the folder to jobs
+that read stored tables, and as ``wh`` to jobs that load, with the time of
+the run. Without ``wh``, loads work on a copy of the folder's stored tables.
 """
 
 from __future__ import annotations
@@ -125,129 +129,132 @@ def cost_per_patient_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Analytics over the stored star schema.
 
-def _stored(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, data_dir, n) for n in names]
+def _stored(spark: SparkSession, source: str | warehouse.Warehouse, *names: str) -> list[DataFrame]:
+    """Stored tables of a folder or of a warehouse."""
+    if isinstance(source, warehouse.Warehouse):
+        return [source.read(name) for name in names]
+    return [read_table(spark, source, name) for name in names]
 
 
-def treatments_in_months(spark: SparkSession, data_dir: str) -> DataFrame:
+def treatments_in_months(spark: SparkSession, source: str | warehouse.Warehouse) -> DataFrame:
     """Stored treatments of the default month range."""
-    return analytics.treatments_in_months(read_table(spark, data_dir, "fact_treatment"))
+    return analytics.treatments_in_months(*_stored(spark, source, "fact_treatment"))
 
 
-def common_treatments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.common_treatments(read_table(spark, data_dir, "fact_treatment"))
+def common_treatments(spark: SparkSession, source: str | warehouse.Warehouse) -> DataFrame:
+    return analytics.common_treatments(*_stored(spark, source, "fact_treatment"))
 
 
-def avg_visits_per_patient(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.avg_visits_per_patient(read_table(spark, data_dir, "dim_appointment"))
+def avg_visits_per_patient(spark: SparkSession, source: str | warehouse.Warehouse) -> DataFrame:
+    return analytics.avg_visits_per_patient(*_stored(spark, source, "dim_appointment"))
 
 
-def monthly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.monthly_trends(read_table(spark, data_dir, "dim_appointment"))
+def monthly_trends(spark: SparkSession, source: str | warehouse.Warehouse) -> DataFrame:
+    return analytics.monthly_trends(*_stored(spark, source, "dim_appointment"))
 
 
-def total_cost_per_patient(spark: SparkSession, data_dir: str) -> DataFrame:
+def total_cost_per_patient(spark: SparkSession, source: str | warehouse.Warehouse) -> DataFrame:
     return analytics.total_cost_per_patient(
-        *_stored(spark, data_dir, "dim_patient", "dim_appointment", "fact_treatment"))
+        *_stored(spark, source, "dim_patient", "dim_appointment", "fact_treatment"))
 
 
-def avg_duration_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.avg_duration_by_type(read_table(spark, data_dir, "fact_treatment"))
+def avg_duration_by_type(spark: SparkSession, source: str | warehouse.Warehouse) -> DataFrame:
+    return analytics.avg_duration_by_type(*_stored(spark, source, "fact_treatment"))
 
 
-def overlapping_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.overlapping_pairs(read_table(spark, data_dir, "dim_appointment"))
+def overlapping_pairs(spark: SparkSession, source: str | warehouse.Warehouse) -> DataFrame:
+    return analytics.overlapping_pairs(*_stored(spark, source, "dim_appointment"))
 
 
-def frequent_patients(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.frequent_patients(*_stored(spark, data_dir, "dim_patient", "dim_appointment"))
+def frequent_patients(spark: SparkSession, source: str | warehouse.Warehouse) -> DataFrame:
+    return analytics.frequent_patients(*_stored(spark, source, "dim_patient", "dim_appointment"))
 
 
-def treatments_per_doctor(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.treatments_per_doctor(*_stored(spark, data_dir, "dim_appointment", "fact_treatment"))
+def treatments_per_doctor(spark: SparkSession, source: str | warehouse.Warehouse) -> DataFrame:
+    return analytics.treatments_per_doctor(*_stored(spark, source, "dim_appointment", "fact_treatment"))
 
 
-def top_percent_cost(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.top_percent_cost(read_table(spark, data_dir, "fact_treatment"))
+def top_percent_cost(spark: SparkSession, source: str | warehouse.Warehouse) -> DataFrame:
+    return analytics.top_percent_cost(*_stored(spark, source, "fact_treatment"))
 
 
-def cohort_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.cohort_analysis(*_stored(spark, data_dir, "dim_appointment", "fact_treatment"))
+def cohort_analysis(spark: SparkSession, source: str | warehouse.Warehouse) -> DataFrame:
+    return analytics.cohort_analysis(*_stored(spark, source, "dim_appointment", "fact_treatment"))
 
 
-def doctor_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.doctor_daily_load(read_table(spark, data_dir, "dim_appointment"))
+def doctor_daily_load(spark: SparkSession, source: str | warehouse.Warehouse) -> DataFrame:
+    return analytics.doctor_daily_load(*_stored(spark, source, "dim_appointment"))
 
 
-def stored_overlap_flag_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.stored_overlap_flag_check(read_table(spark, data_dir, "dim_appointment"))
+def stored_overlap_flag_check(spark: SparkSession, source: str | warehouse.Warehouse) -> DataFrame:
+    return analytics.stored_overlap_flag_check(*_stored(spark, source, "dim_appointment"))
 
 
-def doctor_monthly_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.doctor_monthly_utilisation(read_table(spark, data_dir, "dim_appointment"))
+def doctor_monthly_utilisation(spark: SparkSession, source: str | warehouse.Warehouse) -> DataFrame:
+    return analytics.doctor_monthly_utilisation(*_stored(spark, source, "dim_appointment"))
 
 
-def doctor_busy_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+def doctor_busy_periods(spark: SparkSession, source: str | warehouse.Warehouse) -> DataFrame:
     """Unbroken stretches in which a doctor is booked, with the most visits booked at once."""
-    return analytics.doctor_busy_periods(read_table(spark, data_dir, "dim_appointment"))
+    return analytics.doctor_busy_periods(*_stored(spark, source, "dim_appointment"))
 
 
-def quality_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_trend(spark: SparkSession, source: str | warehouse.Warehouse) -> DataFrame:
     """Share of invalid rows per check over all logged runs."""
-    return analytics.quality_trend(read_table(spark, data_dir, "etl_audit_log"))
+    return analytics.quality_trend(*_stored(spark, source, "etl_audit_log"))
 
 
 # Warehouse audits.
 
-def audit_orphan_treatments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audits.audit_orphan_treatments(*_stored(spark, data_dir, "fact_treatment", "dim_appointment"))
+def audit_orphan_treatments(spark: SparkSession, source: str | warehouse.Warehouse) -> DataFrame:
+    return audits.audit_orphan_treatments(*_stored(spark, source, "fact_treatment", "dim_appointment"))
 
 
-def audit_orphan_appointments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audits.audit_orphan_appointments(*_stored(spark, data_dir, "dim_appointment", "dim_patient"))
+def audit_orphan_appointments(spark: SparkSession, source: str | warehouse.Warehouse) -> DataFrame:
+    return audits.audit_orphan_appointments(*_stored(spark, source, "dim_appointment", "dim_patient"))
 
 
-def audit_orphan_doctors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audits.audit_orphan_doctors(*_stored(spark, data_dir, "dim_appointment", "dim_doctor"))
+def audit_orphan_doctors(spark: SparkSession, source: str | warehouse.Warehouse) -> DataFrame:
+    return audits.audit_orphan_doctors(*_stored(spark, source, "dim_appointment", "dim_doctor"))
 
 
-def audit_duplicate_appointments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audits.audit_duplicate_appointments(read_table(spark, data_dir, "dim_appointment"))
+def audit_duplicate_appointments(spark: SparkSession, source: str | warehouse.Warehouse) -> DataFrame:
+    return audits.audit_duplicate_appointments(*_stored(spark, source, "dim_appointment"))
 
 
-def audit_duplicate_treatments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audits.audit_duplicate_treatments(read_table(spark, data_dir, "fact_treatment"))
+def audit_duplicate_treatments(spark: SparkSession, source: str | warehouse.Warehouse) -> DataFrame:
+    return audits.audit_duplicate_treatments(*_stored(spark, source, "fact_treatment"))
 
 
-def audit_duplicate_patients(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audits.audit_duplicate_patients(read_table(spark, data_dir, "dim_patient"))
+def audit_duplicate_patients(spark: SparkSession, source: str | warehouse.Warehouse) -> DataFrame:
+    return audits.audit_duplicate_patients(*_stored(spark, source, "dim_patient"))
 
 
-def audit_negative_visit_duration(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audits.audit_negative_visit_duration(read_table(spark, data_dir, "dim_appointment"))
+def audit_negative_visit_duration(spark: SparkSession, source: str | warehouse.Warehouse) -> DataFrame:
+    return audits.audit_negative_visit_duration(*_stored(spark, source, "dim_appointment"))
 
 
-def audit_negative_treatment_duration(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audits.audit_negative_treatment_duration(read_table(spark, data_dir, "fact_treatment"))
+def audit_negative_treatment_duration(spark: SparkSession, source: str | warehouse.Warehouse) -> DataFrame:
+    return audits.audit_negative_treatment_duration(*_stored(spark, source, "fact_treatment"))
 
 
-def audit_negative_cost(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audits.audit_negative_cost(read_table(spark, data_dir, "fact_treatment"))
+def audit_negative_cost(spark: SparkSession, source: str | warehouse.Warehouse) -> DataFrame:
+    return audits.audit_negative_cost(*_stored(spark, source, "fact_treatment"))
 
 
-def audit_row_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_row_reconciliation(spark: SparkSession, source: str | warehouse.Warehouse) -> DataFrame:
     return audits.audit_row_reconciliation(
-        spark, *_stored(spark, data_dir, "dim_patient", "dim_appointment", "fact_treatment", "etl_audit_log"))
+        spark, *_stored(spark, source, "dim_patient", "dim_appointment", "fact_treatment", "etl_audit_log"))
 
 
-def audit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_summary(spark: SparkSession, source: str | warehouse.Warehouse) -> DataFrame:
     return audits.audit_summary(
-        *_stored(spark, data_dir, "dim_patient", "dim_doctor", "dim_appointment", "fact_treatment"))
+        *_stored(spark, source, "dim_patient", "dim_doctor", "dim_appointment", "fact_treatment"))
 
 
-def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+def constraint_violations(spark: SparkSession, source: str | warehouse.Warehouse) -> DataFrame:
     return audits.constraint_violations(
-        *_stored(spark, data_dir, "dim_patient", "dim_doctor", "dim_appointment", "fact_treatment"))
+        *_stored(spark, source, "dim_patient", "dim_doctor", "dim_appointment", "fact_treatment"))
 
 
 # Validation of the raw deliveries and comparison with the cleaned tables.
@@ -329,51 +336,61 @@ def _clock():
     return lambda: next(times)
 
 
-def load_dim_patient(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_dim_patient(spark: SparkSession, data_dir: str, wh: warehouse.Warehouse | None = None,
+                     run_clock: dt.datetime = warehouse.DEFAULT_RUN_CLOCK) -> DataFrame:
     """dim_patient after upserting the cleaned patients."""
-    wh = _warehouse(spark, data_dir, ["dim_patient"])
-    warehouse.load_dim_patient(wh, _clean_once(spark, data_dir)["patients"], warehouse.DEFAULT_RUN_CLOCK)
+    wh = wh or _warehouse(spark, data_dir, ["dim_patient"])
+    warehouse.load_dim_patient(wh, _clean_once(spark, data_dir)["patients"], run_clock)
     return wh.read("dim_patient")
 
 
-def load_dim_doctor(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_dim_doctor(spark: SparkSession, data_dir: str, wh: warehouse.Warehouse | None = None,
+                    run_clock: dt.datetime = warehouse.DEFAULT_RUN_CLOCK) -> DataFrame:
     """dim_doctor after adding the doctors of the cleaned appointments."""
-    wh = _warehouse(spark, data_dir, ["dim_doctor"])
-    warehouse.load_dim_doctor(wh, _clean_once(spark, data_dir)["appointments"], warehouse.DEFAULT_RUN_CLOCK)
+    wh = wh or _warehouse(spark, data_dir, ["dim_doctor"])
+    warehouse.load_dim_doctor(wh, _clean_once(spark, data_dir)["appointments"], run_clock)
     return wh.read("dim_doctor")
 
 
-def load_dim_appointment(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_dim_appointment(spark: SparkSession, data_dir: str, wh: warehouse.Warehouse | None = None,
+                         run_clock: dt.datetime = warehouse.DEFAULT_RUN_CLOCK) -> DataFrame:
     """dim_appointment after upserting the cleaned appointments."""
-    wh = _warehouse(spark, data_dir, ["dim_patient", "dim_doctor", "dim_appointment"])
+    own = wh is not None  # a copy lacks tables, and its references are not checked
+    wh = wh or _warehouse(spark, data_dir, ["dim_patient", "dim_doctor", "dim_appointment"])
     warehouse.load_dim_appointment(wh, _clean_once(spark, data_dir)["appointments"],
-                                   warehouse.DEFAULT_RUN_CLOCK, check_references=False)
+                                   run_clock, check_references=own)
     return wh.read("dim_appointment")
 
 
-def load_fact_treatment(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_fact_treatment(spark: SparkSession, data_dir: str, wh: warehouse.Warehouse | None = None,
+                        run_clock: dt.datetime = warehouse.DEFAULT_RUN_CLOCK) -> DataFrame:
     """fact_treatment after upserting the cleaned treatments into their months."""
-    wh = _warehouse(spark, data_dir, ["dim_appointment", "fact_treatment"])
+    own = wh is not None  # a copy lacks tables, and its references are not checked
+    wh = wh or _warehouse(spark, data_dir, ["dim_appointment", "fact_treatment"])
     clean = _clean_once(spark, data_dir)
     warehouse.load_fact_treatment(wh, clean["treatments"], clean["appointments"],
-                                  warehouse.DEFAULT_RUN_CLOCK, check_references=False)
+                                  run_clock, check_references=own)
     return wh.read("fact_treatment")
 
 
-def load_unscored_treatments(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_unscored_treatments(spark: SparkSession, data_dir: str, wh: warehouse.Warehouse | None = None,
+                             run_clock: dt.datetime = warehouse.DEFAULT_RUN_CLOCK) -> DataFrame:
     """fact_treatment after upserting treatments that come without outlier columns."""
-    wh = _warehouse(spark, data_dir, ["fact_treatment"])
+    own = wh is not None  # a copy lacks tables, and its references are not checked
+    wh = wh or _warehouse(spark, data_dir, ["fact_treatment"])
     clean = _clean_once(spark, data_dir)
     unscored = clean["treatments"].drop("cost_zscore", "is_cost_outlier")
-    warehouse.load_fact_treatment(wh, unscored, clean["appointments"], warehouse.DEFAULT_RUN_CLOCK, check_references=False)
+    warehouse.load_fact_treatment(wh, unscored, clean["appointments"], run_clock, check_references=own)
     return wh.read("fact_treatment")
 
 
-def load_unflagged_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_unflagged_visits(spark: SparkSession, data_dir: str, wh: warehouse.Warehouse | None = None,
+                          run_clock: dt.datetime = warehouse.DEFAULT_RUN_CLOCK) -> DataFrame:
     """dim_appointment after upserting visits that come without an overlap flag."""
-    wh = _warehouse(spark, data_dir, ["dim_appointment"])
+    own = wh is not None  # a copy lacks tables, and its references are not checked
+    wh = wh or _warehouse(spark, data_dir, ["dim_appointment"])
     unflagged = _clean_once(spark, data_dir)["appointments"].drop("overlaps_previous")
-    warehouse.load_dim_appointment(wh, unflagged, warehouse.DEFAULT_RUN_CLOCK, check_references=False)
+    warehouse.load_dim_appointment(wh, unflagged, run_clock, check_references=own)
     return wh.read("dim_appointment")
 
 
@@ -387,15 +404,16 @@ def nightly_runs(spark: SparkSession, data_dir: str, wh: warehouse.Warehouse | N
                                        scratch_dir(spark, "nightly"), first_start)
 
 
-def refresh_derived_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_derived_columns(spark: SparkSession, data_dir: str, wh: warehouse.Warehouse | None = None) -> DataFrame:
     """fact_treatment after all stored scores and flags were recomputed together."""
-    return maintenance.refresh_derived_columns(_warehouse(spark, data_dir, ["dim_appointment", "fact_treatment"]))
+    return maintenance.refresh_derived_columns(wh or _warehouse(spark, data_dir, ["dim_appointment", "fact_treatment"]))
 
 
-def purge_expired_patients(spark: SparkSession, data_dir: str, cutoff: dt.datetime = dt.datetime(2025, 1, 1)) -> DataFrame:
+def purge_expired_patients(spark: SparkSession, data_dir: str, cutoff: dt.datetime = dt.datetime(2025, 1, 1),
+                           wh: warehouse.Warehouse | None = None) -> DataFrame:
     """Rows removed per table with the patients who had no visit since ``cutoff``."""
     return maintenance.purge_expired_patients(
-        _warehouse(spark, data_dir, ["dim_patient", "dim_appointment", "fact_treatment"]), cutoff)
+        wh or _warehouse(spark, data_dir, ["dim_patient", "dim_appointment", "fact_treatment"]), cutoff)
 
 
 def withdraw_delivery(spark: SparkSession, data_dir: str, batch_no: int = 1) -> DataFrame:
@@ -408,22 +426,25 @@ def withdraw_delivery(spark: SparkSession, data_dir: str, batch_no: int = 1) ->
     return maintenance.withdraw_delivery(wh, rest, warehouse.DEFAULT_RUN_CLOCK)
 
 
-def repair_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+def repair_warehouse(spark: SparkSession, data_dir: str, wh: warehouse.Warehouse | None = None,
+                     run_clock: dt.datetime = warehouse.DEFAULT_RUN_CLOCK) -> DataFrame:
     """Rows added to and removed from each table by a repair of the stored warehouse."""
-    return maintenance.repair_warehouse(_warehouse(spark, data_dir, warehouse.LOAD_ORDER), warehouse.DEFAULT_RUN_CLOCK)
+    return maintenance.repair_warehouse(wh or _warehouse(spark, data_dir, warehouse.LOAD_ORDER), run_clock)
 
 
-def load_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_star_schema(spark: SparkSession, data_dir: str, wh: warehouse.Warehouse | None = None,
+                     run_clock: dt.datetime = warehouse.DEFAULT_RUN_CLOCK) -> DataFrame:
     """Rows submitted per table by one load of the cleaned delivery."""
-    wh = _warehouse(spark, data_dir)
+    wh = wh or _warehouse(spark, data_dir)
     clean = etl.clean_delivery(spark, read_raw(spark, data_dir), scratch_dir(spark, "clean"))
-    return warehouse.load_star_schema(wh, clean, warehouse.DEFAULT_RUN_CLOCK)
+    return warehouse.load_star_schema(wh, clean, run_clock)
 
 
-def post_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def post_load_audit(spark: SparkSession, data_dir: str, wh: warehouse.Warehouse | None = None,
+                    run_clock: dt.datetime = warehouse.DEFAULT_RUN_CLOCK) -> DataFrame:
     """The nine audits on the warehouse after one load."""
-    return etl.post_load_audit(spark, data_dir, _warehouse(spark, data_dir), scratch_dir(spark, "run"),
-                               warehouse.DEFAULT_RUN_CLOCK)
+    return etl.post_load_audit(spark, data_dir, wh or _warehouse(spark, data_dir), scratch_dir(spark, "run"),
+                               run_clock)
 
 
 def append_audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -437,11 +458,13 @@ def append_audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.append_audit_log(wh, rows)
 
 
-def run_clinic_etl(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run metrics of one whole batch run into a copy of the stored warehouse."""
-    wh = _warehouse(spark, data_dir)
-    return etl.run_clinic_etl(spark, data_dir, wh, scratch_dir(spark, "run"), warehouse.DEFAULT_RUN_CLOCK,
-                              _clock())
+def run_clinic_etl(spark: SparkSession, data_dir: str, wh: warehouse.Warehouse | None = None,
+                   run_dir: str | None = None) -> DataFrame:
+    """Run metrics of one whole batch run, into ``wh`` by the clock or into a copy of the stored warehouse."""
+    run_dir = run_dir or scratch_dir(spark, "run")
+    if wh:
+        return etl.run_clinic_etl(spark, data_dir, wh, run_dir, dt.datetime.now())
+    return etl.run_clinic_etl(spark, data_dir, _warehouse(spark, data_dir), run_dir, warehouse.DEFAULT_RUN_CLOCK, _clock())
 
 
 def resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -466,9 +489,9 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def reset_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+def reset_warehouse(spark: SparkSession, data_dir: str, wh: warehouse.Warehouse | None = None) -> DataFrame:
     """Reset a copy of the stored warehouse; (table_name, column_count, row_count) after."""
-    wh = _warehouse(spark, data_dir)
+    wh = wh or _warehouse(spark, data_dir)
     wh.reset()
     out = None
     for name in WAREHOUSE_SCHEMAS:
@@ -479,7 +502,8 @@ def reset_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
-def incremental_delivery_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_delivery_load(spark: SparkSession, data_dir: str, wh: warehouse.Warehouse | None = None,
+                              run_clock: dt.datetime = warehouse.DEFAULT_RUN_CLOCK) -> DataFrame:
     """Rows upserted per delivery and table when loading deliveries one at a time."""
-    wh = _warehouse(spark, data_dir)
-    return etl.incremental_delivery_load(spark, read_raw(spark, data_dir), wh, warehouse.DEFAULT_RUN_CLOCK)
+    wh = wh or _warehouse(spark, data_dir)
+    return etl.incremental_delivery_load(spark, read_raw(spark, data_dir), wh, run_clock)

@@ -13,6 +13,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from caremart.operators.cleaning import drop_required_nulls
 from caremart.operators.quality import stage_with_counts
@@ -81,6 +82,21 @@ def run_clinic_etl(spark: SparkSession, data_dir: str, warehouse: Warehouse, run
     return run_batch(stored, warehouse, run_dir, started_at, clock, stop_after)
 
 
+def run_csv_deliveries(spark: SparkSession, delivery_dir: str, warehouse: Warehouse, run_dir: str, started_at: dt.datetime,
+                       clock: Callable[[], dt.datetime] = dt.datetime.now, multiline: bool = True) -> DataFrame:
+    """One whole batch run over headered CSV deliveries, one folder or file per raw table, see ``run_batch``.
+
+    Cells are validated as the text that was delivered. The files are read once and kept under ``read``.
+    """
+    stored = {}
+    for name, schema in RAW_SCHEMAS.items():
+        as_text = T.StructType([T.StructField(field.name, field.dataType if field.name in ("src_order", "batch_no")
+                                              else T.StringType()) for field in schema.fields])
+        rows = read_delivery_csv(spark, f"{delivery_dir.rstrip('/')}/{name}", as_text, multiline=multiline)
+        stored[name] = stage(rows, f"{run_dir.rstrip('/')}/read/{name}")
+    return run_batch(stored, warehouse, run_dir, started_at, clock)
+
+
 def unreadable_keys(raw: dict[str, DataFrame]) -> DataFrame:
     """Raw rows without a readable key, which have no place in the warehouse: (table_name, row as JSON)."""
     return validation._union([
