@@ -160,7 +160,10 @@ def near_duplicate_report(df: DataFrame, id_col: str = "doc_id", text_col: str =
 
 
 def drop_near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Keep the document with the smallest id of each group, with all its columns."""
+    """Keep the document with the smallest id of each group, with all its columns.
+
+    Rows that share this id are one document given several times, and all stay.
+    """
     groups = near_duplicate_groups(df, id_col, text_col)
     key = free_name(df, "_later_copy")
     later = groups.where(F.col(id_col) > F.col("component_id")).select(F.col(id_col).alias(key)).distinct()

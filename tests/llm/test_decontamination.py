@@ -63,3 +63,8 @@ def test_no_items(spark):
     rows = by_id(decontamination.contamination_report(documents(spark, ["a b", None]), items))
     assert (rows[0].n_words, rows[0].n_hit, rows[0].contaminated) == (2, 0, False)
     assert rows[1].n_words == 0
+
+
+def test_no_documents(spark):
+    items = spark.createDataFrame([(1, "a b")], "item_id bigint, text string")
+    assert decontamination.contamination_report(documents(spark, []), items).count() == 0

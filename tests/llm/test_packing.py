@@ -58,3 +58,8 @@ def test_pieces_fill_their_class():
 def test_byte_names_cover_all_bytes():
     names = json.loads('{"!": 0, "\\u0120a": 1, "\\u0143": 2}')
     assert packing.token_ranks(names) == {b"!": 0, b" a": 1, b"\xad": 2}
+
+
+@pytest.mark.skipif(not os.path.exists(FILE), reason="no tokenizer files")
+def test_empty_table(spark):
+    assert packing.packing_report(documents(spark, []), FILE).count() == 0

@@ -49,3 +49,8 @@ def test_failing_lines_go_and_poor_documents_are_rejected(spark):
     assert set(rows) == {0, 2}
     assert rows[0].text == rows[2].text == prose(10)
     assert quality_rules.clean_texts(df).columns == df.columns
+
+
+def test_empty_table(spark):
+    assert quality_rules.quality_report(documents(spark, [])).count() == 0
+    assert quality_rules.clean_texts(documents(spark, [])).count() == 0
