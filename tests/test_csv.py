@@ -82,6 +82,21 @@ def test_tasks_that_share_a_file_keep_the_order_of_its_rows(spark, tmp_path, sma
     assert first == {n: f"Name {0 if n < 3 else 1} {n}" for n in range(100)}
 
 
+def test_only_files_with_line_breaks_in_cells_are_read_by_one_task(spark, tmp_path, small_parts):
+    # made-up patients; one name in the second file has a line break, and all files have names in quotes
+    for file in range(3):
+        names = [f"Lee,{' ' if (file, n) != (1, 200) else chr(10)}Bo {file} {n}" for n in range(400)]
+        end = "\r\n" if file == 2 else "\n"
+        lines = ["patient_id,patient_name,dob,gender", *(f'{n},"{name}",1990-01-01,F' for n, name in enumerate(names))]
+        (tmp_path / f"{file} a.csv").write_bytes((end.join(lines) + end).encode())
+    rows = read_delivery_csv(spark, str(tmp_path), RAW_PATIENTS)
+    assert rows.rdd.getNumPartitions() > 20
+    got = rows.orderBy("src_order").collect()
+    assert [row.patient_name.split("Bo ")[1] for row in got] == [f"{file} {n}" for file in range(3) for n in range(400)]
+    assert [row.patient_id for row in got if "\n" in row.patient_name] == [200]
+    assert {row.gender for row in got} == {"F"}
+
+
 def test_damaged_rows_are_numbered_across_the_parts_of_a_file(spark, tmp_path, small_parts):
     # made-up patients; every 90th id has a letter
     lines = [f"{n}{'x' if n % 90 == 0 else ''},Ann,1990-01-01,F\n" for n in range(1, 401)]
