@@ -21,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -102,6 +103,10 @@ class Part:
         return np.append(np.searchsorted(self.hashes[self.first], np.array(edges, np.uint64)), len(self.first))
 
     def phrases(self, chosen: np.ndarray) -> Iterator[dict]:
+        """The rows of ``phrase_table``."""
+        yield from self.phrase_table(chosen).to_pylist()
+
+    def phrase_table(self, chosen: np.ndarray) -> pa.Table:
         """Texts and counts of the chosen fingerprints; a text comes more than once where fingerprints collide."""
         first, counts = self.first[chosen], self.counts[chosen]
         at = np.repeat(first - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
@@ -112,11 +117,16 @@ class Part:
             same &= (self.words[place] == self.words[other]) | (self.size[like] <= word)
         sure = np.add.reduceat(same, np.cumsum(counts) - counts, dtype=np.int64) if len(counts) else counts
         rows = np.concatenate([first, at[~same]])
-        for start, size, count in zip(
-            self.start[rows].tolist(), self.size[rows].tolist(), [*sure.tolist(), *itertools.repeat(1, len(rows) - len(first))], strict=True
-        ):
-            text = b" ".join([self.names[word] for word in self.words[start : start + size].tolist()])
-            yield {"lang": self.langs[self.lang[start]], "size": size, "phrase": text.decode(), "n": count}
+        counts = np.concatenate([sure, np.ones(len(rows) - len(first), np.int64)])
+        names, langs, found = pa.array(self.names, pa.binary()).cast(pa.string()), pa.array(self.langs, pa.string()), []
+        for size in np.unique(self.size[rows]).tolist():
+            alike = self.size[rows] == size
+            start = self.start[rows[alike]]
+            words = [names.take(pa.array(self.words[start + word])) for word in range(size)]
+            found.append(pa.Table.from_arrays([
+                langs.take(pa.array(self.lang[start])), pa.array(np.full(len(start), size, np.int32)),
+                pc.binary_join_element_wise(*words, " "), pa.array(counts[alike])], schema=COUNTED))
+        return pa.concat_tables([COUNTED.empty_table(), *found])
 
 
 SENT = pa.schema([("bucket", pa.int64()), ("part", pa.int64()), ("hashes", pa.binary()), ("counts", pa.binary())])
@@ -164,8 +174,7 @@ def look_up(table: pa.Table, replies: pa.Table, most_words: int, buckets: int) -
         low, high = edges[bucket], edges[bucket + 1]
         chosen[low:high] = np.unpackbits(np.frombuffer(frequent, np.uint8), count=high - low)
     rows = [{"lang": lang, "size": 0, "phrase": "", "n": n} for lang, n in zip(part.langs, part.word_counts.tolist(), strict=True)]
-    rows.extend(part.phrases(np.flatnonzero(chosen)))
-    return pa.Table.from_pylist(rows, COUNTED)
+    return pa.concat_tables([pa.Table.from_pylist(rows, COUNTED), part.phrase_table(np.flatnonzero(chosen))])
 
 
 def count_phrases(
