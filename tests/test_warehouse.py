@@ -257,3 +257,11 @@ def test_rows_without_a_readable_key_are_kept_apart(spark):
     found = etl.unreadable_keys(raw).groupBy("table_name").count().collect()
     assert {r.table_name: r["count"] for r in found} == {
         "appointments": raw["appointments"].filter("doctor_id IS NULL OR appointment_id IS NULL").count()}
+
+
+def test_stored_tables_are_compressed_with_zstd(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    wh.publish("dim_doctor", spark.range(3).selectExpr("id AS doctor_id", "TIMESTAMP_NTZ '2026-07-01 03:00:00' AS loaded_at"))
+    files = list((tmp_path / "wh").rglob("*.parquet"))
+    assert files and all(file.name.endswith(".zstd.parquet") for file in files)
+    assert wh.read("dim_doctor").count() == 3
